@@ -1,0 +1,19 @@
+"""Bringing counts from several logs side by side."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def stack(*parts: DataFrame) -> DataFrame:
+    """All rows of ``parts``, with null in the columns that a part lacks."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def side_by_side(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
+    """Per key, the sum of every other column of ``parts``, or 0: a chain of outer joins in one shuffle."""
+    rows = stack(*parts)
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*sums)
