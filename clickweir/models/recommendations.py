@@ -3,12 +3,10 @@
 The model takes a shopper to pick one of their favourite categories in proportion to how many of its items
 they know, or now and then the whole shop, and then an item there in proportion to its number of users.
 Within one *shelf*, a category or the whole shop, everyone thus prefers items in the same order. A shopper's
-best unknown items lie within the first ``n`` places plus one for each item they know there, so the exact
-top ``n`` is found without scoring every item for every user.
+best new items are the first unknown ones of their shelves, so the exact top ``n`` is found without scoring
+every item for every user.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,63 +23,7 @@ from clickweir.sources.tables import Output
 WHOLE_SHOP = -(1 << 40)
 # The weight of browsing the whole shop, in known items.
 CURIOSITY = 10.0
-
-
-@dataclass(frozen=True)
-class TasteModel:
-    """``shelves`` ranks the items of each shelf; ``known`` numbers each user's items on each shelf."""
-
-    shelves: DataFrame
-    known: DataFrame
-    total_fans: int
-
-    @classmethod
-    def fit(cls, history: DataFrame) -> "TasteModel":
-        pairs = materialize(history.select("user_id", "item_id").distinct())
-        homes = (
-            having(history, "category_id")
-            .groupBy("item_id", "category_id")
-            .count()
-            .groupBy("item_id")
-            .agg(F.max(F.struct("count", "category_id"))["category_id"].alias("category_id"))
-        )
-        listings = (
-            pairs.groupBy("item_id")
-            .agg(F.count("*").alias("fans"))
-            .join(homes, "item_id", "left")
-            .withColumn("shelf", F.explode(F.array_compact(F.array(F.lit(WHOLE_SHOP), "category_id"))))
-            .select("shelf", "item_id", "fans", (-F.col("fans")).alias("rarity"))
-        )
-        by_popularity = Timeline.of(materialize(listings), ["shelf"], ["rarity", "item_id"])
-        shelves = materialize(by_popularity.scan(place=count_before()).rows)
-        shelved = lookup(pairs, shelves.select("item_id", "shelf"), ["item_id"])
-        known = Timeline.of(shelved, ["user_id", "shelf"], ["item_id"]).scan(number=count_before()).rows
-        return cls(shelves, materialize(known), pairs.count())
-
-    def suggest(self, n: int, favourites: int) -> DataFrame:
-        """Each user's ``n`` likeliest unknown items. With no ``favourites`` this is the popularity list."""
-        tastes = self._tastes(favourites)
-        first_places = tastes.select("*", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("place"))
-        spare_places = self.known.select("user_id", "shelf", (F.col("number") + n).alias("place"))
-        places = first_places.unionByName(lookup(spare_places, tastes, ["user_id", "shelf"]))
-        scores = (
-            lookup(places, self.shelves, ["shelf", "place"])
-            .join(self.known.where(F.col("shelf") == WHOLE_SHOP), ["user_id", "item_id"], "left_anti")
-            .groupBy("user_id", "item_id")
-            .agg(F.max(F.col("per_fan") * F.col("fans")).alias("score"))
-        )
-        return top_n(scores, ["user_id"], "item_id", n, "score").select("user_id", "item_id", "rank", "score")
-
-    def _tastes(self, favourites: int) -> DataFrame:
-        """Per user and favourite shelf, the probability of an item there ``per_fan`` it has."""
-        counts = self.known.groupBy("user_id", "shelf").agg(F.count("*").alias("cnt"))
-        sizes = self.shelves.groupBy("shelf").agg(F.sum("fans").alias("shelf_fans"))
-        weight = F.when(F.col("shelf") != WHOLE_SHOP, F.col("cnt")).otherwise(0)
-        chosen = top_n(counts, ["user_id"], "shelf", favourites + 1).withColumn(
-            "all_weight", F.sum(weight).over(Window.partitionBy("user_id")) + CURIOSITY
-        )
-        per_fan = (weight / F.col("shelf_fans") + CURIOSITY / max(self.total_fans, 1)) / F.col("all_weight")
-        return lookup(chosen, sizes, ["shelf"]).select("user_id", "shelf", per_fan.alias("per_fan"))
+USER_SHELF = ["user_id", "shelf"]
 
 
 def item_recommendations(output: Output, behavior: DataFrame, *, n: int = 10, favourites: int = 3) -> DataFrame:
@@ -91,12 +33,67 @@ def item_recommendations(output: Output, behavior: DataFrame, *, n: int = 10, fa
     the same count for the plain popularity list.
     """
     events = with_age(actions(behavior, "user_id", "item_id", "ts"))
-    model = TasteModel.fit(events.where(F.col("age") > 0))
-    suggestions = output.store("suggestions", model.suggest(n, favourites))
+    history = events.where(F.col("age") > 0)
+    known = materialize(history.select("user_id", "item_id").distinct())
+    shelves = materialize(_shelves(history, known))
+    shelved = lookup(known, shelves, ["item_id"]).select(*USER_SHELF, "place")
+    tastes = materialize(_tastes(shelved, shelves, favourites, total_fans=known.count()))
+    offers = lookup(_first_unknown_places(tastes, shelved, n), shelves, ["shelf", "place"])
+    offers = materialize(offers.select(*USER_SHELF, "item_id", (F.col("per_fan") * F.col("fans")).alias("score")))
+
+    scores = offers.repartition("user_id").groupBy("user_id", "item_id").agg(F.max("score").alias("score"))
+    best = top_n(scores, ["user_id"], "item_id", n, "score").select("user_id", "item_id", "rank", "score")
+    suggestions = output.store("suggestions", best)
     held_out = events.where(F.col("age") == 0).select("user_id", "item_id").distinct()
 
     def hits(suggested: DataFrame, name: str) -> DataFrame:
         return suggested.join(held_out, ["user_id", "item_id"]).agg(F.count_distinct("user_id").alias(name))
 
-    output.store("quality", side_by_side([], hits(suggestions, "hits"), hits(model.suggest(n, 0), "baseline_hits")))
+    popular = offers.where(F.col("shelf") == WHOLE_SHOP)
+    output.store("quality", side_by_side([], hits(suggestions, "hits"), hits(popular, "baseline_hits")))
     return suggestions
+
+
+def _shelves(history: DataFrame, known: DataFrame) -> DataFrame:
+    """Each item's ``fans`` and ``place`` by popularity, in the whole shop and in its most common category."""
+    homes = (
+        having(history, "category_id")
+        .groupBy("item_id", "category_id")
+        .count()
+        .groupBy("item_id")
+        .agg(F.max(F.struct("count", "category_id"))["category_id"].alias("category_id"))
+    )
+    listings = (
+        known.groupBy("item_id")
+        .agg(F.count("*").alias("fans"))
+        .join(homes, "item_id", "left")
+        .withColumn("shelf", F.explode(F.array_compact(F.array(F.lit(WHOLE_SHOP), "category_id"))))
+        .select("shelf", "item_id", "fans", (-F.col("fans")).alias("rarity"))
+    )
+    by_popularity = Timeline.of(materialize(listings), ["shelf"], ["rarity", "item_id"])
+    return by_popularity.scan(place=count_before()).rows.drop("rarity")
+
+
+def _tastes(shelved: DataFrame, shelves: DataFrame, favourites: int, total_fans: int) -> DataFrame:
+    """For the whole shop and each favourite shelf of a user, the probability of an item there ``per_fan``."""
+    counts = shelved.groupBy(*USER_SHELF).agg(F.count("*").alias("cnt"))
+    sizes = shelves.groupBy("shelf").agg(F.sum("fans").alias("shelf_fans"))
+    weight = F.when(F.col("shelf") != WHOLE_SHOP, F.col("cnt")).otherwise(0)
+    all_weight = F.sum(weight).over(Window.partitionBy("user_id")) + CURIOSITY
+    chosen = top_n(counts, ["user_id"], "shelf", favourites + 1).withColumn("all_weight", all_weight)
+    per_fan = (weight / F.col("shelf_fans") + CURIOSITY / max(total_fans, 1)) / F.col("all_weight")
+    return lookup(chosen, sizes, ["shelf"]).select(*USER_SHELF, per_fan.alias("per_fan"))
+
+
+def _first_unknown_places(tastes: DataFrame, shelved: DataFrame, n: int) -> DataFrame:
+    """Each of ``tastes`` with the first ``n`` places on its shelf whose item the user does not know.
+
+    A known item is in the way if fewer than ``n`` unknown ones precede it. It gives up its place for the
+    next one behind the first ``n``.
+    """
+    numbered = Timeline.of(shelved, USER_SHELF, ["place"]).scan(known_ahead=count_before()).rows
+    in_the_way = numbered.where(F.col("place") - F.col("known_ahead") < n)
+    spare = in_the_way.select(*USER_SHELF, (F.col("known_ahead") + n).alias("place"))
+    first = tastes.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+    places = first.unionByName(lookup(spare, tastes, USER_SHELF))
+    return places.join(in_the_way, [*USER_SHELF, "place"], "left_anti")

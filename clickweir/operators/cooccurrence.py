@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.operators.joins import lookup
-from clickweir.session import materialize
+from clickweir.session import materialize, spread
 
 
 def recurring_pairs(contents: DataFrame) -> DataFrame:
@@ -30,12 +30,13 @@ def recurring_pairs(contents: DataFrame) -> DataFrame:
 
 def _led_by_item(graph: DataFrame) -> DataFrame:
     """``basket``, ``item`` and ``other`` wherever the item is the busiest of the three."""
-    others = graph.select("basket", F.col("item").alias("other"), F.col("sales").alias("other_sales"))
-    other_is_rarer = F.struct(F.col("other_sales").alias("sales"), F.col("other").alias("item")) < F.struct(
-        "sales", "item"
+    others = graph.select("basket", F.struct("sales", "item").alias("rarer"))
+    return (
+        graph.where(F.col("sales") >= F.col("size"))
+        .join(others, "basket")
+        .where(F.col("rarer") < F.struct("sales", "item"))
+        .select("basket", "item", F.col("rarer.item").alias("other"))
     )
-    leading = graph.where(F.col("sales") >= F.col("size"))
-    return leading.join(others, "basket").where(other_is_rarer).select("basket", "item", "other")
 
 
 def _led_by_basket(graph: DataFrame) -> DataFrame:
@@ -57,5 +58,7 @@ def _led_by_basket(graph: DataFrame) -> DataFrame:
         in_common.select(F.explode(F.array("basket", "other_basket")).alias("basket"), "items")
         .distinct()
         .select("basket", "items", F.posexplode("items").alias("earlier", "item"))
-        .select("basket", "item", F.explode(F.slice("items", 1, F.col("earlier"))).alias("other"))
+        .select("basket", "item", F.slice("items", 1, F.col("earlier")).alias("others"))
+        .transform(spread, "basket", "item")
+        .select("basket", "item", F.explode("others").alias("other"))
     )

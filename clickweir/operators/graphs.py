@@ -1,7 +1,6 @@
 """Graph algorithms as joins and aggregations. Intermediate results go to the shared checkpoint folder."""
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,25 +14,19 @@ STEPS_PER_CHECKPOINT = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for each end of the undirected ``edges`` (``a``, ``b``), loops included.
+    """``node`` and ``component`` for each end of the undirected ``edges`` (integers ``a``, ``b``), loops too.
 
-    A component is named after an arbitrary member. Every pass merges each node into the neighbour with the
-    lowest hash, which shrinks any graph, even a long chain, by a constant factor on average (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+    A component is named after an arbitrary member. Every pass moves each node twice to the neighbour with
+    the lowest hash and merges those that meet. That shrinks any graph, even a long chain, by a constant
+    factor on average (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    directions = F.array(*(F.struct(F.col(x).alias("node"), F.col(y).alias("peer")) for x, y in ("ab", "ba")))
     merges = []
-    for salt in count():
-        own, peers = (F.xxhash64(name, F.lit(salt)) for name in ("node", "peer"))
-        target = F.when(F.min(peers) < own, F.min_by("peer", peers)).otherwise(F.col("node"))
-        merge = materialize(edges.select(F.inline(directions)).groupBy("node").agg(target.alias("component")))
+    while not merges or not edges.isEmpty():
+        merge = materialize(_merge_with_neighbour(edges, salt=str(len(merges))))
         merges.append(merge)
-        for end in ("a", "b"):
-            edges = lookup(edges, merge.toDF(end, "merged"), [end]).drop(end).withColumnRenamed("merged", end)
-        between = edges.where(F.col("a") != F.col("b"))
-        edges = materialize(between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        if edges.isEmpty():
-            break
+        ends = lookup(lookup(edges, merge.toDF("a", "x"), ["a"]), merge.toDF("b", "y"), ["b"])
+        between = ends.where(F.col("x") != F.col("y")).select(F.least("x", "y"), F.greatest("x", "y"))
+        edges = materialize(between.toDF("a", "b").distinct())
 
     components = merges.pop()
     for merge in reversed(merges):
@@ -42,6 +35,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _merge_with_neighbour(edges: DataFrame, salt: str) -> DataFrame:
+    directions = F.array(*(F.struct(F.col(x).alias("node"), F.col(y).alias("peer")) for x, y in ("ab", "ba")))
+    own, peers = (F.xxhash64(F.lit(salt), name) for name in ("node", "peer"))
+    target = F.when(F.min(peers) < own, F.min_by("peer", peers)).otherwise(F.col("node"))
+    hooks = edges.select(F.inline(directions)).groupBy("node").agg(target.alias("hook"))
+    return lookup(hooks, hooks.toDF("hook", "component"), ["hook"]).drop("hook")
+
+
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """``node``, ``hops`` and the smallest nearest ``source`` of every node that ``sources`` can reach.
 

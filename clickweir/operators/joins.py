@@ -17,12 +17,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     Adaptive execution broadcasts the table if it turns out small and otherwise splits oversized
     partitions of ``rows``. It only splits a join that reads both sides straight from a shuffle, which is
-    not so when the table was just aggregated on the same keys. Joining on the keys packed into a struct
-    gives both sides that shuffle. It also makes null match null.
+    not so when the table was just aggregated on the same keys. A null-safe join has derived keys, and so
+    always gives both sides that shuffle.
     """
-    packed = F.struct(*keys).alias("_key")
-    values = [name for name in table.columns if name not in keys]
-    return rows.select("*", packed).join(table.select(packed, *values), "_key", how).drop("_key")
+    renamed = {key: f"_table_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def nearest(

@@ -26,16 +26,15 @@ def anchored_waits(events: DataFrame, keys: Sequence[str], chunk_rows: int = CHU
     used up. A row has the opener's keys, ``ts``, ``seq``, ``side`` and ``deadline``; ``size`` and ``last_ts``
     of the events in the wait; and ``ended_ts``, the time of the ending event or null if the wait expired.
     """
+    side, place = F.col("side"), F.struct("ts", "seq")
+    other = F.when(side, F.col("next_false")).otherwise(F.col("next_true"))
     indexed = (
         Timeline.of(events.select(*keys, "ts", "seq", "side", "deadline"), keys)
-        .scan(index=count_before(), last_ts=previous(F.col("ts")))
-        .scan(next_true=upcoming(_mark(F.col("side"))), next_false=upcoming(_mark(~F.col("side"))))
-        .rows.withColumn("other", F.when(F.col("side"), F.col("next_false")).otherwise(F.col("next_true")))
-        .drop("last_ts", "next_true", "next_false")
+        .scan(index=count_before(), next_true=upcoming(F.when(side, place)), next_false=upcoming(F.when(~side, place)))
+        .rows.withColumn("ender", F.when(other["ts"] <= F.col("deadline"), other))
     )
-    is_ended = F.col("other.ts") <= F.col("deadline")
-    size = F.when(is_ended, F.col("other.index")).otherwise(F.col("reached")) - F.col("index")
-    used = F.when(F.col("deadline").isNull(), 1).when(is_ended, size + 1).otherwise(size)
+    size = F.col("reached") - F.col("index")
+    used = F.when(F.col("deadline").isNull(), 1).when(F.col("ender").isNull(), size).otherwise(size + 1)
     if_opened = _with_reach(indexed, keys).select(
         *keys,
         "index",
@@ -45,8 +44,8 @@ def anchored_waits(events: DataFrame, keys: Sequence[str], chunk_rows: int = CHU
         "side",
         "deadline",
         size.alias("size"),
-        F.when(is_ended, F.col("other.last_ts")).otherwise(F.col("reached_ts")).alias("last_ts"),
-        F.when(is_ended, F.col("other.ts")).alias("ended_ts"),
+        "last_ts",
+        F.col("ender.ts").alias("ended_ts"),
     )
     openers = follow_chain(if_opened, keys, chunk_rows)
     return openers.where(F.col("deadline").isNotNull()).drop("index", "next")
@@ -71,19 +70,19 @@ def follow_chain(rows: DataFrame, keys: Sequence[str], chunk_rows: int = CHUNK_R
     return entered.select(*keys, F.inline(F.array_compact(met)))
 
 
-def _mark(condition: Column) -> Column:
-    return F.when(condition, F.struct("index", "ts", "last_ts"))
-
-
 def _with_reach(indexed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add how many of the key's events have happened by each deadline, and the time of the last one."""
-    at_deadline = F.col("at_deadline")
-    copies = indexed.withColumn("at_deadline", F.explode(F.array(F.lit(False), F.lit(True))))
-    timed = copies.withColumn("at", F.coalesce(F.when(at_deadline, F.col("deadline")), "ts"))
+    """Add how many of the key's events are ``reached`` when each event's wait would close, and their ``last_ts``.
+
+    A probe for each event is sorted in among the events: just ahead of its ender, or behind its deadline.
+    """
+    is_event = F.col("is_event")
+    spot = F.when(is_event, F.struct("ts", "seq")).otherwise(F.col("ender"))
+    order = {"at": F.coalesce(spot["ts"], "deadline", "ts"), "behind": spot.isNull(), "at_seq": spot["seq"]}
+    both = indexed.withColumn("is_event", F.explode(F.lit([False, True]))).withColumns(order)
     return (
-        Timeline.of(timed, keys, ["at", "at_deadline", "seq"])
-        .scan(reached=count_before(~at_deadline), reached_ts=previous(F.when(~at_deadline, F.col("ts"))))
-        .rows.where(at_deadline)
+        Timeline.of(both, keys, [*order, "is_event", "seq"])
+        .scan(reached=count_before(is_event), last_ts=previous(F.when(is_event, F.col("ts"))))
+        .rows.where(~is_event)
     )
 
 
@@ -110,12 +109,11 @@ def _chunk_entries(full_chunks: DataFrame, keys: Sequence[str], chunk_rows: int)
     on = [*keys, "index"]
 
     jumps = []
-    jump = exits.join(exits.select(*keys, F.col("next").alias("index")).distinct(), on, "left_semi")
+    jump = materialize(exits.join(exits.select(*keys, F.col("next").alias("index")).distinct(), on, "left_semi"))
     while not jump.isEmpty():
-        jump = materialize(jump)
         jumps.append(jump)
         onward = jump.select(*keys, F.col("index").alias("next"), F.col("next").alias("after"))
-        jump = jump.join(onward, [*keys, "next"]).select(*on, F.col("after").alias("next"))
+        jump = materialize(jump.join(onward, [*keys, "next"]).select(*on, F.col("after").alias("next")))
 
     entries = exits.where(F.col("index") == 0).select(*keys, F.col("next").alias("index"))
     for jump in reversed(jumps):

@@ -59,10 +59,12 @@ def on_closed_panes(
 
     def aggregate(usable: DataFrame) -> DataFrame:
         inputs = [usable.where(feed) for feed in feeds] or [usable]
+        # The end marker has null keys. They must be nullable before it comes, or the state's schema changes.
+        nullable = (F.when(F.col("ts").isNotNull(), F.col(key)).alias(key) for key in keys)
         return (
             stack(*map(watermarked, inputs))
             .where(F.col("clock") < instant(END_OF_TIME))
-            .groupBy(F.window("clock", interval_text(pane)), period_start("ts", pane).alias("ts"), *keys)
+            .groupBy(F.window("clock", interval_text(pane)), period_start("ts", pane).alias("ts"), *nullable)
             .agg(F.count("*").alias("cnt"), *measures)
             .drop("window")
         )

@@ -89,7 +89,8 @@ def hot_items_sql(
 ) -> None:
     """The item leaderboard in SQL over a named view of the stream, as additions and retractions in ``changelog``.
 
-    Open windows are ranked at once and corrected as views arrive. With ``disorder`` None, none ever closes.
+    Open windows are ranked at once and corrected as views arrive. Windows before 1970 count as closed from
+    the start. With unlimited ``disorder`` (None), no window is ever closed.
     """
     events = require(run.read(BEHAVIOR, behavior), *NEEDED)
     windows = Sliding(size, slide)
