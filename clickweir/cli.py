@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clickweir.functions.times import DAY, HOUR, MILLISECOND, MINUTE, SECOND
 from clickweir.jobs import BATCH_JOBS, LIVE_JOBS, run_batch
@@ -30,7 +30,9 @@ def duration(text: str) -> timedelta:
     return int(match[1]) * UNITS[match[2]]
 
 
+# How the text of an option becomes a parameter of each type. A DataFrame is given as a path.
 CONVERTERS = {
+    DataFrame: str,
     str: str,
     str | None: str,
     int: int,
@@ -39,6 +41,7 @@ CONVERTERS = {
     timedelta: duration,
     timedelta | None: lambda text: None if text == "unlimited" else duration(text),
     tuple[str, ...]: lambda text: tuple(text.split(",")),
+    tuple[int, ...]: lambda text: tuple(map(int, text.split(","))),
 }
 
 

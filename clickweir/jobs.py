@@ -36,6 +36,7 @@ BATCH_JOBS = [
     items.hot_items,
     items.hot_items_report,
     items.hot_items_corrections,
+    items.hot_item_streaks,
     items.hot_items_per_category,
     items.hot_items_by_visitors,
     items.rising_items,
@@ -66,6 +67,7 @@ BATCH_JOBS = [
     ads.ad_click_blacklist,
     ads.ad_clicks_by_province,
     ads.ad_fraud_impact,
+    ads.click_limit_sensitivity,
     ads.ad_purchase_attribution,
     ads.lockstep_clickers_approx,
     logins.login_fail_bursts,
@@ -75,6 +77,7 @@ BATCH_JOBS = [
     logins.failed_login_rings,
     orders.order_timeout,
     orders.order_status,
+    orders.order_wait_outcomes,
     orders.open_order_backlog,
     orders.pay_delay_quantiles_approx,
     orders.duplicate_payments,
@@ -85,6 +88,7 @@ BATCH_JOBS = [
     payments.unmatched_pays,
     payments.unmatched_receipts,
     payments.channel_settlement_daily,
+    payments.receipt_offset_profile,
     payments.order_settlement,
     risk.user_risk_profile,
     risk.blacklist_exposure_hops,
@@ -119,6 +123,7 @@ LIVE_JOBS = [
     live_ads.ad_clicks_by_province_stream,
     live_logins.login_fail_bursts_stream,
     live_logins.login_fail_pairs_stream,
+    live_logins.login_spray_ips_stream,
     live_orders.order_timeout_stream,
     live_orders.order_status_stream,
     live_payments.tx_reconcile_stream,
@@ -131,6 +136,7 @@ LIVE_JOBS = [
 STATUS_TABLES = {
     ads.ad_click_blacklist: ads.VERDICT_TABLES,
     orders.order_timeout: orders.TIMEOUT_TABLES,
+    orders.order_wait_outcomes: orders.OUTCOME_TABLES,
     payments.tx_reconcile: payments.RECONCILE_TABLES,
     payments.tx_reconcile_unlimited: payments.RECONCILE_TABLES,
 }

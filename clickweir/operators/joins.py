@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.times import SECOND, period_index, shift
 from clickweir.operators.timeline import Timeline, previous, upcoming
+from clickweir.session import materialize, spread
 
 BANDS_PER_SLOT = 4
+TILE_ROWS = 256
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,6 +27,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def salted_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """An inner join for keys that may be frequent on both sides, so that the output outgrows the input.
+
+    Adaptive execution sees only input sizes. Here a key's left rows are dealt into tiles of about
+    ``tile_rows`` and its right rows copied to each tile, which spreads the key's output over the tasks.
+    """
+    tiles = F.ceil(F.count("*") / tile_rows).alias("_tiles")
+    crowded = materialize(left.groupBy(key).agg(tiles).where(F.col("_tiles") > 1))
+    tile_count = F.coalesce("_tiles", F.lit(1))
+
+    def tiled(side: DataFrame, tile: Column) -> DataFrame:
+        return spread(side.join(crowded, key, "left").withColumn("_tile", tile).drop("_tiles"), key, "_tile")
+
+    own_tile = F.pmod(F.xxhash64(*left.columns), tile_count)
+    every_tile = F.explode(F.sequence(F.lit(0), tile_count - 1))
+    return tiled(left, own_tile).join(tiled(right, every_tile), [key, "_tile"]).drop("_tile")
+
+
 def nearest(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], at: Column, *, tie_is_before: bool
 ) -> DataFrame:

@@ -1,14 +1,13 @@
-"""Owners of nearly equal sets, found by MinHash and confirmed exactly."""
-
-import math
+"""Owners of nearly equal sets, found by MinHash and rare elements, and confirmed exactly."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.operators.joins import lookup
+from clickweir.operators.joins import lookup, salted_join
+from clickweir.operators.timeline import Timeline, count_before
 from clickweir.session import materialize
 
-HASHES = 96
+HASHES = 64
 MISS_RATE = 0.001
 
 
@@ -22,39 +21,39 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int) -> Dat
     """
     memberships = materialize(memberships.distinct())
     sets = materialize(_signatures(memberships, threshold).where(F.col("size") >= min_size))
-    delegates = materialize(sets.groupBy("fingerprint", "size", "bands").agg(F.min("owner").alias("delegate")))
-    owners = lookup(sets.select("owner", "fingerprint"), delegates.select("fingerprint", "delegate"), ["fingerprint"])
-
+    delegates = materialize(sets.groupBy("fingerprint", "size", "bands").agg(F.min("owner").alias("owner")))
     alike = (
-        _candidates(delegates, threshold)
-        .join(memberships.select(F.col("owner").alias("a"), "element"), "a")
-        .join(memberships.select(F.col("owner").alias("b"), "element"), ["b", "element"])
+        _candidates(delegates, memberships, threshold)
+        .join(memberships.toDF("a", "element"), "a")
+        .join(memberships.toDF("b", "element"), ["b", "element"])
         .groupBy("a", "b", "sizes")
         .agg(F.count("*").alias("shared"))
         .select("a", "b", "shared", (F.col("shared") / (F.col("sizes") - F.col("shared"))).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
-    equal = delegates.select("delegate", "delegate", "size", F.lit(1.0))
+    equal = delegates.select("owner", "owner", "size", F.lit(1.0))
+
+    represented = lookup(sets, delegates.select("fingerprint", F.col("owner").alias("delegate")), ["fingerprint"])
+    owners = represented.select("delegate", "owner")
+    one_side = materialize(alike.union(equal).join(owners.toDF("a", "x"), "a"))
     return (
-        alike.union(equal)
-        .join(owners.select(F.col("delegate").alias("a"), F.col("owner").alias("x")), "a")
-        .join(owners.select(F.col("delegate").alias("b"), F.col("owner").alias("y")), "b")
+        salted_join(one_side, owners.toDF("b", "y"), "b")
         .where((F.col("a") != F.col("b")) | (F.col("x") < F.col("y")))
         .select(F.least("x", "y").alias("owner_a"), F.greatest("x", "y").alias("owner_b"), "shared", "similarity")
     )
 
 
-def band_width(threshold: float) -> int:
+def _band_width(threshold: float) -> int:
     """The most hashes per band, and so the fewest false candidates, that still keep ``MISS_RATE``."""
     for width in range(HASHES, 0, -1):
-        if math.pow(1 - threshold**width, HASHES // width) <= MISS_RATE:
+        if (1 - threshold**width) ** (HASHES // width) <= MISS_RATE:
             return width
     raise ValueError(f"a similarity of {threshold} is too low to be found with {HASHES} hashes")
 
 
 def _signatures(memberships: DataFrame, threshold: float) -> DataFrame:
     """Per owner: the set's ``size``, a 128-bit ``fingerprint`` and one hash per MinHash band."""
-    width = band_width(threshold)
+    width = _band_width(threshold)
     hashes = [F.xxhash64("element", F.lit(seed)) for seed in range(HASHES)]
     bands = (
         F.xxhash64(F.lit(start), *(F.min(value) for value in hashes[start : start + width]))
@@ -67,12 +66,24 @@ def _signatures(memberships: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _candidates(delegates: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a`` < ``b`` that agree in a band and whose sizes allow the threshold, with the summed ``sizes``."""
-    banded = delegates.select(F.explode("bands").alias("band"), "delegate", "size")
+def _candidates(delegates: DataFrame, memberships: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a`` < ``b`` worth confirming, with their summed ``sizes``.
+
+    A pair must agree in a band, and also in one of the rarest elements of each set, as many as a set may
+    lack plus one. Every similar pair meets the second test. It keeps apart the crowds that agree in a band
+    only because of a few elements that everybody has.
+    """
+    frequencies = memberships.groupBy("element").agg(F.count("*").alias("frequency"))
+    elements = lookup(lookup(memberships, delegates.select("owner", "size"), ["owner"]), frequencies, ["element"])
+    by_rarity = Timeline.of(elements, ["owner"], ["frequency", "element"]).scan(rarer=count_before()).rows
+    rarest = by_rarity.where((F.col("size") - F.col("rarer")) / F.col("size") >= threshold)
+    buckets = materialize(
+        lookup(rarest, delegates.select("owner", "bands"), ["owner"])
+        .withColumn("band", F.explode("bands"))
+        .select(F.xxhash64("band", "element").alias("bucket"), "owner", "size")
+    )
     return (
-        banded.toDF("band", "a", "size_a")
-        .join(banded.toDF("band", "b", "size_b"), "band")
+        salted_join(buckets.toDF("bucket", "a", "size_a"), buckets.toDF("bucket", "b", "size_b"), "bucket")
         .where(F.col("a") < F.col("b"))
         .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold)
         .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"))

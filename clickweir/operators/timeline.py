@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from clickweir.session import shuffle_partitions
+from clickweir.session import estimated_bytes, shuffle_partitions
 
 BLOCK_ROWS = "spark.clickweir.minBlockRows"
 DEFAULT_BLOCK_ROWS = 50_000
+SMALL_ROW_BYTES = 32
 SAMPLES_PER_BLOCK = 32
 CUTS_PER_SHUFFLE_PARTITION = 4
 MAX_CUTS = 8192
@@ -84,10 +85,13 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("ts", "seq")) -> "Timeline":
-        """Order ``rows`` per key. ``order`` must be unique within a key. Runs one sampling job."""
+        """Order ``rows`` per key. ``order`` must be unique within a key. Samples any sizeable input."""
+        block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS, str(DEFAULT_BLOCK_ROWS)))
+        if estimated_bytes(rows) <= block_rows * SMALL_ROW_BYTES:
+            return cls(rows, keys, order, is_cut=False)
         key_hash = F.xxhash64(F.lit(0), *keys)
         place = F.struct(key_hash.alias("_key"), *order)
-        found = _sample_cuts(rows, place)
+        found = _sample_cuts(rows, place, block_rows)
         if not found.cut_count:
             return cls(rows, keys, order, is_cut=False)
         placed = rows.withColumns({"_hot": key_hash.isin(found.hot_keys), "_place": place})
@@ -126,14 +130,12 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _sample_cuts(rows: DataFrame, place: Column) -> Row:
+def _sample_cuts(rows: DataFrame, place: Column, block_rows: int) -> Row:
     """One row with at most ``MAX_CUTS`` places at which to cut, as JSON, and the keys they fall in.
 
     The sample has a fixed greatest size, so on large inputs blocks grow to a share of a shuffle partition.
     """
-    spark = rows.sparkSession
-    block_rows = int(spark.conf.get(BLOCK_ROWS, str(DEFAULT_BLOCK_ROWS)))
-    max_cuts = min(MAX_CUTS, CUTS_PER_SHUFFLE_PARTITION * shuffle_partitions(spark))
+    max_cuts = min(MAX_CUTS, CUTS_PER_SHUFFLE_PARTITION * shuffle_partitions(rows.sparkSession))
     per_block = min(SAMPLES_PER_BLOCK, block_rows)
     sample = (
         rows.sample(per_block / block_rows, seed=1)

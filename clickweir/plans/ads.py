@@ -12,6 +12,7 @@ from clickweir.operators.similarity import similar_sets
 from clickweir.operators.totals import stack
 from clickweir.operators.windows import Sliding, count_spans, window_totals
 from clickweir.plans.events import BUY, did, having
+from clickweir.session import materialize
 
 DAILY_LIMIT = 100
 NEEDED = ("user_id", "ad_id", "ts")
@@ -89,12 +90,29 @@ def ad_fraud_impact(clicks: DataFrame, *, limit: int = DAILY_LIMIT) -> DataFrame
     )
 
 
+def click_limit_sensitivity(clicks: DataFrame, *, limits: tuple[int, ...] = (10, 25, 50, 100, 200, 500)) -> DataFrame:
+    """What each of several daily limits would have suppressed, to choose one on evidence."""
+    excess = F.greatest(F.col("clicks") - F.col("daily_limit"), F.lit(0))
+    return (
+        daily_clicks(clicks)
+        .groupBy("clicks")
+        .count()
+        .withColumn("daily_limit", F.explode(F.lit(sorted(set(limits)))))
+        .groupBy("daily_limit")
+        .agg(
+            F.sum(F.when(excess > 0, F.col("count")).otherwise(0)).alias("warnings"),
+            F.sum(excess * F.col("count")).alias("dropped_clicks"),
+            (F.sum(excess * F.col("count")) / F.sum(F.col("clicks") * F.col("count"))).alias("dropped_share"),
+        )
+    )
+
+
 def ad_purchase_attribution(
     behavior: DataFrame, clicks: DataFrame, *, limit: int = DAILY_LIMIT, within: timedelta = DAY
 ) -> DataFrame:
     """Each purchase with the buyer's last click that was within the limit and at most ``within`` earlier."""
     purchases = having(behavior.where(did(BUY)), "user_id", "ts").select("user_id", "seq", "item_id", "ts")
-    billable = kept(with_verdict(clicks.select("seq", *NEEDED), limit))
+    billable = materialize(kept(with_verdict(clicks.select("seq", *NEEDED), limit)))
     matched = nearest(purchases, billable, ["user_id"], F.col("ts"), tie_is_before=True)
     click = F.when(F.col("ts") <= shift("before.ts", within), F.col("before"))
     return matched.select(

@@ -11,6 +11,7 @@ from clickweir.operators.arrival import with_latest_seen
 from clickweir.operators.cooccurrence import recurring_pairs
 from clickweir.operators.joins import lookup
 from clickweir.operators.ranking import changelog, top_n, top_n_per_window
+from clickweir.operators.sequences import with_session_start
 from clickweir.operators.windows import (
     Sliding,
     count_spans,
@@ -64,6 +65,24 @@ def hot_items_corrections(
     return changelog(published, hot_items(behavior, size=size, slide=slide, n=n))
 
 
+def hot_item_streaks(
+    behavior: DataFrame, *, size: timedelta = HOUR, slide: timedelta = 5 * MINUTE, n: int = 5
+) -> DataFrame:
+    """Each unbroken stay of an item on the leaderboard, which tells lasting favourites from brief spikes."""
+    ranking = materialize(hot_items(behavior, size=size, slide=slide, n=n))
+    appearances = ranking.withColumns({"ts": F.col("window_end"), "seq": F.col("rank")})
+    return (
+        with_session_start(appearances, ["item_id"], slide)
+        .groupBy("item_id", F.col("session_start").alias("first_window_end"))
+        .agg(
+            F.max("window_end").alias("last_window_end"),
+            F.count("*").alias("windows"),
+            F.min("rank").alias("best_rank"),
+            F.max("cnt").alias("peak_cnt"),
+        )
+    )
+
+
 def hot_items_per_category(behavior: DataFrame, *, size: timedelta = HOUR, n: int = 5) -> DataFrame:
     """The most viewed items of each category and period, with their share of the category's views."""
     group = ["window_end", "category_id"]

@@ -24,9 +24,14 @@ def failed(event_type: str = "event_type") -> Column:
     return F.col(event_type).eqNullSafe(FAIL)
 
 
+def from_address(event_type: str) -> Column:
+    """Whether a login has this outcome and names an address."""
+    return (F.col("event_type") == event_type) & (F.col("ip") != "")
+
+
 def with_address(logins: DataFrame, event_type: str) -> DataFrame:
     """The logins of one outcome that name both a user and an address."""
-    return having(logins, "user_id").where((F.col("event_type") == event_type) & (F.col("ip") != ""))
+    return having(logins, "user_id").where(from_address(event_type))
 
 
 def failure_bursts(logins: DataFrame, within: timedelta) -> DataFrame:
@@ -91,25 +96,30 @@ def account_takeover_alerts(logins: DataFrame, *, min_fails: int = 3, within: ti
     )
 
 
-def login_spray_ips(
-    logins: DataFrame, *, size: timedelta = 10 * MINUTE, slide: timedelta = 5 * MINUTE, min_accounts: int = 10
-) -> DataFrame:
-    """Addresses that fail on many accounts within one sliding window, which alerts per account miss."""
-    windows = Sliding(size, slide)
-    failures = having(with_address(logins, FAIL), "ts").select("ip", "user_id", "ts", *windows.span("ts"))
+def spray_alerts(spans: DataFrame, windows: Sliding, min_accounts: int) -> DataFrame:
+    """Alerts from spans of failures per ``ip`` and ``user_id``, with ``cnt``, ``earliest`` and ``latest``."""
     return (
-        each_window(failures, windows)
+        each_window(spans, windows)
         .groupBy("window_end", "ip")
         .agg(
             F.count_distinct("user_id").alias("accounts"),
-            F.count("*").alias("fails"),
-            F.min("ts").alias("first_fail_ts"),
-            F.max("ts").alias("last_fail_ts"),
+            F.sum("cnt").alias("fails"),
+            F.min("earliest").alias("first_fail_ts"),
+            F.max("latest").alias("last_fail_ts"),
         )
         .where(F.col("accounts") >= min_accounts)
     )
 
 
+def login_spray_ips(
+    logins: DataFrame, *, size: timedelta = 10 * MINUTE, slide: timedelta = 5 * MINUTE, min_accounts: int = 10
+) -> DataFrame:
+    """Addresses that fail on many accounts within one sliding window, which alerts per account miss."""
+    windows, ts = Sliding(size, slide), F.col("ts")
+    failures = having(with_address(logins, FAIL), "ts").withColumns({"cnt": F.lit(1), "earliest": ts, "latest": ts})
+    return spray_alerts(failures.select("*", *windows.span(ts)), windows, min_accounts)
+
+
 def failed_login_rings(logins: DataFrame) -> DataFrame:
     """Each account's ring: everyone linked to it, at any distance, by failures from a shared address.
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.times import MICROSECOND, MINUTE, seconds_between, shift, utc_day
+from clickweir.functions.times import MICROSECOND, MINUTE, SECOND, seconds_between, shift, utc_day
 from clickweir.operators.joins import lookup
 from clickweir.operators.sequences import followed_by
 from clickweir.operators.waits import anchored_waits
@@ -13,6 +13,7 @@ from clickweir.operators.windows import Sliding, window_totals
 from clickweir.plans.events import having
 
 PAY_WITHIN = 15 * MINUTE
+GRACE = 3 * SECOND
 NEEDED = ("order_id", "event_type", "ts")
 CREATE, PAY = "create", "pay"
 PAID, PAID_LATE, TIMEOUT = "paid", "paid_late", "timeout"
@@ -76,6 +77,11 @@ def wait_outcomes(waits: DataFrame, within: timedelta) -> DataFrame:
     return waits.select("order_id", *opened, status.alias("status"))
 
 
+def order_wait_outcomes(orders: DataFrame, *, within: timedelta = PAY_WITHIN, grace: timedelta = GRACE) -> DataFrame:
+    """The outcomes that the live order watch would have reported, to fill in its tables for stored history."""
+    return wait_outcomes(order_waits(orders, within, grace), within)
+
+
 def first_events(orders: DataFrame, *fields: str) -> DataFrame:
     """Per order, its first ``create`` and first ``pay`` as structs of ``ts``, ``seq`` and ``fields``, or null."""
     event = F.struct("ts", "seq", *fields)

@@ -6,7 +6,7 @@ of a payment to ``after`` behind it, both inclusive.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.functions.times import SECOND, ZERO, seconds_between, shift, utc_day
@@ -157,6 +157,27 @@ def channel_settlement_daily(
     )
 
 
+def receipt_offset_profile(orders: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per provider, how far receipts lie from their closest payment, to judge the width of the band.
+
+    Offsets are binned by powers of two on either side of zero. ``covered_share`` is the share of the
+    provider's receipts that lie no further from zero than the bin does.
+    """
+    offset = F.col("nearest_offset_s")
+    inner = F.signum(offset).cast("long") * F.pow(2, F.length(F.bin(F.abs(offset))) - 1).cast("long")
+    outer = 2 * F.col("inner") - F.signum("inner").cast("long")
+    # A provider has fewer than a hundred bins.
+    provider = Window.partitionBy("pay_channel")
+    covered = F.sum("count").over(provider.orderBy(F.abs("inner"))) / F.sum("count").over(provider)
+    return (
+        having(_timed_receipts(orders, receipts, ZERO, ZERO), "nearest_offset_s")
+        .groupBy("pay_channel", inner.alias("inner"))
+        .count()
+        .select("pay_channel", F.least("inner", outer), F.greatest("inner", outer), "count", covered)
+        .toDF("pay_channel", "from_offset_s", "to_offset_s", "receipts", "covered_share")
+    )
+
+
 def order_settlement(
     orders: DataFrame,
     receipts: DataFrame,

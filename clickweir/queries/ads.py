@@ -66,6 +66,19 @@ def ad_fraud_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.ad_fraud_impact(load(spark, data_dir, AD_CLICKS))
 
 
+CLICK_LIMIT_SENSITIVITY_SQL = f"""
+    SELECT daily_limit, count(*) FILTER (number = daily_limit + 1) AS warnings,
+           count(*) FILTER (number > daily_limit) AS dropped_clicks, dropped_clicks / count(*) AS dropped_share
+    FROM (SELECT number, unnest([10, 25, 50, 100, 200, 500]) AS daily_limit FROM {duck.NUMBERED_CLICKS})
+    GROUP BY daily_limit
+"""
+
+
+def click_limit_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warnings and suppressed clicks under six different daily limits."""
+    return ads.click_limit_sensitivity(load(spark, data_dir, AD_CLICKS))
+
+
 AD_PURCHASE_ATTRIBUTION_SQL = f"""
     SELECT b.seq AS buy_seq, b.user_id, b.item_id, {duck.stamp("b.t")} AS buy_ts,
            c.seq AS click_seq, c.ad_id, {duck.stamp("c.t")} AS click_ts

@@ -87,6 +87,20 @@ def hot_items_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.hot_items_corrections(load(spark, data_dir, BEHAVIOR))
 
 
+HOT_ITEM_STREAKS_SQL = f"""
+    SELECT item_id, min(window_end) AS first_window_end, max(window_end) AS last_window_end, count(*) AS windows,
+           min(rank) AS best_rank, max(cnt) AS peak_cnt
+    FROM (SELECT *, epoch(window_end) / 300 - row_number() OVER (PARTITION BY item_id ORDER BY window_end) AS streak
+          FROM ({HOT_ITEMS_SQL}))
+    GROUP BY item_id, streak
+"""
+
+
+def hot_item_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each item stays in the top five at a stretch."""
+    return items.hot_item_streaks(load(spark, data_dir, BEHAVIOR))
+
+
 HOT_ITEMS_PER_CATEGORY_SQL = f"""
     SELECT *, CAST(row_number() OVER (PARTITION BY window_end, category_id ORDER BY cnt DESC, item_id) AS INTEGER) AS rank,
            cnt / sum(cnt) OVER (PARTITION BY window_end, category_id) AS share

@@ -66,6 +66,11 @@ def login_spray_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     return logins.login_spray_ips(load(spark, data_dir, LOGINS))
 
 
+def login_spray_ips_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert on a spraying address that the live job raises."""
+    return replay(spark, data_dir, live.login_spray_ips_stream, LOGINS.name).read("alerts")
+
+
 ACCOUNT_TAKEOVER_ALERTS_SQL = f"""
     WITH numbered AS (
         SELECT *, count(*) FILTER (event_type IS DISTINCT FROM 'fail') OVER (PARTITION BY user_id ORDER BY t, seq) AS run,

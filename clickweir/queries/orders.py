@@ -69,6 +69,12 @@ ORDER_WAIT_OUTCOMES_SQL = f"""
 """
 
 
+def order_wait_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live order watch's outcomes, backfilled into the same two tables."""
+    outcomes = orders.order_wait_outcomes(load(spark, data_dir, ORDERS))
+    return new_output(spark).store_by_status(outcomes, orders.OUTCOME_TABLES)
+
+
 def order_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outcome that the live job reports, from both of its outputs."""
     return replay(spark, data_dir, live.order_status_stream, ORDERS.name).read(*orders.OUTCOME_TABLES)

@@ -125,6 +125,26 @@ def channel_settlement_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.channel_settlement_daily(*load_all(spark, data_dir, ORDERS, RECEIPTS))
 
 
+RECEIPT_OFFSET_PROFILE_SQL = f"""
+    WITH bins (from_offset_s, to_offset_s, distance) AS (
+        SELECT 0, 0, -1
+        UNION ALL SELECT 1 << k, (2 << k) - 1, k FROM range(40) powers (k)
+        UNION ALL SELECT 1 - (2 << k), -(1 << k), k FROM range(40) powers (k)
+    )
+    SELECT pay_channel, from_offset_s, to_offset_s, count(*) AS receipts,
+           sum(count(*)) OVER (PARTITION BY pay_channel ORDER BY distance)
+           / sum(count(*)) OVER (PARTITION BY pay_channel) AS covered_share
+    FROM (SELECT r.seq, pay_channel, {NEAREST_OFFSET} FROM {RECEIVED} r JOIN {PAID} p USING (tx_id) GROUP BY ALL)
+    JOIN bins ON nearest_offset_s BETWEEN from_offset_s AND to_offset_s
+    GROUP BY pay_channel, from_offset_s, to_offset_s, distance
+"""
+
+
+def receipt_offset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of receipts around their payments, per provider."""
+    return payments.receipt_offset_profile(*load_all(spark, data_dir, ORDERS, RECEIPTS))
+
+
 ORDER_SETTLEMENT_SQL = f"""
     SELECT order_id, {duck.stamp("created")} AS create_ts, {duck.stamp("paid")} AS pay_ts,
            coalesce(paid < created + 900, false) AS paid_in_time,

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +29,8 @@ LOCAL_DISK_SETTINGS = {
     ),
 }
 
+_scratch_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+
 
 def get_session(name: str = "clickweir", settings: dict[str, str] | None = None) -> SparkSession:
     """The active session, or a new one tuned for these jobs. Master and sizes are left to the deployment."""
@@ -38,6 +43,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of ``rows``, which errs high when it knows little."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition at full width ahead of a step that multiplies rows.
 
@@ -47,13 +57,27 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under the cluster's shared checkpoint folder. It goes when the application ends."""
-    folder = Location(spark, f"{_shared_folder(spark).rstrip('/')}/clickweir-{uuid.uuid4().hex}")
+    """A new folder in the cluster's shared checkpoint folder. It lasts until the application or scope ends."""
+    scope = _scratch_scope.get()
+    folder = (scope or Location(spark, _shared_folder(spark))) / f"clickweir-{uuid.uuid4().hex}"
     folder.make_folder()
-    folder.remove_at_exit()
+    if scope is None:
+        folder.remove_at_exit()
     return folder.path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside this block when it ends, as a job that never ends must."""
+    folder = Location(spark, _shared_folder(spark)) / f"clickweir-{uuid.uuid4().hex}"
+    token = _scratch_scope.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_scope.reset(token)
+        folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows`` by writing them to shared storage.
 

@@ -20,8 +20,7 @@ def read_files(spark: SparkSession, path: str, input_format: str, schema: str) -
     reader = spark.read.option("recursiveFileLookup", True)
     if _is_parquet(input_format):
         return reader.schema(schema).parquet(path)
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    return reader.text(path).select(_origin(place), F.col("value").alias("line"))
+    return with_line_order(_lines(reader.text(path)))
 
 
 def stream_files(
@@ -34,8 +33,9 @@ def stream_files(
 ) -> DataFrame:
     """Like ``read_files``, for files as they arrive.
 
-    A stream can tell the order of lines only by reading each text file in one piece. Jobs that need it
-    pass ``ordered``, and their text files should be rolled at a size that fits a task.
+    Ahead of a stateful step, a stream can tell the order of lines only by reading each text file in one
+    piece. Jobs that need it there pass ``ordered``; their text files should be rolled at a size that fits a
+    task. Files of any size can go through ``csv_ingest`` first.
     """
     reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
@@ -44,15 +44,22 @@ def stream_files(
     if _is_parquet(input_format):
         return reader.schema(schema).parquet(path)
     if not ordered:
-        return reader.text(path).select(_origin(F.lit(None).cast("int")), F.col("value").alias("line"))
+        return _lines(reader.text(path))
     body = F.regexp_replace("value", rf"\A﻿|(?:{LINE_BREAK})\z", "")
     return (
         reader.text(path, wholetext=True)
         .select("_metadata", F.posexplode(F.split(body, LINE_BREAK)).alias("index", "line"))
-        .select(_origin(F.col("index") + 1), "line")
+        .select(_origin(F.col("index")), "line")
     )
 
 
+def with_line_order(rows: DataFrame) -> DataFrame:
+    """Complete the ``origin`` of lines that are still in the order in which they were read."""
+    if "origin" not in rows.columns:
+        return rows
+    return rows.withColumn("origin", F.col("origin").withField("row", F.monotonically_increasing_id()))
+
+
 def with_seq(rows: DataFrame, batch_id: int = 0) -> DataFrame:
     """Give rows that were read from text the arrival number ``seq`` that Parquet logs already have.
 
@@ -71,9 +78,14 @@ def _is_parquet(input_format: str) -> bool:
     return input_format == PARQUET
 
 
-def _origin(place: Column) -> Column:
+def _lines(text: DataFrame) -> DataFrame:
+    return text.select(_origin(F.lit(None)), F.col("value").alias("line"))
+
+
+def _origin(row: Column) -> Column:
     arrived = F.unix_millis("_metadata.file_modification_time").alias("arrived_ms")
-    return F.struct(arrived, "_metadata.file_path", place.alias("place")).alias("origin")
+    place = "_metadata.file_path", "_metadata.file_block_start", row.cast("long").alias("row")
+    return F.struct(arrived, *place).alias("origin")
 
 
 def _watchable(spark: SparkSession, path: str) -> str:

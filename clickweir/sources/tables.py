@@ -2,10 +2,11 @@
 
 Every write goes to a hidden folder and is then renamed to its numbered place. A number that is already
 there marks a replay, and the write is skipped. Nothing is overwritten, so a failed write leaves the
-earlier result readable. A table has one writer and one of two layouts:
+earlier result readable. A table has one writer, and one of three layouts:
 
-* appended: ``batch=<n>/``, all of which count. Any Parquet reader can read these.
-* replaced or merged: ``version-<n>/part=<p>/``, where the newest version of each part counts.
+* appended: ``batch=<n>/``, all of which count. Any Parquet reader can read the table's folder.
+* replaced: ``version-<n>/``, of which the newest counts.
+* merged: ``version-<n>/part=<p>/``, where the newest version of each part counts.
 """
 
 import uuid
@@ -21,9 +22,10 @@ from clickweir.sources.files import Location
 BATCH = "batch="
 VERSION = "version-"
 PART = "part="
-WHOLE = 0
 VERSIONS_KEPT = 3
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class Table:
     """A result table at ``path``."""
@@ -31,90 +33,106 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Location(spark, path)
-        self._written: dict[int, list[Location]] = defaultdict(list)
+        self._schema: StructType | None = None
+        self._own_versions: dict[int | None, list[int]] = defaultdict(list)
+
+    def exists(self) -> bool:
+        """Whether any write has been completed."""
+        return bool(self.folder.numbers(BATCH) or self.folder.numbers(VERSION))
 
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
+    def read(self, schema: str | None = None) -> DataFrame:
         """The table's current rows. A partitioned table that may still be empty needs its ``schema``."""
-        if not self.exists():
-            raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*self.paths() or [self.folder.path]).drop("batch")
+        return self._parquet(self.paths() or [self.folder.path], schema).drop("batch")
 
-    def read_before(self, version: int | None, parts: Collection[int] | None = None) -> DataFrame | None:
+    def read_before(self, version: int, parts: Collection[int] | None = None) -> DataFrame | None:
         """All or some parts as they stood before ``version`` was written, or None if there were none."""
         paths = self.paths(version, parts)
-        return self.spark.read.parquet(*paths) if paths else None
+        return self._parquet(paths) if paths else None
 
     def paths(self, before: int | None = None, parts: Collection[int] | None = None) -> list[str]:
-        """The folders that hold the newest version of each part."""
-        newest = {
-            part: f"{self.folder.path}/{VERSION}{number}/{PART}{part}"
-            for number in self.folder.numbers(VERSION)
-            if before is None or number < before
-            for part in (self.folder / f"{VERSION}{number}").numbers(PART)
-            if parts is None or part in parts
-        }
+        """The folders that hold the newest version of the whole table, or of each of its parts."""
+        newest: dict[int, str] = {}
+        for number in reversed(self.folder.numbers(VERSION)):
+            if before is not None and number >= before:
+                continue
+            version = self._version(number)
+            held = version.numbers(PART)
+            if not held:
+                return [*newest.values(), version.path]
+            for part in held if parts is None else set(held).intersection(parts):
+                newest.setdefault(part, f"{version.path}/{PART}{part}")
+            if parts is not None and len(newest) == len(parts):
+                break
         return list(newest.values())
 
-    def exists(self) -> bool:
-        """Whether any write has been completed."""
-        return bool(self.folder.numbers(BATCH) or self.folder.numbers(VERSION))
-
     def append(self, rows: DataFrame, batch_id: int, partition_by: Collection[str] = ()) -> None:
         """Add the rows of one batch, unless that batch is already in."""
         self._publish(f"{BATCH}{batch_id}", rows.write.partitionBy(*partition_by).parquet)
+        self._schema = rows.schema
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content, as ``version`` or else as the next one."""
         self.replace_with(rows.write.parquet, version)
+        self._schema = rows.schema
 
     def replace_with(self, write: Callable[[str], None], version: int | None = None) -> None:
         """Like ``replace``, for anything that can write itself to a new folder, such as a model."""
         if version is None:
             version = max(self.folder.numbers(VERSION), default=-1) + 1
-        if self._publish(f"{VERSION}{version}", lambda path: write(f"{path}/{PART}{WHOLE}")):
-            self._retire(version, [WHOLE])
-
-    def merge(
-        self,
-        changes: DataFrame,
-        version: int,
-        part: Column,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> list[int]:
-        """Upsert ``changes``, rewriting only the parts they touch, and return those parts.
+        if self._publish(f"{VERSION}{version}", write):
+            self._retire(version, [None])
+
+    def merge(self, changes: DataFrame, version: int, part: Column, combine: Combine) -> tuple[DataFrame, DataFrame]:
+        """Upsert ``changes``, rewriting only the parts they touch. Returns those parts before and after.
 
         ``part`` numbers a calendar period and must follow from the table's key. ``combine(stored, changes)``
         gives the new content of the touched parts. ``changes`` is read twice, so cache it.
         """
+        self._schema, nothing = changes.schema, changes.limit(0)
         touched = [row.part for row in changes.select(part.alias("part")).distinct().collect()]
         if not touched:
             if not self.exists():
-                self.replace(changes, version)
-            return touched
+                self.replace(nothing, version)
+            return nothing, nothing
         stored = self.read_before(version, touched)
-        merged = changes if stored is None else combine(stored, changes)
+        merged = changes if stored is None else combine(stored, changes).select(changes.columns)
         writer = merged.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part")
         if self._publish(f"{VERSION}{version}", writer.parquet):
             self._retire(version, touched)
-        return touched
+        return nothing if stored is None else stored, self._parquet([self._version(version).path]).drop("part")
+
+    def _version(self, number: int) -> Location:
+        return self.folder / f"{VERSION}{number}"
+
+    def _parquet(self, paths: list[str], schema: str | None = None) -> DataFrame:
+        return self.spark.read.load(paths, "parquet", schema or self._schema)
 
     def _publish(self, name: str, write: Callable[[str], None]) -> bool:
         target = self.folder / name
         if target.exists():
             return False
         draft = self.folder / f"_draft-{uuid.uuid4().hex}"
-        write(draft.path)
+        try:
+            write(draft.path)
+        except Exception:
+            draft.remove()
+            raise
         draft.rename(target)
         return True
 
-    def _retire(self, version: int, parts: Collection[int]) -> None:
-        """Drop superseded copies that this very object wrote. Those of earlier runs are left alone."""
+    def _retire(self, version: int, parts: Collection[int | None]) -> None:
+        """Drop the versions this very object wrote once all their parts are well out of date.
+
+        Versions from earlier runs are left alone.
+        """
+        outdated = set()
         for part in parts:
-            copies = self._written[part]
-            copies.append(self.folder / f"{VERSION}{version}/{PART}{part}")
-            if len(copies) > VERSIONS_KEPT:
-                copies.pop(0).remove()
+            versions = self._own_versions[part]
+            versions.append(version)
+            if len(versions) > VERSIONS_KEPT:
+                outdated.add(versions.pop(0))
+        for number in outdated.difference(*self._own_versions.values()):
+            self._version(number).remove()
 
 
 class Output:
@@ -136,9 +154,8 @@ class Output:
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's content and return it as stored."""
-        table = self.table(name)
-        table.replace(rows)
-        return self.spark.read.schema(rows.schema).parquet(*table.paths())
+        self.table(name).replace(rows)
+        return self.read(name)
 
     def store_by_status(self, rows: DataFrame, tables: Mapping[str, Collection[str]]) -> DataFrame:
         """Store each row in the table that lists its ``status``, and return all that was stored."""

@@ -6,7 +6,7 @@ State is keyed by pane or by event, never by user or order alone, so a hot key d
 it would with ``applyInPandasWithState``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -24,12 +24,10 @@ from clickweir.functions.times import (
 from clickweir.operators.totals import stack
 from clickweir.operators.windows import Sliding, ending_after, ending_by
 from clickweir.sources.lines import with_seq
-from clickweir.streaming.run import LiveRun, MicroBatch
+from clickweir.streaming.run import LiveRun, MicroBatch, Step
 
 END_OF_TIME = 2 * CALENDAR_END
 
-Step = Callable[[MicroBatch], None]
-
 
 def clock(ts: Column | str) -> Column:
     """The time by which a row is judged late. Watermarks start in 1970, so earlier rows count as of then."""
@@ -73,7 +71,7 @@ def on_closed_panes(
         if batch.watermark > batch.previous_watermark:
             step(batch)
 
-    run.execute(events, when_time_has_passed, stateful=aggregate, expires=period_end(clock("ts"), pane))
+    run.execute_stateful(events, aggregate, when_time_has_passed, expires=period_end(clock("ts"), pane))
 
 
 def on_ordered_events(

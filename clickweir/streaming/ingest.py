@@ -22,7 +22,7 @@ def csv_ingest(run: LiveRun, lines: str, *, feeds: tuple[str, ...] = tuple(FEEDS
             batch.append(feed, FEEDS[feed].typed(valid.where(F.col("feed") == feed)))
 
     is_skipped = F.coalesce(F.col("feed").isin(*set(FEEDS) - set(feeds)), F.lit(False))
-    run.execute(run.read(FEED_LINES, lines, ordered=True).where(~is_skipped), load)
+    run.execute(run.read(FEED_LINES, lines).where(~is_skipped), load)
 
 
 def access_log_ingest(run: LiveRun, lines: str, *, time_zone: str = "UTC") -> None:
@@ -31,7 +31,7 @@ def access_log_ingest(run: LiveRun, lines: str, *, time_zone: str = "UTC") -> No
     def load(batch: MicroBatch) -> None:
         batch.append("requests", with_seq(batch.rows, batch.id).select("seq", *REQUEST_TOKENS))
 
-    run.execute(run.read(AccessLog(time_zone), lines, ordered=True), load)
+    run.execute(run.read(AccessLog(time_zone), lines), load)
 
 
 def topic_ingest_merge(run: LiveRun, broker: str, *, topic: str | None = None, start: str = topics.EARLIEST) -> None:

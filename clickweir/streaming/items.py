@@ -109,8 +109,8 @@ def hot_items_sql(
         batch.append("changelog", changelog(old, new))
         batch.carry("leaders", new if disorder is None else new.where(F.col("window_end") > batch.until))
 
-    expires = None if disorder is None else F.when(did(VIEW), windows.end(windows.last_started_by("ts")))
-    run.execute(events, publish, stateful=count_views, expires=expires, output_mode="update")
+    expires = F.when(did(VIEW) & F.lit(disorder is not None), windows.end(windows.last_started_by("ts")))
+    run.execute_stateful(events, count_views, publish, expires, output_mode="update")
 
 
 def hot_items_table(
@@ -127,16 +127,15 @@ def hot_items_table(
     The table is also a view of that name in the session. It is the job's only state, so no view is too late.
     """
     viewed = require(run.read(BEHAVIOR, behavior), *NEEDED, only=did(VIEW))
-    windows, counts = Sliding(size, slide), run.output.table(table)
+    windows = Sliding(size, slide)
 
     def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return stored.unionByName(changes).groupBy("window_end", "item_id").agg(F.sum("cnt").alias("cnt"))
 
     def publish(batch: MicroBatch) -> None:
         changes = window_totals(count_spans(batch.rows, ["item_id"], windows), ["item_id"], windows)
-        touched = batch.merge(table, changes, period_index("window_end", COUNTS_PART), add)
-        counts.read().createOrReplaceTempView(table)
-        before, after = (counts.read_before(version, touched) or changes.limit(0) for version in (batch.id, batch.id + 1))
+        before, after = batch.merge(table, changes, period_index("window_end", COUNTS_PART), add)
+        run.output.read(table).createOrReplaceTempView(table)
         old, new = (run.spark.sql(RANK_ITEMS, counts=rows, n=n) for rows in (before, after))
         batch.append("result", changelog(old, new).withColumn("label", F.lit("result")))
 

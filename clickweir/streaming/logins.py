@@ -4,12 +4,21 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from clickweir.functions.times import SECOND, shift
+from clickweir.functions.times import MINUTE, SECOND, shift
 from clickweir.operators.joins import lookup
-from clickweir.plans.logins import NEEDED, burst_alerts, failure_bursts, login_fail_pairs
+from clickweir.operators.windows import Sliding
+from clickweir.plans.logins import (
+    FAIL,
+    NEEDED,
+    burst_alerts,
+    failure_bursts,
+    from_address,
+    login_fail_pairs,
+    spray_alerts,
+)
 from clickweir.sources.logs import LOGINS
-from clickweir.streaming.closing import Step, on_ordered_events
-from clickweir.streaming.run import LiveRun, MicroBatch, require
+from clickweir.streaming.closing import closing_spans, on_closed_panes, on_ordered_events
+from clickweir.streaming.run import LiveRun, MicroBatch, Step, require
 
 
 def login_fail_bursts_stream(
@@ -49,6 +58,26 @@ def login_fail_pairs_stream(
     _watch(run, logins, alert, disorder)
 
 
+def login_spray_ips_stream(
+    run: LiveRun,
+    logins: str,
+    *,
+    size: timedelta = 10 * MINUTE,
+    slide: timedelta = 5 * MINUTE,
+    min_accounts: int = 10,
+    disorder: timedelta = 3 * SECOND,
+) -> None:
+    """A row in ``alerts`` for each address that failed on many accounts in a window that has just closed."""
+    failures = require(run.read(LOGINS, logins), *NEEDED, only=from_address(FAIL))
+    windows = Sliding(size, slide)
+
+    def alert(batch: MicroBatch) -> None:
+        batch.append("alerts", spray_alerts(closing_spans(batch, batch.rows, windows), windows, min_accounts))
+
+    times = [F.min("ts").alias("earliest"), F.max("ts").alias("latest")]
+    on_closed_panes(run, failures, alert, keys=["ip", "user_id"], measures=times, pane=windows.pane, disorder=disorder)
+
+
 def _watch(run: LiveRun, path: str, alert: Step, disorder: timedelta) -> None:
     events = require(run.read(LOGINS, path, ordered=True), *NEEDED)
     on_ordered_events(run, events, alert, fields=["user_id", "event_type"], disorder=disorder)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from clickweir.functions.times import SECOND
 from clickweir.plans.orders import (
     CREATE,
+    GRACE,
     NEEDED,
     OUTCOME_TABLES,
     PAY,
@@ -19,8 +20,8 @@ from clickweir.plans.orders import (
     watched_creates,
 )
 from clickweir.sources.logs import ORDERS
-from clickweir.streaming.closing import Step, on_ordered_events
-from clickweir.streaming.run import LiveRun, MicroBatch, require
+from clickweir.streaming.closing import on_ordered_events
+from clickweir.streaming.run import LiveRun, MicroBatch, Step, require
 
 
 def order_timeout_stream(
@@ -42,7 +43,7 @@ def order_status_stream(
     orders: str,
     *,
     within: timedelta = PAY_WITHIN,
-    grace: timedelta = 3 * SECOND,
+    grace: timedelta = GRACE,
     disorder: timedelta = 3 * SECOND,
 ) -> None:
     """Five-way order outcomes: the two good ones to ``paid``, the three others to ``exceptions``.

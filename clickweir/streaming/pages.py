@@ -116,7 +116,7 @@ def _on_revisable_windows(
         batch.carry("spans", still_revisable.withColumn("revised_at", F.lit(None).cast("timestamp")))
         batch.carry("latest", run.spark.range(1, numPartitions=1).select(seen.alias("ts")))
 
-    run.execute(stack(run.read(ACCESS, path, ordered=True), the_end), admit)
+    run.execute(stack(run.read(ACCESS, path), the_end), admit)
 
 
 def _latest(rows: DataFrame | None) -> Column:

@@ -79,7 +79,7 @@ def tx_interval_match_stream(
     def publish(batch: MicroBatch) -> None:
         batch.append("pairs", batch.rows)
 
-    run.execute(_entries(run, orders, receipts), publish, stateful=join, expires=join_clock)
+    run.execute_stateful(_entries(run, orders, receipts), join, publish, expires=join_clock)
 
 
 def _entries(run: LiveRun, orders: str, receipts: str) -> DataFrame:

@@ -8,14 +8,14 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from clickweir.functions.times import CALENDAR_END, MILLISECOND, SECOND, ZERO, instant
 from clickweir.operators.totals import stack
+from clickweir.session import scratch_scope
 from clickweir.sources.files import Location
-from clickweir.sources.lines import PARQUET, stream_files
+from clickweir.sources.lines import PARQUET, stream_files, with_line_order
 from clickweir.sources.logs import Log
-from clickweir.sources.tables import Output, split_by_status
+from clickweir.sources.tables import Combine, Output, split_by_status
 
 FOLLOW, CATCH_UP, FINISH = "follow", "catch_up", "finish"
 MODES = (FOLLOW, CATCH_UP, FINISH)
@@ -64,13 +64,11 @@ class MicroBatch:
         for name, part in split_by_status(rows, tables).items():
             self.append(name, part)
 
-    def merge(
-        self, name: str, changes: DataFrame, part: Column, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> list[int]:
+    def merge(self, name: str, changes: DataFrame, part: Column, combine: Combine) -> tuple[DataFrame, DataFrame]:
         """Upsert ``changes`` into an output table; see ``Table.merge``."""
-        touched = self.run.output.table(name).merge(self.cache(changes), self.id, part, combine)
+        before_and_after = self.run.output.table(name).merge(self.cache(changes), self.id, part, combine)
         self._echo(name, changes)
-        return touched
+        return before_and_after
 
     def carry(self, name: str, rows: DataFrame) -> None:
         """Hand undecided ``rows`` to the next batch. After the end of input there is none."""
@@ -91,6 +89,9 @@ class MicroBatch:
             rows.select(F.lit(label).alias("output"), "*").show(self.run.echo, truncate=False)
 
 
+Step = Callable[[MicroBatch], None]
+
+
 @dataclass
 class LiveRun:
     """How a live job runs. Its checkpoint lies in ``output``, so the same output means the same job.
@@ -127,32 +128,42 @@ class LiveRun:
         self._end_folder.make_folder()
         return self.spark.readStream.text(self._end_folder.path).select(F.lit(True).alias("is_end"))
 
-    def execute(
+    def execute(self, events: DataFrame, step: Step) -> None:
+        """Run ``step`` on each micro-batch of the usable ``events``."""
+
+        def sort_out(batch: MicroBatch) -> None:
+            rows = batch.cache(with_line_order(batch.rows))
+            self._set_aside(batch, rows.where(F.col("reason").isNotNull()))
+            batch.rows = rows.where(F.col("reason").isNull()).drop("reason")
+            step(batch)
+
+        self._drive(events, sort_out, "append")
+
+    def execute_stateful(
         self,
         events: DataFrame,
-        step: Callable[[MicroBatch], None],
-        *,
-        stateful: Callable[[DataFrame], DataFrame] | None = None,
-        expires: Column | None = None,
+        stateful: Callable[[DataFrame], DataFrame],
+        step: Step,
+        expires: Column,
         output_mode: str = "append",
     ) -> None:
-        """Run ``step`` on each micro-batch of the usable ``events``, or of what ``stateful`` makes of them.
+        """Run ``step`` on each micro-batch of what ``stateful`` makes of the usable ``events``.
 
         ``expires`` is the watermark from which ``stateful`` ignores an event. Spark would drop such an
-        event silently, so all events also bypass the state, where the late ones are kept as rejects.
+        event silently, so all events also bypass the state, and the late ones are kept as rejects.
         """
-        is_usable, whole = F.col("reason").isNull(), F.struct(*events.columns)
-        if stateful is None:
-            stream = events.withColumn("_input", F.when(~is_usable, whole)).drop("reason")
-        else:
-            results = stateful(events.where(is_usable).drop("reason", "line"))
-            stream = stack(results, events.select(whole.alias("_input"), _or_never(expires).alias("_expires")))
-
-        def process(rows: DataFrame, batch_id: int) -> None:
-            self._process(rows, batch_id, step)
+        results = stateful(events.where(F.col("reason").isNull()).drop("reason", "line"))
+        bypass = events.select(F.struct(*events.columns).alias("_event"), expires.alias("_expires"))
+
+        def sort_out(batch: MicroBatch) -> None:
+            is_result = F.col("_event").isNull()
+            is_late = F.col("_expires") <= instant(batch.previous_watermark)
+            rows = batch.cache(batch.rows.where(is_result | is_late | F.col("_event.reason").isNotNull()))
+            self._set_aside(batch, rows.where(~is_result).select("_event.*").fillna({"reason": "late"}))
+            batch.rows = rows.where(is_result).select(results.columns)
+            step(batch)
 
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(process)
-        self._drive(writer.option("checkpointLocation", self._checkpoint.path))
+        self._drive(stack(results, bypass), sort_out, output_mode)
 
     @property
     def _checkpoint(self) -> Location:
@@ -162,11 +173,16 @@ class LiveRun:
     def _end_folder(self) -> Location:
         return self._checkpoint / "end-of-input"
 
-    def _drive(self, writer: DataStreamWriter) -> None:
+    def _drive(self, stream: DataFrame, step: Step, output_mode: str) -> None:
+        writer = (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", self._checkpoint.path)
+            .foreachBatch(lambda rows, batch_id: self._process(rows, batch_id, step))
+        )
         if self.mode == FOLLOW:
-            writer.trigger(processingTime=f"{self.interval // MILLISECOND} milliseconds").start().awaitTermination()
-            return
-        writer.trigger(availableNow=True)
+            writer = writer.trigger(processingTime=f"{self.interval // MILLISECOND} milliseconds")
+        else:
+            writer = writer.trigger(availableNow=True)
         if self.mode == FINISH and self._end_folder.exists():
             if self.files_per_batch:
                 # The end must not overtake files that wait for a later batch.
@@ -174,28 +190,21 @@ class LiveRun:
             self._end_folder.create_text("reached", "end\n")
         writer.start().awaitTermination()
 
-    def _process(self, rows: DataFrame, batch_id: int, step: Callable[[MicroBatch], None]) -> None:
+    def _process(self, rows: DataFrame, batch_id: int, step: Step) -> None:
         # A stream's own session has adaptive execution off. The view moves the rows to the job's session.
         view = f"batch_{uuid.uuid4().hex}"
         rows.createGlobalTempView(view)
         rows = self.spark.table(f"{self.spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
         batch = MicroBatch(self, batch_id, rows, self._watermark(batch_id - 1), self._watermark(batch_id))
         try:
-            if "_expires" in rows.columns:
-                is_late = F.col("_expires") <= instant(batch.previous_watermark)
-                matters = F.col("_input").isNull() | F.col("_input.reason").isNotNull() | is_late
-                rows = rows.where(matters).drop("_expires")
-            batch.cache(rows)
-            self._set_aside(batch, rows.where(F.col("_input").isNotNull()).select("_input.*"))
-            batch.rows = rows.where(F.col("_input").isNull()).drop("_input")
-            step(batch)
+            with scratch_scope(self.spark):
+                step(batch)
         finally:
             for cached in reversed(batch.cached):
                 cached.unpersist()
             self.spark.catalog.dropGlobalTempView(view)
 
     def _set_aside(self, batch: MicroBatch, rejects: DataFrame) -> None:
-        rejects = rejects.fillna({"reason": "late"})
         # Counting also runs the whole batch once, which Spark needs to commit its state even in a replay.
         count = rejects.count()
         if count and self.strict:

@@ -56,8 +56,7 @@ def unique_visitors_bloom_upsert(
         hashed = period_visitors(batch.rows, size).withColumn("bit", bloom_bit(F.col("user_id"), bits, multiplier))
         word = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % WORD_BITS).cast("int"))
         words = overlay(hashed.withColumns({"word_index": floor_div(F.col("bit"), WORD_BITS), "word": word}))
-        touched = batch.merge("bitmaps", words, period_index("window_end", BITMAP_PART), combine)
-        current = run.output.table("bitmaps").read_before(batch.id + 1, touched) or words
+        _, current = batch.merge("bitmaps", words, period_index("window_end", BITMAP_PART), combine)
         counts = current.groupBy("window_end").agg(F.sum(F.bit_count("word")).alias("uv"))
         batch.merge("visitors", counts, period_index("window_end", 30 * DAY), newer_rows("window_end"))
 

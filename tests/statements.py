@@ -6,6 +6,7 @@ BATCH_QUERIES = {
     items.hot_items: items.HOT_ITEMS_SQL,
     items.hot_items_report: items.HOT_ITEMS_REPORT_SQL,
     items.hot_items_corrections: items.HOT_ITEMS_CORRECTIONS_SQL,
+    items.hot_item_streaks: items.HOT_ITEM_STREAKS_SQL,
     items.hot_items_per_category: items.HOT_ITEMS_PER_CATEGORY_SQL,
     items.hot_items_by_visitors: items.HOT_ITEMS_BY_VISITORS_SQL,
     items.rising_items: items.RISING_ITEMS_SQL,
@@ -31,6 +32,7 @@ BATCH_QUERIES = {
     ads.ad_clicks_by_province: ads.AD_CLICKS_BY_PROVINCE_SQL,
     ads.ad_click_blacklist: ads.CLICK_VERDICTS_SQL,
     ads.ad_fraud_impact: ads.AD_FRAUD_IMPACT_SQL,
+    ads.click_limit_sensitivity: ads.CLICK_LIMIT_SENSITIVITY_SQL,
     ads.ad_purchase_attribution: ads.AD_PURCHASE_ATTRIBUTION_SQL,
     logins.login_fail_bursts: logins.LOGIN_FAIL_BURSTS_SQL,
     logins.login_fail_pairs: logins.LOGIN_FAIL_PAIRS_SQL,
@@ -38,6 +40,7 @@ BATCH_QUERIES = {
     logins.account_takeover_alerts: logins.ACCOUNT_TAKEOVER_ALERTS_SQL,
     orders.order_timeout: orders.ORDER_TIMEOUT_SQL,
     orders.order_status: orders.ORDER_STATUS_SQL,
+    orders.order_wait_outcomes: orders.ORDER_WAIT_OUTCOMES_SQL,
     orders.open_order_backlog: orders.OPEN_ORDER_BACKLOG_SQL,
     orders.duplicate_payments: orders.DUPLICATE_PAYMENTS_SQL,
     payments.tx_timeline: payments.TX_TIMELINE_SQL,
@@ -47,6 +50,7 @@ BATCH_QUERIES = {
     payments.unmatched_pays: payments.UNMATCHED_PAYS_SQL,
     payments.unmatched_receipts: payments.UNMATCHED_RECEIPTS_SQL,
     payments.channel_settlement_daily: payments.CHANNEL_SETTLEMENT_DAILY_SQL,
+    payments.receipt_offset_profile: payments.RECEIPT_OFFSET_PROFILE_SQL,
     payments.order_settlement: payments.ORDER_SETTLEMENT_SQL,
     ingest.csv_ingest_rejects: ingest.REJECTED_FEED_LINES_SQL,
     ingest.topic_publish: ingest.PUBLISHED_MESSAGES_SQL,
@@ -72,6 +76,7 @@ LIVE_QUERIES = {
     ads.ad_click_blacklist_stream: ads.CLICK_WARNINGS_SQL,
     logins.login_fail_bursts_stream: logins.LOGIN_FAIL_BURSTS_SQL,
     logins.login_fail_pairs_stream: logins.LOGIN_FAIL_PAIRS_SQL,
+    logins.login_spray_ips_stream: logins.LOGIN_SPRAY_IPS_SQL,
     orders.order_timeout_stream: orders.ORDER_TIMEOUT_SQL,
     orders.order_status_stream: orders.ORDER_WAIT_OUTCOMES_SQL,
     payments.tx_reconcile_stream: payments.TX_RECONCILE_SQL,

@@ -10,6 +10,7 @@ import pytest
 from clickweir.operators.cooccurrence import recurring_pairs
 from clickweir.operators.graphs import connected_components
 from clickweir.operators.markov import removal_probabilities
+from clickweir.operators.similarity import similar_sets
 from clickweir.queries import ads, duck, logins, marketing, site
 from tests.support import assert_same_rows, duck_rows, frame, tuples
 
@@ -81,6 +82,13 @@ def test_lockstep_clickers(spark, any_dir):
     assert len(found) >= 0.99 * len(expected)
 
 
+def test_a_crowd_that_shares_only_popular_elements_is_not_compared(spark):
+    """All 30,000 sets are half alike, so MinHash alone would offer hundreds of millions of candidates."""
+    elements = "explode(concat(sequence(-8L, -1L), sequence(4 * greatest(id, 1), 4 * greatest(id, 1) + 3)))"
+    memberships = spark.range(30_000).selectExpr("id AS owner", f"{elements} AS element").where("owner > 0 OR element != 7")
+    assert_same_rows(similar_sets(memberships, 0.8, 8), [(0, 1, 11, 11 / 12)])
+
+
 def win_probability(steps: Counter, removed: object = None) -> float:
     states = sorted({source for source, _ in steps} - {removed}, key=str)
     leaving = defaultdict(int)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickweir.functions.times import SECOND
-from clickweir.operators.joins import band_join, lookup, nearest
+from clickweir.operators.joins import band_join, lookup, nearest, salted_join
 from clickweir.operators.timeline import Timeline, count_before, max_before, previous, upcoming
 from tests.support import assert_same_rows, events, final_plan, frame, tuples
 
@@ -78,3 +78,11 @@ def test_band_join_finds_every_pair_once(spark, lower, upper):
     right = frame(spark, "key int, b timestamp", [(key, ts) for key in (1, 2, None) for ts in times])
     pairs = band_join(left, right, "key", ("a", "b"), lower * SECOND, upper * SECOND)
     assert_same_rows(pairs, [(1, a, b) for a in times for b in times if lower <= b - a <= upper])
+
+
+def test_a_salted_join_spreads_one_key_and_loses_no_pair(spark):
+    left = frame(spark, "key int, a int", [(min(a, 2), a) for a in range(100)])
+    right = frame(spark, "key int, b int", [(b % 4, b) for b in range(12)])
+    joined = salted_join(left, right, "key", tile_rows=5)
+    assert_same_rows(joined, left.join(right, "key"))
+    assert joined.select("key", F.spark_partition_id()).distinct().where("key = 2").count() > 1
