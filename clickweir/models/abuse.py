@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.times import utc_hour
 from clickweir.models.learning import classifier_quality, fit_classifier, with_age, with_score
-from clickweir.operators.totals import side_by_side
+from clickweir.operators.frames import side_by_side
 from clickweir.plans.events import ACTIONS, action_counts, having
 from clickweir.plans.logins import failed
 from clickweir.session import materialize

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickweir.functions.times import DAY, period_index
 
 REGULARIZATION = 0.01
+SCORE_DECIMALS = 6
 
 
 def with_age(events: DataFrame) -> DataFrame:
@@ -36,8 +37,9 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], label: str) ->
 
 
 def with_score(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``score``, the model's probability that the label is true."""
-    return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+    """Add ``score``, the probability that the label is true, without the digits that vary from run to run."""
+    score = F.round(vector_to_array(F.col("probability"))[1], SCORE_DECIMALS)
+    return model.transform(rows).select(*rows.columns, score.alias("score"))
 
 
 def classifier_quality(scored: DataFrame, label: str) -> DataFrame:

@@ -14,11 +14,11 @@ FEATURES = ["active_share", *(f"{kind}_{name}" for kind in ("daily", "recent") f
 def purchase_propensity(output: Output, behavior: DataFrame) -> DataFrame:
     """Each known user's probability of buying on the log's last day. Writes ``scores`` and ``quality``.
 
-    The model learns the same question one day earlier, so the last day only ever serves to judge it.
+    The model learns the same question for the active day before, so the last day only ever serves to judge it.
     """
     days = materialize(with_age(actions(behavior, "user_id", "ts")).groupBy("user_id", "age").agg(*action_counts()))
-    history_days = days.where(F.col("age") > 0).select("age").distinct().count()
-    training = materialize(_as_of(days, 1, history_days - 1))
+    newest, history_days = days.where(F.col("age") > 0).agg(F.min("age"), F.count_distinct("age")).first()
+    training = materialize(_as_of(days, newest or 1, history_days - 1))
     scored = with_score(_as_of(days, 0, history_days), fit_classifier(training, FEATURES, "bought"))
     scores = output.store("scores", scored.select("user_id", "history_events", "bought", "score"))
     output.store("quality", classifier_quality(scores, "bought"))

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.models.learning import with_age
+from clickweir.operators.frames import side_by_side
 from clickweir.operators.joins import lookup
 from clickweir.operators.ranking import top_n
 from clickweir.operators.timeline import Timeline, count_before
-from clickweir.operators.totals import side_by_side
 from clickweir.plans.events import actions, having
 from clickweir.session import materialize
 from clickweir.sources.tables import Output

@@ -1,9 +1,9 @@
-"""Bringing counts from several logs side by side."""
+"""Small ways of combining and extending DataFrames."""
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,3 +17,12 @@ def side_by_side(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
     rows = stack(*parts)
     sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in rows.columns if name not in keys)
     return rows.groupBy(*keys).agg(*sums)
+
+
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly expression that must not be copied into the filters and joins that use it.
+
+    Catalyst substitutes a projected expression for each mention of its column. It does not substitute
+    through a generator, so a one-element ``explode`` keeps the work at once per row.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -5,8 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweir.operators.frames import side_by_side
 from clickweir.operators.joins import lookup
-from clickweir.operators.totals import side_by_side
 from clickweir.session import materialize
 
 HUB = -1

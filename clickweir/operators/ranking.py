@@ -53,7 +53,7 @@ def contenders(spans: DataFrame, key: str, windows: Sliding, n: int, by: str = "
         .select("block", F.col("at_least").alias("bar"))
     )
     hopeful = lookup(bounds, bars, ["block"], "left").where(F.col("at_most") >= F.greatest("bar", F.lit(1)))
-    return pieces.join(hopeful, ["block", key], "left_semi").drop("block")
+    return lookup(pieces, hopeful, ["block", key], "left_semi").drop("block")
 
 
 def changelog(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from clickweir.operators.frames import with_column_once
 from clickweir.session import estimated_bytes, shuffle_partitions
 
 BLOCK_ROWS = "spark.clickweir.minBlockRows"
@@ -92,10 +93,10 @@ class Timeline:
         key_hash = F.xxhash64(F.lit(0), *keys)
         place = F.struct(key_hash.alias("_key"), *order)
         found = _sample_cuts(rows, place, block_rows)
-        if not found.cut_count:
+        if not found.cuts:
             return cls(rows, keys, order, is_cut=False)
         placed = rows.withColumns({"_hot": key_hash.isin(found.hot_keys), "_place": place})
-        return cls(_with_block(placed, found.cuts, found.cut_count), keys, order, is_cut=True)
+        return cls(_with_block(placed, found.cuts), keys, order, is_cut=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -131,7 +132,7 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 
 
 def _sample_cuts(rows: DataFrame, place: Column, block_rows: int) -> Row:
-    """One row with at most ``MAX_CUTS`` places at which to cut, as JSON, and the keys they fall in.
+    """One row with at most ``MAX_CUTS`` sorted places at which to cut, each as JSON, and the keys they fall in.
 
     The sample has a fixed greatest size, so on large inputs blocks grow to a share of a shuffle partition.
     """
@@ -149,24 +150,24 @@ def _sample_cuts(rows: DataFrame, place: Column, block_rows: int) -> Row:
         sample.withColumn("position", position)
         .where((F.col("position") > 0) & (F.col("position") % per_block == 0))
         .agg(
-            F.count("*").alias("cut_count"),
-            F.to_json(F.collect_list("place")).alias("cuts"),
+            F.transform(F.sort_array(F.collect_list("place")), lambda cut: F.to_json(cut)).alias("cuts"),
             F.collect_set("place._key").alias("hot_keys"),
         )
         .first()
     )
 
 
-def _with_block(placed: DataFrame, cuts_json: str, cut_count: int) -> DataFrame:
+def _with_block(placed: DataFrame, cuts: list[str]) -> DataFrame:
     """Number each hot row's block by a binary search for its place among the cuts.
 
-    Every step is a projection of its own. That compiles to straight code; a lambda would be interpreted.
+    Each level of the search is a projection of its own, which compiles to straight code where a lambda
+    would be interpreted. The result is shielded, or planning would nest the levels and double with each.
     """
-    cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(placed.schema["_place"].dataType)))
-    block = F.col("_block")
+    places, block = ArrayType(placed.schema["_place"].dataType), F.col("_block")
     rows = placed.withColumn("_block", F.lit(0))
-    for bit in reversed(range(cut_count.bit_length())):
-        further = block + (1 << bit)
-        passed = F.col("_hot") & (F.get(cuts, further - 1) <= F.col("_place"))
-        rows = rows.withColumn("_block", F.when(passed, further).otherwise(block))
-    return rows.drop("_place")
+    for level in reversed(range(len(cuts).bit_length())):
+        pivots = ",".join(cuts[2**level - 1 :: 2 ** (level + 1)])
+        pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), places), block)
+        passed = F.when(F.col("_hot") & (pivot <= F.col("_place")), 1).otherwise(0)
+        rows = rows.withColumn("_block", 2 * block + passed)
+    return with_column_once(rows.drop("_place"), "_block", block)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.functions.times import DAY, HOUR, SECOND, period_end, shift, utc_day
+from clickweir.operators.frames import stack
 from clickweir.operators.joins import lookup, nearest
 from clickweir.operators.sequences import numbered
 from clickweir.operators.similarity import similar_sets
-from clickweir.operators.totals import stack
 from clickweir.operators.windows import Sliding, count_spans, window_totals
 from clickweir.plans.events import BUY, did, having
 from clickweir.session import materialize

@@ -88,7 +88,7 @@ def hot_items_per_category(behavior: DataFrame, *, size: timedelta = HOUR, n: in
     group = ["window_end", "category_id"]
     viewed = views(behavior, "item_id", "category_id", "ts").withColumn("window_end", period_end("ts", size))
     counts = viewed.groupBy(*group, "item_id").agg(F.count("*").alias("cnt"))
-    totals = viewed.groupBy(*group).agg(F.count("*").alias("total"))
+    totals = counts.groupBy(*group).agg(F.sum("cnt").alias("total"))
     share = (F.col("cnt") / F.col("total")).alias("share")
     return top_n(counts, group, "item_id", n).join(totals, group).select(*group, "item_id", "cnt", "rank", share)
 

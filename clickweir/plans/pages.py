@@ -84,7 +84,7 @@ def late_page_requests(
     lateness: timedelta = MINUTE,
 ) -> DataFrame:
     """The requests that came too late for every window of the live page ranking, ready for replay."""
-    return too_late(with_watermark(requests, delay), Sliding(size, slide), lateness)
+    return too_late(with_watermark(materialize(requests), delay), Sliding(size, slide), lateness)
 
 
 def hot_pages_revisions(
@@ -97,7 +97,7 @@ def hot_pages_revisions(
 ) -> DataFrame:
     """The page counts that late requests raised after publication, as first published and in the end."""
     windows = Sliding(size, slide)
-    stamped = with_watermark(requests.select("seq", "ts", "url"), delay)
+    stamped = with_watermark(materialize(requests.select("seq", "ts", "url")), delay)
     admitted = materialize(admitted_spans(stamped, windows, lateness))
     revising = revising_part(admitted, windows).withColumn("first_cnt", F.lit(0))
     punctual = punctual_part(admitted, windows).withColumn("first_cnt", F.col("cnt"))

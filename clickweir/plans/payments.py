@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.functions.times import SECOND, ZERO, seconds_between, shift, utc_day
+from clickweir.operators.frames import stack
 from clickweir.operators.joins import band_join, nearest
 from clickweir.operators.sequences import pair_off
 from clickweir.operators.timeline import Timeline, count_before, previous
-from clickweir.operators.totals import stack
 from clickweir.plans.events import having
 from clickweir.plans.orders import PAY_WITHIN, first_events
 from clickweir.session import materialize

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweir.operators.frames import side_by_side
 from clickweir.operators.graphs import nearest_sources
-from clickweir.operators.totals import side_by_side
 from clickweir.plans.ads import DAILY_LIMIT, daily_clicks
 from clickweir.plans.events import BUY, VIEW, action_counts, did, having
 from clickweir.plans.logins import SUCCESS, login_fail_pairs, with_address

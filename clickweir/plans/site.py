@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.times import HOUR, period_end
 from clickweir.operators.arrival import with_latest_seen
-from clickweir.operators.totals import side_by_side, stack
+from clickweir.operators.frames import side_by_side, stack
 from clickweir.plans.ads import DAILY_LIMIT, kept, with_verdict
 from clickweir.plans.events import VIEW, action_counts, did, having
 from clickweir.plans.logins import failed

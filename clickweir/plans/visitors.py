@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.hashing import DEFAULT_BITS, DEFAULT_MULTIPLIER, bloom_bit
 from clickweir.functions.times import DAY, HOUR, MINUTE, period_end, period_start, utc_day
+from clickweir.operators.frames import stack
 from clickweir.operators.timeline import Timeline, count_before
-from clickweir.operators.totals import stack
 from clickweir.operators.windows import Sliding, count_spans, distinct_spans, window_totals
 from clickweir.plans.events import views
 from clickweir.session import materialize, spread

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.operators.totals import stack
+from clickweir.operators.frames import stack
 from clickweir.plans import site
 from clickweir.queries import duck
 from clickweir.queries.folders import load, new_output, replay, table_path
@@ -88,7 +88,8 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LANDED_RECORDS_SQL = """
     SELECT DISTINCT topic, partition_id, record_offset, payload,
-           epoch_ms(CASE WHEN appended_ms BETWEEN -62135596800000 AND 253402300799999 THEN appended_ms END) AS appended_ts
+           epoch_ms(CASE WHEN appended_ms BETWEEN -62135596800000 AND 253402300799999 THEN appended_ms END)
+               AS appended_ts
     FROM topic_records
 """
 

@@ -102,7 +102,8 @@ def hot_item_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOT_ITEMS_PER_CATEGORY_SQL = f"""
-    SELECT *, CAST(row_number() OVER (PARTITION BY window_end, category_id ORDER BY cnt DESC, item_id) AS INTEGER) AS rank,
+    SELECT *,
+           CAST(row_number() OVER (PARTITION BY window_end, category_id ORDER BY cnt DESC, item_id) AS INTEGER) AS rank,
            cnt / sum(cnt) OVER (PARTITION BY window_end, category_id) AS share
     FROM (SELECT {duck.HOUR_END} AS window_end, category_id, item_id, count(*) AS cnt
           FROM {ITEM_VIEWS} WHERE category_id IS NOT NULL GROUP BY ALL)

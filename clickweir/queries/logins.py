@@ -16,7 +16,8 @@ LOGIN_FAIL_BURSTS_SQL = f"""
     ), walk AS (
         SELECT *, n AS opener, t AS opened FROM numbered WHERE n = 1
         UNION ALL
-        SELECT e.*, if(w.failed AND e.t <= w.opened + 2, w.opener, e.n), if(w.failed AND e.t <= w.opened + 2, w.opened, e.t)
+        SELECT e.*, if(w.failed AND e.t <= w.opened + 2, w.opener, e.n),
+               if(w.failed AND e.t <= w.opened + 2, w.opened, e.t)
         FROM walk w JOIN numbered e ON e.user_id = w.user_id AND e.n = w.n + 1
     )
     SELECT user_id, {duck.stamp("min(t)")} AS first_fail_ts, {duck.stamp("max(t)")} AS last_fail_ts,
@@ -73,7 +74,8 @@ def login_spray_ips_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ACCOUNT_TAKEOVER_ALERTS_SQL = f"""
     WITH numbered AS (
-        SELECT *, count(*) FILTER (event_type IS DISTINCT FROM 'fail') OVER (PARTITION BY user_id ORDER BY t, seq) AS run,
+        SELECT *, count(*) FILTER (event_type IS DISTINCT FROM 'fail')
+                      OVER (PARTITION BY user_id ORDER BY t, seq) AS run,
                count(*) FILTER (event_type = 'success') OVER (PARTITION BY user_id, ip ORDER BY t, seq) AS visit
         FROM {duck.LOGINS}
     ), runs AS (

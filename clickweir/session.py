@@ -11,22 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from clickweir.sources.files import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+STREAMING = "org.apache.spark.sql.execution.streaming"
 
-SETTINGS = {
+# Settings that Spark takes only at the start. Both just cut planning time.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# Settings that apply unless the deployment has its own.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": f"{STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# For checkpoints on a local disk, where the default file manager starts several processes for every file.
-LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
+# For small runs on one machine: state in memory, and a file manager that starts fewer helper processes.
+SMALL_RUN_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{STREAMING}.state.HDFSBackedStateStoreProvider",
+    "spark.sql.streaming.checkpointFileManagerClass": f"{STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
 }
 
 _scratch_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
@@ -34,8 +38,14 @@ _scratch_scope: ContextVar[Location | None] = ContextVar("scratch_scope", defaul
 
 def get_session(name: str = "clickweir", settings: dict[str, str] | None = None) -> SparkSession:
     """The active session, or a new one tuned for these jobs. Master and sizes are left to the deployment."""
-    builder = SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {}))
-    return SparkSession.getActiveSession() or builder.getOrCreate()
+    if active := SparkSession.getActiveSession():
+        return active
+    spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    deployed = spark.sparkContext.getConf()
+    for key, value in DEFAULT_SETTINGS.items():
+        if not deployed.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -11,8 +11,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.parsing import log_time, strict_integer, with_column_once
+from clickweir.functions.parsing import log_time, strict_integer
 from clickweir.functions.times import MILLISECOND, SECOND, from_epoch
+from clickweir.operators.frames import with_column_once
 from clickweir.sources.lines import PARQUET, read_files, with_seq
 
 TIME_UNITS = {"epoch_s": SECOND, "epoch_ms": MILLISECOND}

@@ -21,7 +21,7 @@ from clickweir.functions.times import (
     period_end,
     period_start,
 )
-from clickweir.operators.totals import stack
+from clickweir.operators.frames import stack
 from clickweir.operators.windows import Sliding, ending_after, ending_by
 from clickweir.sources.lines import with_seq
 from clickweir.streaming.run import LiveRun, MicroBatch, Step

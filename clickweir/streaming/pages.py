@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.functions.times import HOUR, MINUTE, SECOND, instant, period_index, shift
+from clickweir.operators.frames import stack
 from clickweir.operators.ranking import top_n_per_window
-from clickweir.operators.totals import stack
 from clickweir.operators.windows import Sliding, ending_after, ending_by
 from clickweir.plans import pages
 from clickweir.sources.lines import with_seq

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.functions.times import MICROSECOND, SECOND, ZERO, interval_text, shift
-from clickweir.operators.totals import stack
+from clickweir.operators.frames import stack
 from clickweir.plans.payments import (
     AFTER,
     BEFORE,

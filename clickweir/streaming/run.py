@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.times import CALENDAR_END, MILLISECOND, SECOND, ZERO, instant
-from clickweir.operators.totals import stack
+from clickweir.operators.frames import stack
 from clickweir.session import scratch_scope
 from clickweir.sources.files import Location
 from clickweir.sources.lines import PARQUET, stream_files, with_line_order
@@ -220,7 +220,3 @@ class LiveRun:
             return ZERO
         _version, metadata, *_ = (self._checkpoint / f"offsets/{batch_id}").read_text().splitlines()
         return json.loads(metadata)["batchWatermarkMs"] * MILLISECOND
-
-
-def _or_never(ts: Column | None) -> Column:
-    return F.lit(None).cast("timestamp") if ts is None else ts

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from clickweir.operators.timeline import BLOCK_ROWS
-from clickweir.session import LOCAL_DISK_SETTINGS, get_session
+from clickweir.session import SMALL_RUN_SETTINGS, get_session
 from tests import odd_logs
 
 
@@ -15,13 +15,14 @@ def spark():
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "4",
         # A zone with a half-hour offset and summer time shows up any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = get_session("clickweir tests", LOCAL_DISK_SETTINGS | settings)
+    session = get_session("clickweir tests", SMALL_RUN_SETTINGS | settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

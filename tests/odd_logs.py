@@ -69,7 +69,7 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
         return second if abs(second) > 2**62 else second * 1000 + pick([0, 1, 999])
 
     def csv_line(layout: dict[str, str]) -> str | None:
-        fields = [pick(["pv", "pv", "", " x"]) if kind == "string" else str(pick(USERS[8:])) for kind in layout.values()]
+        fields = [str(pick(["pv", "pv", "", " x"] if kind == "string" else USERS[8:])) for kind in layout.values()]
         fields[-1] = str(MIDNIGHT + rng.randrange(4000))
         if rng.random() < 0.4:
             fields[rng.randrange(len(fields))] = pick(NUMBERS)

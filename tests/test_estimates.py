@@ -15,9 +15,10 @@ def is_close(estimate: int, truth: int, scale: int | None = None) -> bool:
 
 
 def test_sketch_rollup(spark, any_dir):
+    starts = {"hour": duck.floored(3600), "day": duck.floored(86400), "all": f"min({duck.floored(86400)})"}
     sql = " UNION ALL ".join(
         f"SELECT '{grain}', {start}, count(DISTINCT user_id) FROM {visitors.VISITS} GROUP BY ALL HAVING count(*) > 0"
-        for grain, start in [("hour", duck.floored(3600)), ("day", duck.floored(86400)), ("all", f"min({duck.floored(86400)})")]
+        for grain, start in starts.items()
     )
     truth, found = sorted(duck_rows(any_dir, sql)), sorted(tuples(visitors.visitor_sketch_rollup(spark, any_dir)))
     assert [row[:2] for row in found] == [row[:2] for row in truth]

@@ -56,7 +56,8 @@ def test_recurring_pairs_among_baskets_of_all_sizes(spark):
     rng = random.Random(9)
     baskets = [{int(rng.paretovariate(0.4)) % 60 for _ in range(rng.choice([1, 2, 3, 8, 90]))} for _ in range(50)]
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
-    contents = frame(spark, "basket int, item int", [(at, item) for at, basket in enumerate(baskets) for item in basket])
+    rows = [(at, item) for at, basket in enumerate(baskets) for item in basket]
+    contents = frame(spark, "basket int, item int", rows)
     assert_same_rows(recurring_pairs(contents), [(*pair, count) for pair, count in counts.items() if count > 1])
 
 
@@ -85,8 +86,8 @@ def test_lockstep_clickers(spark, any_dir):
 def test_a_crowd_that_shares_only_popular_elements_is_not_compared(spark):
     """All 30,000 sets are half alike, so MinHash alone would offer hundreds of millions of candidates."""
     elements = "explode(concat(sequence(-8L, -1L), sequence(4 * greatest(id, 1), 4 * greatest(id, 1) + 3)))"
-    memberships = spark.range(30_000).selectExpr("id AS owner", f"{elements} AS element").where("owner > 0 OR element != 7")
-    assert_same_rows(similar_sets(memberships, 0.8, 8), [(0, 1, 11, 11 / 12)])
+    memberships = spark.range(30_000).selectExpr("id AS owner", f"{elements} AS element")
+    assert_same_rows(similar_sets(memberships.where("owner > 0 OR element != 7"), 0.8, 8), [(0, 1, 11, 11 / 12)])
 
 
 def win_probability(steps: Counter, removed: object = None) -> float:

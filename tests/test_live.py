@@ -105,7 +105,8 @@ def test_a_late_request_revises_a_ranking_until_its_lateness_is_over(rig):
 
 
 def test_every_interim_page_ranking_is_pushed(spark, odd_dir):
-    sql = f"SELECT w, watermark >= w AND watermark NOT NULL, greatest(w, watermark), url FROM {page_queries.ADMITTED_REQUESTS}"
+    sql = f"""SELECT w, watermark >= w AND watermark NOT NULL, greatest(w, watermark), url
+              FROM {page_queries.ADMITTED_REQUESTS}"""
     expected = []
     for end, requests in groupby(sorted(duck_rows(odd_dir, sql)), lambda row: row[0]):
         counts, shown = Counter(), None
@@ -175,7 +176,8 @@ def test_payments_wait_for_a_receipt_feed_that_lags(rig, job, table):
 
 
 def test_the_live_join_keeps_rows_at_the_watermark_and_drops_its_old_state(spark, rig):
-    for pays, receipts in [(["1,pay,a,10", "2,pay,b,500"], ["a,card,10", "z,card,500"]), ([], ["b,card,500", "b,card,499"])]:
+    deliveries = [(["1,pay,a,10", "2,pay,b,500"], ["a,card,10", "z,card,500"]), ([], ["b,card,500", "b,card,499"])]
+    for pays, receipts in deliveries:
         paths = rig.drop(*pays, feed="pays"), rig.drop(*receipts, feed="receipts")
         payments.tx_interval_match_stream(rig.run(), *paths, disorder=ZERO)
     assert rig.rows("pairs", "tx_id", "receipt_ts") == [("a", 10), ("b", 500)]

@@ -4,7 +4,8 @@ import inspect
 
 import pytest
 
-from clickweir.queries import ads, orders, pages
+from clickweir.queries import ads, items, orders, pages, payments
+from clickweir.session import DEFAULT_SETTINGS
 from tests.deliveries import troubled_replay
 from tests.statements import LIVE_QUERIES
 from tests.support import assert_matches_sql
@@ -17,8 +18,18 @@ def test_crash_after_the_first_output_of_a_batch(spark, odd_dir, tmp_path, monke
 
 
 @pytest.mark.parametrize(
-    ("query", "writes"), [(ads.ad_clicks_by_province_stream, 3), (orders.order_timeout_stream, 3), (pages.hot_pages_stream, 4)]
+    ("query", "writes"),
+    [(ads.ad_clicks_by_province_stream, 3), (orders.order_timeout_stream, 3), (pages.hot_pages_stream, 4)],
 )
 def test_crash_after_open_rows_were_carried_on(spark, odd_dir, tmp_path, monkeypatch, query, writes):
     monkeypatch.setattr(inspect.getmodule(query), "replay", troubled_replay(tmp_path, writes))
     assert_matches_sql(query(spark, odd_dir), odd_dir, LIVE_QUERIES[query])
+
+
+@pytest.mark.parametrize("query", [items.hot_items_stream, payments.tx_interval_match_stream])
+def test_crash_with_state_on_disk(spark, odd_dir, tmp_path, monkeypatch, query):
+    session = spark.newSession()
+    for key, value in DEFAULT_SETTINGS.items():
+        session.conf.set(key, value)
+    monkeypatch.setattr(inspect.getmodule(query), "replay", troubled_replay(tmp_path))
+    assert_matches_sql(query(session, odd_dir), odd_dir, LIVE_QUERIES[query])

@@ -62,7 +62,8 @@ def test_the_click_limit_is_per_user_ad_and_day(spark):
 
 
 def test_a_pause_of_exactly_half_an_hour_continues_a_session(spark):
-    rows = events(spark, "user_id bigint, item_id bigint, behavior string", [(1, 5, "pv", ts) for ts in (0, 1800, 3601)])
+    views = [(1, 5, "pv", ts) for ts in (0, 1800, 3601)]
+    rows = events(spark, "user_id bigint, item_id bigint, behavior string", views)
     assert_same_rows(shoppers.user_sessions(rows), [(1, 0, 1800, 2, 2, 0, 1), (1, 3601, 3601, 1, 1, 0, 1)])
 
 
@@ -75,7 +76,8 @@ def test_the_bloom_hash_equals_its_recurrence(spark, bits, multiplier):
         return bit
 
     users = [0, 7, -7, 543_462, 1_234_567_890_123, 2**63 - 1, -(2**63)]
-    hashed = frame(spark, "id bigint", [(user,) for user in users]).select("id", bloom_bit(F.col("id"), bits, multiplier))
+    ids = frame(spark, "id bigint", [(user,) for user in users])
+    hashed = ids.select("id", bloom_bit(F.col("id"), bits, multiplier))
     assert_same_rows(hashed, [(user, by_loop(user)) for user in users])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.times import SECOND
 from clickweir.operators.joins import band_join, lookup, nearest, salted_join
-from clickweir.operators.timeline import Timeline, count_before, max_before, previous, upcoming
+from clickweir.operators.timeline import BLOCK_ROWS, MAX_CUTS, Timeline, count_before, max_before, previous, upcoming
 from tests.support import assert_same_rows, events, final_plan, frame, tuples
 
 
@@ -22,7 +22,11 @@ def test_scans_across_cuts_equal_a_plain_loop(spark, tiny_blocks, keys):
     value = F.col("value")
     timeline = Timeline.of(events(spark, "key string, value int", rows), keys)
     scanned = timeline.scan(
-        last=previous(value), next=upcoming(value), peak=max_before(value), all=count_before(), odd=count_before(value % 2 == 1)
+        last=previous(value),
+        next=upcoming(value),
+        peak=max_before(value),
+        all=count_before(),
+        odd=count_before(value % 2 == 1),
     )
 
     expected = []
@@ -46,6 +50,16 @@ def test_copies_with_one_key_and_one_time_are_spread_over_blocks(spark):
     assert max(sizes) < 150_000
 
 
+def test_thousands_of_cuts_can_be_planned(spark):
+    session = spark.newSession()
+    session.conf.set(BLOCK_ROWS, "4")
+    session.conf.set("spark.sql.shuffle.partitions", "4000")
+    timeline = Timeline.of(session.range(MAX_CUTS * 4), [], ["id"])
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    numbered = timeline.scan(number=count_before()).blocked
+    assert tuples(numbered.agg(F.count_distinct("_block"), F.bool_and(F.expr("number = id")))) == [(MAX_CUTS, True)]
+
+
 def test_without_a_hot_key_a_scan_is_one_shuffle(spark):
     rows = spark.range(1000).select((F.col("id") % 50).alias("key"), F.col("id").alias("seq"))
     plan = final_plan(Timeline.of(rows, ["key"], ["seq"]).scan(a=count_before()).scan(b=previous(F.col("a"))).rows)

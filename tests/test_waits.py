@@ -18,8 +18,9 @@ def waits_by_loop(rows: list[tuple]) -> list[tuple]:
             wait.update(size=wait["size"] + 1, last_ts=ts)
             waiting[key] = wait
         elif deadline is not None:
-            waiting[key] = dict(key=key, ts=ts, seq=seq, side=side, deadline=deadline, size=1, last_ts=ts, ended_ts=None)
-            waits.append(waiting[key])
+            wait = dict(key=key, ts=ts, seq=seq, side=side, deadline=deadline, size=1, last_ts=ts, ended_ts=None)
+            waiting[key] = wait
+            waits.append(wait)
     return [tuple(wait.values()) for wait in waits]
 
 
