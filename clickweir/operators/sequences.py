@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.functions.times import shift
+from clickweir.operators.frames import side_by_side
+from clickweir.operators.joins import lookup
 from clickweir.operators.timeline import Timeline, count_before, previous, upcoming
 
 
@@ -43,19 +43,19 @@ def followed_by(
 
 
 def funnel(events: DataFrame, group: str, member: str, stages: dict[str, Column]) -> DataFrame:
-    """Per ``group``, how many members pass each of the ``stages`` and all earlier ones, in that order."""
-    relevant = events.where(reduce(or_, stages.values()))
-    timeline = Timeline.of(relevant, [group, member])
-    passes: dict[str, Column] = {}
-    passes_last = None
+    """Per ``group``, how many members pass each of the ``stages`` and all earlier ones, in that order.
+
+    Only a member's earliest pass of a stage matters to the next, so each stage shrinks to that first.
+    """
+    keys, place = [group, member], F.struct("ts", "seq")
+    passed, counts = None, []
     for name, is_stage in stages.items():
-        if passes_last is not None:
-            timeline = timeline.scan(**{f"_before_{name}": count_before(passes_last)})
-            is_stage = is_stage & (F.col(f"_before_{name}") > 0)
-        passes[name] = passes_last = is_stage
-    members = timeline.rows.groupBy(group, member).agg(*(F.bool_or(passes[name]).alias(name) for name in stages))
-    entered = members.where(F.col(next(iter(stages))))
-    return entered.groupBy(group).agg(*(F.count_if(name).alias(name) for name in stages))
+        passes = events.where(is_stage)
+        if passed is not None:
+            passes = lookup(passes, passed, keys).where(place > F.col("_passed_at"))
+        passed = passes.groupBy(*keys).agg(F.min(place).alias("_passed_at"))
+        counts.append(passed.groupBy(group).agg(F.count("_passed_at").alias(name)))
+    return side_by_side([group], *counts)
 
 
 def with_session_start(events: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
