@@ -114,4 +114,4 @@ def _help(job: Callable) -> str:
 def _shown(value: object) -> str:
     if isinstance(value, timedelta):
         return next(f"{value // unit}{name}" for name, unit in UNITS.items() if not value % unit) if value else "0s"
-    return ",".join(value) if isinstance(value, tuple) else str(value)
+    return ",".join(map(str, value)) if isinstance(value, tuple) else str(value)
