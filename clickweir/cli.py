@@ -10,16 +10,36 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweir.functions.times import DAY, HOUR, MILLISECOND, MINUTE, SECOND
-from clickweir.jobs import BATCH_JOBS, LIVE_JOBS, run_batch
+from clickweir.jobs import BATCH_JOBS, INPUTS, LIVE_JOBS, run_batch
 from clickweir.session import get_session
 from clickweir.sources.lines import INPUT_FORMATS, PARQUET
 from clickweir.sources.tables import Output, Table
 from clickweir.sources.topics import topic_publish
-from clickweir.streaming.run import LiveRun
+from clickweir.streaming.run import MODES, LiveRun
 
 UNITS = {"d": DAY, "h": HOUR, "m": MINUTE, "s": SECOND, "ms": MILLISECOND}
 # Parameters that the command line builds itself instead of taking them as an option.
 SUPPLIED = ("spark", "run", "output")
+# Options that mean the same in every job that has them.
+MEANINGS = {name: f"file or folder of {log.name}" for name, log in INPUTS.items()} | {
+    "lines": "file or folder of raw lines",
+    "broker": "kafka://host:port, or a folder of records",
+    "destination": "kafka://host:port, or a folder of records",
+    "start": "earliest or latest; counts only for the first run",
+    "size": "length of a window",
+    "slide": "time between the starts of two windows",
+    "n": "length of a ranking",
+    "limit": "clicks that pass per user, ad and day",
+    "within": "time limit",
+    "before": "how far a receipt may precede its payment",
+    "after": "how far a receipt may follow its payment",
+    "disorder": "how far behind the newest event another may arrive",
+    "delay": "how long to wait before a window is first published",
+    "lateness": "how long a published window can still be revised",
+    "part": "stretch of windows that an upsert rewrites as a unit",
+    "mode": ", ".join(MODES),
+    "input_format": ", ".join(INPUT_FORMATS),
+}
 
 
 def duration(text: str) -> timedelta:
@@ -98,17 +118,18 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
 def _add_options(command, job: Callable) -> None:
     for parameter in _parameters(job):
         flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
+        meaning = MEANINGS.get(parameter.name, "")
         if parameter.annotation is bool:
             command.add_argument(flag, action="store_true")
         elif default is parameter.empty:
-            command.add_argument(flag, type=CONVERTERS[parameter.annotation], required=True)
+            command.add_argument(flag, type=CONVERTERS[parameter.annotation], required=True, help=meaning)
         else:
-            about = f"default: {_shown(default)}"
+            about = f"{meaning} (default: {_shown(default)})"
             command.add_argument(flag, type=CONVERTERS[parameter.annotation], default=default, help=about)
 
 
 def _help(job: Callable) -> str:
-    return inspect.getdoc(job).replace("``", "")
+    return inspect.getdoc(job).replace("``", "'")
 
 
 def _shown(value: object) -> str:

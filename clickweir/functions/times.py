@@ -81,6 +81,6 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
 
 def utc_text(ts: Column | str) -> Column:
     """``ts`` as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
-    second = F.pmod(F.unix_seconds(ts), F.lit(3600))
-    day = utc_day(ts).cast("string")
-    return F.format_string("%s %02d:%02d:%02d", day, utc_hour(ts), floor_div(second, 60), second % 60)
+    day, second = utc_day(ts), F.pmod(F.unix_seconds(ts), F.lit(3600))
+    fields = F.year(day), F.month(day), F.day(day), utc_hour(ts), floor_div(second, 60), second % 60
+    return F.format_string("%04d-%02d-%02d %02d:%02d:%02d", *fields)

@@ -31,9 +31,12 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def rename(self, target: "Location") -> None:
-        if not self._fs.rename(self._path, target._path):
-            raise OSError(f"cannot rename {self.path} to {target.path}")
+    def rename(self, path: str) -> None:
+        target = Location(self.spark, path)._path
+        if not self._fs.exists(target.getParent()):
+            self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(self._path, target):
+            raise OSError(f"cannot rename {self.path} to {path}")
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -52,7 +55,7 @@ class Location:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        draft.rename(self / name)
+        draft.rename(f"{self.path}/{name}")
 
     def remove(self) -> None:
         """Remove a folder that the caller made during this run."""

@@ -15,6 +15,7 @@ from collections.abc import Callable, Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickweir.sources.files import Location
@@ -40,7 +41,7 @@ class Table:
         """Whether any write has been completed."""
         return bool(self.folder.numbers(BATCH) or self.folder.numbers(VERSION))
 
-    def read(self, schema: str | None = None) -> DataFrame:
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The table's current rows. A partitioned table that may still be empty needs its ``schema``."""
         return self._parquet(self.paths() or [self.folder.path], schema).drop("batch")
 
@@ -104,7 +105,7 @@ class Table:
     def _version(self, number: int) -> Location:
         return self.folder / f"{VERSION}{number}"
 
-    def _parquet(self, paths: list[str], schema: str | None = None) -> DataFrame:
+    def _parquet(self, paths: list[str], schema: StructType | str | None = None) -> DataFrame:
         return self.spark.read.load(paths, "parquet", schema or self._schema)
 
     def _publish(self, name: str, write: Callable[[str], None]) -> bool:
@@ -117,7 +118,7 @@ class Table:
         except Exception:
             draft.remove()
             raise
-        draft.rename(target)
+        draft.rename(target.path)
         return True
 
     def _retire(self, version: int, parts: Collection[int | None]) -> None:
@@ -158,18 +159,20 @@ class Output:
         return self.read(name)
 
     def store_by_status(self, rows: DataFrame, tables: Mapping[str, Collection[str]]) -> DataFrame:
-        """Store each row in the table that lists its ``status``, and return all that was stored."""
-        rows.persist()
+        """Store each row in the table that lists its ``status``, and return all that was stored.
+
+        One partitioned write serves all the tables, so ``rows`` is neither cached nor computed twice.
+        """
+        routes = (F.when(F.col("status").isin(*statuses), name) for name, statuses in tables.items())
+        draft = self.folder / f"_draft-{uuid.uuid4().hex}"
         try:
-            stored = [self.store(name, part) for name, part in split_by_status(rows, tables).items()]
+            rows.withColumn("table", F.coalesce(*routes)).write.partitionBy("table").parquet(draft.path)
+            for name in tables:
+                share = draft / f"table={name}"
+                self.table(name).replace_with(share.rename if share.exists() else rows.limit(0).write.parquet)
         finally:
-            rows.unpersist()
-        return reduce(DataFrame.unionByName, stored)
-
-
-def split_by_status(rows: DataFrame, tables: Mapping[str, Collection[str]]) -> dict[str, DataFrame]:
-    """For each table name, the rows with one of its statuses."""
-    return {name: rows.where(rows["status"].isin(*statuses)) for name, statuses in tables.items()}
+            draft.remove()
+        return reduce(DataFrame.unionByName, (self.table(name).read(rows.schema) for name in tables))
 
 
 def newer_rows(*key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:

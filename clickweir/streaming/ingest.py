@@ -49,8 +49,8 @@ def topic_ingest_merge(run: LiveRun, broker: str, *, topic: str | None = None, s
             {"appended_ts": from_epoch(appended, MILLISECOND), "epoch_day": floor_div(appended, DAY // MILLISECOND)}
         )
         if landed.exists():
-            days = [row.epoch_day for row in fresh.select("epoch_day").distinct().collect()]
-            known = landed.read(LANDED_SCHEMA).where(F.col("epoch_day").isin(days))
+            days, oldest = fresh.agg(F.collect_set("epoch_day"), F.min(appended)).first()
+            known = landed.read(LANDED_SCHEMA).where(F.col("epoch_day").isin(days) & (appended >= oldest))
             fresh = fresh.join(known, topics.RECORD_KEY, "left_anti")
         batch.append("records", fresh, partition_by=["epoch_day"])
 

@@ -16,8 +16,6 @@ from clickweir.streaming.closing import closing_spans, on_closed_panes
 from clickweir.streaming.run import LiveRun, MicroBatch, require
 
 NEEDED = ("behavior", "item_id", "ts")
-# The stretch of window ends that the table of all counts rewrites as one part.
-COUNTS_PART = 6 * HOUR
 
 COUNT_VIEWS = """
     SELECT item_id, count(*) AS cnt, window.end AS window_end
@@ -121,10 +119,12 @@ def hot_items_table(
     size: timedelta = HOUR,
     slide: timedelta = 5 * MINUTE,
     n: int = 5,
+    part: timedelta = HOUR,
 ) -> None:
     """Keep the sliding view counts of all items in ``table``, and the changelog of their top ``n`` in ``result``.
 
     The table is also a view of that name in the session. It is the job's only state, so no view is too late.
+    A batch rewrites each ``part`` of the table's timeline that it touches.
     """
     viewed = require(run.read(BEHAVIOR, behavior), *NEEDED, only=did(VIEW))
     windows = Sliding(size, slide)
@@ -134,7 +134,7 @@ def hot_items_table(
 
     def publish(batch: MicroBatch) -> None:
         changes = window_totals(count_spans(batch.rows, ["item_id"], windows), ["item_id"], windows)
-        before, after = batch.merge(table, changes, period_index("window_end", COUNTS_PART), add)
+        before, after = batch.merge(table, changes, period_index("window_end", part), add)
         run.output.read(table).createOrReplaceTempView(table)
         old, new = (run.spark.sql(RANK_ITEMS, counts=rows, n=n) for rows in (before, after))
         batch.append("result", changelog(old, new).withColumn("label", F.lit("result")))

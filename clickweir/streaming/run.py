@@ -15,7 +15,7 @@ from clickweir.session import scratch_scope
 from clickweir.sources.files import Location
 from clickweir.sources.lines import PARQUET, stream_files, with_line_order
 from clickweir.sources.logs import Log
-from clickweir.sources.tables import Combine, Output, split_by_status
+from clickweir.sources.tables import Combine, Output
 
 FOLLOW, CATCH_UP, FINISH = "follow", "catch_up", "finish"
 MODES = (FOLLOW, CATCH_UP, FINISH)
@@ -61,8 +61,8 @@ class MicroBatch:
 
     def route(self, rows: DataFrame, tables: Mapping[str, Collection[str]]) -> None:
         """Add each row to the output table that lists its ``status``."""
-        for name, part in split_by_status(rows, tables).items():
-            self.append(name, part)
+        for name, statuses in tables.items():
+            self.append(name, rows.where(F.col("status").isin(*statuses)))
 
     def merge(self, name: str, changes: DataFrame, part: Column, combine: Combine) -> tuple[DataFrame, DataFrame]:
         """Upsert ``changes`` into an output table; see ``Table.merge``."""

@@ -16,8 +16,6 @@ from clickweir.streaming.closing import closing_spans, on_closed_panes
 from clickweir.streaming.run import LiveRun, MicroBatch, require
 
 WORD_BITS = 64
-# The stretch of window ends whose bitmaps are rewritten as one part.
-BITMAP_PART = 6 * HOUR
 
 
 def unique_visitors_stream(
@@ -39,11 +37,13 @@ def unique_visitors_bloom_upsert(
     size: timedelta = HOUR,
     bits: int = DEFAULT_BITS,
     multiplier: int = DEFAULT_MULTIPLIER,
+    part: timedelta = HOUR,
 ) -> None:
     """Keep the occupied bits of each period's visitor bitmap counted in ``visitors``, open periods too.
 
     The bitmaps are the table ``bitmaps``, one row per non-zero 64-bit word, so a period never takes more
     than ``bits`` / 64 rows. Setting a bit twice changes nothing, which makes any replay of input harmless.
+    A batch rewrites each ``part`` of the bitmaps' timeline that it touches.
     """
 
     def overlay(words: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def unique_visitors_bloom_upsert(
         hashed = period_visitors(batch.rows, size).withColumn("bit", bloom_bit(F.col("user_id"), bits, multiplier))
         word = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % WORD_BITS).cast("int"))
         words = overlay(hashed.withColumns({"word_index": floor_div(F.col("bit"), WORD_BITS), "word": word}))
-        _, current = batch.merge("bitmaps", words, period_index("window_end", BITMAP_PART), combine)
+        _, current = batch.merge("bitmaps", words, period_index("window_end", part), combine)
         counts = current.groupBy("window_end").agg(F.sum(F.bit_count("word")).alias("uv"))
         batch.merge("visitors", counts, period_index("window_end", 30 * DAY), newer_rows("window_end"))
 

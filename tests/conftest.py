@@ -6,29 +6,13 @@ from pathlib import Path
 import pytest
 
 from clickweir.operators.timeline import BLOCK_ROWS
-from clickweir.session import SMALL_RUN_SETTINGS, get_session
 from tests import odd_logs
-
-# Many tiny queries never run long enough to repay the optimizing compiler.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g -XX:MetaspaceSize=512m"
+from tests.support import local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.master": "local[4]",
-        "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": JVM_OPTIONS,
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.ui.explainMode": "simple",
-        "spark.sql.shuffle.partitions": "4",
-        # A zone with a half-hour offset and summer time shows up any dependence on the session's zone.
-        "spark.sql.session.timeZone": "America/St_Johns",
-    }
-    session = get_session("clickweir tests", SMALL_RUN_SETTINGS | settings)
-    session.sparkContext.setLogLevel("OFF")
-    return session
+    return local_session()
 
 
 @pytest.fixture

@@ -1,4 +1,4 @@
-"""Building small inputs and comparing results."""
+"""Starting Spark, building small inputs and comparing results."""
 
 from collections import Counter
 from functools import cache
@@ -10,8 +10,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clickweir.session import SMALL_RUN_SETTINGS, get_session
 from tests.odd_logs import SCHEMAS
 
+# Many tiny queries never run long enough to repay the optimizing compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g -XX:MetaspaceSize=512m"
+
+
+def local_session() -> SparkSession:
+    settings = {
+        "spark.master": "local[4]",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.shuffle.partitions": "4",
+        # A zone with a half-hour offset and summer time shows up any dependence on the session's zone.
+        "spark.sql.session.timeZone": "America/St_Johns",
+    }
+    session = get_session("clickweir tests", SMALL_RUN_SETTINGS | settings)
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
 
 def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     """A DataFrame whose timestamp columns are given in epoch seconds."""

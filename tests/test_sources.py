@@ -26,6 +26,16 @@ def test_a_rerun_replaces_a_table_and_a_failed_one_leaves_it(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_status_without_rows_still_replaces_its_table(spark, tmp_path):
+    tables = {"good": ["a", "b"], "bad": ["c"]}
+    for statuses in ("abc", "ab"):
+        rows = [(status,) for status in statuses]
+        stored = Output(spark, str(tmp_path)).store_by_status(frame(spark, "status string", rows), tables)
+        assert_same_rows(stored, rows)
+    assert_same_rows(Output(spark, str(tmp_path)).read("bad"), [])
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["bad", "good"]
+
+
 def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     for batch_id in (0, 1, 1):
