@@ -54,7 +54,7 @@ def anchored_waits(events: DataFrame, keys: Sequence[str], chunk_rows: int = CHU
 def follow_chain(rows: DataFrame, keys: Sequence[str], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """The rows met on the way from each key's ``index`` 0 along ``next``, which always points forward.
 
-    ``index`` numbers a key's rows without gaps. No group holds more than ``chunk_rows`` rows.
+    ``index`` numbers a key's rows without gaps, and keys are not null. No group holds over ``chunk_rows`` rows.
     """
     links = F.struct("index", *(name for name in rows.columns if name not in (*keys, "index")))
     chunk = floor_div(F.col("index"), chunk_rows).alias("chunk")
@@ -119,4 +119,4 @@ def _chunk_entries(full_chunks: DataFrame, keys: Sequence[str], chunk_rows: int)
     for jump in reversed(jumps):
         here_and_there = F.explode(F.array_compact(F.array("index", "next")))
         entries = entries.join(jump, on, "left").select(*keys, here_and_there.alias("index"))
-    return entries
+    return materialize(entries) if jumps else entries

@@ -1,27 +1,37 @@
-"""The live click-fraud guard, and regional counts of the clicks it lets through."""
+"""The live click-fraud guard, and regional counts of the clicks it lets through.
+
+Spark's state counts the clicks that have arrived per user, ad and day, and forgets a day when it is over.
+Clicks are held until the watermark passes them. Those that arrived but are not held were judged earlier,
+which tells each batch where the numbering goes on without its ever reading the whole day's counts.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.times import HOUR, SECOND, ZERO, period_start, utc_day
+from clickweir.functions.times import DAY, HOUR, SECOND, ZERO, instant, period_end, period_start, utc_day
+from clickweir.operators.frames import stack
 from clickweir.operators.windows import Sliding, window_totals
 from clickweir.plans import ads
+from clickweir.sources.lines import with_seq
 from clickweir.sources.logs import AD_CLICKS
-from clickweir.streaming.closing import closing_spans, on_ordered_events
-from clickweir.streaming.run import LiveRun, MicroBatch, require
+from clickweir.streaming.closing import clock, closing_spans, pane_counts
+from clickweir.streaming.run import LiveRun, MicroBatch, Step, require
 
 
 def ad_click_blacklist_stream(
     run: LiveRun, clicks: str, *, limit: int = ads.DAILY_LIMIT, disorder: timedelta = ZERO
 ) -> None:
-    """Pass ``limit`` clicks per user, ad and UTC day to ``passed``, and report the next one in ``warnings``."""
+    """Pass ``limit`` clicks per user, ad and UTC day to ``passed``, and report the next one in ``warnings``.
+
+    A click later than ``disorder`` is judged as it comes, unless its day is over.
+    """
 
-    def guard(batch: MicroBatch) -> None:
-        batch.append("passed", _enforce_limit(batch, limit))
+    def forward(batch: MicroBatch) -> None:
+        batch.append("passed", batch.rows.select("seq", *AD_CLICKS.fields, "ts"))
 
-    on_ordered_events(run, _clicks(run, clicks), guard, fields=list(AD_CLICKS.fields), disorder=disorder)
+    _on_kept_clicks(run, clicks, forward, limit, disorder, expires=_day_end())
 
 
 def ad_clicks_by_province_stream(
@@ -33,28 +43,49 @@ def ad_clicks_by_province_stream(
     slide: timedelta = 5 * SECOND,
     disorder: timedelta = ZERO,
 ) -> None:
-    """Clicks within the daily limit per province and closed window, to ``counts``; offenders to ``warnings``."""
+    """Clicks within the daily limit per province and closed window, to ``counts``; offenders to ``warnings``.
+
+    A click later than ``disorder`` counts in those of its windows that are still open.
+    """
     windows = Sliding(size, slide)
 
     def publish(batch: MicroBatch) -> None:
         pane = period_start("ts", windows.pane).alias("ts")
-        panes = _enforce_limit(batch, limit).groupBy(pane, "province").agg(F.count("*").alias("cnt"))
+        panes = batch.rows.groupBy(pane, "province").agg(F.count("*").alias("cnt"))
         totals = window_totals(closing_spans(batch, panes, windows), ["province"], windows)
         batch.append("counts", totals.select("province", "window_end", "cnt"))
 
-    fields = ["user_id", "ad_id", "province"]
-    on_ordered_events(run, _clicks(run, clicks), publish, fields=fields, disorder=disorder)
+    last_window_end = windows.end(windows.last_started_by(clock("ts")))
+    _on_kept_clicks(run, clicks, publish, limit, disorder, expires=F.least(_day_end(), last_window_end))
+
+
+def _day_end() -> Column:
+    return period_end(clock("ts"), DAY)
+
+
+def _on_kept_clicks(run: LiveRun, path: str, step: Step, limit: int, disorder: timedelta, expires: Column) -> None:
+    """Write the warnings, and give ``step`` the kept clicks that the watermark has passed."""
 
+    def clicks_and_totals(clicks: DataFrame) -> DataFrame:
+        totals = pane_counts(run, clicks, ["user_id", "ad_id"], DAY, disorder).withColumnRenamed("cnt", "arrived")
+        return stack(clicks, totals).withColumn("click_day", utc_day("ts"))
 
-def _clicks(run: LiveRun, path: str) -> DataFrame:
-    return require(run.read(AD_CLICKS, path, ordered=True), *ads.NEEDED)
+    def judge(batch: MicroBatch) -> None:
+        rows = batch.with_carried("held", batch.rows.where(_day_end() > instant(batch.previous_watermark)))
+        if batch.watermark == batch.previous_watermark:
+            batch.carry("held", rows)
+            return
+        is_click, is_due = F.col("arrived").isNull(), clock("ts") < batch.until
+        tally = rows.groupBy(*ads.QUOTA).agg((F.max("arrived") - F.count_if(is_click)).alias("clicks"))
+        due = with_seq(rows.where(is_click & is_due).drop("arrived"), batch.id)
+        judged = batch.cache(ads.with_verdict(due, limit, counted=tally.where(F.col("clicks") > 0)))
+        batch.append("warnings", ads.warnings(judged, limit))
 
+        held = rows.where(is_click & ~is_due)
+        totals = rows.where(~is_click).groupBy(*ads.QUOTA, "ts").agg(F.max("arrived").alias("arrived"))
+        batch.carry("held", stack(held, totals.join(held.select(*ads.QUOTA).distinct(), ads.QUOTA)))
+        batch.rows = ads.kept(judged)
+        step(batch)
 
-def _enforce_limit(batch: MicroBatch, limit: int) -> DataFrame:
-    """Write the batch's warnings and return its kept clicks. Only the running day's counts are carried on."""
-    judged = batch.cache(ads.with_verdict(batch.rows, limit, batch.carried("clicks")))
-    batch.append("warnings", ads.warnings(judged, limit))
-    counts = batch.with_carried("clicks", ads.daily_clicks(batch.rows))
-    today = counts.where(F.col("click_day") >= utc_day(batch.until))
-    batch.carry("clicks", today.groupBy(*ads.QUOTA).agg(F.sum("clicks").alias("clicks")))
-    return ads.kept(judged)
+    events = require(run.read(AD_CLICKS, path, ordered=True), *ads.NEEDED)
+    run.execute_stateful(events, clicks_and_totals, judge, expires, output_mode="update")

@@ -1,9 +1,9 @@
 """Holding rows in Spark's state until the watermark has passed them.
 
-Both stages here are watermarked aggregations in append mode, so each batch receives the next complete slice
-of event time. A job then applies the batch operators to the slice and carries over what is still open.
-State is keyed by pane or by event, never by user or order alone, so a hot key does not load one task, as
-it would with ``applyInPandasWithState``.
+A watermarked aggregation in append mode hands each batch the next complete slice of event time. A job then
+applies the batch operators to the slice and carries over what is still open. State is keyed by pane or by
+event, never by user or order alone, so a hot key does not load one task, as it would with
+``applyInPandasWithState``.
 """
 
 from collections.abc import Sequence
@@ -12,15 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.times import (
-    CALENDAR_END,
-    MILLISECOND,
-    ZERO,
-    instant,
-    interval_text,
-    period_end,
-    period_start,
-)
+from clickweir.functions.times import CALENDAR_END, MILLISECOND, ZERO, instant, interval_text, period_end, period_start
 from clickweir.operators.frames import stack
 from clickweir.operators.windows import Sliding, ending_after, ending_by
 from clickweir.sources.lines import with_seq
@@ -34,38 +26,52 @@ def clock(ts: Column | str) -> Column:
     return F.greatest(ts, instant(ZERO))
 
 
-def on_closed_panes(
+def pane_counts(
     run: LiveRun,
     events: DataFrame,
-    step: Step,
-    *,
     keys: Sequence[str],
     pane: timedelta,
     disorder: timedelta,
     measures: Sequence[Column] = (),
     feeds: Sequence[Column] = (),
-) -> None:
-    """Give ``step`` each pane once it is complete: its start ``ts``, the keys, ``cnt`` and any ``measures``.
+) -> DataFrame:
+    """The streaming aggregate of each pane: its start ``ts``, the keys, ``cnt`` and any ``measures``.
 
     ``feeds`` tell apart events from independent inputs. Each gets its own watermark, and the slowest rules.
+    The end of input is a row so far in the future that it moves the watermark past everything.
     """
 
-    def watermarked(usable: DataFrame) -> DataFrame:
+    def watermarked(feed: DataFrame) -> DataFrame:
         the_end = run.end_of_input().select(instant(END_OF_TIME).alias("clock"))
-        timed = stack(usable.withColumn("clock", clock("ts")), the_end)
-        return timed.withWatermark("clock", interval_text(disorder))
+        return stack(feed.withColumn("clock", clock("ts")), the_end).withWatermark("clock", interval_text(disorder))
+
+    inputs = [events.where(feed) for feed in feeds] or [events]
+    # The end marker has null keys. They must be nullable before it comes, or the state's schema changes.
+    nullable = (F.when(F.col("ts").isNotNull(), F.col(key)).alias(key) for key in keys)
+    return (
+        stack(*map(watermarked, inputs))
+        .where(F.col("clock") < instant(END_OF_TIME))
+        .groupBy(F.window("clock", interval_text(pane)), period_start("ts", pane).alias("ts"), *nullable)
+        .agg(F.count("*").alias("cnt"), *measures)
+        .drop("window")
+    )
+
+
+def on_closed_panes(
+    run: LiveRun,
+    events: DataFrame,
+    step: Step,
+    *,
+    keys: Sequence[str],
+    pane: timedelta,
+    disorder: timedelta,
+    measures: Sequence[Column] = (),
+    feeds: Sequence[Column] = (),
+) -> None:
+    """Give ``step`` each row of ``pane_counts`` once, when its pane is complete."""
 
     def aggregate(usable: DataFrame) -> DataFrame:
-        inputs = [usable.where(feed) for feed in feeds] or [usable]
-        # The end marker has null keys. They must be nullable before it comes, or the state's schema changes.
-        nullable = (F.when(F.col("ts").isNotNull(), F.col(key)).alias(key) for key in keys)
-        return (
-            stack(*map(watermarked, inputs))
-            .where(F.col("clock") < instant(END_OF_TIME))
-            .groupBy(F.window("clock", interval_text(pane)), period_start("ts", pane).alias("ts"), *nullable)
-            .agg(F.count("*").alias("cnt"), *measures)
-            .drop("window")
-        )
+        return pane_counts(run, usable, keys, pane, disorder, measures, feeds)
 
     def when_time_has_passed(batch: MicroBatch) -> None:
         if batch.watermark > batch.previous_watermark:
@@ -96,5 +102,7 @@ def on_ordered_events(
 def closing_spans(batch: MicroBatch, counts: DataFrame, windows: Sliding) -> DataFrame:
     """Spans over just the windows that this batch closes, from its ``counts`` by ``ts`` and earlier ones."""
     spans = batch.with_carried("spans", counts.select("*", *windows.span("ts")).drop("ts"))
+    if batch.previous_watermark > ZERO:
+        spans = ending_after(spans, windows, instant(batch.previous_watermark))
     batch.carry("spans", ending_after(spans, windows, batch.until))
     return ending_by(spans, windows, batch.until)

@@ -63,7 +63,10 @@ def hot_items_from_topic(
     n: int = 5,
     disorder: timedelta = ZERO,
 ) -> None:
-    """``hot_items_stream`` on CSV messages of a topic. A record counts once however often it is delivered."""
+    """``hot_items_stream`` on CSV messages of a topic. A record counts once however often it is delivered.
+
+    A redelivery that comes after its pane has closed shows up among the rejects as late.
+    """
     records = topics.consume(run.spark, broker, topic, start, run.output.table("_start"), run.files_per_batch)
     viewed = require(BEHAVIOR.decode(records.withColumnRenamed("payload", "line")), only=did(VIEW))
     windows = Sliding(size, slide)

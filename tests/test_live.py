@@ -157,12 +157,22 @@ def test_lines_with_equal_times_keep_their_order_within_and_across_files(rig):
     assert rig.rows("exceptions", "order_id", "status") == [(3, "paid_late"), (4, "pay_without_create")]
 
 
-def test_the_click_guard_forgets_finished_days(rig):
-    for lines in (["1,1,a,b,10"] * 2 + ["2,1,a,b,11"], ["1,1,a,b,12"] * 2 + ["1,1,a,b,86400", "3,1,a,b,86401"]):
+def test_the_click_guard_judges_stragglers_and_forgets_finished_days(spark, rig):
+    deliveries = [["1,1,a,b,10", "1,1,a,b,10", "2,1,a,b,11"], ["1,1,a,b,9", "1,1,a,b,12", "1,1,a,b,86400"]]
+    for lines in [*deliveries, ["4,1,a,b,13", "3,1,a,b,86401"]]:
         ads.ad_click_blacklist_stream(rig.run(), rig.drop(*lines), limit=2)
     assert rig.rows("passed", "user_id", "ts") == [(1, 10), (1, 10), (1, 86400), (2, 11)]
-    assert rig.rows("warnings", "user_id", "warned_ts", "message") == [(1, 12, "click over 2 times today")]
-    assert rig.rows("_carried/clicks", "user_id", "clicks") == [(1, 1)]
+    assert rig.rows("warnings", "user_id", "warned_ts", "message") == [(1, 9, "click over 2 times today")]
+    assert rig.rows("rejects", "line", "reason") == [("4,1,a,b,13", "late")]
+    assert rig.rows("_carried/held", "user_id", "arrived") == [(3, 1), (3, None)]
+    assert spark.read.format("statestore").load(f"{rig.output.folder.path}/_checkpoint").count() == 2
+
+
+def test_a_late_click_counts_only_in_windows_that_are_still_open(rig):
+    for mode, lines in [(CATCH_UP, ["1,1,a,b,61", "2,1,a,b,130"]), (FINISH, ["3,1,a,b,62", "4,1,a,b,5"])]:
+        ads.ad_clicks_by_province_stream(rig.run(mode), rig.drop(*lines), size=2 * MINUTE, slide=MINUTE)
+    assert rig.rows("counts") == [("a", 120, 1), ("a", 180, 3), ("a", 240, 1)]
+    assert rig.rows("rejects", "line", "reason") == [("4,1,a,b,5", "late")]
 
 
 @pytest.mark.parametrize(
