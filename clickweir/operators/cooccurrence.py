@@ -32,7 +32,7 @@ def _led_by_item(graph: DataFrame) -> DataFrame:
     """``basket``, ``item`` and ``other`` wherever the item is the busiest of the three."""
     others = graph.select("basket", F.struct("sales", "item").alias("rarer"))
     return (
-        salted_join(graph.where(F.col("sales") >= F.col("size")), others, "basket")
+        salted_join(graph.where(F.col("sales") >= F.col("size")), others, ["basket"])
         .where(F.col("rarer") < F.struct("sales", "item"))
         .select("basket", "item", F.col("rarer.item").alias("other"))
     )
@@ -46,7 +46,7 @@ def _led_by_basket(graph: DataFrame) -> DataFrame:
     """
     others = graph.select("item", F.struct("size", "basket").alias("smaller"))
     in_common = (
-        salted_join(graph.where(F.col("size") > F.col("sales")), others, "item")
+        salted_join(graph.where(F.col("size") > F.col("sales")), others, ["item"])
         .where(F.col("smaller") < F.struct("size", "basket"))
         .groupBy("basket", F.col("smaller.basket").alias("other_basket"))
         .agg(F.sort_array(F.collect_list("item")).alias("items"))

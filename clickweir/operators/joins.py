@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.times import SECOND, period_index, shift
 from clickweir.operators.timeline import Timeline, previous, upcoming
-from clickweir.session import materialize, spread
+from clickweir.session import materialize, shuffle_partitions, spread
 
 BANDS_PER_SLOT = 4
 TILE_ROWS = 256
+SAMPLES_PER_TILE = 4
+TILES_PER_SHUFFLE_PARTITION = 4
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,22 +29,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner join for keys that may be frequent on both sides, so that the output outgrows the input.
 
-    Adaptive execution sees only input sizes. Here a key's left rows are dealt into tiles of about
-    ``tile_rows`` and its right rows copied to each tile, which spreads the key's output over the tasks.
+    Adaptive execution sees only input sizes. Here a sample finds the crowded keys. Their left rows are dealt
+    into tiles of ``tile_rows`` or more and their right rows copied to each tile, which spreads the output.
     """
-    tiles = F.ceil(F.count("*") / tile_rows).alias("_tiles")
-    crowded = materialize(left.groupBy(key).agg(tiles).where(F.col("_tiles") > 1))
-    tile_count = F.coalesce("_tiles", F.lit(1))
+    sample = left.sample(min(SAMPLES_PER_TILE / tile_rows, 1.0), seed=1)
+    most_tiles = F.lit(TILES_PER_SHUFFLE_PARTITION * shuffle_partitions(left.sparkSession))
+    tiles = F.least(F.ceil(F.count("*") / SAMPLES_PER_TILE), most_tiles).alias("_tiles")
+    crowded = materialize(sample.groupBy(*keys).agg(tiles).where(F.col("_tiles") > 1))
+    tile_count, salted_keys = F.coalesce("_tiles", F.lit(1)), [*keys, "_tile"]
 
     def tiled(side: DataFrame, tile: Column) -> DataFrame:
-        return spread(side.join(crowded, key, "left").withColumn("_tile", tile).drop("_tiles"), key, "_tile")
+        return spread(side.join(crowded, list(keys), "left").withColumn("_tile", tile).drop("_tiles"), *salted_keys)
 
     own_tile = F.pmod(F.xxhash64(*left.columns), tile_count)
     every_tile = F.explode(F.sequence(F.lit(0), tile_count - 1))
-    return tiled(left, own_tile).join(tiled(right, every_tile), [key, "_tile"]).drop("_tile")
+    return tiled(left, own_tile).join(tiled(right, every_tile), salted_keys).drop("_tile")
 
 
 def nearest(
@@ -74,33 +78,21 @@ def nearest(
 
 
 def band_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    times: tuple[str, str],
-    lower: timedelta,
-    upper: timedelta,
-    also: Column | None = None,
+    left: DataFrame, right: DataFrame, key: str, times: tuple[str, str], lower: timedelta, upper: timedelta
 ) -> DataFrame:
     """All pairs with the same ``key`` whose right time minus left time lies in ``[lower, upper]``.
 
     A coarse time slot is part of the join key, so a recurring key spreads over many tasks and a row is
-    compared only with those close to it. ``times`` names the time column of each side, and only ``key``
-    may have the same name on both. It works on streams, which add their state bound through ``also``.
+    compared only with those close to it. Stored rows are also salted, against crowds within one slot.
+    ``times`` names the time column of each side, and only ``key`` may have the same name on both.
     """
     if lower > upper:
         raise ValueError("the band's lower bound lies above its upper bound")
     left_ts, right_ts = times
     slot = BANDS_PER_SLOT * max(upper - lower, SECOND)
     earliest, latest = shift(left_ts, lower), shift(left_ts, upper)
-    slots = F.sequence(period_index(earliest, slot), period_index(latest, slot))
-    left = left.withColumn("_left_slot", F.explode(slots))
-    right = right.withColumn("_right_slot", period_index(right_ts, slot)).withColumnRenamed(key, "_key")
-    conditions = [
-        F.col(key) == F.col("_key"),
-        F.col("_left_slot") == F.col("_right_slot"),
-        F.col(right_ts).between(earliest, latest),
-    ]
-    if also is not None:
-        conditions.append(also)
-    return left.join(right, conditions).drop("_key", "_left_slot", "_right_slot")
+    left = left.withColumn("_slot", F.explode(F.sequence(period_index(earliest, slot), period_index(latest, slot))))
+    right = right.withColumn("_slot", period_index(right_ts, slot))
+    keys = [key, "_slot"]
+    pairs = left.join(right, keys) if left.isStreaming else salted_join(left, right, keys)
+    return pairs.where(F.col(right_ts).between(earliest, latest)).drop("_slot")

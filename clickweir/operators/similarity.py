@@ -37,7 +37,7 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int) -> Dat
     owners = represented.select("delegate", "owner")
     one_side = materialize(alike.union(equal).join(owners.toDF("a", "x"), "a"))
     return (
-        salted_join(one_side, owners.toDF("b", "y"), "b")
+        salted_join(one_side, owners.toDF("b", "y"), ["b"])
         .where((F.col("a") != F.col("b")) | (F.col("x") < F.col("y")))
         .select(F.least("x", "y").alias("owner_a"), F.greatest("x", "y").alias("owner_b"), "shared", "similarity")
     )
@@ -83,7 +83,7 @@ def _candidates(delegates: DataFrame, memberships: DataFrame, threshold: float)
         .select(F.xxhash64("band", "element").alias("bucket"), "owner", "size")
     )
     return (
-        salted_join(buckets.toDF("bucket", "a", "size_a"), buckets.toDF("bucket", "b", "size_b"), "bucket")
+        salted_join(buckets.toDF("bucket", "a", "size_a"), buckets.toDF("bucket", "b", "size_b"), ["bucket"])
         .where(F.col("a") < F.col("b"))
         .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold)
         .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"))

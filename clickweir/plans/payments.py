@@ -96,20 +96,18 @@ def tx_reconcile_unlimited(orders: DataFrame, receipts: DataFrame) -> DataFrame:
     return reconciliation(waiting_entries(ledger(orders, receipts), None, None))
 
 
-def pairs_in_band(
-    pays: DataFrame, receipts: DataFrame, before: timedelta, after: timedelta, also: Column | None = None
-) -> DataFrame:
+def pairs_in_band(pays: DataFrame, receipts: DataFrame, before: timedelta, after: timedelta) -> DataFrame:
     """The ``band_join`` of payments and receipts, stored or live."""
     pays = pays.withColumnsRenamed({"seq": "pay_seq", "ts": "pay_ts"})
     receipts = receipts.withColumnsRenamed({"seq": "receipt_seq", "ts": "receipt_ts"})
-    return band_join(pays, receipts, "tx_id", ("pay_ts", "receipt_ts"), -before, after, also).select(PAIR_COLUMNS)
+    return band_join(pays, receipts, "tx_id", ("pay_ts", "receipt_ts"), -before, after)
 
 
 def tx_interval_match(
     orders: DataFrame, receipts: DataFrame, *, before: timedelta = BEFORE, after: timedelta = AFTER
 ) -> DataFrame:
     """Every payment with every receipt of its transaction that is in time."""
-    return pairs_in_band(transactions(orders), transactions(receipts), before, after)
+    return pairs_in_band(transactions(orders), transactions(receipts), before, after).select(PAIR_COLUMNS)
 
 
 def tx_timeline(orders: DataFrame, receipts: DataFrame) -> DataFrame:

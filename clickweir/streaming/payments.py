@@ -10,6 +10,7 @@ from clickweir.operators.frames import stack
 from clickweir.plans.payments import (
     AFTER,
     BEFORE,
+    PAIR_COLUMNS,
     PAY,
     RECEIPT,
     RECONCILE_TABLES,
@@ -71,10 +72,10 @@ def tx_interval_match_stream(
             timed = rows.select("tx_id", "seq", "ts", field, join_clock.alias(f"{side}_clock"))
             return timed.withWatermark(f"{side}_clock", interval_text(disorder))
 
+        pairs = pairs_in_band(watermarked(PAY, "order_id"), watermarked(RECEIPT, "pay_channel"), before, after)
+        # Every pair meets this condition. It is there to tell Spark when a row can leave the state.
         reach = F.col("pay_clock") - F.lit(max(before, ZERO)), F.col("pay_clock") + F.lit(max(after, ZERO))
-        state_bound = F.col("receipt_clock").between(*reach)
-        sides = watermarked(PAY, "order_id"), watermarked(RECEIPT, "pay_channel")
-        return pairs_in_band(*sides, before, after, state_bound)
+        return pairs.where(F.col("receipt_clock").between(*reach)).select(PAIR_COLUMNS)
 
     def publish(batch: MicroBatch) -> None:
         batch.append("pairs", batch.rows)

@@ -97,6 +97,6 @@ def test_band_join_finds_every_pair_once(spark, lower, upper):
 def test_a_salted_join_spreads_one_key_and_loses_no_pair(spark):
     left = frame(spark, "key int, a int", [(min(a, 2), a) for a in range(100)])
     right = frame(spark, "key int, b int", [(b % 4, b) for b in range(12)])
-    joined = salted_join(left, right, "key", tile_rows=5)
+    joined = salted_join(left, right, ["key"], tile_rows=5)
     assert_same_rows(joined, left.join(right, "key"))
     assert joined.select("key", F.spark_partition_id()).distinct().where("key = 2").count() > 1
