@@ -12,6 +12,7 @@ PARQUET = "parquet"
 TEXT = "text"
 INPUT_FORMATS = (PARQUET, TEXT)
 LINE_BREAK = r"\r\n|\r|\n"
+BYTE_ORDER_MARK = r"\x{FEFF}"
 LINES_PER_BATCH = 1 << 42
 
 
@@ -45,7 +46,7 @@ def stream_files(
         return reader.schema(schema).parquet(path)
     if not ordered:
         return _lines(reader.text(path))
-    body = F.regexp_replace("value", rf"\A﻿|(?:{LINE_BREAK})\z", "")
+    body = F.regexp_replace("value", rf"\A{BYTE_ORDER_MARK}|(?:{LINE_BREAK})\z", "")
     return (
         reader.text(path, wholetext=True)
         .select("_metadata", F.posexplode(F.split(body, LINE_BREAK)).alias("index", "line"))

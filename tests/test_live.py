@@ -157,6 +157,12 @@ def test_lines_with_equal_times_keep_their_order_within_and_across_files(rig):
     assert rig.rows("exceptions", "order_id", "status") == [(3, "paid_late"), (4, "pay_without_create")]
 
 
+def test_a_byte_order_mark_and_windows_line_ends_spoil_no_line(rig):
+    orders.order_timeout_stream(rig.run(FINISH), rig.drop("\N{BYTE ORDER MARK}1,create,,100\r", "1,pay,t,101\r"))
+    assert rig.rows("paid", "order_id", "pay_ts") == [(1, 101)]
+    assert rig.rows("rejects") == []
+
+
 def test_the_click_guard_judges_stragglers_and_forgets_finished_days(spark, rig):
     deliveries = [["1,1,a,b,10", "1,1,a,b,10", "2,1,a,b,11"], ["1,1,a,b,9", "1,1,a,b,12", "1,1,a,b,86400"]]
     for lines in [*deliveries, ["4,1,a,b,13", "3,1,a,b,86401"]]:
