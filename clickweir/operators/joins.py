@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.times import SECOND, period_index, shift
 from clickweir.operators.timeline import Timeline, previous, upcoming
-from clickweir.session import materialize, shuffle_partitions, spread
+from clickweir.session import materialize, shuffle_partitions, spread, tune
 
 BANDS_PER_SLOT = 4
 TILE_ROWS = 256
@@ -24,6 +24,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     not so when the table was just aggregated on the same keys. A null-safe join has derived keys, and so
     always gives both sides that shuffle.
     """
+    tune(rows.sparkSession)
     renamed = {key: f"_table_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

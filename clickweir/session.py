@@ -2,15 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweir.sources.files import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Settings that Spark takes only at the start. Both just cut planning time.
@@ -18,9 +20,8 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# Settings that apply unless the deployment has its own.
+# Settings that the jobs count on at scale. They apply unless the deployment or the caller has its own.
 DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -37,17 +38,34 @@ _scratch_scope: ContextVar[Location | None] = ContextVar("scratch_scope", defaul
 
 
 def get_session(name: str = "clickweir", settings: dict[str, str] | None = None) -> SparkSession:
-    """The active session, or a new one tuned for these jobs. Master and sizes are left to the deployment."""
+    """The active session, or a new one in UTC, tuned for these jobs. Master and sizes are left to the deployment."""
     if active := SparkSession.getActiveSession():
-        return active
+        return tune(active)
     spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
-    deployed = spark.sparkContext.getConf()
-    for key, value in DEFAULT_SETTINGS.items():
-        if not deployed.contains(key):
-            spark.conf.set(key, value)
+    _set_defaults(spark, {"spark.sql.session.timeZone": "UTC"})
+    return tune(spark)
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Give any session the settings that the jobs count on, leaving alone those that somebody has chosen."""
+    _set_defaults(spark, DEFAULT_SETTINGS)
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width that the deployment chose for shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -89,22 +107,52 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows`` by writing them to shared storage.
+    """Cut the lineage of ``rows`` by writing them to shared storage, and free the shuffle files behind them.
 
     Unlike an RDD checkpoint, a Parquet table keeps column pruning and tells the planner its true size,
     which is what decides between a broadcast and a shuffle in the next step.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+def materialized[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator store its result and then remove the scratch tables that led to it.
+
+    The operator's first argument must be a DataFrame.
+    """
+
+    @wraps(operator)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        spark = [*args, *kwargs.values()][0].sparkSession
+        folder = scratch_folder(spark)
+        with scratch_scope(spark):
+            return _stored(operator(*args, **kwargs), folder)
+
+    return run
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/rows"
+    with setting(spark, SHUFFLE_CLEANUP, "true"):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _set_defaults(spark: SparkSession, settings: dict[str, str]) -> None:
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clickweir-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="clickweir-")
