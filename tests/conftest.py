@@ -26,6 +26,8 @@ def tiny_blocks(spark):
 @pytest.fixture(scope="session")
 def shop_dir() -> str:
     """A week of an ordinary shop."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -11,7 +12,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickweir.session import SMALL_RUN_SETTINGS, get_session
-from tests.odd_logs import SCHEMAS
 
 # Many tiny queries never run long enough to repay the optimizing compiler.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g -XX:MetaspaceSize=512m"
@@ -77,8 +77,8 @@ def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | pa.T
 def duck(data_dir: str, sql: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
 
 
