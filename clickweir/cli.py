@@ -36,7 +36,6 @@ MEANINGS = {name: f"file or folder of {log.name}" for name, log in INPUTS.items(
     "disorder": "how far behind the newest event another may arrive",
     "delay": "how long to wait before a window is first published",
     "lateness": "how long a published window can still be revised",
-    "part": "stretch of windows that an upsert rewrites as a unit",
     "mode": ", ".join(MODES),
     "input_format": ", ".join(INPUT_FORMATS),
 }
@@ -59,7 +58,6 @@ CONVERTERS = {
     int | None: int,
     float: float,
     timedelta: duration,
-    timedelta | None: lambda text: None if text == "unlimited" else duration(text),
     tuple[str, ...]: lambda text: tuple(text.split(",")),
     tuple[int, ...]: lambda text: tuple(map(int, text.split(","))),
 }

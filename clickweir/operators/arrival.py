@@ -1,13 +1,25 @@
 """What a live job would have known when each row arrived."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickweir.functions.times import shift
 from clickweir.operators.timeline import Timeline, max_before
 
 
 def with_latest_seen(events: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``latest_seen``: the greatest ``ts`` among the rows of smaller ``seq``, or null."""
     return Timeline.of(events, keys, ["seq"]).scan(latest_seen=max_before(F.col("ts"))).rows
+
+
+def with_watermark(events: DataFrame, delay: timedelta, at_least: Column | None = None) -> DataFrame:
+    """Add ``watermark_ts``: the greatest time that arrived earlier, less ``delay``; null for the first event.
+
+    ``at_least`` is the watermark that events ahead of all of these have left.
+    """
+    own = shift("latest_seen", -delay)
+    watermark = own if at_least is None else F.greatest(own, at_least)
+    return with_latest_seen(events).withColumn("watermark_ts", watermark).drop("latest_seen")

@@ -84,7 +84,7 @@ def band_join(
     """All pairs with the same ``key`` whose right time minus left time lies in ``[lower, upper]``.
 
     A coarse time slot is part of the join key, so a recurring key spreads over many tasks and a row is
-    compared only with those close to it. Stored rows are also salted, against crowds within one slot.
+    compared only with those close to it. The join is also salted, against crowds within one slot.
     ``times`` names the time column of each side, and only ``key`` may have the same name on both.
     """
     if lower > upper:
@@ -94,6 +94,4 @@ def band_join(
     earliest, latest = shift(left_ts, lower), shift(left_ts, upper)
     left = left.withColumn("_slot", F.explode(F.sequence(period_index(earliest, slot), period_index(latest, slot))))
     right = right.withColumn("_slot", period_index(right_ts, slot))
-    keys = [key, "_slot"]
-    pairs = left.join(right, keys) if left.isStreaming else salted_join(left, right, keys)
-    return pairs.where(F.col(right_ts).between(earliest, latest)).drop("_slot")
+    return salted_join(left, right, [key, "_slot"]).where(F.col(right_ts).between(earliest, latest)).drop("_slot")

@@ -43,6 +43,10 @@ class Sliding:
         """The longest tumbling period that no window boundary cuts."""
         return math.gcd(micros(self.size), micros(self.slide)) * MICROSECOND
 
+    def ended_by(self, since_epoch: timedelta) -> int:
+        """The number of the last window that ends at or before a fixed time."""
+        return (since_epoch - self.size) // self.slide
+
     def first_ending_after(self, ts: Column | str) -> Column:
         return period_index(shift(ts, -self.size), self.slide) + 1
 

@@ -3,12 +3,12 @@
 import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.functions.reports import PAGE_LINE, leaderboard_text
 from clickweir.functions.times import HOUR, MICROSECOND, MINUTE, SECOND, period_end, shift
-from clickweir.operators.arrival import with_latest_seen
+from clickweir.operators.arrival import with_watermark
 from clickweir.operators.graphs import page_rank
 from clickweir.operators.ranking import top_n, top_n_per_window
 from clickweir.operators.sequences import adjacent
@@ -40,15 +40,6 @@ def page_leaderboards(ranking: DataFrame) -> DataFrame:
     return ranking.groupBy("window_end").agg(leaderboard_text("url", PAGE_LINE).alias("report"))
 
 
-def with_watermark(requests: DataFrame, delay: timedelta, seen_before: Column | None = None) -> DataFrame:
-    """Add ``watermark_ts``: the greatest time that arrived earlier, less ``delay``; null for the first request.
-
-    ``seen_before`` is the greatest time among requests that came ahead of all of these.
-    """
-    latest = F.col("latest_seen") if seen_before is None else F.greatest("latest_seen", seen_before)
-    return with_latest_seen(requests).withColumn("watermark_ts", shift(latest, -delay)).drop("latest_seen")
-
-
 def too_late(stamped: DataFrame, windows: Sliding, lateness: timedelta) -> DataFrame:
     """The requests whose last window was already past its ``lateness`` when they arrived."""
     return stamped.where(shift(windows.end(windows.last_started_by("ts")), lateness) <= F.col("watermark_ts"))

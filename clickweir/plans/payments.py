@@ -97,7 +97,7 @@ def tx_reconcile_unlimited(orders: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def pairs_in_band(pays: DataFrame, receipts: DataFrame, before: timedelta, after: timedelta) -> DataFrame:
-    """The ``band_join`` of payments and receipts, stored or live."""
+    """The ``band_join`` of payments and receipts."""
     pays = pays.withColumnsRenamed({"seq": "pay_seq", "ts": "pay_ts"})
     receipts = receipts.withColumnsRenamed({"seq": "receipt_seq", "ts": "receipt_ts"})
     return band_join(pays, receipts, "tx_id", ("pay_ts", "receipt_ts"), -before, after)

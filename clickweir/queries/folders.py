@@ -4,15 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweir.functions.times import HOUR
 from clickweir.session import scratch_folder
 from clickweir.sources.logs import Log
 from clickweir.sources.tables import Output
 from clickweir.streaming.run import FINISH, LiveRun
 
-# A replay writes each part of an upserted table once, so fewer and larger parts suit it.
-REPLAY_PART = 6 * HOUR
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``."""

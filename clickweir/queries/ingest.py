@@ -96,5 +96,5 @@ LANDED_RECORDS_SQL = """
 
 def topic_ingest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table after consuming all records."""
-    landed = replay(spark, data_dir, ingest.topic_ingest_merge, "topic_records").table("records")
-    return landed.read(ingest.LANDED_SCHEMA).select(*topics.RECORD_KEY, "payload", "appended_ts")
+    landed = replay(spark, data_dir, ingest.topic_ingest_merge, "topic_records").read("records")
+    return landed.select(*topics.RECORD_KEY, "payload", "appended_ts")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickweir.operators.ranking import apply_changelog
 from clickweir.plans import items
 from clickweir.queries import duck
-from clickweir.queries.folders import REPLAY_PART, load, new_output, replay
+from clickweir.queries.folders import load, new_output, replay
 from clickweir.sources.logs import BEHAVIOR
 from clickweir.sources.topics import EARLIEST
 from clickweir.streaming import items as live
@@ -31,13 +31,13 @@ NUMBERED_HOT_ITEMS_SQL = f"SELECT item_id, cnt, window_end, CAST(rank AS BIGINT)
 
 def hot_items_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of the SQL leaderboard's changelog once all of it is applied."""
-    output = replay(spark, data_dir, live.hot_items_sql, BEHAVIOR.name, disorder=None)
+    output = replay(spark, data_dir, live.hot_items_sql, BEHAVIOR.name)
     return apply_changelog(output.read("changelog"))
 
 
 def hot_items_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of the changelog drawn from the table of all items' sliding counts."""
-    output = replay(spark, data_dir, live.hot_items_table, BEHAVIOR.name, part=REPLAY_PART)
+    output = replay(spark, data_dir, live.hot_items_table, BEHAVIOR.name)
     return apply_changelog(output.read("result").drop("label"))
 
 

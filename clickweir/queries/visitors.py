@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickweir.plans import visitors
 from clickweir.queries import duck
-from clickweir.queries.folders import REPLAY_PART, load, new_output, replay
+from clickweir.queries.folders import load, new_output, replay
 from clickweir.sources.logs import BEHAVIOR
 from clickweir.streaming import visitors as live
 
@@ -43,7 +43,7 @@ HASHED_VISITORS_SQL = f"SELECT window_end, uv FROM ({HIDDEN_VISITORS_SQL})"
 
 def unique_visitors_bloom_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of hashed hourly visitor counts after all views."""
-    output = replay(spark, data_dir, live.unique_visitors_bloom_upsert, BEHAVIOR.name, part=REPLAY_PART)
+    output = replay(spark, data_dir, live.unique_visitors_bloom_upsert, BEHAVIOR.name)
     return output.read("visitors")
 
 

@@ -9,7 +9,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
@@ -45,17 +45,21 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Put a small file into this folder, whole or not at all. An existing file stays as it is."""
-        if (self / name).exists():
-            return
-        draft = self / f".{name}.draft"
+    def write_text(self, name: str, text: str) -> None:
+        """Put a small file into this folder, or a new text into it. Readers see one text or the other, whole."""
+        draft, target = self / f".{name}.draft", self / name
         stream = self._fs.create(draft._path)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        draft.rename(f"{self.path}/{name}")
+        # HDFS renames onto an existing file only through its newer interface.
+        if not self._fs.rename(draft._path, target._path):
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            overwrite = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            overwrite[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+            context.rename(draft._path, target._path, overwrite)
 
     def remove(self) -> None:
         """Remove a folder that the caller made during this run."""

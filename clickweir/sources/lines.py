@@ -1,6 +1,7 @@
 """Reading stored or arriving files, either as Parquet rows or as raw lines of text."""
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,7 @@ from clickweir.sources.files import Location
 PARQUET = "parquet"
 TEXT = "text"
 INPUT_FORMATS = (PARQUET, TEXT)
-LINE_BREAK = r"\r\n|\r|\n"
-BYTE_ORDER_MARK = r"\x{FEFF}"
-LINES_PER_BATCH = 1 << 42
+ONLY_FEED = ""
 
 
 def read_files(spark: SparkSession, path: str, input_format: str, schema: str) -> DataFrame:
@@ -25,33 +24,14 @@ def read_files(spark: SparkSession, path: str, input_format: str, schema: str) -
 
 
 def stream_files(
-    spark: SparkSession,
-    path: str,
-    input_format: str,
-    schema: str,
-    files_per_batch: int | None = None,
-    ordered: bool = False,
+    spark: SparkSession, path: str, input_format: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Like ``read_files``, for files as they arrive.
-
-    Ahead of a stateful step, a stream can tell the order of lines only by reading each text file in one
-    piece. Jobs that need it there pass ``ordered``; their text files should be rolled at a size that fits a
-    task. Files of any size can go through ``csv_ingest`` first.
-    """
+    """Like ``read_files``, for files as they arrive. Each micro-batch of text still needs ``with_line_order``."""
     reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = _watchable(spark, path)
-    if _is_parquet(input_format):
-        return reader.schema(schema).parquet(path)
-    if not ordered:
-        return _lines(reader.text(path))
-    body = F.regexp_replace("value", rf"\A{BYTE_ORDER_MARK}|(?:{LINE_BREAK})\z", "")
-    return (
-        reader.text(path, wholetext=True)
-        .select("_metadata", F.posexplode(F.split(body, LINE_BREAK)).alias("index", "line"))
-        .select(_origin(F.col("index")), "line")
-    )
+    return reader.schema(schema).parquet(path) if _is_parquet(input_format) else _lines(reader.text(path))
 
 
 def with_line_order(rows: DataFrame) -> DataFrame:
@@ -61,16 +41,23 @@ def with_line_order(rows: DataFrame) -> DataFrame:
     return rows.withColumn("origin", F.col("origin").withField("row", F.monotonically_increasing_id()))
 
 
-def with_seq(rows: DataFrame, batch_id: int = 0) -> DataFrame:
+def feed_of(rows: DataFrame) -> Column:
+    """The feed that each row came in by."""
+    return F.col("feed") if "feed" in rows.columns else F.lit(ONLY_FEED)
+
+
+def with_seq(rows: DataFrame, earlier_lines: Mapping[str, int] | None = None) -> DataFrame:
     """Give rows that were read from text the arrival number ``seq`` that Parquet logs already have.
 
-    Files count in the order of their modification time, then name. Later batches get greater numbers.
+    Each feed counts its own lines, from 1 or on from its ``earlier_lines``. Files count in the order of their
+    modification time, then name. They are read in splits, so they may be of any size.
     """
     if "origin" not in rows.columns:
         return rows
-    numbered = Timeline.of(rows, [], ["origin"]).scan(seq=count_before()).rows
-    others = [name for name in rows.columns if name != "origin"]
-    return numbered.select((F.col("seq") + 1 + batch_id * LINES_PER_BATCH).alias("seq"), *others)
+    feeds = [name for name in rows.columns if name == "feed"]
+    numbered = Timeline.of(rows, feeds, ["origin"]).scan(seq=count_before()).rows
+    earlier = (F.when(feed_of(rows) == feed, lines) for feed, lines in (earlier_lines or {}).items())
+    return numbered.select((F.coalesce(*earlier, F.lit(0)) + F.col("seq") + 1).alias("seq"), *rows.columns)
 
 
 def _is_parquet(input_format: str) -> bool:
@@ -80,13 +67,9 @@ def _is_parquet(input_format: str) -> bool:
 
 
 def _lines(text: DataFrame) -> DataFrame:
-    return text.select(_origin(F.lit(None)), F.col("value").alias("line"))
-
-
-def _origin(row: Column) -> Column:
     arrived = F.unix_millis("_metadata.file_modification_time").alias("arrived_ms")
-    place = "_metadata.file_path", "_metadata.file_block_start", row.cast("long").alias("row")
-    return F.struct(arrived, *place).alias("origin")
+    origin = F.struct(arrived, "_metadata.file_path", "_metadata.file_block_start", F.lit(None).cast("long").alias("row"))
+    return text.select(origin.alias("origin"), F.col("value").alias("line"))
 
 
 def _watchable(spark: SparkSession, path: str) -> str:

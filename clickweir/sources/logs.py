@@ -48,7 +48,7 @@ class EventLog:
         return events.select("seq", *self.fields, "ts")
 
     def decode(self, raw: DataFrame) -> DataFrame:
-        """Add the typed fields, ``ts`` and ``reason``, which says why a line is unusable or else is null."""
+        """Add the typed fields, ``reason``, which says why a line is unusable, and for the other rows ``ts``."""
         if "line" in raw.columns:
             parts = F.col("_parts")
             raw = with_column_once(raw, "_parts", F.split("line", ","))
@@ -56,7 +56,7 @@ class EventLog:
             raw = raw.withColumns(self._csv_values(parts)).drop("_parts")
         else:
             raw = raw.withColumn("reason", F.lit(None).cast("string"))
-        return raw.withColumn("ts", self._ts())
+        return raw.withColumn("ts", F.when(F.col("reason").isNull(), self._ts()))
 
     def typed(self, lines: DataFrame) -> DataFrame:
         """Lines that are known to be valid, as rows of ``schema`` with ``ts``."""
@@ -105,7 +105,7 @@ class AccessLog:
         lines = with_column_once(lines, "ts", log_time(tokens.pop("ts"), self.time_zone))
         no_url = tokens["url"].isNull() | (tokens["url"] == "")
         reason = F.when(no_url, "no_url").when(F.col("ts").isNull(), "bad_time")
-        return lines.withColumns(tokens | {"reason": reason}).drop("_tokens")
+        return lines.withColumns(tokens | {"reason": reason, "ts": F.when(~no_url, F.col("ts"))}).drop("_tokens")
 
 
 BEHAVIOR = EventLog(
@@ -138,15 +138,19 @@ class FeedLines:
 
     def decode(self, raw: DataFrame) -> DataFrame:
         """Add ``reason``: why the line does not fit its feed's layout, or null."""
-        if "feed" not in raw.columns:
-            raw = raw.withColumn("feed", F.element_at(F.split("origin.file_path", "/"), -2))
-        feed = F.col("feed")
+        raw, feed = self.with_feed(raw), F.col("feed")
         reason = F.when(feed.isNull() | ~feed.isin(*FEEDS), "unknown_feed")
         for name, log in FEEDS.items():
             reason = reason.when(feed == name, log.csv_fault(F.col("_parts")))
         lines = with_column_once(raw, "_parts", F.split("line", ","))
         return with_column_once(lines, "reason", reason).drop("_parts")
 
+    def with_feed(self, raw: DataFrame) -> DataFrame:
+        """Lines of text get the name of their folder as their ``feed``."""
+        if "feed" in raw.columns:
+            return raw
+        return raw.withColumn("feed", F.element_at(F.split("origin.file_path", "/"), -2))
+
 
 FEED_LINES = FeedLines()
 

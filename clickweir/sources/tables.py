@@ -1,112 +1,171 @@
 """Result tables: Parquet folders that a rerun or a replayed micro-batch cannot damage.
 
 Every write goes to a hidden folder and is then renamed to its numbered place. A number that is already
-there marks a replay, and the write is skipped. Nothing is overwritten, so a failed write leaves the
-earlier result readable. A table has one writer, and one of three layouts:
+there marks a replay, and the write is skipped. No data is overwritten, so a failed write leaves the
+earlier result readable. A table has one writer, and one of two layouts:
 
 * appended: ``batch=<n>/``, all of which count. Any Parquet reader can read the table's folder.
-* replaced: ``version-<n>/``, of which the newest counts.
-* merged: ``version-<n>/part=<p>/``, where the newest version of each part counts.
+* replaced or upserted: ``version-<n>/``. The file ``_current.json`` names the ``folders`` that count and
+  holds the ``sql`` that gives the current rows, for readers that do not use this library.
 """
 
+import json
+import time
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickweir.functions.times import HOUR
 from clickweir.sources.files import Location
 
 BATCH = "batch="
 VERSION = "version-"
-PART = "part="
-VERSIONS_KEPT = 3
+POINTER = "_current.json"
+# An upsert takes in the newest folder if that has at most this many times its rows, and so on backwards.
+ABSORB_RATIO = 2
+# A folder with this many rows is never rewritten.
+SEALED_ROWS = 500_000_000
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class Fold:
+    """How the rows with equal ``keys`` become one: by the SQL aggregate named for a column, or else the newest.
+
+    Without keys, rows are only ever added.
+    """
+
+    keys: Sequence[str] = ()
+    aggregates: Mapping[str, str] = field(default_factory=dict)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        if not self.keys:
+            return rows
+        values = (F.expr(self._expression(name)) for name in rows.columns if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*values).select(rows.columns)
+
+    def sql(self, columns: Sequence[str], source: str) -> str:
+        if not self.keys:
+            return f"SELECT {', '.join(columns)} FROM {source}"
+        return f"SELECT {', '.join(map(self._expression, columns))} FROM {source} GROUP BY {', '.join(self.keys)}"
+
+    def _expression(self, name: str) -> str:
+        if name in self.aggregates:
+            return f"{self.aggregates[name]}({name}) AS {name}"
+        return name if name in self.keys else f"max_by({name}, _version) AS {name}"
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """The ``folders`` of a ``version`` and those of the version ``before``, with the rows upserted into each."""
+
+    version: int = -1
+    folders: Mapping[str, int] = field(default_factory=dict)
+    before: Mapping[str, int] = field(default_factory=dict)
+    schema: dict | None = None
+    fold: Fold = Fold()
+
+    def folders_before(self, version: int) -> Mapping[str, int]:
+        """What a write of ``version`` builds on, also when it is the last one being replayed."""
+        return self.folders if self.version < version else self.before
 
 
 class Table:
-    """A result table at ``path``."""
+    """A result table at ``path``. Readers have ``retention`` to finish with a version that is out of date."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, retention: timedelta = HOUR):
         self.spark = spark
         self.folder = Location(spark, path)
-        self._schema: StructType | None = None
-        self._own_versions: dict[int | None, list[int]] = defaultdict(list)
+        self.retention = retention
+        self._own_folders: dict[str, float] = {}
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self.folder.numbers(BATCH) or self.folder.numbers(VERSION))
-
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The table's current rows. A partitioned table that may still be empty needs its ``schema``."""
-        return self._parquet(self.paths() or [self.folder.path], schema).drop("batch")
-
-    def read_before(self, version: int, parts: Collection[int] | None = None) -> DataFrame | None:
-        """All or some parts as they stood before ``version`` was written, or None if there were none."""
-        paths = self.paths(version, parts)
-        return self._parquet(paths) if paths else None
-
-    def paths(self, before: int | None = None, parts: Collection[int] | None = None) -> list[str]:
-        """The folders that hold the newest version of the whole table, or of each of its parts."""
-        newest: dict[int, str] = {}
-        for number in reversed(self.folder.numbers(VERSION)):
-            if before is not None and number >= before:
-                continue
-            version = self._version(number)
-            held = version.numbers(PART)
-            if not held:
-                return [*newest.values(), version.path]
-            for part in held if parts is None else set(held).intersection(parts):
-                newest.setdefault(part, f"{version.path}/{PART}{part}")
-            if parts is not None and len(newest) == len(parts):
-                break
-        return list(newest.values())
-
-    def append(self, rows: DataFrame, batch_id: int, partition_by: Collection[str] = ()) -> None:
+        return bool(self._snapshot().folders or self.folder.numbers(BATCH))
+
+    def paths(self) -> list[str]:
+        """The folders of the current version."""
+        return self._paths(self._snapshot().folders)
+
+    def read(self) -> DataFrame:
+        """The table's current rows."""
+        snapshot = self._snapshot()
+        if not snapshot.folders:
+            return self.spark.read.parquet(self.folder.path).drop("batch")
+        return self._rows(snapshot, snapshot.folders)
+
+    def read_before(self, version: int, like: DataFrame | None = None) -> DataFrame | None:
+        """The rows as they stood before ``version`` was written, or None if there was no table yet.
+
+        With ``like``, only those that agree with one of its rows in all its columns. The range of its first
+        column reaches the scan, which skips most of a table that grows along that column.
+        """
+        snapshot = self._snapshot()
+        folders = snapshot.folders_before(version)
+        return self._rows(snapshot, folders, like) if folders else None
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of one batch, unless that batch is already in."""
-        self._publish(f"{BATCH}{batch_id}", rows.write.partitionBy(*partition_by).parquet)
-        self._schema = rows.schema
+        self._publish(f"{BATCH}{batch_id}", rows.write.parquet)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content, as ``version`` or else as the next one."""
-        self.replace_with(rows.write.parquet, version)
-        self._schema = rows.schema
+        self.replace_with(rows.write.parquet, rows.schema, version)
 
-    def replace_with(self, write: Callable[[str], None], version: int | None = None) -> None:
+    def replace_with(
+        self, write: Callable[[str], None], schema: StructType | None = None, version: int | None = None
+    ) -> None:
         """Like ``replace``, for anything that can write itself to a new folder, such as a model."""
+        current = self._snapshot()
         if version is None:
-            version = max(self.folder.numbers(VERSION), default=-1) + 1
-        if self._publish(f"{VERSION}{version}", write):
-            self._retire(version, [None])
+            version = next(n for n in count(current.version + 1) if not (self.folder / f"{VERSION}{n}").exists())
+        if version > current.version:
+            self._publish(f"{VERSION}{version}", write)
+            self._point_to(Snapshot(version, {f"{VERSION}{version}": 0}, current.folders, schema and schema.jsonValue()))
 
-    def merge(self, changes: DataFrame, version: int, part: Column, combine: Combine) -> tuple[DataFrame, DataFrame]:
-        """Upsert ``changes``, rewriting only the parts they touch. Returns those parts before and after.
+    def upsert(self, changes: DataFrame, version: int, fold: Fold) -> None:
+        """Fold ``changes``, which have one row per key, into the table. They are read twice, so cache them.
 
-        ``part`` numbers a calendar period and must follow from the table's key. ``combine(stored, changes)``
-        gives the new content of the touched parts. ``changes`` is read twice, so cache it.
+        The changes go to a new folder, and folding is left to the reader. Only folders of about their own
+        size are rewritten with them, so the number of folders and of rewrites of a row are both logarithmic.
         """
-        self._schema, nothing = changes.schema, changes.limit(0)
-        touched = [row.part for row in changes.select(part.alias("part")).distinct().collect()]
-        if not touched:
-            if not self.exists():
-                self.replace(nothing, version)
-            return nothing, nothing
-        stored = self.read_before(version, touched)
-        merged = changes if stored is None else combine(stored, changes).select(changes.columns)
-        writer = merged.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part")
-        if self._publish(f"{VERSION}{version}", writer.parquet):
-            self._retire(version, touched)
-        return nothing if stored is None else stored, self._parquet([self._version(version).path]).drop("part")
-
-    def _version(self, number: int) -> Location:
-        return self.folder / f"{VERSION}{number}"
-
-    def _parquet(self, paths: list[str], schema: StructType | str | None = None) -> DataFrame:
-        return self.spark.read.load(paths, "parquet", schema or self._schema)
+        current, size = self._snapshot(), changes.count()
+        if version <= current.version or (current.folders and not size):
+            return
+        rows, kept, absorbed = changes.withColumn("_version", F.lit(version).cast("long")), dict(current.folders), []
+        while kept and next(reversed(kept.values())) <= min(ABSORB_RATIO * size, SEALED_ROWS):
+            name, held = kept.popitem()
+            absorbed.append(name)
+            size += held
+        if absorbed:
+            rows = fold.apply(rows.union(self.spark.read.schema(rows.schema).parquet(*self._paths(absorbed))))
+        name = f"{VERSION}{version}"
+        self._publish(name, rows.sortWithinPartitions(rows.columns[0]).write.parquet)
+        self._point_to(Snapshot(version, kept | {name: size}, current.folders, changes.schema.jsonValue(), fold))
+
+    def _paths(self, folders: Collection[str]) -> list[str]:
+        return [f"{self.folder.path}/{name}" for name in folders]
+
+    def _rows(self, snapshot: Snapshot, folders: Collection[str], like: DataFrame | None = None) -> DataFrame:
+        schema = StructType.fromJson(snapshot.schema).add("_version", "long")
+        rows = self.spark.read.schema(schema).parquet(*self._paths(folders))
+        if like is not None:
+            ends = (like.select(end(like.columns[0])).scalar() for end in (F.min, F.max))
+            rows = rows.where(F.col(like.columns[0]).between(*ends)).join(like, like.columns, "left_semi")
+        return (snapshot.fold.apply(rows) if len(folders) > 1 else rows).select(schema.names[:-1])
+
+    def _snapshot(self) -> Snapshot:
+        pointer = self.folder / POINTER
+        if not pointer.exists():
+            return Snapshot()
+        fields = json.loads(pointer.read_text())
+        return Snapshot(fields["version"], fields["folders"], fields["before"], fields["schema"], Fold(**fields["fold"]))
 
     def _publish(self, name: str, write: Callable[[str], None]) -> bool:
         target = self.folder / name
@@ -119,25 +178,30 @@ class Table:
             draft.remove()
             raise
         draft.rename(target.path)
+        if name.startswith(VERSION):
+            self._own_folders[name] = time.monotonic()
         return True
 
-    def _retire(self, version: int, parts: Collection[int | None]) -> None:
-        """Drop the versions this very object wrote once all their parts are well out of date.
+    def _point_to(self, snapshot: Snapshot) -> None:
+        """Make ``snapshot`` current, then drop what this very object wrote and nobody has needed for ``retention``.
 
         Versions from earlier runs are left alone.
         """
-        outdated = set()
-        for part in parts:
-            versions = self._own_versions[part]
-            versions.append(version)
-            if len(versions) > VERSIONS_KEPT:
-                outdated.add(versions.pop(0))
-        for number in outdated.difference(*self._own_versions.values()):
-            self._version(number).remove()
+        columns = [column["name"] for column in snapshot.schema["fields"]] if snapshot.schema else None
+        source = " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in self._paths(snapshot.folders))
+        sql = columns and snapshot.fold.sql(columns, f"({source})")
+        self.folder.write_text(POINTER, json.dumps(asdict(snapshot) | {"sql": sql}))
+        now = time.monotonic()
+        for name, last_needed in list(self._own_folders.items()):
+            if name in snapshot.folders or name in snapshot.before:
+                self._own_folders[name] = now
+            elif now - last_needed >= self.retention.total_seconds():
+                (self.folder / name).remove()
+                del self._own_folders[name]
 
 
 class Output:
-    """A job's output folder, with one table per name."""
+    """A job's output folder, with one table per name. Names that start with an underscore are the job's own."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -146,7 +210,8 @@ class Output:
 
     def table(self, name: str) -> Table:
         if name not in self._tables:
-            self._tables[name] = Table(self.spark, f"{self.folder.path}/{name}")
+            retention = timedelta(0) if name.startswith("_") else HOUR
+            self._tables[name] = Table(self.spark, f"{self.folder.path}/{name}", retention)
         return self._tables[name]
 
     def read(self, *names: str) -> DataFrame:
@@ -169,12 +234,8 @@ class Output:
             rows.withColumn("table", F.coalesce(*routes)).write.partitionBy("table").parquet(draft.path)
             for name in tables:
                 share = draft / f"table={name}"
-                self.table(name).replace_with(share.rename if share.exists() else rows.limit(0).write.parquet)
+                write = share.rename if share.exists() else rows.limit(0).write.parquet
+                self.table(name).replace_with(write, rows.schema)
         finally:
             draft.remove()
-        return reduce(DataFrame.unionByName, (self.table(name).read(rows.schema) for name in tables))
-
-
-def newer_rows(*key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """The ``combine`` of a plain upsert: changes take the place of the stored rows with the same key."""
-    return lambda stored, changes: stored.join(changes, list(key), "left_anti").unionByName(changes)
+        return self.read(*tables)

@@ -10,14 +10,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.times import DAY, HOUR, SECOND, ZERO, instant, period_end, period_start, utc_day
+from clickweir.functions.times import DAY, HOUR, SECOND, ZERO, instant, period_end, utc_day
 from clickweir.operators.frames import stack
-from clickweir.operators.windows import Sliding, window_totals
+from clickweir.operators.windows import Sliding, count_spans, window_totals
 from clickweir.plans import ads
-from clickweir.sources.lines import with_seq
 from clickweir.sources.logs import AD_CLICKS
-from clickweir.streaming.closing import clock, closing_spans, pane_counts
-from clickweir.streaming.run import LiveRun, MicroBatch, Step, require
+from clickweir.streaming.closing import clock, close_windows, last_window_end, pane_counts, watermarked
+from clickweir.streaming.run import BEFORE_TIME, LiveRun, MicroBatch, Step, require
 
 
 def ad_click_blacklist_stream(
@@ -50,13 +49,13 @@ def ad_clicks_by_province_stream(
     windows = Sliding(size, slide)
 
     def publish(batch: MicroBatch) -> None:
-        pane = period_start("ts", windows.pane).alias("ts")
-        panes = batch.rows.groupBy(pane, "province").agg(F.count("*").alias("cnt"))
-        totals = window_totals(closing_spans(batch, panes, windows), ["province"], windows)
+        totals = window_totals(batch.rows, ["province"], windows)
         batch.append("counts", totals.select("province", "window_end", "cnt"))
 
-    last_window_end = windows.end(windows.last_started_by(clock("ts")))
-    _on_kept_clicks(run, clicks, publish, limit, disorder, expires=F.least(_day_end(), last_window_end))
+    def count(batch: MicroBatch) -> None:
+        close_windows(batch, count_spans(batch.rows, ["province"], windows), windows, publish)
+
+    _on_kept_clicks(run, clicks, count, limit, disorder, expires=F.least(_day_end(), last_window_end(windows)))
 
 
 def _day_end() -> Column:
@@ -66,18 +65,20 @@ def _day_end() -> Column:
 def _on_kept_clicks(run: LiveRun, path: str, step: Step, limit: int, disorder: timedelta, expires: Column) -> None:
     """Write the warnings, and give ``step`` the kept clicks that the watermark has passed."""
 
-    def clicks_and_totals(clicks: DataFrame) -> DataFrame:
-        totals = pane_counts(run, clicks, ["user_id", "ad_id"], DAY, disorder).withColumnRenamed("cnt", "arrived")
-        return stack(clicks, totals).withColumn("click_day", utc_day("ts"))
+    def daily_totals(clicks: DataFrame) -> DataFrame:
+        totals = pane_counts(watermarked(run, clicks, disorder), ["user_id", "ad_id"], DAY)
+        return totals.withColumnRenamed("cnt", "arrived")
 
-    def judge(batch: MicroBatch) -> None:
-        rows = batch.with_carried("held", batch.rows.where(_day_end() > instant(batch.previous_watermark)))
+    def judge(batch: MicroBatch, arrivals: DataFrame) -> None:
+        clicks = batch.usable(batch.numbered(arrivals), is_late=expires <= batch.since)
+        fresh = stack(clicks.select("seq", *AD_CLICKS.fields, "ts"), batch.rows).withColumn("click_day", utc_day("ts"))
+        rows = batch.with_carried("held", fresh.where(_day_end() > batch.since))
         if batch.watermark == batch.previous_watermark:
             batch.carry("held", rows)
             return
         is_click, is_due = F.col("arrived").isNull(), clock("ts") < batch.until
         tally = rows.groupBy(*ads.QUOTA).agg((F.max("arrived") - F.count_if(is_click)).alias("clicks"))
-        due = with_seq(rows.where(is_click & is_due).drop("arrived"), batch.id)
+        due = rows.where(is_click & is_due).drop("arrived")
         judged = batch.cache(ads.with_verdict(due, limit, counted=tally.where(F.col("clicks") > 0)))
         batch.append("warnings", ads.warnings(judged, limit))
 
@@ -87,5 +88,5 @@ def _on_kept_clicks(run: LiveRun, path: str, step: Step, limit: int, disorder: t
         batch.rows = ads.kept(judged)
         step(batch)
 
-    events = require(run.read(AD_CLICKS, path, ordered=True), *ads.NEEDED)
-    run.execute_stateful(events, clicks_and_totals, judge, expires, output_mode="update")
+    events = require(run.read(AD_CLICKS, path), *ads.NEEDED)
+    run.execute_stateful(events, daily_totals, judge, bypass_from=instant(BEFORE_TIME), output_mode="update")

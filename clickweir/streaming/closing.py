@@ -1,9 +1,7 @@
-"""Holding rows in Spark's state until the watermark has passed them.
+"""Windowed live jobs: counting per pane in Spark's state until the watermark has passed the pane.
 
-A watermarked aggregation in append mode hands each batch the next complete slice of event time. A job then
-applies the batch operators to the slice and carries over what is still open. State is keyed by pane or by
-event, never by user or order alone, so a hot key does not load one task, as it would with
-``applyInPandasWithState``.
+A watermarked aggregation in append mode hands each batch the panes that are complete. A job then applies the
+batch operators to the windows that they close, and carries over what is still open.
 """
 
 from collections.abc import Sequence
@@ -12,13 +10,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.times import CALENDAR_END, MILLISECOND, ZERO, instant, interval_text, period_end, period_start
+from clickweir.functions.times import ZERO, instant, interval_text, period_end, period_start
 from clickweir.operators.frames import stack
 from clickweir.operators.windows import Sliding, ending_after, ending_by
-from clickweir.sources.lines import with_seq
-from clickweir.streaming.run import LiveRun, MicroBatch, Step
-
-END_OF_TIME = 2 * CALENDAR_END
+from clickweir.streaming.run import END_OF_TIME, LiveRun, MicroBatch, Step
 
 
 def clock(ts: Column | str) -> Column:
@@ -26,83 +21,89 @@ def clock(ts: Column | str) -> Column:
     return F.greatest(ts, instant(ZERO))
 
 
-def pane_counts(
-    run: LiveRun,
-    events: DataFrame,
-    keys: Sequence[str],
-    pane: timedelta,
-    disorder: timedelta,
-    measures: Sequence[Column] = (),
-    feeds: Sequence[Column] = (),
-) -> DataFrame:
-    """The streaming aggregate of each pane: its start ``ts``, the keys, ``cnt`` and any ``measures``.
+def last_window_end(windows: Sliding) -> Column:
+    """The watermark from which a row can count in none of its windows."""
+    return windows.end(windows.last_started_by(clock("ts")))
+
+
+def watermarked(run: LiveRun, events: DataFrame, disorder: timedelta, time: Column | None = None) -> DataFrame:
+    """The usable ``events`` with a watermark on ``clock``, which every event with a time moves, usable or not.
 
-    ``feeds`` tell apart events from independent inputs. Each gets its own watermark, and the slowest rules.
     The end of input is a row so far in the future that it moves the watermark past everything.
     """
+    timed = events.where(F.col("ts").isNotNull()).withColumn("clock", clock("ts") if time is None else time)
+    the_end = run.end_of_input().select(instant(END_OF_TIME).alias("clock"))
+    # A condition that does not involve the clock would be pushed in front of the watermark.
+    is_usable = F.col("clock") < F.when(F.col("reason").isNull(), instant(END_OF_TIME))
+    return stack(timed, the_end).withWatermark("clock", interval_text(disorder)).where(is_usable).drop("reason")
 
-    def watermarked(feed: DataFrame) -> DataFrame:
-        the_end = run.end_of_input().select(instant(END_OF_TIME).alias("clock"))
-        return stack(feed.withColumn("clock", clock("ts")), the_end).withWatermark("clock", interval_text(disorder))
 
-    inputs = [events.where(feed) for feed in feeds] or [events]
+def pane_counts(
+    events: DataFrame, keys: Sequence[str], pane: timedelta, measures: Sequence[Column] = ()
+) -> DataFrame:
+    """For each pane of events with a ``clock``: its start ``ts``, the keys, ``cnt`` and any ``measures``."""
     # The end marker has null keys. They must be nullable before it comes, or the state's schema changes.
     nullable = (F.when(F.col("ts").isNotNull(), F.col(key)).alias(key) for key in keys)
     return (
-        stack(*map(watermarked, inputs))
-        .where(F.col("clock") < instant(END_OF_TIME))
-        .groupBy(F.window("clock", interval_text(pane)), period_start("ts", pane).alias("ts"), *nullable)
+        events.groupBy(F.window("clock", interval_text(pane)), period_start("ts", pane).alias("ts"), *nullable)
         .agg(F.count("*").alias("cnt"), *measures)
         .drop("window")
     )
 
 
 def on_closed_panes(
-    run: LiveRun,
-    events: DataFrame,
-    step: Step,
-    *,
-    keys: Sequence[str],
-    pane: timedelta,
-    disorder: timedelta,
-    measures: Sequence[Column] = (),
-    feeds: Sequence[Column] = (),
+    run: LiveRun, events: DataFrame, step: Step, *, keys: Sequence[str], pane: timedelta, disorder: timedelta
 ) -> None:
-    """Give ``step`` each row of ``pane_counts`` once, when its pane is complete."""
+    """Give ``step`` each row of ``pane_counts`` once, when its pane is complete. Events behind that are late."""
 
-    def aggregate(usable: DataFrame) -> DataFrame:
-        return pane_counts(run, usable, keys, pane, disorder, measures, feeds)
-
-    def when_time_has_passed(batch: MicroBatch) -> None:
-        if batch.watermark > batch.previous_watermark:
+    def when_time_has_passed(batch: MicroBatch, bypassed: DataFrame) -> None:
+        batch.usable(bypassed, is_late=F.lit(True))
+        if batch.watermark // pane > batch.previous_watermark // pane:
             step(batch)
 
-    run.execute_stateful(events, aggregate, when_time_has_passed, expires=period_end(clock("ts"), pane))
+    def aggregate(stream: DataFrame) -> DataFrame:
+        return pane_counts(watermarked(run, stream, disorder), keys, pane)
+
+    run.execute_stateful(events, aggregate, when_time_has_passed, bypass_from=period_end(clock("ts"), pane))
 
 
-def on_ordered_events(
+def on_closed_windows(
     run: LiveRun,
     events: DataFrame,
     step: Step,
     *,
-    fields: Sequence[str],
+    keys: Sequence[str],
+    windows: Sliding,
     disorder: timedelta,
-    feeds: Sequence[Column] = (),
+    measures: Sequence[Column] = (),
 ) -> None:
-    """Give ``step`` each event's ``seq``, ``ts`` and ``fields`` once no earlier event can follow."""
+    """Give ``step`` the ``pane_counts`` as spans over the windows that have just closed.
 
-    def with_events(batch: MicroBatch) -> None:
-        batch.rows = with_seq(batch.rows.drop("cnt"), batch.id)
-        step(batch)
+    A straggler whose pane has left the state still counts in those of its windows that are open.
+    """
+
+    def close(batch: MicroBatch, bypassed: DataFrame) -> None:
+        stragglers = batch.usable(bypassed, is_late=last_window_end(windows) <= batch.since)
+        reopened = pane_counts(stragglers.withColumn("clock", clock("ts")), keys, windows.pane, measures)
+        close_windows(batch, spans_of(batch.rows.unionByName(reopened), windows), windows, step)
+
+    def aggregate(stream: DataFrame) -> DataFrame:
+        return pane_counts(watermarked(run, stream, disorder), keys, windows.pane, measures)
 
-    keys = ["origin" if "origin" in events.columns else "seq", *fields]
-    on_closed_panes(run, events, with_events, keys=keys, pane=MILLISECOND, disorder=disorder, feeds=feeds)
+    run.execute_stateful(events, aggregate, close, bypass_from=period_end(clock("ts"), windows.pane))
 
 
-def closing_spans(batch: MicroBatch, counts: DataFrame, windows: Sliding) -> DataFrame:
-    """Spans over just the windows that this batch closes, from its ``counts`` by ``ts`` and earlier ones."""
-    spans = batch.with_carried("spans", counts.select("*", *windows.span("ts")).drop("ts"))
-    if batch.previous_watermark > ZERO:
-        spans = ending_after(spans, windows, instant(batch.previous_watermark))
-    batch.carry("spans", ending_after(spans, windows, batch.until))
-    return ending_by(spans, windows, batch.until)
+def spans_of(rows: DataFrame, windows: Sliding) -> DataFrame:
+    """``rows`` with the span of their windows in place of their ``ts``."""
+    return rows.select("*", *windows.span("ts")).drop("ts")
+
+
+def close_windows(batch: MicroBatch, new_spans: DataFrame, windows: Sliding, step: Step) -> None:
+    """Give ``step`` the new and earlier spans over just the windows that this batch closes, and keep the rest."""
+    closes_any = windows.ended_by(batch.watermark) > windows.ended_by(batch.previous_watermark)
+    spans = ending_after(batch.with_carried("spans", new_spans), windows, batch.since)
+    if closes_any:
+        batch.rows = ending_by(spans, windows, batch.until)
+        step(batch)
+    if closes_any or not new_spans.isEmpty():
+        batch.carry("spans", ending_after(spans, windows, batch.until))

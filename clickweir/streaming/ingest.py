@@ -2,14 +2,12 @@
 
 from pyspark.sql import functions as F
 
-from clickweir.functions.times import DAY, MILLISECOND, floor_div, from_epoch
+from clickweir.functions.times import MILLISECOND, from_epoch
 from clickweir.sources import topics
-from clickweir.sources.lines import with_seq
 from clickweir.sources.logs import FEED_LINES, FEEDS, REQUEST_TOKENS, AccessLog
+from clickweir.sources.tables import Fold
 from clickweir.streaming.run import LiveRun, MicroBatch
 
-LANDED_SCHEMA = f"{topics.RECORD_SCHEMA}, appended_ts timestamp, epoch_day bigint"
-
 
 def csv_ingest(run: LiveRun, lines: str, *, feeds: tuple[str, ...] = tuple(FEEDS)) -> None:
     """Validate the CSV lines of ``feeds`` and add them to one table per feed, which other jobs can read."""
@@ -17,41 +15,35 @@ def csv_ingest(run: LiveRun, lines: str, *, feeds: tuple[str, ...] = tuple(FEEDS
         raise ValueError(f"there is no layout for the feeds {sorted(unknown)}")
 
     def load(batch: MicroBatch) -> None:
-        valid = batch.cache(with_seq(batch.rows, batch.id))
         for feed in feeds:
-            batch.append(feed, FEEDS[feed].typed(valid.where(F.col("feed") == feed)))
+            batch.append(feed, FEEDS[feed].typed(batch.rows.where(F.col("feed") == feed)))
 
     is_skipped = F.coalesce(F.col("feed").isin(*set(FEEDS) - set(feeds)), F.lit(False))
-    run.execute(run.read(FEED_LINES, lines).where(~is_skipped), load)
+    run.execute(run.read(FEED_LINES, lines).where(~is_skipped), load, numbered=True)
 
 
 def access_log_ingest(run: LiveRun, lines: str, *, time_zone: str = "UTC") -> None:
     """Parse web-server lines, whose clock runs in ``time_zone``, and add them to ``requests``."""
 
     def load(batch: MicroBatch) -> None:
-        batch.append("requests", with_seq(batch.rows, batch.id).select("seq", *REQUEST_TOKENS))
+        batch.append("requests", batch.rows.select("seq", *REQUEST_TOKENS))
 
-    run.execute(run.read(AccessLog(time_zone), lines), load)
+    run.execute(run.read(AccessLog(time_zone), lines), load, numbered=True)
 
 
 def topic_ingest_merge(run: LiveRun, broker: str, *, topic: str | None = None, start: str = topics.EARLIEST) -> None:
     """Land an at-least-once message stream in ``records``, each record exactly once.
 
-    A redelivery may come any time later, but it keeps its append time. The table is partitioned by that, so
-    a batch is only compared with the stored records of the days it mentions.
+    A redelivery may come any time later, but it keeps its append time. The table's files are sorted by that, so
+    a batch is only compared with the stored records of the stretch of time that it covers.
     """
     records = topics.consume(run.spark, broker, topic, start, run.output.table("_start"), run.files_per_batch)
-    landed = run.output.table("records")
+    identity = ["appended_ms", *topics.RECORD_KEY]
 
     def merge(batch: MicroBatch) -> None:
-        appended = F.col("appended_ms")
-        fresh = batch.rows.distinct().withColumns(
-            {"appended_ts": from_epoch(appended, MILLISECOND), "epoch_day": floor_div(appended, DAY // MILLISECOND)}
-        )
-        if landed.exists():
-            days, oldest = fresh.agg(F.collect_set("epoch_day"), F.min(appended)).first()
-            known = landed.read(LANDED_SCHEMA).where(F.col("epoch_day").isin(days) & (appended >= oldest))
-            fresh = fresh.join(known, topics.RECORD_KEY, "left_anti")
-        batch.append("records", fresh, partition_by=["epoch_day"])
+        appended = from_epoch(F.col("appended_ms"), MILLISECOND).alias("appended_ts")
+        arrived = batch.rows.select(*identity, "message_key", "payload", appended)
+        fresh = arrived.distinct().join(batch.stored("records", arrived, *identity), identity, "left_anti")
+        batch.upsert("records", fresh, Fold())
 
     run.execute(records.withColumn("reason", F.lit(None).cast("string")), merge)

@@ -1,27 +1,33 @@
 """Live item leaderboards and item counts."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.times import HOUR, MINUTE, ZERO, interval_text, period_index
+from clickweir.functions.times import HOUR, MINUTE, ZERO, interval_text, micros, shift
 from clickweir.operators.ranking import changelog, top_n_per_window
 from clickweir.operators.windows import Sliding, count_spans, window_totals
 from clickweir.plans import items
 from clickweir.plans.events import ACTIONS, VIEW, did
 from clickweir.sources import topics
 from clickweir.sources.logs import BEHAVIOR
-from clickweir.streaming.closing import closing_spans, on_closed_panes
+from clickweir.sources.tables import Fold
+from clickweir.streaming.closing import clock, close_windows, last_window_end, on_closed_windows, watermarked
 from clickweir.streaming.run import LiveRun, MicroBatch, require
 
 NEEDED = ("behavior", "item_id", "ts")
 
+# A WHERE on the behaviour would be moved in front of the watermark, and other rows could no longer close a window.
 COUNT_VIEWS = """
-    SELECT item_id, count(*) AS cnt, window.end AS window_end
-    FROM IDENTIFIER(:view)
-    WHERE behavior = 'pv'
-    GROUP BY window(ts, :size, :slide), item_id
+    SELECT item_id, cnt, timestamp_micros(unix_micros(window.end) - clock_ahead) AS window_end
+    FROM (
+        SELECT window, clock_ahead, item_id, count_if(behavior = 'pv') AS cnt
+        FROM (SELECT *, unix_micros(clock) - unix_micros(ts) AS clock_ahead FROM IDENTIFIER(:view))
+        GROUP BY window(clock, :size, :slide), clock_ahead, item_id
+    )
+    WHERE cnt > 0
 """
 RANK_ITEMS = """
     SELECT item_id, cnt, window_end, CAST(row_num AS BIGINT) AS row_num
@@ -45,11 +51,8 @@ def hot_items_stream(
     """The most viewed items of each sliding window as it closes, to ``ranking`` and as text to ``leaderboards``."""
     viewed = require(run.read(BEHAVIOR, behavior), *NEEDED, only=did(VIEW))
     windows = Sliding(size, slide)
-
-    def publish(batch: MicroBatch) -> None:
-        _publish_ranking(batch, batch.rows, windows, n)
-
-    on_closed_panes(run, viewed, publish, keys=["item_id"], pane=windows.pane, disorder=disorder)
+    publish = partial(_publish_ranking, windows=windows, n=n)
+    on_closed_windows(run, viewed, publish, keys=["item_id"], windows=windows, disorder=disorder)
 
 
 def hot_items_from_topic(
@@ -65,17 +68,24 @@ def hot_items_from_topic(
 ) -> None:
     """``hot_items_stream`` on CSV messages of a topic. A record counts once however often it is delivered.
 
-    A redelivery that comes after its pane has closed shows up among the rejects as late.
+    Spark's state remembers a record for as long as one of its windows is open. A later redelivery shows up
+    among the rejects as late.
     """
     records = topics.consume(run.spark, broker, topic, start, run.output.table("_start"), run.files_per_batch)
     viewed = require(BEHAVIOR.decode(records.withColumnRenamed("payload", "line")), only=did(VIEW))
     windows = Sliding(size, slide)
 
-    def publish(batch: MicroBatch) -> None:
-        _publish_ranking(batch, batch.rows.groupBy("ts", "item_id").agg(F.count("*").alias("cnt")), windows, n)
+    def first_deliveries(stream: DataFrame) -> DataFrame:
+        # Moving the clock and the delay alike leaves the watermark where it is, but keeps a record a window longer.
+        timed = watermarked(run, stream, disorder + size, time=shift(clock("ts"), size))
+        return timed.select("partition_id", "record_offset", "clock", "item_id", "ts").distinct()
 
-    record = ["partition_id", "record_offset", "item_id"]
-    on_closed_panes(run, viewed, publish, keys=record, pane=windows.pane, disorder=disorder)
+    def count(batch: MicroBatch, bypassed: DataFrame) -> None:
+        batch.usable(bypassed, is_late=F.lit(True))
+        publish = partial(_publish_ranking, windows=windows, n=n)
+        close_windows(batch, count_spans(batch.rows, ["item_id"], windows), windows, publish)
+
+    run.execute_stateful(viewed, first_deliveries, count, bypass_from=last_window_end(windows))
 
 
 def hot_items_sql(
@@ -86,32 +96,33 @@ def hot_items_sql(
     size: timedelta = HOUR,
     slide: timedelta = 5 * MINUTE,
     n: int = 5,
-    disorder: timedelta | None = ZERO,
+    disorder: timedelta = ZERO,
 ) -> None:
     """The item leaderboard in SQL over a named view of the stream, as additions and retractions in ``changelog``.
 
-    Open windows are ranked at once and corrected as views arrive. Windows before 1970 count as closed from
-    the start. With unlimited ``disorder`` (None), no window is ever closed.
+    Open windows are ranked at once and corrected as views arrive, and closed ones leave the state. The view has
+    ``item_id``, ``behavior``, ``ts`` and the watermarked ``clock``. That equals ``ts``, except that a time before
+    1970, where Spark's watermarks begin, is moved there by whole slides.
     """
     events = require(run.read(BEHAVIOR, behavior), *NEEDED)
-    windows = Sliding(size, slide)
 
-    def count_views(usable: DataFrame) -> DataFrame:
-        timed = usable if disorder is None else usable.withWatermark("ts", interval_text(disorder))
-        timed.select("item_id", "behavior", "ts").createOrReplaceTempView(view)
+    def count_views(stream: DataFrame) -> DataFrame:
+        time = F.timestamp_micros(F.greatest(F.unix_micros("ts"), F.pmod(F.unix_micros("ts"), F.lit(micros(slide)))))
+        watermarked(run, stream, disorder, time).select("item_id", "behavior", "ts", "clock").createOrReplaceTempView(view)
         return run.spark.sql(COUNT_VIEWS, {"view": view, "size": interval_text(size), "slide": interval_text(slide)})
 
-    def publish(batch: MicroBatch) -> None:
-        # Counts only grow, so a window's new leaders are among its old ones and the best changed counts.
+    def publish(batch: MicroBatch, bypassed: DataFrame) -> None:
+        batch.usable(bypassed, is_late=F.lit(True))
+        if batch.id and batch.rows.isEmpty():
+            return
         challengers = run.spark.sql(RANK_ITEMS, counts=batch.rows, n=n)
         old = batch.with_carried("leaders", challengers.limit(0))
-        latest = old.unionByName(challengers).groupBy("item_id", "window_end").agg(F.max("cnt").alias("cnt"))
-        new = batch.cache(run.spark.sql(RANK_ITEMS, counts=latest, n=n))
+        new = batch.cache(_new_leaders(old, challengers, n))
         batch.append("changelog", changelog(old, new))
-        batch.carry("leaders", new if disorder is None else new.where(F.col("window_end") > batch.until))
+        batch.carry("leaders", new.where(F.col("window_end") > batch.until))
 
-    expires = F.when(did(VIEW) & F.lit(disorder is not None), windows.end(windows.last_started_by("ts")))
-    run.execute_stateful(events, count_views, publish, expires, output_mode="update")
+    expires = F.when(did(VIEW), last_window_end(Sliding(size, slide)))
+    run.execute_stateful(events, count_views, publish, bypass_from=expires, output_mode="update")
 
 
 def hot_items_table(
@@ -122,45 +133,48 @@ def hot_items_table(
     size: timedelta = HOUR,
     slide: timedelta = 5 * MINUTE,
     n: int = 5,
-    part: timedelta = HOUR,
 ) -> None:
     """Keep the sliding view counts of all items in ``table``, and the changelog of their top ``n`` in ``result``.
 
     The table is also a view of that name in the session. It is the job's only state, so no view is too late.
-    A batch rewrites each ``part`` of the table's timeline that it touches.
+    A batch writes only the counts that it changes, and ranks them against the leaders of their windows.
     """
     viewed = require(run.read(BEHAVIOR, behavior), *NEEDED, only=did(VIEW))
     windows = Sliding(size, slide)
-
-    def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.unionByName(changes).groupBy("window_end", "item_id").agg(F.sum("cnt").alias("cnt"))
+    counts = Fold(["window_end", "item_id"], {"cnt": "sum"})
 
     def publish(batch: MicroBatch) -> None:
-        changes = window_totals(count_spans(batch.rows, ["item_id"], windows), ["item_id"], windows)
-        before, after = batch.merge(table, changes, period_index("window_end", part), add)
-        run.output.read(table).createOrReplaceTempView(table)
-        old, new = (run.spark.sql(RANK_ITEMS, counts=rows, n=n) for rows in (before, after))
+        changes = batch.cache(window_totals(count_spans(batch.rows, ["item_id"], windows), ["item_id"], windows))
+        raised = counts.apply(changes.unionByName(batch.stored(table, changes, *counts.keys)))
+        challengers = batch.cache(run.spark.sql(RANK_ITEMS, counts=raised, n=n))
+        old = batch.stored("_leaders", challengers, "window_end")
+        new = batch.cache(_new_leaders(old, challengers, n))
         batch.append("result", changelog(old, new).withColumn("label", F.lit("result")))
+        batch.upsert("_leaders", new.select("window_end", "row_num", "item_id", "cnt"), Fold(["window_end", "row_num"]))
+        batch.upsert(table, changes, counts)
+        run.output.read(table).createOrReplaceTempView(table)
 
     run.execute(viewed, publish)
 
 
 def item_daily_counts_upsert(run: LiveRun, behavior: str) -> None:
-    """Keep ``item_daily_counts`` current. A delivery rewrites only the days it touches, however old."""
+    """Keep ``item_daily_counts`` current. A delivery writes one row per day and item in it, however old the day."""
     actions = require(run.read(BEHAVIOR, behavior), *NEEDED, only=did(*ACTIONS.values()))
-
-    def add(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ACTIONS)
-        both = stored.unionByName(changes)
-        return both.groupBy("event_day", "item_id").agg(*sums, F.max("last_ts").alias("last_ts"))
+    totals = Fold(["event_day", "item_id"], dict.fromkeys(ACTIONS, "sum") | {"last_ts": "max"})
 
     def upsert(batch: MicroBatch) -> None:
-        batch.merge("item_daily_counts", items.item_daily_counts(batch.rows), F.unix_date("event_day"), add)
+        batch.upsert("item_daily_counts", items.item_daily_counts(batch.rows), totals)
 
     run.execute(actions, upsert)
 
 
-def _publish_ranking(batch: MicroBatch, panes: DataFrame, windows: Sliding, n: int) -> None:
-    ranking = batch.cache(top_n_per_window(closing_spans(batch, panes, windows), "item_id", windows, n))
+def _new_leaders(old: DataFrame, challengers: DataFrame, n: int) -> DataFrame:
+    """Counts only grow, so a window's new leaders are among its old ones and the best changed counts."""
+    latest = old.unionByName(challengers).groupBy("item_id", "window_end").agg(F.max("cnt").alias("cnt"))
+    return old.sparkSession.sql(RANK_ITEMS, counts=latest, n=n)
+
+
+def _publish_ranking(batch: MicroBatch, windows: Sliding, n: int) -> None:
+    ranking = batch.cache(top_n_per_window(batch.rows, "item_id", windows, n))
     batch.append("ranking", ranking)
     batch.append("leaderboards", items.item_leaderboards(ranking))

@@ -17,7 +17,8 @@ from clickweir.plans.logins import (
     spray_alerts,
 )
 from clickweir.sources.logs import LOGINS
-from clickweir.streaming.closing import closing_spans, on_closed_panes, on_ordered_events
+from clickweir.streaming.closing import on_closed_windows
+from clickweir.streaming.ordering import on_ordered_events
 from clickweir.streaming.run import LiveRun, MicroBatch, Step, require
 
 
@@ -72,12 +73,12 @@ def login_spray_ips_stream(
     windows = Sliding(size, slide)
 
     def alert(batch: MicroBatch) -> None:
-        batch.append("alerts", spray_alerts(closing_spans(batch, batch.rows, windows), windows, min_accounts))
+        batch.append("alerts", spray_alerts(batch.rows, windows, min_accounts))
 
     times = [F.min("ts").alias("earliest"), F.max("ts").alias("latest")]
-    on_closed_panes(run, failures, alert, keys=["ip", "user_id"], measures=times, pane=windows.pane, disorder=disorder)
+    on_closed_windows(run, failures, alert, keys=["ip", "user_id"], measures=times, windows=windows, disorder=disorder)
 
 
 def _watch(run: LiveRun, path: str, alert: Step, disorder: timedelta) -> None:
-    events = require(run.read(LOGINS, path, ordered=True), *NEEDED)
+    events = require(run.read(LOGINS, path), *NEEDED)
     on_ordered_events(run, events, alert, fields=["user_id", "event_type"], disorder=disorder)

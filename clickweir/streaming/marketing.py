@@ -6,7 +6,7 @@ from clickweir.functions.times import HOUR, SECOND, ZERO
 from clickweir.operators.windows import Sliding, window_totals, with_window_start
 from clickweir.plans.marketing import CHANNEL_KEYS, INSTALL, UNINSTALL, labelled_total, other_than
 from clickweir.sources.logs import MARKETING
-from clickweir.streaming.closing import closing_spans, on_closed_panes
+from clickweir.streaming.closing import on_closed_windows
 from clickweir.streaming.run import LiveRun, MicroBatch, require
 
 
@@ -24,10 +24,10 @@ def marketing_by_channel_stream(
     windows = Sliding(size, slide)
 
     def publish(batch: MicroBatch) -> None:
-        totals = window_totals(closing_spans(batch, batch.rows, windows), CHANNEL_KEYS, windows)
+        totals = window_totals(batch.rows, CHANNEL_KEYS, windows)
         batch.append("counts", with_window_start(totals, windows))
 
-    on_closed_panes(run, events, publish, keys=CHANNEL_KEYS, pane=windows.pane, disorder=disorder)
+    on_closed_windows(run, events, publish, keys=CHANNEL_KEYS, windows=windows, disorder=disorder)
 
 
 def marketing_total_stream(
@@ -44,7 +44,7 @@ def marketing_total_stream(
     windows = Sliding(size, slide)
 
     def publish(batch: MicroBatch) -> None:
-        totals = window_totals(closing_spans(batch, batch.rows, windows), [], windows)
+        totals = window_totals(batch.rows, [], windows)
         batch.append("counts", with_window_start(labelled_total(totals), windows))
 
-    on_closed_panes(run, events, publish, keys=[], pane=windows.pane, disorder=disorder)
+    on_closed_windows(run, events, publish, keys=[], windows=windows, disorder=disorder)

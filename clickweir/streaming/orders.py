@@ -20,7 +20,7 @@ from clickweir.plans.orders import (
     watched_creates,
 )
 from clickweir.sources.logs import ORDERS
-from clickweir.streaming.closing import on_ordered_events
+from clickweir.streaming.ordering import on_ordered_events
 from clickweir.streaming.run import LiveRun, MicroBatch, Step, require
 
 
@@ -63,5 +63,5 @@ def order_status_stream(
 
 
 def _watch(run: LiveRun, path: str, decide: Step, disorder: timedelta) -> None:
-    events = require(run.read(ORDERS, path, ordered=True), *NEEDED, only=is_type(CREATE, PAY))
+    events = require(run.read(ORDERS, path), *NEEDED, only=is_type(CREATE, PAY))
     on_ordered_events(run, events, decide, fields=["order_id", "event_type"], disorder=disorder)

@@ -5,34 +5,18 @@ moves only between batches, so these jobs work it out per row and carry the late
 Files must arrive in the order of ``seq``; where the batches are cut makes no difference to the rankings.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.times import HOUR, MINUTE, SECOND, instant, period_index, shift
-from clickweir.operators.frames import stack
+from clickweir.functions.times import MINUTE, SECOND, shift
 from clickweir.operators.ranking import top_n_per_window
 from clickweir.operators.windows import Sliding, ending_after, ending_by
 from clickweir.plans import pages
-from clickweir.sources.lines import with_seq
 from clickweir.sources.logs import ACCESS, REQUEST_TOKENS
-from clickweir.sources.tables import newer_rows
-from clickweir.streaming.closing import END_OF_TIME
-from clickweir.streaming.run import LiveRun, MicroBatch
-
-
-@dataclass(frozen=True)
-class Revisable:
-    """The ``admitted_spans`` of the closed windows that a batch may have changed.
-
-    Windows that end by ``published_until`` were published before; it is null in the first batch.
-    """
-
-    spans: DataFrame
-    published_until: Column
+from clickweir.sources.tables import Fold
+from clickweir.streaming.ordering import on_stamped_events
+from clickweir.streaming.run import LiveRun, MicroBatch, Step
 
 
 def hot_pages_stream(
@@ -52,11 +36,11 @@ def hot_pages_stream(
     """
     windows = Sliding(size, slide)
 
-    def publish(batch: MicroBatch, revisable: Revisable) -> None:
-        ranking = top_n_per_window(revisable.spans, "url", windows, n)
-        hour = period_index("window_end", HOUR)
-        batch.merge("ranking", ranking, hour, newer_rows("window_end"))
-        batch.merge("leaderboards", pages.page_leaderboards(ranking), hour, newer_rows("window_end"))
+    def publish(batch: MicroBatch) -> None:
+        # A revision never shortens a ranking, so replacing it rank by rank leaves nothing of the old one.
+        ranking = batch.cache(top_n_per_window(batch.rows, "url", windows, n))
+        batch.upsert("ranking", ranking, Fold(["window_end", "rank"]))
+        batch.upsert("leaderboards", pages.page_leaderboards(ranking), Fold(["window_end"]))
 
     _on_revisable_windows(run, requests, publish, windows, delay, lateness)
 
@@ -78,10 +62,10 @@ def hot_pages_live_updates(
     """
     windows = Sliding(size, slide)
 
-    def publish(batch: MicroBatch, revisable: Revisable) -> None:
-        parts = pages.punctual_part(revisable.spans, windows), pages.revising_part(revisable.spans, windows)
+    def publish(batch: MicroBatch) -> None:
+        parts = pages.punctual_part(batch.rows, windows), pages.revising_part(batch.rows, windows)
         is_revision = F.col("as_of").isNotNull()
-        just_closed = F.coalesce(F.col("window_end") > revisable.published_until, F.lit(True))
+        just_closed = F.col("window_end") > batch.since
         updates = (
             pages.leaderboard_history(*parts, windows, n)
             .where(is_revision | just_closed)
@@ -94,32 +78,18 @@ def hot_pages_live_updates(
 
 
 def _on_revisable_windows(
-    run: LiveRun,
-    path: str,
-    publish: Callable[[MicroBatch, Revisable], None],
-    windows: Sliding,
-    delay: timedelta,
-    lateness: timedelta,
+    run: LiveRun, path: str, publish: Step, windows: Sliding, delay: timedelta, lateness: timedelta
 ) -> None:
-    the_end = run.end_of_input().withColumn("ts", instant(END_OF_TIME))
+    """Give ``publish`` the ``admitted_spans`` of the closed windows that a batch may have changed."""
 
     def admit(batch: MicroBatch) -> None:
-        seen_before = _latest(batch.carried("latest"))
-        seen = F.greatest(seen_before, _latest(batch.rows))
-        requests = with_seq(batch.rows.where(F.col("is_end").isNull()), batch.id).select("seq", *REQUEST_TOKENS)
-        stamped = batch.cache(pages.with_watermark(requests, delay, seen_before))
+        stamped = batch.rows.select("seq", *REQUEST_TOKENS, "watermark_ts")
         batch.append("late_requests", pages.too_late(stamped, windows, lateness))
 
         spans = batch.cache(batch.with_carried("spans", pages.admitted_spans(stamped, windows, lateness)))
-        publish(batch, Revisable(ending_by(spans, windows, shift(seen, -delay)), shift(seen_before, -delay)))
-        still_revisable = ending_after(spans, windows, shift(seen, -delay - lateness))
+        batch.rows = ending_by(spans, windows, batch.until)
+        publish(batch)
+        still_revisable = ending_after(spans, windows, shift(batch.until, -lateness))
         batch.carry("spans", still_revisable.withColumn("revised_at", F.lit(None).cast("timestamp")))
-        batch.carry("latest", run.spark.range(1, numPartitions=1).select(seen.alias("ts")))
-
-    run.execute(stack(run.read(ACCESS, path), the_end), admit)
-
 
-def _latest(rows: DataFrame | None) -> Column:
-    """The greatest ``ts`` of ``rows`` as a constant; null without any."""
-    latest = None if rows is None else rows.agg(F.max(F.unix_micros("ts"))).first()[0]
-    return F.timestamp_micros(F.lit(latest).cast("long"))
+    on_stamped_events(run, run.read(ACCESS, path), admit, disorder=delay)

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.times import MICROSECOND, SECOND, ZERO, interval_text, shift
+from clickweir.functions.times import SECOND, shift
 from clickweir.operators.frames import stack
 from clickweir.plans.payments import (
     AFTER,
@@ -20,9 +20,11 @@ from clickweir.plans.payments import (
     waiting_entries,
 )
 from clickweir.sources.logs import ORDERS, RECEIPTS
-from clickweir.streaming.closing import clock, on_ordered_events
+from clickweir.streaming.ordering import on_arrivals, on_ordered_events
 from clickweir.streaming.run import LiveRun, MicroBatch, require
 
+FIELDS = ["side", "tx_id", "order_id", "pay_channel"]
+
 
 def tx_reconcile_stream(
     run: LiveRun,
@@ -45,9 +47,7 @@ def tx_reconcile_stream(
         batch.carry("waiting", waited.where(~is_decided))
 
     entries = _entries(run, orders, receipts)
-    fields = ["side", "tx_id", "order_id", "pay_channel"]
-    feeds = [F.col("side") == PAY, F.col("side") == RECEIPT]
-    on_ordered_events(run, entries, reconcile, fields=fields, disorder=disorder, feeds=feeds)
+    on_ordered_events(run, entries, reconcile, fields=FIELDS, disorder=disorder, feeds=[PAY, RECEIPT])
 
 
 def tx_interval_match_stream(
@@ -61,31 +61,28 @@ def tx_interval_match_stream(
 ) -> None:
     """Write each payment with each of its receipts in time to ``pairs``, as soon as both have arrived.
 
-    Rows from text files have no ``seq`` yet; their file and line stand in the ``seq`` columns instead.
+    Each batch is joined, with salt against crowded transactions, to the recent rows that can still find a partner.
     """
-    # A join drops rows *at* the watermark too. The extra microsecond lets equal times through.
-    join_clock = shift(clock("ts"), MICROSECOND)
 
-    def join(entries: DataFrame) -> DataFrame:
-        def watermarked(side: str, field: str) -> DataFrame:
-            rows = entries.where(F.col("side") == side).withColumnRenamed("origin", "seq")
-            timed = rows.select("tx_id", "seq", "ts", field, join_clock.alias(f"{side}_clock"))
-            return timed.withWatermark(f"{side}_clock", interval_text(disorder))
+    def match(batch: MicroBatch) -> None:
+        fresh = batch.usable(batch.rows, is_late=F.col("ts") < batch.since)
+        entries = batch.with_carried("recent", fresh.select("seq", "ts", *FIELDS, F.lit(True).alias("is_new")))
 
-        pairs = pairs_in_band(watermarked(PAY, "order_id"), watermarked(RECEIPT, "pay_channel"), before, after)
-        # Every pair meets this condition. It is there to tell Spark when a row can leave the state.
-        reach = F.col("pay_clock") - F.lit(max(before, ZERO)), F.col("pay_clock") + F.lit(max(after, ZERO))
-        return pairs.where(F.col("receipt_clock").between(*reach)).select(PAIR_COLUMNS)
+        def side(name: str, field: str) -> DataFrame:
+            is_new = F.col("is_new").alias(f"new_{name}")
+            return entries.where(F.col("side") == name).select("tx_id", "seq", "ts", field, is_new)
 
-    def publish(batch: MicroBatch) -> None:
-        batch.append("pairs", batch.rows)
+        pairs = pairs_in_band(side(PAY, "order_id"), side(RECEIPT, "pay_channel"), before, after)
+        batch.append("pairs", pairs.where(F.col("new_pay") | F.col("new_receipt")).select(PAIR_COLUMNS))
+        last_partner = F.when(F.col("side") == PAY, shift("ts", after)).otherwise(shift("ts", before))
+        batch.carry("recent", entries.where(last_partner >= batch.until).withColumn("is_new", F.lit(False)))
 
-    run.execute_stateful(_entries(run, orders, receipts), join, publish, expires=join_clock)
+    on_arrivals(run, _entries(run, orders, receipts), match, disorder=disorder, feeds=[PAY, RECEIPT])
 
 
 def _entries(run: LiveRun, orders: str, receipts: str) -> DataFrame:
     both = stack(
-        run.read(ORDERS, orders, ordered=True).withColumn("side", F.lit(PAY)),
-        run.read(RECEIPTS, receipts, ordered=True).withColumn("side", F.lit(RECEIPT)),
+        run.read(ORDERS, orders).withColumn("side", F.lit(PAY)),
+        run.read(RECEIPTS, receipts).withColumn("side", F.lit(RECEIPT)),
     )
-    return require(both, "ts", only=names_transaction())
+    return require(both.withColumn("feed", F.col("side")), "ts", only=names_transaction())

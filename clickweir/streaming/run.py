@@ -2,24 +2,31 @@
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
+from copy import deepcopy
 from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.times import CALENDAR_END, MILLISECOND, SECOND, ZERO, instant
+from clickweir.functions.times import CALENDAR_END, CALENDAR_START, MILLISECOND, SECOND, instant
 from clickweir.operators.frames import stack
-from clickweir.session import scratch_scope
+from clickweir.session import scratch_scope, tune
 from clickweir.sources.files import Location
-from clickweir.sources.lines import PARQUET, stream_files, with_line_order
+from clickweir.sources.lines import PARQUET, feed_of, stream_files, with_line_order, with_seq
 from clickweir.sources.logs import Log
-from clickweir.sources.tables import Combine, Output
+from clickweir.sources.tables import Fold, Output
 
 FOLLOW, CATCH_UP, FINISH = "follow", "catch_up", "finish"
 MODES = (FOLLOW, CATCH_UP, FINISH)
 REJECTS = "rejects"
+# The ``reason`` of a row that is sound but of no interest to the job, and of one that came too late.
+UNWANTED, LATE = "unwanted", "late"
+# The watermark before any row has come, and the time of the row that marks the end of input.
+BEFORE_TIME, END_OF_TIME = 2 * CALENDAR_START, 2 * CALENDAR_END
+OFFSET_LOG_VERSIONS = ("v1", "v2")
 
 
 class RejectedInput(ValueError):
@@ -27,23 +34,36 @@ class RejectedInput(ValueError):
 
 
 def require(events: DataFrame, *fields: str, only: Column | None = None) -> DataFrame:
-    """Mark the rows that lack one of ``fields`` as rejects, and of the others keep ``only`` the wanted."""
-    gaps = (F.when(F.col(name).isNull(), f"missing_{name}") for name in fields)
-    marked = events.withColumn("reason", F.coalesce("reason", *gaps))
-    return marked if only is None else marked.where(F.col("reason").isNotNull() | only)
+    """Mark the rows that lack one of ``fields`` as rejects, and of the others want ``only`` some.
+
+    No row is dropped yet: each still counts as a line of its feed, and moves the clock if it has a time.
+    """
+    gaps = [F.when(F.col(name).isNull(), f"missing_{name}") for name in fields]
+    if only is not None:
+        gaps.append(F.when(~only.eqNullSafe(True), UNWANTED))
+    return events.withColumn("reason", F.coalesce("reason", *gaps))
 
 
 @dataclass
 class MicroBatch:
-    """The rows of one micro-batch and the ways to write what follows from them. Every write is replay-safe."""
+    """The rows of one micro-batch and the ways to write what follows from them. Every write is replay-safe.
+
+    ``notes`` are a few JSON values, such as counters, that pass from each batch to the next.
+    """
 
     run: "LiveRun"
     id: int
     rows: DataFrame
-    previous_watermark: timedelta
-    watermark: timedelta
+    notes: dict
+    previous_watermark: timedelta = BEFORE_TIME
+    watermark: timedelta = BEFORE_TIME
     cached: list[DataFrame] = field(default_factory=list)
 
+    @property
+    def since(self) -> Column:
+        """The watermark of the batch before: all that precedes it has been dealt with."""
+        return instant(self.previous_watermark)
+
     @property
     def until(self) -> Column:
         """The watermark: no row with an earlier time is still to come."""
@@ -54,9 +74,35 @@ class MicroBatch:
         self.cached.append(rows.persist())
         return rows
 
-    def append(self, name: str, rows: DataFrame, partition_by: Collection[str] = ()) -> None:
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """All of the batch's cached lines with a ``seq`` that goes on from the earlier lines of their feed.
+
+        It equals the number that a backfill gives the line, wherever the batches are cut.
+        """
+        if "origin" not in rows.columns:
+            return rows
+        earlier = Counter(self.notes.get("lines"))
+        self.notes["lines"] = earlier + Counter(dict(rows.groupBy(feed_of(rows)).count().collect()))
+        return self.cache(with_seq(rows, earlier))
+
+    def usable(self, rows: DataFrame, is_late: Column | None = None) -> DataFrame:
+        """The wanted ones among cached ``rows``. Faulty and late ones go to ``rejects``, or stop a strict run."""
+        if is_late is not None:
+            rows = rows.withColumn("reason", F.coalesce("reason", F.when(is_late, LATE)))
+        rejects = rows.where(F.col("reason") != UNWANTED)
+        # Counting also runs the whole batch once, which Spark needs to commit its state even in a replay.
+        count = rejects.count()
+        if count and self.run.strict:
+            place = next(name for name in ("seq", "origin", "record_offset") if name in rejects.columns)
+            first = rejects.orderBy(place).select(F.to_json(F.struct("*"))).first()[0]
+            raise RejectedInput(f"{count} rows cannot be used, the first being {first}")
+        if count or self.id == 0:
+            self.append(REJECTS, rejects)
+        return rows.where(F.col("reason").isNull()).drop("reason")
+
+    def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to an output table."""
-        self.run.output.table(name).append(rows, self.id, partition_by)
+        self.run.output.table(name).append(rows, self.id)
         self._echo(name, rows)
 
     def route(self, rows: DataFrame, tables: Mapping[str, Collection[str]]) -> None:
@@ -64,28 +110,30 @@ class MicroBatch:
         for name, statuses in tables.items():
             self.append(name, rows.where(F.col("status").isin(*statuses)))
 
-    def merge(self, name: str, changes: DataFrame, part: Column, combine: Combine) -> tuple[DataFrame, DataFrame]:
-        """Upsert ``changes`` into an output table; see ``Table.merge``."""
-        before_and_after = self.run.output.table(name).merge(self.cache(changes), self.id, part, combine)
+    def upsert(self, name: str, changes: DataFrame, fold: Fold) -> None:
+        """Fold ``changes`` into an output table; see ``Table.upsert``."""
+        self.run.output.table(name).upsert(changes if changes.is_cached else self.cache(changes), self.id, fold)
         self._echo(name, changes)
-        return before_and_after
+
+    def stored(self, name: str, rows: DataFrame, *keys: str) -> DataFrame:
+        """The rows that an upserted table held before this batch and that share ``keys`` with one of ``rows``."""
+        found = self.run.output.table(name).read_before(self.id, like=rows.select(*keys).distinct())
+        return rows.limit(0) if found is None else found
 
     def carry(self, name: str, rows: DataFrame) -> None:
-        """Hand undecided ``rows`` to the next batch. After the end of input there is none."""
+        """Hand undecided ``rows`` to the next batch. After the end of input nothing is undecided."""
         if self.watermark < CALENDAR_END:
             self.run.output.table(f"_carried/{name}").replace(rows, self.id)
 
-    def carried(self, name: str) -> DataFrame | None:
-        """What an earlier batch last handed on under ``name``, if any did."""
-        return self.run.output.table(f"_carried/{name}").read_before(self.id)
-
     def with_carried(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows`` together with those handed on under ``name``."""
-        earlier = self.carried(name)
-        return rows if earlier is None else rows.unionByName(earlier.select(rows.columns))
+        """``rows`` together with those that an earlier batch last handed on under ``name``."""
+        earlier = self.run.output.table(f"_carried/{name}").read_before(self.id)
+        if earlier is None or self.previous_watermark >= CALENDAR_END:
+            return rows
+        return rows.unionByName(earlier.select(rows.columns))
 
     def _echo(self, label: str, rows: DataFrame) -> None:
-        if self.run.echo:
+        if self.run.echo and not label.startswith("_"):
             rows.select(F.lit(label).alias("output"), "*").show(self.run.echo, truncate=False)
 
 
@@ -113,67 +161,62 @@ class LiveRun:
     def __post_init__(self):
         if self.mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}, not {self.mode!r}")
+        tune(self.spark)
 
     @property
     def spark(self) -> SparkSession:
         return self.output.spark
 
-    def read(self, log: Log, path: str, ordered: bool = False) -> DataFrame:
+    def read(self, log: Log, path: str) -> DataFrame:
         """The arriving events of ``log``, each with the ``reason`` why it is unusable, or null."""
-        raw = stream_files(self.spark, path, self.input_format, log.schema, self.files_per_batch, ordered)
-        return log.decode(raw)
+        return log.decode(self.read_raw(log, path))
+
+    def read_raw(self, log: Log, path: str) -> DataFrame:
+        """The arriving rows or lines of ``log`` as they are."""
+        return stream_files(self.spark, path, self.input_format, log.schema, self.files_per_batch)
 
     def end_of_input(self) -> DataFrame:
         """A stream that is silent until a run finishes, and then yields one row with ``is_end``."""
         self._end_folder.make_folder()
         return self.spark.readStream.text(self._end_folder.path).select(F.lit(True).alias("is_end"))
 
-    def execute(self, events: DataFrame, step: Step) -> None:
-        """Run ``step`` on each micro-batch of the usable ``events``."""
+    def execute(self, events: DataFrame, step: Step, numbered: bool = False) -> None:
+        """Run ``step`` on each micro-batch of the usable ``events``, with a ``seq`` for lines if ``numbered``."""
 
         def sort_out(batch: MicroBatch) -> None:
-            rows = batch.cache(with_line_order(batch.rows))
-            self._set_aside(batch, rows.where(F.col("reason").isNotNull()))
-            batch.rows = rows.where(F.col("reason").isNull()).drop("reason")
+            rows = batch.cache(batch.rows)
+            batch.rows = batch.usable(batch.numbered(rows) if numbered else rows)
             step(batch)
 
-        self._drive(events, sort_out, "append")
+        self.drive(events if numbered else _without_unwanted(events), sort_out)
 
     def execute_stateful(
         self,
         events: DataFrame,
         stateful: Callable[[DataFrame], DataFrame],
-        step: Step,
-        expires: Column,
+        step: Callable[[MicroBatch, DataFrame], None],
+        bypass_from: Column,
         output_mode: str = "append",
     ) -> None:
-        """Run ``step`` on each micro-batch of what ``stateful`` makes of the usable ``events``.
+        """Run ``step`` on each micro-batch of what ``stateful`` makes of the ``events``, under Spark's watermark.
 
-        ``expires`` is the watermark from which ``stateful`` ignores an event. Spark would drop such an
-        event silently, so all events also bypass the state, and the late ones are kept as rejects.
+        Spark drops an event silently if it is late for the state. So events also bypass the state, and ``step``
+        is handed, as its second argument, the faulty ones and those whose ``bypass_from`` has been passed.
         """
-        results = stateful(events.where(F.col("reason").isNull()).drop("reason", "line"))
-        bypass = events.select(F.struct(*events.columns).alias("_event"), expires.alias("_expires"))
+        results = stateful(events.drop("line"))
+        bypass = _without_unwanted(events).select(F.struct(*events.columns).alias("_event"), bypass_from.alias("_from"))
 
         def sort_out(batch: MicroBatch) -> None:
-            is_result = F.col("_event").isNull()
-            is_late = F.col("_expires") <= instant(batch.previous_watermark)
-            rows = batch.cache(batch.rows.where(is_result | is_late | F.col("_event.reason").isNotNull()))
-            self._set_aside(batch, rows.where(~is_result).select("_event.*").fillna({"reason": "late"}))
+            batch.previous_watermark, batch.watermark = self._watermark(batch.id - 1), self._watermark(batch.id)
+            is_result, is_faulty = F.col("_event").isNull(), F.col("_event.reason").isNotNull()
+            rows = batch.cache(batch.rows.where(is_result | is_faulty | (F.col("_from") <= batch.since)))
             batch.rows = rows.where(is_result).select(results.columns)
-            step(batch)
+            step(batch, with_line_order(rows.where(~is_result).select("_event.*")))
 
-        self._drive(stack(results, bypass), sort_out, output_mode)
+        self.drive(stack(results, bypass), sort_out, output_mode)
 
-    @property
-    def _checkpoint(self) -> Location:
-        return self.output.folder / "_checkpoint"
-
-    @property
-    def _end_folder(self) -> Location:
-        return self._checkpoint / "end-of-input"
-
-    def _drive(self, stream: DataFrame, step: Step, output_mode: str) -> None:
+    def drive(self, stream: DataFrame, step: Step, output_mode: str = "append") -> None:
+        """Run ``step`` on each micro-batch of ``stream`` for as long as the mode says."""
         writer = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", self._checkpoint.path)
@@ -187,15 +230,25 @@ class LiveRun:
             if self.files_per_batch:
                 # The end must not overtake files that wait for a later batch.
                 writer.start().awaitTermination()
-            self._end_folder.create_text("reached", "end\n")
+            if not (self._end_folder / "reached").exists():
+                self._end_folder.write_text("reached", "end\n")
         writer.start().awaitTermination()
 
+    @property
+    def _checkpoint(self) -> Location:
+        return self.output.folder / "_checkpoint"
+
+    @property
+    def _end_folder(self) -> Location:
+        return self._checkpoint / "end-of-input"
+
     def _process(self, rows: DataFrame, batch_id: int, step: Step) -> None:
         # A stream's own session has adaptive execution off. The view moves the rows to the job's session.
         view = f"batch_{uuid.uuid4().hex}"
         rows.createGlobalTempView(view)
         rows = self.spark.table(f"{self.spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-        batch = MicroBatch(self, batch_id, rows, self._watermark(batch_id - 1), self._watermark(batch_id))
+        notes = self._notes_before(batch_id)
+        batch = MicroBatch(self, batch_id, with_line_order(rows), deepcopy(notes))
         try:
             with scratch_scope(self.spark):
                 step(batch)
@@ -203,20 +256,25 @@ class LiveRun:
             for cached in reversed(batch.cached):
                 cached.unpersist()
             self.spark.catalog.dropGlobalTempView(view)
+        if batch.notes != notes:
+            self._checkpoint.write_text("notes", json.dumps({"batch": batch_id, "before": notes, "after": batch.notes}))
 
-    def _set_aside(self, batch: MicroBatch, rejects: DataFrame) -> None:
-        # Counting also runs the whole batch once, which Spark needs to commit its state even in a replay.
-        count = rejects.count()
-        if count and self.strict:
-            place = next(name for name in ("seq", "origin", "record_offset") if name in rejects.columns)
-            first = rejects.orderBy(place).select(F.to_json(F.struct("*"))).first()[0]
-            raise RejectedInput(f"{count} rows cannot be used, the first being {first}")
-        if count or batch.id == 0:
-            batch.append(REJECTS, rejects)
+    def _notes_before(self, batch_id: int) -> dict:
+        file = self._checkpoint / "notes"
+        if not file.exists():
+            return {}
+        saved = json.loads(file.read_text())
+        return saved["after" if saved["batch"] < batch_id else "before"]
 
     def _watermark(self, batch_id: int) -> timedelta:
         """The watermark that Spark fixed for a batch. ``foreachBatch`` is not told, but the checkpoint is."""
         if batch_id < 0:
-            return ZERO
-        _version, metadata, *_ = (self._checkpoint / f"offsets/{batch_id}").read_text().splitlines()
-        return json.loads(metadata)["batchWatermarkMs"] * MILLISECOND
+            return BEFORE_TIME
+        version, metadata, *_ = (self._checkpoint / f"offsets/{batch_id}").read_text().splitlines()
+        if version not in OFFSET_LOG_VERSIONS:
+            raise RuntimeError(f"cannot read the watermark from an offset log of version {version!r}")
+        return json.loads(metadata)["batchWatermarkMs"] * MILLISECOND or BEFORE_TIME
+
+
+def _without_unwanted(events: DataFrame) -> DataFrame:
+    return events.where(~F.col("reason").eqNullSafe(UNWANTED))

@@ -8,7 +8,8 @@ from clickweir.functions.times import MILLISECOND, MINUTE, SECOND
 from clickweir.plans.events import BUY, CART, did
 from clickweir.plans.shoppers import USER_ITEM, cart_reminders, unbought_carts
 from clickweir.sources.logs import BEHAVIOR
-from clickweir.streaming.closing import on_closed_panes, on_ordered_events
+from clickweir.streaming.closing import on_closed_panes
+from clickweir.streaming.ordering import on_ordered_events
 from clickweir.streaming.run import LiveRun, MicroBatch, require
 
 
@@ -17,7 +18,7 @@ def abandoned_carts_stream(
 ) -> None:
     """A row in ``reminders`` for each cart whose deadline passes without a purchase of the item."""
     fields = [*USER_ITEM, "behavior"]
-    events = require(run.read(BEHAVIOR, behavior, ordered=True), *fields, "ts", only=did(CART, BUY))
+    events = require(run.read(BEHAVIOR, behavior), *fields, "ts", only=did(CART, BUY))
 
     def remind(batch: MicroBatch) -> None:
         carts = batch.cache(unbought_carts(batch.with_carried("carts", batch.rows), within))

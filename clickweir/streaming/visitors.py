@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.functions.hashing import DEFAULT_BITS, DEFAULT_MULTIPLIER, bloom_bit
-from clickweir.functions.times import DAY, HOUR, ZERO, floor_div, period_end, period_index
+from clickweir.functions.times import DAY, HOUR, ZERO, floor_div, period_end
 from clickweir.operators.windows import Sliding, each_window
 from clickweir.plans.events import VIEW, did
 from clickweir.plans.visitors import period_visitors, visitor_sketch
 from clickweir.sources.logs import BEHAVIOR
-from clickweir.sources.tables import newer_rows
-from clickweir.streaming.closing import closing_spans, on_closed_panes
+from clickweir.sources.tables import Fold
+from clickweir.streaming.closing import on_closed_panes, on_closed_windows
 from clickweir.streaming.run import LiveRun, MicroBatch, require
 
 WORD_BITS = 64
+BITMAPS = Fold(["window_end", "word_index"], {"word": "bit_or"})
 
 
 def unique_visitors_stream(
@@ -37,28 +38,25 @@ def unique_visitors_bloom_upsert(
     size: timedelta = HOUR,
     bits: int = DEFAULT_BITS,
     multiplier: int = DEFAULT_MULTIPLIER,
-    part: timedelta = HOUR,
 ) -> None:
     """Keep the occupied bits of each period's visitor bitmap counted in ``visitors``, open periods too.
 
     The bitmaps are the table ``bitmaps``, one row per non-zero 64-bit word, so a period never takes more
     than ``bits`` / 64 rows. Setting a bit twice changes nothing, which makes any replay of input harmless.
-    A batch rewrites each ``part`` of the bitmaps' timeline that it touches.
+    A batch writes only the bits that it is the first to set.
     """
 
-    def overlay(words: DataFrame) -> DataFrame:
-        return words.groupBy("window_end", "word_index").agg(F.bit_or("word").alias("word"))
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return overlay(stored.unionByName(changes))
-
     def upsert(batch: MicroBatch) -> None:
         hashed = period_visitors(batch.rows, size).withColumn("bit", bloom_bit(F.col("user_id"), bits, multiplier))
         word = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % WORD_BITS).cast("int"))
-        words = overlay(hashed.withColumns({"word_index": floor_div(F.col("bit"), WORD_BITS), "word": word}))
-        _, current = batch.merge("bitmaps", words, period_index("window_end", part), combine)
-        counts = current.groupBy("window_end").agg(F.sum(F.bit_count("word")).alias("uv"))
-        batch.merge("visitors", counts, period_index("window_end", 30 * DAY), newer_rows("window_end"))
+        index = floor_div(F.col("bit"), WORD_BITS)
+        words = batch.cache(BITMAPS.apply(hashed.select("window_end", index.alias("word_index"), word.alias("word"))))
+        known = batch.stored("bitmaps", words, *BITMAPS.keys).withColumnRenamed("word", "known")
+        unset = F.col("word").bitwiseAND(F.bitwise_not(F.coalesce("known", F.lit(0))))
+        fresh = words.join(known, BITMAPS.keys, "left").select(*BITMAPS.keys, unset.alias("word")).where("word != 0")
+        batch.upsert("bitmaps", batch.cache(fresh), BITMAPS)
+        gained = fresh.groupBy("window_end").agg(F.sum(F.bit_count("word")).alias("uv"))
+        batch.upsert("visitors", gained, Fold(["window_end"], {"uv": "sum"}))
 
     run.execute(_views(run, behavior), upsert)
 
@@ -71,11 +69,11 @@ def daily_visitors_approx_stream(
 
     def publish(batch: MicroBatch) -> None:
         estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("uv_estimate")
-        closed = each_window(closing_spans(batch, batch.rows, windows), windows)
+        closed = each_window(batch.rows, windows)
         batch.append("visitors", closed.groupBy("window_end").agg(F.sum("cnt").alias("views"), estimate))
 
     viewed, sketch = _views(run, behavior), [visitor_sketch()]
-    on_closed_panes(run, viewed, publish, keys=[], measures=sketch, pane=windows.pane, disorder=disorder)
+    on_closed_windows(run, viewed, publish, keys=[], measures=sketch, windows=windows, disorder=disorder)
 
 
 def _views(run: LiveRun, path: str) -> DataFrame:

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.times import HOUR, MILLISECOND, MINUTE, SECOND, ZERO
 from clickweir.operators.ranking import apply_changelog
-from clickweir.queries import items as item_queries
 from clickweir.queries import pages as page_queries
 from clickweir.queries import visitors as visitor_queries
 from clickweir.sources.logs import ORDERS
 from clickweir.sources.tables import Output
-from clickweir.streaming import ads, ingest, items, logins, orders, pages, payments, visitors
+from clickweir.streaming import ads, ingest, items, logins, orders, pages, payments, shoppers, visitors
 from clickweir.streaming.run import CATCH_UP, FINISH, FOLLOW, LiveRun
 from tests.deliveries import troubled_replay
 from tests.support import assert_matches_sql, assert_same_rows, duck_rows, tuples
@@ -56,13 +55,13 @@ def test_a_window_is_published_once_when_time_passes_it_and_bad_rows_are_reporte
     def run(mode: str, *lines: str) -> None:
         items.hot_items_stream(rig.run(mode), rig.drop(*lines), size=2 * MINUTE, slide=MINUTE, n=1)
 
-    run(CATCH_UP, "1,5,1,pv,61", "1,6,1,pv,62", "2,6,1,pv,63", "1,x,1,pv,64", "1,5,1,buy,999")
+    run(CATCH_UP, "1,5,1,pv,61", "1,6,1,pv,62", "2,6,1,pv,63", "1,x,1,pv,999", "1,5,1,buy,119")
     assert rig.rows("ranking") == []
-    run(CATCH_UP, "1,7,1,pv,600")
+    run(CATCH_UP, "1,7,1,buy,600")
     assert rig.rows("ranking") == [(120, 6, 2, 1), (180, 6, 2, 1)]
-    run(FINISH, "1,5,1,pv,65")
+    run(FINISH, "1,5,1,pv,65", "1,7,1,pv,600")
     assert rig.rows("ranking") == [(120, 6, 2, 1), (180, 6, 2, 1), (660, 7, 1, 1), (720, 7, 1, 1)]
-    assert rig.rows("rejects", "line", "reason") == [("1,5,1,pv,65", "late"), ("1,x,1,pv,64", "bad_number")]
+    assert rig.rows("rejects", "line", "reason") == [("1,5,1,pv,65", "late"), ("1,x,1,pv,999", "bad_number")]
     text = "时间：1970-01-01 00:02:00.0\nTop1: 商品ID=6  访问量=2\n=====================\n"
     assert rig.rows("leaderboards")[0] == (120, text)
 
@@ -80,14 +79,32 @@ def test_sql_users_see_the_stream_and_the_counts_by_name(spark, rig, tmp_path):
     items.hot_items_sql(Rig(spark, tmp_path / "other").run(), path, view="clicks")
     assert_same_rows(spark.sql("SELECT item_id, cnt, window_end FROM all_counts"), [(5, 1, 120), (6, 1, 120)])
     assert spark.table("clicks").isStreaming
-    assert spark.table("clicks").columns == ["item_id", "behavior", "ts"]
+    assert spark.table("clicks").columns == ["item_id", "behavior", "ts", "clock"]
 
 
-def test_the_sql_leaderboard_with_a_watermark_loses_only_windows_before_1970(spark, odd_dir, tmp_path):
-    output = troubled_replay(tmp_path)(spark, odd_dir, items.hot_items_sql, "behavior_log")
-    sql = f"SELECT * FROM ({item_queries.NUMBERED_HOT_ITEMS_SQL}) WHERE window_end > '1970-01-01'"
-    assert_matches_sql(apply_changelog(output.read("changelog")), odd_dir, sql)
-    assert output.read("rejects").where("reason = 'late'").agg(F.max("epoch_s")).first()[0] < 0
+def test_a_straggler_counts_in_its_open_windows_on_both_leaderboards(spark, rig, tmp_path):
+    in_sql, windows = Rig(spark, tmp_path / "sql"), {"size": 3 * MINUTE, "slide": MINUTE}
+    for mode, lines in [(CATCH_UP, ["1,5,1,pv,601", "1,6,1,buy,720"]), (FINISH, ["1,7,1,pv,719", "1,8,1,pv,599"])]:
+        path = rig.drop(*lines)
+        items.hot_items_stream(rig.run(mode), path, **windows)
+        items.hot_items_sql(in_sql.run(mode), path, **windows)
+    expected = [(660, 5, 1, 1), (720, 5, 1, 1), (780, 5, 1, 1), (780, 7, 1, 2), (840, 7, 1, 1)]
+    assert rig.rows("ranking") == expected
+    final = apply_changelog(in_sql.output.read("changelog"))
+    assert_same_rows(final.select("window_end", "item_id", "cnt", "row_num"), expected)
+    assert rig.rows("rejects", "line") == in_sql.rows("rejects", "line") == [("1,8,1,pv,599",)]
+
+
+def test_closed_windows_leave_the_state_of_the_sql_leaderboard(spark, rig):
+    items.hot_items_sql(rig.run(), rig.drop("1,5,1,pv,601", "1,6,1,fav,9000"))
+    state = spark.read.format("statestore").load(f"{rig.output.folder.path}/_checkpoint")
+    assert_same_rows(state.groupBy("key.item_id").count(), [(6, 12)])
+
+
+def test_views_alone_release_a_cart_reminder(rig):
+    for lines, reminders in [(["1,5,1,cart,100", "2,6,1,pv,1002"], []), (["2,6,1,pv,1003"], [(1, 5, 1, 100, 1000)])]:
+        shoppers.abandoned_carts_stream(rig.run(), rig.drop(*lines))
+        assert rig.rows("reminders") == reminders
 
 
 def test_a_late_request_revises_a_ranking_until_its_lateness_is_over(rig):
@@ -191,15 +208,21 @@ def test_payments_wait_for_a_receipt_feed_that_lags(rig, job, table):
     assert rig.rows("rejects") == []
 
 
-def test_the_live_join_keeps_rows_at_the_watermark_and_drops_its_old_state(spark, rig):
+def test_the_live_join_keeps_rows_at_the_watermark_and_drops_its_old_state(rig):
     deliveries = [(["1,pay,a,10", "2,pay,b,500"], ["a,card,10", "z,card,500"]), ([], ["b,card,500", "b,card,499"])]
     for pays, receipts in deliveries:
         paths = rig.drop(*pays, feed="pays"), rig.drop(*receipts, feed="receipts")
         payments.tx_interval_match_stream(rig.run(), *paths, disorder=ZERO)
     assert rig.rows("pairs", "tx_id", "receipt_ts") == [("a", 10), ("b", 500)]
     assert rig.rows("rejects", "line", "reason") == [("b,card,499", "late")]
-    state = spark.read.format("statestore").option("joinSide", "left").load(f"{rig.output.folder.path}/_checkpoint")
-    assert_same_rows(state.select("value.tx_id").distinct(), [("b",)])
+    assert rig.rows("_carried/recent", "side", "tx_id") == [("pay", "b"), ("receipt", "b"), ("receipt", "z")]
+
+
+def test_the_pairs_of_one_crowded_transaction_come_from_several_tasks(rig):
+    paths = rig.drop(*["1,pay,t,100"] * 2000, feed="pays"), rig.drop(*["t,card,100"] * 20, feed="receipts")
+    payments.tx_interval_match_stream(rig.run(), *paths)
+    per_task = [count for _, count in tuples(rig.output.read("pairs").groupBy(F.input_file_name()).count())]
+    assert sum(per_task) == 40_000 and max(per_task) < 30_000
 
 
 def test_finishing_in_small_batches_reads_every_file_first(rig):
@@ -235,7 +258,7 @@ def test_ingest_adds_nothing_the_second_time_and_feeds_other_jobs(spark, rig):
     for _ in range(2):
         ingest.csv_ingest(rig.run(), str(rig.folder / "input"), feeds=("order",))
     loaded = ORDERS.read(spark, rig.output.table("order").folder.path)
-    assert_same_rows(loaded, [(1, 1, "create", "", 100), (2, 1, "pay", "t", 101)])
+    assert_same_rows(loaded, [(1, 1, "create", "", 100), (3, 1, "pay", "t", 101)])
     assert rig.rows("rejects", "feed", "reason") == [("order", "bad_number"), ("refund", "unknown_feed")]
     assert all(path.endswith(f"{feed}/0.csv") for feed, path in rig.rows("rejects", "feed", "origin.file_path"))
     assert not rig.output.table("receipt").exists()

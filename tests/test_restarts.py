@@ -1,14 +1,21 @@
 """Batch boundaries, restarts and crashes change nothing in what the live jobs write."""
 
 import inspect
+import os
 
 import pytest
 
-from clickweir.queries import ads, items, orders, pages, payments
+from clickweir import jobs
+from clickweir.queries import ads, items, orders, pages
 from clickweir.session import DEFAULT_SETTINGS
-from tests.deliveries import troubled_replay
+from clickweir.sources.tables import Output
+from clickweir.streaming.run import CATCH_UP, FINISH, LiveRun
+from tests import odd_logs
+from tests.deliveries import DISORDER, crash_after_writes, split, troubled_replay
 from tests.statements import LIVE_QUERIES
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
+
+JOBS = {job.__name__: job for job in jobs.BATCH_JOBS + jobs.LIVE_JOBS}
 
 
 @pytest.mark.parametrize("query", LIVE_QUERIES)
@@ -19,17 +26,56 @@ def test_crash_after_the_first_output_of_a_batch(spark, odd_dir, tmp_path, monke
 
 @pytest.mark.parametrize(
     ("query", "writes"),
-    [(ads.ad_clicks_by_province_stream, 3), (orders.order_timeout_stream, 3), (pages.hot_pages_stream, 4)],
+    [(ads.ad_clicks_by_province_stream, 3), (orders.order_timeout_stream, 3), (pages.hot_pages_stream, 4)]
+    + [(items.hot_items_table, 3)],
 )
 def test_crash_after_open_rows_were_carried_on(spark, odd_dir, tmp_path, monkeypatch, query, writes):
     monkeypatch.setattr(inspect.getmodule(query), "replay", troubled_replay(tmp_path, writes))
     assert_matches_sql(query(spark, odd_dir), odd_dir, LIVE_QUERIES[query])
 
 
-@pytest.mark.parametrize("query", [items.hot_items_stream, payments.tx_interval_match_stream])
-def test_crash_with_state_on_disk(spark, odd_dir, tmp_path, monkeypatch, query):
+def test_a_session_without_settings_gets_its_state_on_disk(spark, odd_dir, tmp_path, monkeypatch):
     session = spark.newSession()
-    for key, value in DEFAULT_SETTINGS.items():
-        session.conf.set(key, value)
-    monkeypatch.setattr(inspect.getmodule(query), "replay", troubled_replay(tmp_path))
-    assert_matches_sql(query(session, odd_dir), odd_dir, LIVE_QUERIES[query])
+    for key in DEFAULT_SETTINGS:
+        session.conf.unset(key)
+    monkeypatch.setattr(items, "replay", troubled_replay(tmp_path))
+    assert_matches_sql(items.hot_items_stream(session, odd_dir), odd_dir, items.HOT_ITEMS_SQL)
+    assert {key: session.conf.get(key) for key in DEFAULT_SETTINGS} == DEFAULT_SETTINGS
+    assert list(tmp_path.rglob("*.changelog"))
+
+
+@pytest.mark.parametrize(
+    ("backfill", "tables"),
+    [
+        ("order_timeout", ["paid", "timeouts"]),
+        ("login_fail_pairs", ["alerts"]),
+        ("abandoned_carts", ["reminders"]),
+        ("tx_interval_match", ["pairs"]),
+        ("tx_reconcile", ["matched", "unmatched_pays", "unmatched_receipts", "superseded"]),
+    ],
+)
+def test_csv_lines_get_the_numbers_that_the_backfill_gives_them(spark, tmp_path, backfill, tables):
+    logs = [jobs.INPUTS[name] for name in inspect.signature(JOBS[backfill]).parameters if name in jobs.INPUTS]
+    paths, output = [str(tmp_path / log.name) for log in logs], Output(spark, str(tmp_path / "output"))
+
+    def deliver(number: int) -> None:
+        for log in logs:
+            rows = [row for row in odd_logs.odd_rows()[log.name] if None not in row and 0 <= row[-1] < 2**31]
+            file = tmp_path / log.name / f"{number}.csv"
+            file.parent.mkdir(exist_ok=True)
+            file.write_text("".join(",".join(map(str, row[1:])) + "\n" for row in split(log.name, rows)[number]))
+            os.utime(file, (odd_logs.MIDNIGHT + number,) * 2)
+
+    def run(mode: str) -> None:
+        JOBS[f"{backfill}_stream"](LiveRun(output, mode, "text"), *paths, disorder=DISORDER)
+
+    deliver(0)
+    run(CATCH_UP)
+    deliver(1)
+    with crash_after_writes(1):
+        run(CATCH_UP)
+    deliver(2)
+    run(FINISH)
+    expected = JOBS[backfill](*(log.read(spark, path, "text") for log, path in zip(logs, paths, strict=True)))
+    assert output.read(*tables).dtypes == expected.dtypes and not expected.isEmpty()
+    assert_same_rows(output.read(*tables), expected)

@@ -1,20 +1,27 @@
 """Result tables, text input, topics and scratch space."""
 
+import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from clickweir.session import CHECKPOINT_DIR, materialize, scratch_scope
+from clickweir.functions.times import HOUR, ZERO
+from clickweir.session import materialize, materialized, scratch_folder, scratch_scope
 from clickweir.sources import topics
 from clickweir.sources.logs import ACCESS, LOGINS
-from clickweir.sources.tables import VERSIONS_KEPT, Output, Table, newer_rows
+from clickweir.sources.tables import POINTER, Fold, Output, Table
 from clickweir.streaming.ingest import topic_ingest_merge
 from clickweir.streaming.run import CATCH_UP, LiveRun
 from tests.support import assert_same_rows, frame
 
 
+def read_from_outside(spark, folder: Path):
+    return spark.sql(json.loads((folder / POINTER).read_text())["sql"])
+
+
 def test_a_rerun_replaces_a_table_and_a_failed_one_leaves_it(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     Table(spark, str(tmp_path)).replace(spark.range(5))
@@ -23,6 +30,7 @@ def test_a_rerun_replaces_a_table_and_a_failed_one_leaves_it(spark, tmp_path):
     with pytest.raises(PySparkException):
         table.replace(spark.range(2).select(F.raise_error("lost").cast("long")))
     assert_same_rows(table.read(), [(0,)])
+    assert_same_rows(read_from_outside(spark, tmp_path), [(0,)])
     assert (tmp_path / "notes.txt").exists()
 
 
@@ -43,24 +51,34 @@ def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     assert_same_rows(table.read(), [(0,), (1,)])
 
 
-def test_a_merge_rewrites_only_the_parts_it_touches(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
-    deliveries = [(0, []), (1, [(1, "a"), (2, "b"), (11, "c")]), (2, [(2, "B")]), (2, [(2, "replayed")]), (3, [])]
-    for version, rows in deliveries:
-        table.merge(frame(spark, "key int, value string", rows), version, F.floor(F.col("key") / 10), newer_rows("key"))
-    assert_same_rows(table.read(), [(1, "a"), (2, "B"), (11, "c")])
-    assert_same_rows(table.read_before(2, [0]), [(1, "a"), (2, "b")])
-    assert table.paths(parts=[1]) == table.paths(before=2, parts=[1])
+def test_an_upsert_folds_each_version_in_once(spark, tmp_path):
+    table, fold = Table(spark, str(tmp_path)), Fold(["key"], {"total": "sum"})
+    first = [(1, "a", 1), (2, "b", 1), (3, "c", 1)]
+    for version, rows in [(0, []), (1, first), (2, [(2, "B", 5)]), (2, [(2, "replayed", 5)]), (3, [])]:
+        table.upsert(frame(spark, "key int, name string, total bigint", rows), version, fold)
+    assert_same_rows(table.read(), [(1, "a", 1), (2, "B", 6), (3, "c", 1)])
+    assert_same_rows(read_from_outside(spark, tmp_path), table.read())
+    assert_same_rows(table.read_before(2, like=frame(spark, "key int", [(2,), (9,)])), [(2, "b", 1)])
+
+
+def test_small_upserts_into_a_large_table_write_little_and_leave_few_folders(spark, tmp_path):
+    table, fold = Table(spark, str(tmp_path)), Fold(["id"], {"total": "sum"})
+    for version, rows in enumerate([10_000] + [1] * 12):
+        table.upsert(spark.range(rows, numPartitions=1).selectExpr("id", "1L AS total"), version, fold)
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) == 10_012
+    assert len(table.paths()) <= 4
+    assert_same_rows(table.read().where("id < 2"), [(0, 13), (1, 1)])
 
 
-def test_a_run_clears_away_only_its_own_old_versions(spark, tmp_path):
+@pytest.mark.parametrize(("retention", "left"), [(ZERO, [0, 4, 5]), (HOUR, [0, 1, 2, 3, 4, 5])])
+def test_a_run_clears_away_only_its_own_versions_and_only_when_readers_had_time(spark, tmp_path, retention, left):
     Table(spark, str(tmp_path)).replace(spark.range(1), 0)
-    table = Table(spark, str(tmp_path))
-    for version in range(1, 8):
+    table = Table(spark, str(tmp_path), retention)
+    for version in range(1, 6):
         table.replace(spark.range(version, version + 1), version)
-    assert len(list(tmp_path.rglob("_SUCCESS"))) == 1 + VERSIONS_KEPT
-    assert_same_rows(table.read_before(1), [(0,)])
-    assert_same_rows(table.read(), [(7,)])
+    assert sorted(path.name for path in tmp_path.glob("version-*")) == [f"version-{number}" for number in left]
+    assert_same_rows(table.read_before(5), [(4,)])
+    assert_same_rows(table.read(), [(5,)])
 
 
 def test_text_lines_are_numbered_in_order_across_file_splits(spark, tiny_blocks, tmp_path):
@@ -108,6 +126,18 @@ def test_lineage_is_cut_in_the_shared_folder_and_a_scope_tidies_up(spark):
         [address] = materialize(spark.range(3, numPartitions=1)).inputFiles()
         written = Path(address.removeprefix("file:"))
         assert written.exists()
-    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    assert written.is_relative_to(shared.removeprefix("file:"))
+    assert written.is_relative_to(Path(scratch_folder(spark).removeprefix("file:")).parent)
     assert not written.exists()
+
+
+def test_an_operator_that_stores_its_result_leaves_no_working_tables(spark):
+    working = []
+
+    @materialized
+    def doubled(rows):
+        working.append(materialize(rows))
+        working.extend(working[0].inputFiles())
+        return working[0].selectExpr("2 * id AS id")
+
+    assert_same_rows(doubled(spark.range(2)), [(0,), (2,)])
+    assert not Path(working[1].removeprefix("file:")).exists()
