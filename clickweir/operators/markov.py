@@ -1,69 +1,52 @@
 """How much each state of a random walk contributes to reaching the goal."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweir.operators.frames import side_by_side
 from clickweir.operators.joins import lookup
-from clickweir.session import materialize
+from clickweir.session import materialize, materialized, spread
 
-MAX_DENSE_STATES = 500
 TOLERANCE = 1e-13
 
 
-def removal_probabilities(steps: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+@materialized
+def removal_probabilities(steps: DataFrame) -> DataFrame:
     """Per ``state``: the ``probability`` of winning from the start, and the same ``without`` that state.
 
     ``steps`` counts observed moves: ``source`` (null for the start), ``target`` (null for an ending),
     ``won`` (whether that ending is a win) and ``cnt``. It is read repeatedly. Every state must be able to
-    reach an ending. Few states are solved as a matrix; more than ``max_dense_states`` by iterated joins.
+    reach an ending.
     """
-    leaving = steps.groupBy("source").agg(F.sum("cnt").alias("leaving"))
-    moves = lookup(steps, leaving, ["source"]).select(
-        "source", "target", "won", (F.col("cnt") / F.col("leaving")).alias("chance")
-    )
-    states = steps.select(F.col("target").alias("state")).dropna().distinct()
-    few = states.limit(max_dense_states + 1).toArrow()
-    if few.num_rows <= max_dense_states:
-        return _by_matrix(moves, few)
-    return _by_iteration(materialize(moves), states)
-
-
-def _by_matrix(moves: DataFrame, states: pa.Table) -> DataFrame:
-    index = {None: 0} | {state: at for at, state in enumerate(states["state"].to_pylist(), start=1)}
-    onward, winning = np.zeros((len(index), len(index))), np.zeros(len(index))
-    for move in moves.collect():
-        if move.target is not None:
-            onward[index[move.source], index[move.target]] += move.chance
-        elif move.won:
-            winning[index[move.source]] += move.chance
-
-    visits = np.linalg.inv(np.eye(len(index)) - onward)
-    wins = visits @ winning
+    source, target, state = F.col("source"), F.col("target"), F.coalesce("source", "target").alias("state")
+    visits = _expected_visits(steps)
+    probability = visits.where(state.isNull()).select(F.sum("visits")).first()[0] or 0.0
+    roles = {"arrivals": source.isNull(), "returns": source == target, "wins": target.isNull()}
+    parts = (visits.where(role).select(state, F.col("visits").alias(name)) for name, role in roles.items())
     # Removing a state forfeits the walks that ever get there and would have won from there.
-    forfeited = visits[0] / visits.diagonal() * wins
-    without = np.where(wins[0] - forfeited > TOLERANCE * wins[0], wins[0] - forfeited, 0.0)
-    columns = {"state": states["state"], "probability": np.full(states.num_rows, wins[0]), "without": without[1:]}
-    return moves.sparkSession.createDataFrame(pa.table(columns))
+    left = probability - F.col("arrivals") / (1 + F.col("returns")) * F.col("wins")
+    without = F.when(left > 100 * TOLERANCE * probability, left).otherwise(0.0).alias("without")
+    return side_by_side(["state"], *parts).dropna().select("state", F.lit(probability).alias("probability"), without)
 
 
-def _by_iteration(moves: DataFrame, states: DataFrame) -> DataFrame:
-    """Push probability mass forward for every removal at once. A null ``state`` removes nothing."""
-    nothing = moves.sparkSession.range(1).select(F.lit(None).alias("state"))
-    start = F.lit(None).cast(states.schema["state"].dataType).alias("source")
-    mass = states.union(nothing).select("state", start, F.lit(False).alias("done"), F.lit(1.0).alias("mass"))
-    while not mass.where(~F.col("done") & (F.col("mass") > TOLERANCE)).isEmpty():
-        walks_on = F.col("target").isNotNull() & ~F.col("target").eqNullSafe(F.col("state"))
-        moved = (
-            lookup(mass.where(~F.col("done")), moves, ["source"])
-            .where(walks_on | F.col("won"))
-            .select("state", "target", "won", F.col("mass") * F.col("chance"))
-        )
-        merged = mass.where("done").union(moved).groupBy("state", "source", "done")
-        mass = materialize(merged.agg(F.sum("mass").alias("mass")))
+def _expected_visits(steps: DataFrame) -> DataFrame:
+    """How often a walk from ``source`` is expected to enter ``target``, where a null target is the win.
 
-    wins = mass.where("done")
-    probability = wins.where(F.col("state").isNull()).agg(F.sum("mass")).first()[0] or 0.0
-    without = F.coalesce("mass", F.lit(0.0)).alias("without")
-    return states.join(wins, "state", "left").select("state", F.lit(probability).alias("probability"), without)
+    This is the sum of all powers of the transition matrix. ``chance`` is the latest power, and each round
+    squares it, so the rounds are logarithmic in the length of the walks.
+    """
+    # Staying put changes nobody's chance of getting anywhere, however long it lasts.
+    steps = steps.where(F.col("target").isNull() | ~F.col("target").eqNullSafe(F.col("source")))
+    leaving = steps.groupBy("source").agg(F.sum("cnt").alias("leaving"))
+    chance = F.col("cnt") / F.col("leaving")
+    moves = lookup(steps.where(F.col("target").isNotNull() | F.col("won")), leaving, ["source"])
+    walks = materialize(moves.select("source", "target", chance.alias("visits"), chance.alias("chance")))
+    while True:
+        going = walks.where(F.col("target").isNotNull() & (F.col("chance") > 0))
+        if (going.select(F.sum("chance")).first()[0] or 0) <= TOLERANCE:
+            return walks
+        first_half = spread(going.select("source", "target", "chance").toDF("source", "via", "reach"), "via")
+        second_half = spread(walks.withColumnRenamed("source", "via"), "via")
+        longer = first_half.join(second_half, "via").selectExpr("source", "target", "reach * visits", "reach * chance")
+        both = walks.withColumn("chance", F.lit(0.0)).union(longer).groupBy("source", "target")
+        walks = materialize(both.agg(F.sum("visits").alias("visits"), F.sum("chance").alias("chance")))

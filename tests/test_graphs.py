@@ -14,6 +14,8 @@ from clickweir.operators.similarity import similar_sets
 from clickweir.queries import ads, duck, logins, marketing, site
 from tests.support import assert_same_rows, duck_rows, frame, tuples
 
+STEPS = "source string, target string, won boolean, cnt bigint"
+
 
 def addresses_by_user(data_dir: str, outcome: str) -> dict[int, set[str]]:
     sql = f"SELECT user_id, list(ip) FROM login_log WHERE event_type = '{outcome}' AND ip <> '' GROUP BY ALL"
@@ -69,7 +71,7 @@ def test_a_giant_basket_and_a_ubiquitous_item_are_not_expanded(spark):
     assert_same_rows(recurring_pairs(contents).groupBy("item_a", "together").count(), [(0, 2, 100_000)])
 
 
-def test_lockstep_clickers(spark, any_dir):
+def test_lockstep_clickers(spark, any_dir, empty_dir):
     sql = "SELECT user_id, list(ad_id) FROM ad_click_log WHERE user_id IS NOT NULL AND ad_id IS NOT NULL GROUP BY ALL"
     sets = {user: set(clicked) for user, clicked in duck_rows(any_dir, sql) if len(set(clicked)) >= 8}
     measured = (
@@ -78,6 +80,7 @@ def test_lockstep_clickers(spark, any_dir):
     )
     expected = {pair for pair in measured if pair[3] >= 0.8}
     found = tuples(ads.lockstep_clickers_approx(spark, any_dir))
+    assert expected or any_dir == empty_dir
     assert len(found) == len(set(found))
     assert set(found) <= expected
     assert len(found) >= 0.99 * len(expected)
@@ -116,9 +119,21 @@ def test_channel_removal_effect(spark, any_dir):
         assert found[channel] == pytest.approx((count, base, without, 1 - without / base), abs=1e-9)
 
 
-@pytest.mark.parametrize("max_dense_states", [10, 1])
-def test_matrix_and_iteration_agree_on_a_worked_example(spark, max_dense_states):
+def test_removal_on_a_worked_example(spark):
     steps = [(None, "a", False, 4), ("a", "b", False, 2), ("a", None, True, 1), ("a", None, False, 1)]
     steps += [("b", "b", False, 1), ("b", None, True, 30_000), ("b", None, False, 10_000)]
-    counted = frame(spark, "source string, target string, won boolean, cnt bigint", steps)
-    assert_same_rows(removal_probabilities(counted, max_dense_states), [("a", 0.625, 0.0), ("b", 0.625, 0.25)])
+    assert_same_rows(removal_probabilities(frame(spark, STEPS, steps)), [("a", 0.625, 0.0), ("b", 0.625, 0.25)])
+
+
+def test_removal_among_many_channels_with_long_loops(spark):
+    rng, steps = random.Random(3), Counter({("0", "0"): 10**9, ("1", "2"): 500, ("2", "1"): 500})
+    for channel in range(510):
+        neighbour = channel // 10 * 10 + rng.randrange(10)
+        steps.update({(str(channel), target): rng.randint(1, 9) for target in (str(neighbour), "won", "lost")})
+        steps["start", str(channel)] = rng.randint(1, 9)
+    ends = {"start": None, "won": None, "lost": None}
+    rows = [(ends.get(source, source), ends.get(target, target), target == "won", n) for (source, target), n in steps.items()]
+    found = {state: rest for state, *rest in tuples(removal_probabilities(frame(spark, STEPS, rows)))}
+    assert len(found) == 510
+    for state in ("0", "1", "2", "509"):
+        assert found[state] == pytest.approx([win_probability(steps), win_probability(steps, state)], abs=1e-11)
