@@ -1,6 +1,6 @@
-"""Personal item suggestions from each shopper's lasting taste for a few categories.
+"""Personal item suggestions from each shopper's lasting tastes among the categories.
 
-The model takes a shopper to pick one of their favourite categories in proportion to how many of its items
+The model takes a shopper to pick a category in proportion to how many of its items
 they know, or now and then the whole shop, and then an item there in proportion to its number of users.
 Within one *shelf*, a category or the whole shop, everyone thus prefers items in the same order. A shopper's
 best new items are the first unknown ones of their shelves, so the exact top ``n`` is found without scoring
@@ -19,14 +19,14 @@ from clickweir.plans.events import actions, having
 from clickweir.session import materialize
 from clickweir.sources.tables import Output
 
-# The shelf of all items. It lies below every 32-bit category id, so it wins ties.
+# The shelf of all items. It lies below every 32-bit category id.
 WHOLE_SHOP = -(1 << 40)
 # The weight of browsing the whole shop, in known items.
 CURIOSITY = 10.0
 USER_SHELF = ["user_id", "shelf"]
 
 
-def item_recommendations(output: Output, behavior: DataFrame, *, n: int = 10, favourites: int = 3) -> DataFrame:
+def item_recommendations(output: Output, behavior: DataFrame, *, n: int = 10) -> DataFrame:
     """Suggest ``n`` new items to each shopper. Writes ``suggestions`` and ``quality``.
 
     The log's last day is held out. ``quality`` counts the users who then touched a suggested item, beside
@@ -37,7 +37,7 @@ def item_recommendations(output: Output, behavior: DataFrame, *, n: int = 10, fa
     known = materialize(history.select("user_id", "item_id").distinct())
     shelves = materialize(_shelves(history, known))
     shelved = lookup(known, shelves, ["item_id"]).select(*USER_SHELF, "place")
-    tastes = materialize(_tastes(shelved, shelves, favourites, total_fans=known.count()))
+    tastes = materialize(_tastes(shelved, shelves, total_fans=known.count()))
     offers = lookup(_first_unknown_places(tastes, shelved, n), shelves, ["shelf", "place"])
     offers = materialize(offers.select(*USER_SHELF, "item_id", (F.col("per_fan") * F.col("fans")).alias("score")))
 
@@ -74,15 +74,15 @@ def _shelves(history: DataFrame, known: DataFrame) -> DataFrame:
     return by_popularity.scan(place=count_before()).rows.drop("rarity")
 
 
-def _tastes(shelved: DataFrame, shelves: DataFrame, favourites: int, total_fans: int) -> DataFrame:
-    """For the whole shop and each favourite shelf of a user, the probability of an item there ``per_fan``."""
+def _tastes(shelved: DataFrame, shelves: DataFrame, total_fans: int) -> DataFrame:
+    """For the whole shop and each category that a user knows, the probability of an item there ``per_fan``."""
     counts = shelved.groupBy(*USER_SHELF).agg(F.count("*").alias("cnt"))
     sizes = shelves.groupBy("shelf").agg(F.sum("fans").alias("shelf_fans"))
     weight = F.when(F.col("shelf") != WHOLE_SHOP, F.col("cnt")).otherwise(0)
     all_weight = F.sum(weight).over(Window.partitionBy("user_id")) + CURIOSITY
-    chosen = top_n(counts, ["user_id"], "shelf", favourites + 1).withColumn("all_weight", all_weight)
+    weighted = counts.withColumn("all_weight", all_weight)
     per_fan = (weight / F.col("shelf_fans") + CURIOSITY / max(total_fans, 1)) / F.col("all_weight")
-    return lookup(chosen, sizes, ["shelf"]).select(*USER_SHELF, per_fan.alias("per_fan"))
+    return lookup(weighted, sizes, ["shelf"]).select(*USER_SHELF, per_fan.alias("per_fan"))
 
 
 def _first_unknown_places(tastes: DataFrame, shelved: DataFrame, n: int) -> DataFrame:
