@@ -1,48 +1,80 @@
 """How unusual each login is for its account."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweir.functions.times import floor_div, utc_hour
-from clickweir.operators.timeline import Timeline, count_before
+from clickweir.functions.times import DAY, floor_div, period_index, utc_hour
+from clickweir.operators.joins import lookup
 from clickweir.plans.events import having
 from clickweir.plans.logins import NEEDED, SUCCESS, failed
+from clickweir.session import materialize
 
 HOURS_PER_DAYPART = 4
 DAYPARTS = 24 // HOURS_PER_DAYPART
 # The habits of all accounts weigh as much as this many logins of the account itself.
 PRIOR_LOGINS = 4.0
-# An address never used before weighs as much as this many logins from a known one.
-NEW_ADDRESS_WEIGHT = 0.1
+# However often an account has failed, a failure never looks more usual than a success.
+MAX_USUAL_FAIL_RATE = 0.5
+OCCASION = ["user_id", "ip", "day", "daypart"]
 
 
 def login_anomaly_scores(logins: DataFrame) -> DataFrame:
-    """Score each login by how surprising its time of day, address and outcome are, in bits.
+    """Score each login, in bits, by how surprising its time of day, address and outcome are for its account.
 
-    An account's habits come from its *earlier* logins, on top of the habits of all accounts. Only
-    successes teach hours and addresses, so an attack cannot make itself look usual by going on.
+    An account's habits come from its logins of *earlier days*, on top of those of the whole site, so a
+    running attack cannot teach them. ``guessing`` adds how far the failures from the login's address outnumber
+    its successes over that whole day, on any account. That also exposes attacks on accounts without a history.
     """
-    succeeded = F.col("event_type").eqNullSafe(SUCCESS)
-    rows = having(logins, *NEEDED).withColumn("daypart", floor_div(utc_hour("ts"), HOURS_PER_DAYPART).cast("int"))
-    per_daypart = (F.count_if(succeeded & (F.col("daypart") == part)) for part in range(DAYPARTS))
-    total, fails, *successes = rows.agg(F.count("*"), F.count_if(failed()), *per_daypart).first()
-    usual_daypart = F.lit([(count + 1) / (sum(successes) + DAYPARTS) for count in successes])[F.col("daypart")]
+    periods = {"day": period_index("ts", DAY), "daypart": floor_div(utc_hour("ts"), HOURS_PER_DAYPART).cast("int")}
+    rows = having(logins, *NEEDED).withColumns(periods)
+    outcome = F.when(failed(), F.col("fail_rate")).otherwise(1 - F.col("fail_rate"))
+    surprises = {
+        "hour_surprise": -F.log2("hour_chance"),
+        "address_surprise": F.when(F.col("ip") != "", -F.log2("address_chance")).otherwise(0.0),
+        "outcome_surprise": -F.log2(outcome),
+        "guessing": F.when(F.col("ip") != "", F.log2(1 + F.col("fails_per_success"))).otherwise(0.0),
+    }
+    scored = lookup(rows, _expectations(rows), OCCASION).withColumns(surprises)
+    return scored.select("seq", "user_id", "ts", "ip", "event_type", *surprises, sum(map(F.col, surprises)).alias("score"))
+
+
+def _expectations(rows: DataFrame) -> DataFrame:
+    """What was to be expected on each ``OCCASION``. Logins are counted first, so a hot account is a few rows."""
+    outcomes = {"attempts": F.lit(True), "fails": failed(), "successes": F.col("event_type") == SUCCESS}
+    counts = materialize(rows.groupBy(*OCCASION).agg(*(F.count_if(test).alias(name) for name, test in outcomes.items())))
 
-    history = {"attempts": count_before(), "fails": count_before(failed()), "successes": count_before(succeeded)}
-    rows = Timeline.of(rows, ["user_id"]).scan(**history).rows
-    rows = Timeline.of(rows, ["user_id", "daypart"]).scan(at_this_time=count_before(succeeded)).rows
-    rows = Timeline.of(rows, ["user_id", "ip"]).scan(from_here=count_before(succeeded)).rows
+    def with_history(occasions: DataFrame, keys: Sequence[str], **totals: str) -> DataFrame:
+        earlier_days = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        sums = (F.coalesce(F.sum(F.sum(of)).over(earlier_days), F.lit(0)).alias(name) for name, of in totals.items())
+        return lookup(occasions, counts.groupBy(*keys, "day").agg(*sums), [*keys, "day"])
+
+    known = with_history(counts, ["user_id"], past_attempts="attempts", past_fails="fails", past_successes="successes")
+    known = with_history(known, ["user_id", "daypart"], at_this_time="successes")
+    known = with_history(known, ["user_id", "ip"], from_here="successes")
+    pressure = counts.groupBy("ip", "day").agg((F.sum("fails") / (1 + F.sum("successes"))).alias("fails_per_success"))
+    known = materialize(lookup(known, pressure, ["ip", "day"]))
+
+    def site_share(part: Column, whole: Column) -> Column:
+        return (F.coalesce(F.sum(part), F.lit(0)) + 1) / (F.coalesce(F.sum(whole), F.lit(0)) + 2)
+
+    successes, is_new_address = F.col("successes"), F.col("from_here") == 0
+    returning = F.when(F.col("past_successes") > 0, successes)
+    fail_rate, moving_rate, *daypart_shares = known.select(
+        site_share(F.col("fails"), F.col("attempts")),
+        site_share(F.when(is_new_address, returning), returning),
+        *(site_share(F.when(F.col("daypart") == part, successes), successes) for part in range(DAYPARTS)),
+    ).first()
 
     def smoothed(hits: str, trials: str, prior: Column | float) -> Column:
         return (F.col(hits) + PRIOR_LOGINS * prior) / (F.col(trials) + PRIOR_LOGINS)
 
-    fail_rate = smoothed("fails", "attempts", (fails + 1) / (total + 2))
-    address_share = F.greatest("from_here", F.lit(NEW_ADDRESS_WEIGHT)) / (F.col("successes") + NEW_ADDRESS_WEIGHT)
-    chances = {
-        "hour_surprise": smoothed("at_this_time", "successes", usual_daypart),
-        "address_surprise": F.when(F.col("ip") != "", address_share).otherwise(1.0),
-        "outcome_surprise": F.when(failed(), fail_rate).otherwise(1 - fail_rate),
-    }
-    surprises = (F.log2(1 / chance).alias(name) for name, chance in chances.items())
-    scored = rows.select("seq", "user_id", "ts", "ip", "event_type", *surprises)
-    return scored.withColumn("score", sum(F.col(name) for name in chances))
+    address_prior = F.when(is_new_address, moving_rate).otherwise(1 - moving_rate)
+    return known.select(
+        *OCCASION,
+        smoothed("at_this_time", "past_successes", F.lit(daypart_shares)[F.col("daypart")]).alias("hour_chance"),
+        smoothed("from_here", "past_successes", address_prior).alias("address_chance"),
+        F.least(smoothed("past_fails", "past_attempts", fail_rate), F.lit(MAX_USUAL_FAIL_RATE)).alias("fail_rate"),
+        "fails_per_success",
+    )

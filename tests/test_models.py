@@ -16,7 +16,7 @@ from clickweir.models.recommendations import item_recommendations
 from clickweir.queries import duck, learned
 from clickweir.queries.folders import load, load_all, new_output
 from clickweir.sources.logs import AD_CLICKS, BEHAVIOR, LOGINS, REVIEWS
-from tests.support import duck_rows, events, tuples
+from tests.support import assert_same_rows, duck_rows, events, final_plan, tuples
 
 ACTIONS = f"""(
     SELECT *, {duck.day()} = max({duck.day()}) OVER () AS held_out FROM {duck.BEHAVIOR}
@@ -145,6 +145,15 @@ def test_forecast(spark, any_dir, shop_dir):
         assert tuples(output.read("quality")) == [pytest.approx((error, baseline_error))]
 
 
+@pytest.mark.parametrize("model", [item_recommendations, category_traffic_forecast])
+def test_the_held_out_day_shapes_no_prediction(spark, odd_dir, model):
+    behavior = load(spark, odd_dir, BEHAVIOR)
+    rush = behavior.where(on_last_day(behavior)).withColumns({"item_id": F.lit(3), "category_id": F.lit(2)})
+    plain, rushed = (model(new_output(spark), rows).drop("actual") for rows in (behavior, behavior.unionByName(rush)))
+    assert not plain.isEmpty()
+    assert_same_rows(rushed, plain)
+
+
 def test_a_stranger_at_night_outscores_the_owner(spark):
     # Made up for the test: twenty evening logins from home, then password guessing at three in the morning.
     routine = [(1, "192.0.2.1", "success", day * 86400 + 19 * 3600) for day in range(20)]
@@ -156,16 +165,29 @@ def test_a_stranger_at_night_outscores_the_owner(spark):
     assert min(scores[20:221]) > max(scores[:20]) + 3
 
 
-def test_login_scores_equal_a_running_tally(spark, odd_dir, tiny_blocks):
-    rows = duck_rows(odd_dir, f"SELECT seq, user_id, ip, event_type, t FROM {duck.LOGINS} ORDER BY t, seq")
-    usual = Counter(ts % 86400 // 14400 for *_, outcome, ts in rows if outcome == "success")
-    usual_fail_rate = (sum(row[3] == "fail" for row in rows) + 1) / (len(rows) + 2)
-    tallies, expected = defaultdict(Counter), {}
-    for seq, user, ip, outcome, ts in rows:
-        seen, daypart = tallies[user], ts % 86400 // 14400
-        hour = (seen[daypart] + 4 * (usual[daypart] + 1) / (usual.total() + 6)) / (seen["success"] + 4)
-        address = max(seen["ip", ip], 0.1) / (seen["success"] + 0.1) if ip else 1
-        fail_rate = (seen["fail"] + 4 * usual_fail_rate) / (seen["any"] + 4)
-        expected[seq] = -math.log2(hour * address * (fail_rate if outcome == "fail" else 1 - fail_rate))
-        seen.update(["any", outcome, *([daypart, ("ip", ip)] if outcome == "success" else [])])
-    assert dict(tuples(learned.login_anomaly_scores(spark, odd_dir).select("seq", "score"))) == pytest.approx(expected)
+def test_days_of_attack_on_an_account_without_history_never_look_usual(spark):
+    # Made up for the test: a week of ordinary logins with one typing error, and a week of guessing on account 0.
+    ordinary = [(user, f"192.0.2.{user}", "success", day * 86400 + user) for user in range(1, 30) for day in range(7)]
+    ordinary.append((1, "192.0.2.1", "fail", 3 * 86400))
+    attack = [(0, "203.0.113.9", "fail", day * 86400 + second) for day in range(7) for second in range(100)]
+    logins = events(spark, "user_id bigint, ip string, event_type string", ordinary + attack)
+    scores = [score for _, score in sorted(tuples(login_anomaly_scores(logins).select("seq", "score")))]
+    assert min(scores[len(ordinary) :]) > max(scores[: len(ordinary)]) + 3
+
+
+def test_login_scores_find_the_attacks_that_analysts_confirmed(spark, shop_dir):
+    scored = learned.login_anomaly_scores(spark, shop_dir).select("seq", "score")
+    scores = dict(tuples(scored))
+    reviews = duck_rows(shop_dir, "SELECT attack, login_seq FROM login_reviews WHERE attack IS NOT NULL")
+    assert roc_auc([(attack, scores[seq]) for attack, seq in reviews if seq in scores]) >= 0.95
+    longest_attack = duck_rows(shop_dir, f"SELECT seq FROM {duck.LOGINS} QUALIFY user_id = mode(user_id) OVER ()")
+    assert np.median([scores[seq] for seq, in longest_attack]) > np.quantile(list(scores.values()), 0.9)
+    assert final_plan(scored).count("login_log") == 1
+
+
+@pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
+def test_every_login_gets_a_finite_score(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    scores = tuples(learned.login_anomaly_scores(spark, data_dir).select("seq", "score"))
+    assert sorted(row[:1] for row in scores) == duck_rows(data_dir, f"SELECT seq FROM {duck.LOGINS} ORDER BY seq")
+    assert all(0 <= score < math.inf for _, score in scores)
