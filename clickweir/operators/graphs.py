@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from clickweir.operators.frames import side_by_side
 from clickweir.operators.joins import lookup
-from clickweir.session import materialize
+from clickweir.session import materialize, materialized
 
 HUB = -1
 STEPS_PER_CHECKPOINT = 5
 
 
+@materialized
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each end of the undirected ``edges`` (integers ``a``, ``b``), loops too.
 
@@ -43,24 +44,28 @@ def _merge_with_neighbour(edges: DataFrame, salt: str) -> DataFrame:
     return lookup(hooks, hooks.toDF("hook", "component"), ["hook"]).drop("hook")
 
 
+@materialized
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """``node``, ``hops`` and the smallest nearest ``source`` of every node that ``sources`` can reach.
 
     Two nodes are one hop apart if ``memberships`` (``node``, ``group``) puts them in one group. The search
-    steps from nodes to groups and back, so the members of a large group are never paired.
+    steps from nodes to groups and back, so the members of a large group are never paired. Each hop hands on
+    only the memberships of nodes that are not yet settled, with a ``source`` on those it has just reached.
     """
-    memberships = materialize(memberships.distinct())
-    levels = [materialize(sources.select("node", F.col("node").alias("source")).distinct())]
+    starts = materialize(sources.select("node", F.col("node").alias("source")).distinct())
+    pending = materialize(lookup(memberships.distinct(), starts, ["node"], "left"))
+    levels, is_reached = [starts], F.col("source").isNotNull()
     while not levels[-1].isEmpty():
-        groups = lookup(memberships, levels[-1], ["node"]).groupBy("group").agg(F.min("source").alias("source"))
-        nodes = lookup(memberships, groups, ["group"]).groupBy("node").agg(F.min("source").alias("source"))
-        # In an undirected graph, a level's neighbours that are not new lie in that level or the one before.
-        known = reduce(DataFrame.unionByName, levels[-2:])
-        levels.append(materialize(nodes.join(known, "node", "left_anti")))
+        offers = pending.where(is_reached).groupBy("group").agg(F.min("source").alias("source"))
+        rest = pending.where(~is_reached).drop("source")
+        levels.append(materialize(lookup(rest, offers, ["group"]).groupBy("node").agg(F.min("source").alias("source"))))
+        unvisited = lookup(rest, offers, ["group"], "left_anti")
+        pending = materialize(lookup(unvisited, levels[-1], ["node"], "left"))
     with_hops = (level.select("node", F.lit(hops).alias("hops"), "source") for hops, level in enumerate(levels))
     return reduce(DataFrame.unionByName, with_hops)
 
 
+@materialized
 def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) -> DataFrame:
     """``node``, ``weight_in``, ``weight_out`` and ``score`` after ``steps`` steps of weighted PageRank.
 
