@@ -1,8 +1,9 @@
 """Waits that are anchored at the event which opens them, such as a burst of failures or an unpaid order.
 
 Whether an event opens a wait depends on every wait before it, so neither windows nor sessions express
-this. But each event can work out alone which event would open the *next* wait if it opened one itself.
-The true openers are then the chain of these pointers from a key's first event. The chain is followed in
+this. A key's events are first cut into stretches wherever no wait can be open. Nearly all stretches are
+short and are folded event by event. In a long one, each event works out alone which event would open the
+*next* wait if it opened one itself. The true openers are the chain of these pointers, which is followed in
 chunks of bounded size, so an attack that never pauses still runs in parallel.
 """
 
@@ -12,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.functions.times import floor_div
-from clickweir.operators.timeline import Timeline, count_before, previous, upcoming
+from clickweir.operators.timeline import Timeline, count_before, max_before, previous, upcoming
 from clickweir.session import materialize
 
-CHUNK_ROWS = 1024
+CHUNK_ROWS = 4096
+EVENT = ["ts", "seq", "side", "deadline"]
 
 
 def anchored_waits(events: DataFrame, keys: Sequence[str], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -26,10 +28,54 @@ def anchored_waits(events: DataFrame, keys: Sequence[str], chunk_rows: int = CHU
     used up. A row has the opener's keys, ``ts``, ``seq``, ``side`` and ``deadline``; ``size`` and ``last_ts``
     of the events in the wait; and ``ended_ts``, the time of the ending event or null if the wait expired.
     """
+    starts = F.coalesce(F.col("ts") > F.col("horizon"), F.lit(True))
+    stretch = F.when(starts, F.col("index")).otherwise(F.col("stretch"))
+    stretches = materialize(
+        Timeline.of(events.select(*keys, *EVENT), keys)
+        .scan(index=count_before(), horizon=max_before(F.col("deadline")))
+        .scan(stretch=previous(F.when(starts, F.col("index"))))
+        .rows.where(~starts | F.col("deadline").isNotNull())
+        .groupBy(*keys, stretch.alias("stretch"), floor_div(F.col("index") - stretch, chunk_rows).alias("chunk"))
+        .agg(F.sort_array(F.collect_list(F.struct(*EVENT))).alias("events"))
+        .select(*keys, "events", ((F.col("chunk") > 0) | (F.size("events") == chunk_rows)).alias("is_long"))
+    )
+    waits = stretches.where(~F.col("is_long")).select(*keys, F.inline(_folded_waits(F.col("events"))))
+    long_stretches = stretches.where("is_long")
+    if long_stretches.isEmpty():
+        return waits
+    return waits.union(_chained_waits(long_stretches.select(*keys, F.inline("events")), keys, chunk_rows))
+
+
+def _folded_waits(events: Column) -> Column:
+    """The waits of one stretch. The state is the list of earlier waits and the latest one."""
+
+    def opened(event: Column) -> Column:
+        never = F.lit(None).cast("timestamp")
+        return event.withField("size", F.lit(1).cast("long")).withField("last_ts", event["ts"]).withField("ended_ts", never)
+
+    def step(state: Column, event: Column) -> Column:
+        wait = state["latest"]
+        is_open = wait["ended_ts"].isNull() & (event["ts"] <= wait["deadline"])
+        joined = wait.withField("size", wait["size"] + 1).withField("last_ts", event["ts"])
+        continued = F.when(event["side"] == wait["side"], joined).otherwise(wait.withField("ended_ts", event["ts"]))
+        afresh = state.withField("earlier", all_waits(state)).withField("latest", opened(event))
+        return F.when(is_open, state.withField("latest", continued)).otherwise(afresh)
+
+    def all_waits(state: Column) -> Column:
+        is_wait = state["latest"]["deadline"].isNotNull()
+        return F.when(is_wait, F.array_append(state["earlier"], state["latest"])).otherwise(state["earlier"])
+
+    first = opened(F.get(events, 0))
+    start = F.struct(F.array_repeat(first, 0).alias("earlier"), first.alias("latest"))
+    return F.aggregate(F.slice(events, 2, F.size(events)), start, step, all_waits)
+
+
+def _chained_waits(events: DataFrame, keys: Sequence[str], chunk_rows: int) -> DataFrame:
+    """The waits of stretches of any length."""
     side, place = F.col("side"), F.struct("ts", "seq")
     other = F.when(side, F.col("next_false")).otherwise(F.col("next_true"))
     indexed = (
-        Timeline.of(events.select(*keys, "ts", "seq", "side", "deadline"), keys)
+        Timeline.of(events, keys)
         .scan(index=count_before(), next_true=upcoming(F.when(side, place)), next_false=upcoming(F.when(~side, place)))
         .rows.withColumn("ender", F.when(other["ts"] <= F.col("deadline"), other))
     )
@@ -39,10 +85,7 @@ def anchored_waits(events: DataFrame, keys: Sequence[str], chunk_rows: int = CHU
         *keys,
         "index",
         (F.col("index") + used).alias("next"),
-        "ts",
-        "seq",
-        "side",
-        "deadline",
+        *EVENT,
         size.alias("size"),
         "last_ts",
         F.col("ender.ts").alias("ended_ts"),
