@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.functions.times import DAY, HOUR, SECOND, period_end, shift, utc_day
-from clickweir.operators.frames import stack
+from clickweir.operators.frames import side_by_side, stack
 from clickweir.operators.joins import lookup, nearest
 from clickweir.operators.sequences import numbered
 from clickweir.operators.similarity import similar_sets
@@ -31,15 +31,18 @@ def daily_clicks(clicks: DataFrame) -> DataFrame:
 def with_verdict(clicks: DataFrame, limit: int, counted: DataFrame | None = None) -> DataFrame:
     """The usable clicks with ``click_day`` and ``status``: kept up to the limit, warned once, then dropped.
 
-    ``counted`` holds the ``daily_clicks`` that happened before any of these.
+    ``counted`` holds the ``daily_clicks`` that happened before any of these. Only the clicks of users who go
+    over the limit are put in order.
     """
-    rows = numbered(_dated(clicks), QUOTA, "number")
-    number = F.col("number")
+    totals = daily_clicks(clicks).withColumn("earlier", F.lit(0))
     if counted is not None:
-        rows = lookup(rows, counted, QUOTA, "left")
-        number += F.coalesce("clicks", F.lit(0))
+        totals = side_by_side(QUOTA, totals, counted.withColumnRenamed("clicks", "earlier"))
+    offenders = materialize(totals.where(F.col("clicks") + F.col("earlier") > limit).drop("clicks"))
+    innocent = lookup(_dated(clicks), offenders, QUOTA, "left_anti").withColumn("status", F.lit(KEPT))
+    number = F.col("earlier") + F.col("number")
     status = F.when(number <= limit, KEPT).when(number == limit + 1, WARNED).otherwise(DROPPED)
-    return rows.withColumn("status", status).drop("number", "clicks")
+    judged = numbered(lookup(_dated(clicks), offenders, QUOTA), QUOTA, "number").withColumn("status", status)
+    return innocent.unionByName(judged.drop("earlier", "number"))
 
 
 def kept(judged: DataFrame) -> DataFrame:
