@@ -155,24 +155,38 @@ def channel_settlement_daily(
     )
 
 
-def receipt_offset_profile(orders: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Per provider, how far receipts lie from their closest payment, to judge the width of the band.
+def receipt_offset_profile(
+    orders: DataFrame, receipts: DataFrame, *, before: timedelta = BEFORE, after: timedelta = AFTER
+) -> DataFrame:
+    """Per provider, how far receipts miss the band around their closest payment, to judge its width.
 
-    Offsets are binned by powers of two on either side of zero. ``covered_share`` is the share of the
-    provider's receipts that lie no further from zero than the bin does.
+    ``timing`` is ``in_time``, ``early``, ``late`` or ``no_payment``. Outside the band, the bins double in width
+    from its edges. ``covered_share`` is the share of all the provider's receipts that lie in the band or, on the
+    bin's side only, no further out than the bin. It is null for those without a payment, which no band covers.
     """
-    offset = F.col("nearest_offset_s")
-    inner = F.signum(offset).cast("long") * F.pow(2, F.length(F.bin(F.abs(offset))) - 1).cast("long")
-    outer = 2 * F.col("inner") - F.signum("inner").cast("long")
+    offset, first, last = F.col("nearest_offset_s"), -(before // SECOND), after // SECOND
+    timing = F.when(F.col("in_time"), "in_time").when(offset < 0, "early").when(offset > 0, "late").otherwise("no_payment")
+    miss = F.when(~F.col("in_time"), F.greatest(first - offset, offset - last))
+    bins = (
+        _timed_receipts(orders, receipts, before, after)
+        .groupBy("pay_channel", timing.alias("timing"), F.pow(2, F.length(F.bin(miss)) - 1).cast("long").alias("near"))
+        .agg(F.count("*").alias("receipts"))
+    )
+
+    def by_timing(**values: Column | int) -> Column:
+        return F.coalesce(*(F.when(F.col("timing") == name, value) for name, value in values.items()))
+
     # A provider has fewer than a hundred bins.
-    provider = Window.partitionBy("pay_channel")
-    covered = F.sum("count").over(provider.orderBy(F.abs("inner"))) / F.sum("count").over(provider)
-    return (
-        having(_timed_receipts(orders, receipts, ZERO, ZERO), "nearest_offset_s")
-        .groupBy("pay_channel", inner.alias("inner"))
-        .count()
-        .select("pay_channel", F.least("inner", outer), F.greatest("inner", outer), "count", covered)
-        .toDF("pay_channel", "from_offset_s", "to_offset_s", "receipts", "covered_share")
+    provider, near, far = Window.partitionBy("pay_channel"), F.col("near"), 2 * F.col("near") - 1
+    in_band = F.coalesce(F.sum(by_timing(in_time=F.col("receipts"))).over(provider), F.lit(0))
+    widened = in_band + F.sum("receipts").over(Window.partitionBy("pay_channel", "timing").orderBy("near"))
+    return bins.select(
+        "pay_channel",
+        "timing",
+        by_timing(early=first - far, in_time=first, late=last + near).alias("from_offset_s"),
+        by_timing(early=first - near, in_time=last, late=last + far).alias("to_offset_s"),
+        "receipts",
+        (by_timing(early=widened, in_time=in_band, late=widened) / F.sum("receipts").over(provider)).alias("covered_share"),
     )
 
 

@@ -126,17 +126,22 @@ def channel_settlement_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECEIPT_OFFSET_PROFILE_SQL = f"""
-    WITH bins (from_offset_s, to_offset_s, distance) AS (
-        SELECT 0, 0, -1
-        UNION ALL SELECT 1 << k, (2 << k) - 1, k FROM range(40) powers (k)
-        UNION ALL SELECT 1 - (2 << k), -(1 << k), k FROM range(40) powers (k)
+    WITH bins (timing, from_offset_s, to_offset_s) AS (
+        SELECT 'in_time', -3, 5
+        UNION ALL SELECT 'late', 5 + (1 << k), 4 + (2 << k) FROM range(40) powers (k)
+        UNION ALL SELECT 'early', -2 - (2 << k), -3 - (1 << k) FROM range(40) powers (k)
+    ), offsets AS (
+        SELECT pay_channel, if(fits, 0, nearest_offset_s) AS offset_s
+        FROM (SELECT r.seq, pay_channel, {IN_TIME} AS fits, {NEAREST_OFFSET}
+              FROM {RECEIVED} r LEFT JOIN {PAID} p USING (tx_id) GROUP BY ALL)
     )
-    SELECT pay_channel, from_offset_s, to_offset_s, count(*) AS receipts,
-           sum(count(*)) OVER (PARTITION BY pay_channel ORDER BY distance)
-           / sum(count(*)) OVER (PARTITION BY pay_channel) AS covered_share
-    FROM (SELECT r.seq, pay_channel, {NEAREST_OFFSET} FROM {RECEIVED} r JOIN {PAID} p USING (tx_id) GROUP BY ALL)
-    JOIN bins ON nearest_offset_s BETWEEN from_offset_s AND to_offset_s
-    GROUP BY pay_channel, from_offset_s, to_offset_s, distance
+    SELECT *, (
+        SELECT count(*) FILTER (o.offset_s BETWEEN least(b.from_offset_s, -3) AND greatest(b.to_offset_s, 5))
+               / nullif(count(*), 0)
+        FROM offsets o WHERE o.pay_channel IS NOT DISTINCT FROM b.pay_channel AND b.timing <> 'no_payment'
+    ) AS covered_share
+    FROM (SELECT pay_channel, coalesce(timing, 'no_payment') AS timing, from_offset_s, to_offset_s, count(*) AS receipts
+          FROM offsets LEFT JOIN bins ON offset_s BETWEEN from_offset_s AND to_offset_s GROUP BY ALL) b
 """
 
 
