@@ -4,7 +4,7 @@ import argparse
 import inspect
 import re
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from clickweir.functions.times import DAY, HOUR, MILLISECOND, MINUTE, SECOND
 from clickweir.jobs import BATCH_JOBS, INPUTS, LIVE_JOBS, run_batch
 from clickweir.session import get_session
 from clickweir.sources.lines import INPUT_FORMATS, PARQUET
+from clickweir.sources.logs import Period
 from clickweir.sources.tables import Output, Table
 from clickweir.sources.topics import topic_publish
 from clickweir.streaming.run import MODES, LiveRun
@@ -84,6 +85,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = add(job, _start_batch)
         command.add_argument("--output", required=True, help="folder of the result tables")
         command.add_argument("--input-format", choices=INPUT_FORMATS, default=PARQUET)
+        command.add_argument("--since", type=datetime.fromisoformat, help="first event time to read, in UTC")
+        command.add_argument("--until", type=datetime.fromisoformat, help="first event time not to read")
     for job in LIVE_JOBS:
         command = add(job, _start_live)
         command.add_argument("--output", required=True, help="folder of the result tables and the checkpoint")
@@ -101,7 +104,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _start_batch(job: Callable, spark: SparkSession, options: dict) -> None:
     output, input_format = Output(spark, options.pop("output")), options.pop("input_format")
-    run_batch(job, output, options, input_format)
+    period = Period(options.pop("since"), options.pop("until"))
+    run_batch(job, output, options, input_format, period)
 
 
 def _start_live(job: Callable, spark: SparkSession, options: dict) -> None:

@@ -14,6 +14,13 @@ def strict_integer(text: Column, sql_type: str) -> Column:
     return F.when(text.rlike(INTEGER), text.try_cast(sql_type))
 
 
+def strict_field(text: Column, sql_type: str) -> Column:
+    """A string as it is, a boolean from exactly ``true`` or ``false``, or else a ``strict_integer``."""
+    if sql_type == "boolean":
+        return F.when(text.isin("true", "false"), text == "true")
+    return text if sql_type == "string" else strict_integer(text, sql_type)
+
+
 def log_time(text: Column, time_zone: str = "UTC") -> Column:
     """A web server's time stamp, read as wall-clock time in ``time_zone``. Two-digit years mean 20yy."""
 

@@ -9,7 +9,7 @@ from clickweir.sources import logs
 from clickweir.sources.lines import PARQUET
 from clickweir.sources.tables import Output
 from clickweir.streaming import ads as live_ads
-from clickweir.streaming import ingest
+from clickweir.streaming import feeds, ingest
 from clickweir.streaming import items as live_items
 from clickweir.streaming import logins as live_logins
 from clickweir.streaming import marketing as live_marketing
@@ -48,6 +48,8 @@ BATCH_JOBS = [
     pages.late_page_requests,
     pages.heavy_pages_approx,
     pages.page_navigation_rank,
+    pages.page_engagement_daily,
+    pages.frequent_page_paths,
     visitors.unique_visitors,
     visitors.unique_visitors_bloom,
     visitors.running_visitor_counts,
@@ -94,6 +96,7 @@ BATCH_JOBS = [
     risk.blacklist_exposure_hops,
     site.hourly_site_overview,
     site.feed_disorder_audit,
+    site.late_rows_by_disorder,
     site.csv_ingest_rejects,
     abuse.abusive_account_scores,
     abuse.rescore_accounts,
@@ -116,6 +119,7 @@ LIVE_JOBS = [
     live_visitors.unique_visitors_bloom_upsert,
     live_visitors.daily_visitors_approx_stream,
     live_shoppers.abandoned_carts_stream,
+    live_shoppers.cart_conversion_stream,
     live_shoppers.behavior_dedup_stream,
     live_marketing.marketing_by_channel_stream,
     live_marketing.marketing_total_stream,
@@ -128,6 +132,7 @@ LIVE_JOBS = [
     live_orders.order_status_stream,
     live_payments.tx_reconcile_stream,
     live_payments.tx_interval_match_stream,
+    feeds.feed_resequence_stream,
     ingest.csv_ingest,
     ingest.access_log_ingest,
     ingest.topic_ingest_merge,
@@ -142,14 +147,20 @@ STATUS_TABLES = {
 }
 
 
-def run_batch(job: Callable, output: Output, arguments: Mapping[str, object], input_format: str = PARQUET) -> None:
+def run_batch(
+    job: Callable,
+    output: Output,
+    arguments: Mapping[str, object],
+    input_format: str = PARQUET,
+    period: logs.Period = logs.ALL_TIME,
+) -> None:
     """Run a batch job whose inputs are given as paths among its ``arguments``. A rerun replaces the result.
 
     The result goes to a table with the job's name, or to one table per status. A job with several results
-    takes ``output`` and stores them itself.
+    takes ``output`` and stores them itself. The job sees its logs as if they held only the events of ``period``.
     """
     arguments = {
-        name: INPUTS[name].read(output.spark, value, input_format) if name in INPUTS else value
+        name: INPUTS[name].read(output.spark, value, input_format, period) if name in INPUTS else value
         for name, value in arguments.items()
     }
     if "output" in inspect.signature(job).parameters:

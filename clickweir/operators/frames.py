@@ -3,10 +3,15 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of ``parts``, with null in the columns that a part lacks."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -2,16 +2,19 @@
 
 import math
 from datetime import timedelta
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.functions.reports import PAGE_LINE, leaderboard_text
-from clickweir.functions.times import HOUR, MICROSECOND, MINUTE, SECOND, period_end, shift
+from clickweir.functions.times import HOUR, MICROSECOND, MINUTE, SECOND, period_end, seconds_between, shift, utc_day
 from clickweir.operators.arrival import with_watermark
 from clickweir.operators.graphs import page_rank
+from clickweir.operators.paths import frequent_paths
 from clickweir.operators.ranking import top_n, top_n_per_window
 from clickweir.operators.sequences import adjacent
+from clickweir.operators.timeline import Timeline, count_before, previous, upcoming
 from clickweir.operators.windows import (
     Sliding,
     count_spans,
@@ -167,3 +170,62 @@ def page_navigation_rank(
     )
     scores = page_rank(visits.select(F.col("url").alias("node")), materialize(moves), steps, damping)
     return scores.toDF("url", "moves_in", "moves_out", "score")
+
+
+def page_engagement_daily(requests: DataFrame, *, gap: timedelta = 30 * MINUTE) -> DataFrame:
+    """Per day and page: how often visits enter, leave and bounce there, and how long they stay.
+
+    A visit is the requests of one address up to a pause of more than ``gap``. Midnight does not end it.
+    """
+    is_entry, is_exit = F.col("is_entry"), F.col("dwell_s").isNull()
+    return (
+        _in_visits(requests, gap)
+        .groupBy(utc_day("ts").alias("request_day"), "url")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_distinct("visit").alias("visits"),
+            F.count_if(is_entry).alias("entries"),
+            F.count_if(is_exit).alias("exits"),
+            F.count_if(is_entry & is_exit).alias("bounces"),
+            F.avg("dwell_s").alias("mean_dwell_s"),
+        )
+    )
+
+
+def frequent_page_paths(
+    requests: DataFrame, *, gap: timedelta = 30 * MINUTE, min_visits: int = 5, min_share: float = 0.001
+) -> DataFrame:
+    """Every route of two or more pages, however long, that at least ``min_visits`` and ``min_share`` of visits take.
+
+    Requesting the same page again is no step.
+    """
+    steps = materialize(_in_visits(requests, gap).where("is_step").select("visit", "step", "url", "is_entry"))
+    visits = steps.where("is_entry").count()
+    needed = max(min_visits, math.ceil(Fraction(str(min_share)) * visits))
+    paths = frequent_paths(steps.drop("is_entry").toDF("sequence", "position", "value"), needed)
+    return paths.where(F.size("path") > 1).select(
+        F.array_join("path", " ").alias("path"),
+        F.size("path").alias("path_length"),
+        F.col("support").alias("visits"),
+        (F.col("support") / max(visits, 1)).alias("visit_share"),
+    )
+
+
+def _in_visits(requests: DataFrame, gap: timedelta) -> DataFrame:
+    """Each request with its ``visit``, the seconds to the visit's next request, and its place among changes of page."""
+    is_entry = F.col("last").isNull() | (F.col("ts") > shift("last.ts", gap))
+    is_step = is_entry | (F.col("url") != F.col("last.url"))
+    return (
+        Timeline.of(materialize(requests.select("ip", "ts", "seq", "url")), ["ip"])
+        .scan(last=previous(F.struct("ts", "url")), next_ts=upcoming(F.col("ts")))
+        .scan(entries=count_before(is_entry), step=count_before(is_step))
+        .rows.select(
+            "ts",
+            "url",
+            F.struct("ip", (F.col("entries") + is_entry.cast("int")).alias("number")).alias("visit"),
+            is_entry.alias("is_entry"),
+            is_step.alias("is_step"),
+            "step",
+            F.when(F.col("next_ts") <= shift("ts", gap), seconds_between("ts", "next_ts")).alias("dwell_s"),
+        )
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.times import HOUR, MINUTE
 from clickweir.operators.sequences import adjacent, followed_by, funnel, with_session_start
+from clickweir.operators.windows import Sliding, each_window
 from clickweir.plans.events import ACTIONS, BUY, CART, FAVOURITE, VIEW, action_counts, did, having
 
 USER_ITEM = ["user_id", "item_id"]
@@ -57,6 +58,22 @@ def abandoned_carts(behavior: DataFrame, *, within: timedelta = 15 * MINUTE) ->
     return cart_reminders(unbought_carts(behavior, within))
 
 
+def cart_conversion(spans: DataFrame, windows: Sliding) -> DataFrame:
+    """From spans of carts and purchases, per window and category: who carted, who bought, and who did both."""
+    shoppers = each_window(spans, windows).groupBy("window_end", "category_id", "user_id")
+    carted, bought = F.col("carted"), F.col("bought")
+    return (
+        shoppers.agg(F.bool_or(did(CART)).alias("carted"), F.bool_or(did(BUY)).alias("bought"))
+        .groupBy("window_end", "category_id")
+        .agg(
+            F.count_if(carted).alias("cart_users"),
+            F.count_if(bought).alias("buyers"),
+            F.count_if(carted & bought).alias("converted"),
+        )
+        .withColumn("conversion", F.try_divide("converted", "cart_users"))
+    )
+
+
 def purchase_funnel(behavior: DataFrame) -> DataFrame:
     """Per category, the users who viewed, then carted or favoured, then bought."""
     stages = {"viewers": did(VIEW), "interested": did(CART, FAVOURITE), "buyers": did(BUY)}

@@ -3,14 +3,24 @@
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from clickweir.functions.times import HOUR, period_end
+from clickweir.functions.times import HOUR, MINUTE, SECOND, micros, period_end
 from clickweir.operators.arrival import with_latest_seen
 from clickweir.operators.frames import side_by_side, stack
+from clickweir.operators.windows import Sliding
 from clickweir.plans.ads import DAILY_LIMIT, kept, with_verdict
 from clickweir.plans.events import VIEW, action_counts, did, having
 from clickweir.plans.logins import failed
 from clickweir.plans.orders import CREATE, is_type
 from clickweir.sources import logs
+from clickweir.session import materialize
+
+# The default windows of the live jobs on each log that has any.
+LIVE_WINDOWS = {
+    logs.BEHAVIOR.name: Sliding(HOUR, 5 * MINUTE),
+    logs.ACCESS.name: Sliding(10 * MINUTE, 5 * SECOND),
+    logs.MARKETING.name: Sliding(HOUR, 5 * SECOND),
+    logs.AD_CLICKS.name: Sliding(HOUR, 5 * SECOND),
+}
 
 
 def hourly_site_overview(
@@ -76,6 +86,46 @@ def feed_disorder_audit(
     return all_feeds.join(audits, "id", "left").drop("id").fillna(0)
 
 
+def late_rows_by_disorder(
+    behavior: DataFrame,
+    requests: DataFrame,
+    marketing: DataFrame,
+    clicks: DataFrame,
+    logins: DataFrame,
+    orders: DataFrame,
+    receipts: DataFrame,
+    *,
+    tolerances_s: tuple[int, ...] = (0, 1, 3, 60),
+) -> DataFrame:
+    """For each tolerated disorder, the rows that would be late, and how many of their windows would still be open."""
+    feeds = {
+        logs.BEHAVIOR.name: behavior,
+        logs.ACCESS.name: requests,
+        logs.MARKETING.name: marketing,
+        logs.AD_CLICKS.name: clicks,
+        logs.LOGINS.name: logins,
+        logs.ORDERS.name: orders,
+        logs.RECEIPTS.name: receipts,
+    }
+    arrivals = stack(*(having(feed, "ts").select(F.lit(name).alias("log_name"), "seq", "ts") for name, feed in feeds.items()))
+    watermark = F.timestamp_micros(F.unix_micros("latest_seen") - F.col("tolerance_s").cast("long") * micros(SECOND))
+    open_windows = (
+        F.when(
+            F.col("log_name") == name,
+            F.greatest(windows.last_started_by("ts") - windows.first_ending_after("watermark_ts") + 1, F.lit(0)),
+        )
+        for name, windows in LIVE_WINDOWS.items()
+    )
+    return (
+        with_latest_seen(materialize(arrivals), ["log_name"])
+        .where(F.col("ts") < F.col("latest_seen"))
+        .withColumn("tolerance_s", F.explode(F.lit(list(tolerances_s))))
+        .select("log_name", "tolerance_s", "seq", "ts", watermark.alias("watermark_ts"))
+        .where(F.col("ts") < F.col("watermark_ts"))
+        .withColumn("open_windows", F.coalesce(*open_windows).cast("int"))
+    )
+
+
 def csv_ingest_rejects(lines: DataFrame) -> DataFrame:
     """Every CSV line that cannot be loaded, with the first rule it breaks, for its sender to repair."""
     return having(lines, "reason").select("seq", "feed", "line", "reason")

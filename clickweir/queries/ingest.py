@@ -10,8 +10,8 @@ from clickweir.queries.folders import load, new_output, replay, table_path
 from clickweir.session import scratch_folder
 from clickweir.sources import topics
 from clickweir.sources.logs import ACCESS, FEED_LINES, FEEDS, REQUEST_TOKENS
-from clickweir.streaming import ingest
-from clickweir.streaming.run import REJECTS
+from clickweir.streaming import feeds, ingest
+from clickweir.streaming.run import LATE, REJECTS
 
 JUDGED_LINES = f"""(
     SELECT *, CASE WHEN width IS NULL THEN 'unknown_feed' WHEN coalesce(line, '') = '' THEN 'empty'
@@ -98,3 +98,25 @@ def topic_ingest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table after consuming all records."""
     landed = replay(spark, data_dir, ingest.topic_ingest_merge, "topic_records").read("records")
     return landed.select(*topics.RECORD_KEY, "payload", "appended_ts")
+
+
+RESEQUENCED_LINES_SQL = f"""
+    WITH timed AS (
+        SELECT seq, feed, line, CASE WHEN t BETWEEN 0 AND 4102444799 THEN t END AS t FROM {JUDGED_LINES}
+    ), judged AS (
+        SELECT feed, row_number() OVER arrivals AS line_no, line, {duck.stamp("t")} AS ts,
+               CASE WHEN t IS NULL THEN 'no_time'
+                    WHEN max(t) OVER arrivals - t > if(feed IN ('behavior', 'ad_click'), 0, 3) THEN 'late'
+                    ELSE 'released' END AS status
+        FROM timed WINDOW arrivals AS (PARTITION BY feed ORDER BY seq)
+    )
+    SELECT *, CASE WHEN status = 'released' THEN row_number() OVER (PARTITION BY feed, status ORDER BY ts, line_no) END
+              AS release_no
+    FROM judged
+"""
+
+
+def feed_resequence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CSV line with its number on arrival, its fate, and its number in order of time if it was released."""
+    output = replay(spark, data_dir, feeds.feed_resequence_stream, FEED_LINES.name)
+    return stack(output.read(feeds.RELEASED), output.read(LATE, feeds.NO_TIME))

@@ -90,3 +90,42 @@ PAGE_NAVIGATION_RANK_SQL = f"""
 def page_navigation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each URL is to visitors' paths."""
     return pages.page_navigation_rank(load(spark, data_dir, ACCESS))
+
+
+VISITED = f"""(
+    SELECT *, sum(starts) OVER (ORDER BY ip, t, seq) AS visit
+    FROM (SELECT *, CAST(coalesce(t - lag(t) OVER (PARTITION BY ip ORDER BY t, seq) > 1800, true) AS INTEGER) AS starts
+          FROM {REQUESTS})
+)"""
+PAGE_ENGAGEMENT_SQL = f"""
+    SELECT {duck.day()} AS request_day, url, count(*) AS requests, count(DISTINCT visit) AS visits,
+           count(*) FILTER (starts = 1) AS entries, count(*) FILTER (dwell IS NULL) AS exits,
+           count(*) FILTER (starts = 1 AND dwell IS NULL) AS bounces, avg(dwell) AS mean_dwell_s
+    FROM (SELECT *, lead(t) OVER (PARTITION BY visit ORDER BY t, seq) - t AS dwell FROM {VISITED}) GROUP BY ALL
+"""
+
+
+def page_engagement_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries, exits, bounces and time spent, per day and page."""
+    return pages.page_engagement_daily(load(spark, data_dir, ACCESS))
+
+
+FREQUENT_PAGE_PATHS_SQL = f"""
+    WITH RECURSIVE steps AS MATERIALIZED (
+        SELECT visit, url, row_number() OVER (ORDER BY visit, t, seq) AS step, max(visit) OVER () AS all_visits
+        FROM (SELECT * FROM {VISITED} QUALIFY url IS DISTINCT FROM lag(url) OVER (PARTITION BY visit ORDER BY t, seq))
+    ), paths AS (
+        SELECT visit, step, url AS path, 1 AS path_length, all_visits FROM steps
+        UNION ALL
+        SELECT s.visit, s.step, p.path || ' ' || s.url, p.path_length + 1, s.all_visits
+        FROM paths p JOIN steps s ON s.visit = p.visit AND s.step = p.step + 1
+        QUALIFY count(DISTINCT s.visit) OVER (PARTITION BY p.path, s.url) >= greatest(5, s.all_visits / 1000)
+    )
+    SELECT path, path_length, count(DISTINCT visit) AS visits, visits / any_value(all_visits) AS visit_share
+    FROM paths WHERE path_length > 1 GROUP BY path, path_length
+"""
+
+
+def frequent_page_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes that at least five visits and a thousandth of all visits take."""
+    return pages.frequent_page_paths(load(spark, data_dir, ACCESS))

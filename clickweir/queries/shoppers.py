@@ -100,3 +100,22 @@ USER_SESSIONS_SQL = f"""
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary per visit, cut at pauses of more than half an hour."""
     return shoppers.user_sessions(load(spark, data_dir, BEHAVIOR))
+
+
+ARRIVING_ACTIONS = f"""(
+    SELECT * FROM (SELECT *, max(t) OVER {duck.EARLIER_ARRIVALS} AS watermark FROM {duck.BEHAVIOR})
+    WHERE behavior IN ('cart', 'buy') AND user_id IS NOT NULL AND category_id IS NOT NULL AND t IS NOT NULL
+)"""
+CART_CONVERSION_SQL = f"""
+    SELECT {duck.stamp("w")} AS window_end, category_id, count(*) FILTER (carted) AS cart_users,
+           count(*) FILTER (bought) AS buyers, count(*) FILTER (carted AND bought) AS converted,
+           converted / nullif(cart_users, 0) AS conversion
+    FROM (SELECT w, category_id, user_id, bool_or(behavior = 'cart') AS carted, bool_or(behavior = 'buy') AS bought
+          FROM {duck.windowed(ARRIVING_ACTIONS, 3600, 300)} WHERE watermark IS NULL OR watermark < w GROUP BY ALL)
+    GROUP BY w, category_id
+"""
+
+
+def cart_conversion_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every five minutes, the share of the last hour's cart users in each category who also bought there."""
+    return replay(spark, data_dir, live.cart_conversion_stream, BEHAVIOR.name).read("conversion")

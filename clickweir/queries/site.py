@@ -6,7 +6,7 @@ from clickweir.plans import risk, site
 from clickweir.queries import duck
 from clickweir.queries.folders import load_all
 from clickweir.queries.logins import LOGIN_FAIL_PAIRS_SQL
-from clickweir.sources.logs import AD_CLICKS, BEHAVIOR, LOGINS, MARKETING, ORDERS, RECEIPTS
+from clickweir.sources.logs import ACCESS, AD_CLICKS, BEHAVIOR, LOGINS, MARKETING, ORDERS, RECEIPTS
 
 ALL_EVENTS = " UNION ALL BY NAME ".join(
     f"SELECT '{log.name}' AS log_name, * FROM {duck.timed(log.name)}"
@@ -54,6 +54,34 @@ def feed_disorder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return site.feed_disorder_audit(*feeds)
 
 
+LATE_ROWS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS log_name, tolerance_s, seq, epoch_ms(ms) AS ts, epoch_ms(watermark) AS watermark_ts,
+           len([back FOR back IN range(0, {size}, {slide})
+                IF 1000 * ({duck.floored(slide, "ms / 1000")} + {size} - back) > watermark]) AS open_windows
+    FROM (SELECT *, latest - 1000 * tolerance_s AS watermark
+          FROM (SELECT seq, ms, max(ms) OVER {duck.EARLIER_ARRIVALS} AS latest FROM {rows}),
+               (VALUES (0), (1), (3), (60)) tolerances (tolerance_s))
+    WHERE ms < watermark
+    """
+    for name, rows, size, slide in [
+        (MARKETING.name, duck.MARKETING, 3600, 5),
+        (ACCESS.name, f"(SELECT seq, t * 1000 AS ms FROM {duck.ACCESS_LINES} WHERE url <> '')", 600, 5),
+        *(
+            (log.name, f"(SELECT seq, t * 1000 AS ms FROM {duck.timed(log.name)})", size, slide)
+            for log, size, slide in [(BEHAVIOR, 3600, 300), (AD_CLICKS, 3600, 5)]
+            + [(log, "NULL::BIGINT", 1) for log in (LOGINS, ORDERS, RECEIPTS)]
+        ),
+    ]
+)
+
+
+def late_rows_by_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all seven logs that are late under a tolerance of 0, 1, 3 or 60 seconds."""
+    feeds = load_all(spark, data_dir, BEHAVIOR, ACCESS, MARKETING, AD_CLICKS, LOGINS, ORDERS, RECEIPTS)
+    return site.late_rows_by_disorder(*feeds)
+
+
 USER_RISK_PROFILE_SQL = f"""
     SELECT user_id, count(*) FILTER (number = 101) AS blacklist_warnings,
            count(*) FILTER (number > 100) AS dropped_clicks, count(first_seq) AS fail_pairs,

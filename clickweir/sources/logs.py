@@ -4,14 +4,14 @@ An event has ``seq`` (its place in the arrival order, which breaks ties), the lo
 """
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.functions.parsing import log_time, strict_integer
+from clickweir.functions.parsing import log_time, strict_field
 from clickweir.functions.times import MILLISECOND, SECOND, from_epoch
 from clickweir.operators.frames import with_column_once
 from clickweir.sources.lines import PARQUET, read_files, with_seq
@@ -23,6 +23,26 @@ CSV_TIME_END = timedelta(seconds=4_102_444_800)
 REQUEST_TOKENS = {"ip": 0, "user_id": 1, "ts": 3, "method": 5, "url": 6}
 
 
+@dataclass(frozen=True)
+class Period:
+    """The event times from ``since`` up to but excluding ``until``. Either end may be open; naive ones are UTC."""
+
+    since: datetime | None = None
+    until: datetime | None = None
+
+    def holds(self, count: Column, unit: timedelta) -> Column:
+        """Whether a time in ``unit``s after the epoch is in the period, as comparisons that can reach the scan."""
+
+        def first_count_from(moment: datetime) -> int:
+            return -((datetime.fromtimestamp(0, UTC) - moment.replace(tzinfo=moment.tzinfo or UTC)) // unit)
+
+        started = F.lit(True) if self.since is None else count >= first_count_from(self.since)
+        return started if self.until is None else started & (count < first_count_from(self.until))
+
+
+ALL_TIME = Period()
+
+
 @dataclass(frozen=True)
 class EventLog:
     """A log stored as Parquet, or as headerless CSV lines with ``fields`` in order and the time last."""
@@ -39,13 +59,14 @@ class EventLog:
     def schema(self) -> str:
         return ", ".join(f"{name} {sql_type}" for name, sql_type in ({"seq": "bigint"} | self.layout).items())
 
-    def read(self, spark: SparkSession, path: str, input_format: str = PARQUET) -> DataFrame:
+    def read(self, spark: SparkSession, path: str, input_format: str = PARQUET, period: Period = ALL_TIME) -> DataFrame:
         """Stored events. A bad CSV line fails the job; the ``csv_ingest`` job quarantines them instead."""
         events = self.decode(read_files(spark, path, input_format, self.schema))
         if input_format != PARQUET:
             complaint = F.format_string("%s in %s: %s", "reason", "origin.file_path", "line")
             events = with_seq(events.where(F.assert_true(F.col("reason").isNull(), complaint).isNull()))
-        return events.select("seq", *self.fields, "ts")
+        in_period = period.holds(F.col(self.time_field), TIME_UNITS[self.time_field])
+        return events.where(in_period).select("seq", *self.fields, "ts")
 
     def decode(self, raw: DataFrame) -> DataFrame:
         """Add the typed fields, ``reason``, which says why a line is unusable, and for the other rows ``ts``."""
@@ -66,23 +87,32 @@ class EventLog:
     def csv_fault(self, parts: Column) -> Column:
         """The first rule broken by a ``line`` that was split into ``parts``, or null."""
         values = self._csv_values(parts)
-        numbers = [values[name] for name, sql_type in self.layout.items() if sql_type != "string"]
-        last_time = CSV_TIME_END // TIME_UNITS[self.time_field] - 1
+        # An empty boolean is an undecided one.
+        unreadable = (
+            values[name].isNull() & (F.lit(sql_type != "boolean") | (F.get(parts, at) != ""))
+            for at, (name, sql_type) in enumerate(self.layout.items())
+            if sql_type != "string"
+        )
         return (
             F.when(F.col("line").isNull() | (F.col("line") == ""), "empty")
             .when(F.size(parts) < len(self.layout), "too_few_fields")
-            .when(reduce(or_, (number.isNull() for number in numbers)), "bad_number")
-            .when(~values[self.time_field].between(0, last_time), "bad_time")
+            .when(reduce(or_, unreadable), "bad_number")
+            .when(~self._is_plausible(values[self.time_field]), "bad_time")
         )
 
+    def csv_time(self, line: Column) -> Column:
+        """The time of a line whatever its other fields, or null if it has none that is valid."""
+        count = self._csv_values(F.split(line, ","))[self.time_field]
+        return from_epoch(F.when(self._is_plausible(count), count), TIME_UNITS[self.time_field])
+
+    def _is_plausible(self, count: Column) -> Column:
+        return count.between(0, CSV_TIME_END // TIME_UNITS[self.time_field] - 1)
+
     def _ts(self) -> Column:
         return from_epoch(F.col(self.time_field), TIME_UNITS[self.time_field])
 
     def _csv_values(self, parts: Column) -> dict[str, Column]:
-        return {
-            name: F.get(parts, at) if sql_type == "string" else strict_integer(F.get(parts, at), sql_type)
-            for at, (name, sql_type) in enumerate(self.layout.items())
-        }
+        return {name: strict_field(F.get(parts, at), kind) for at, (name, kind) in enumerate(self.layout.items())}
 
 
 @dataclass(frozen=True)
@@ -93,10 +123,11 @@ class AccessLog:
     name = "access_log"
     schema = "seq bigint, line string"
 
-    def read(self, spark: SparkSession, path: str, input_format: str = PARQUET) -> DataFrame:
+    def read(self, spark: SparkSession, path: str, input_format: str = PARQUET, period: Period = ALL_TIME) -> DataFrame:
         """The stored lines that are requests. The ``access_log_ingest`` job accounts for the others."""
         lines = self.decode(with_seq(read_files(spark, path, input_format, self.schema)))
-        return lines.where(F.col("reason").isNull()).select("seq", *REQUEST_TOKENS)
+        in_period = period.holds(F.unix_seconds("ts"), SECOND)
+        return lines.where(F.col("reason").isNull() & in_period).select("seq", *REQUEST_TOKENS)
 
     def decode(self, raw: DataFrame) -> DataFrame:
         """Add the request's fields and ``reason``: ``no_url``, ``bad_time`` or, for a request, null."""
@@ -132,8 +163,10 @@ class FeedLines:
     name = "feed_lines"
     schema = "seq bigint, feed string, line string"
 
-    def read(self, spark: SparkSession, path: str, input_format: str = PARQUET) -> DataFrame:
+    def read(self, spark: SparkSession, path: str, input_format: str = PARQUET, period: Period = ALL_TIME) -> DataFrame:
         """Every stored line with its verdict."""
+        if period != ALL_TIME:
+            raise ValueError("raw lines cannot be limited to a period, as the broken ones have no time")
         return with_seq(self.decode(read_files(spark, path, input_format, self.schema)))
 
     def decode(self, raw: DataFrame) -> DataFrame:

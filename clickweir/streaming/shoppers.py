@@ -4,12 +4,13 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from clickweir.functions.times import MILLISECOND, MINUTE, SECOND
+from clickweir.functions.times import HOUR, MILLISECOND, MINUTE, SECOND, ZERO
+from clickweir.operators.windows import Sliding, ending_after
 from clickweir.plans.events import BUY, CART, did
-from clickweir.plans.shoppers import USER_ITEM, cart_reminders, unbought_carts
+from clickweir.plans.shoppers import USER_ITEM, cart_conversion, cart_reminders, unbought_carts
 from clickweir.sources.logs import BEHAVIOR
-from clickweir.streaming.closing import on_closed_panes
-from clickweir.streaming.ordering import on_ordered_events
+from clickweir.streaming.closing import close_windows, on_closed_panes, spans_of
+from clickweir.streaming.ordering import on_ordered_events, on_stamped_events
 from clickweir.streaming.run import LiveRun, MicroBatch, require
 
 
@@ -29,6 +30,30 @@ def abandoned_carts_stream(
     on_ordered_events(run, events, remind, fields=fields, disorder=disorder)
 
 
+def cart_conversion_stream(
+    run: LiveRun, behavior: str, *, size: timedelta = HOUR, slide: timedelta = 5 * MINUTE, disorder: timedelta = ZERO
+) -> None:
+    """Per category, the share of each closing window's cart users who also bought, to ``conversion``.
+
+    Any row closes the windows that it has passed by ``disorder``. A cart or purchase counts in those of its
+    windows that no earlier row has closed, and goes to ``late_actions`` if there is none.
+    """
+    fields, windows = ["category_id", "user_id", "behavior"], Sliding(size, slide)
+    events = require(run.read(BEHAVIOR, behavior), *fields, "ts", only=did(CART, BUY))
+
+    def publish(batch: MicroBatch) -> None:
+        batch.append("conversion", cart_conversion(batch.rows, windows))
+
+    def admit(batch: MicroBatch) -> None:
+        watermark = F.col("watermark_ts")
+        too_late = batch.rows.where(windows.end(windows.last_started_by("ts")) <= watermark)
+        batch.append("late_actions", too_late.select("seq", *BEHAVIOR.fields, "ts", watermark))
+        spans = ending_after(spans_of(batch.rows, windows), windows, watermark)
+        close_windows(batch, spans.select(*fields, "first", "last").distinct(), windows, publish)
+
+    on_stamped_events(run, events, admit, disorder=disorder)
+
+
 def behavior_dedup_stream(run: LiveRun, behavior: str, *, disorder: timedelta = 3 * SECOND) -> None:
     """Write each event once to ``events``, however often it is resent.
 

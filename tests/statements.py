@@ -16,6 +16,8 @@ BATCH_QUERIES = {
     pages.hot_pages_revisions: pages.HOT_PAGES_REVISIONS_SQL,
     pages.late_page_requests: pages.LATE_PAGE_REQUESTS_SQL,
     pages.page_navigation_rank: pages.PAGE_NAVIGATION_RANK_SQL,
+    pages.page_engagement_daily: pages.PAGE_ENGAGEMENT_SQL,
+    pages.frequent_page_paths: pages.FREQUENT_PAGE_PATHS_SQL,
     visitors.unique_visitors: visitors.UNIQUE_VISITORS_SQL,
     visitors.unique_visitors_bloom: visitors.HIDDEN_VISITORS_SQL,
     visitors.running_visitor_counts: visitors.RUNNING_VISITOR_COUNTS_SQL,
@@ -56,6 +58,7 @@ BATCH_QUERIES = {
     ingest.topic_publish: ingest.PUBLISHED_MESSAGES_SQL,
     site.hourly_site_overview: site.HOURLY_SITE_OVERVIEW_SQL,
     site.feed_disorder_audit: site.FEED_DISORDER_AUDIT_SQL,
+    site.late_rows_by_disorder: site.LATE_ROWS_SQL,
     site.user_risk_profile: site.USER_RISK_PROFILE_SQL,
 }
 
@@ -69,6 +72,7 @@ LIVE_QUERIES = {
     visitors.unique_visitors_stream: visitors.UNIQUE_VISITORS_SQL,
     visitors.unique_visitors_bloom_upsert: visitors.HASHED_VISITORS_SQL,
     shoppers.abandoned_carts_stream: shoppers.ABANDONED_CARTS_SQL,
+    shoppers.cart_conversion_stream: shoppers.CART_CONVERSION_SQL,
     shoppers.behavior_dedup_stream: shoppers.DISTINCT_EVENTS_SQL,
     marketing.marketing_by_channel_stream: marketing.MARKETING_BY_CHANNEL_SQL,
     marketing.marketing_total_stream: marketing.MARKETING_TOTAL_SQL,
@@ -84,4 +88,5 @@ LIVE_QUERIES = {
     ingest.csv_ingest: ingest.TYPED_FEED_LINES_SQL,
     ingest.access_log_ingest: ingest.PARSED_ACCESS_LINES_SQL,
     ingest.topic_ingest_merge: ingest.LANDED_RECORDS_SQL,
+    ingest.feed_resequence_stream: ingest.RESEQUENCED_LINES_SQL,
 }
