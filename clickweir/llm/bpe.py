@@ -6,10 +6,13 @@ a hash of the key, which makes a lookup cost the same whatever the size of the v
 
 import base64
 import json
+import re
+import sys
+import unicodedata
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -50,7 +53,7 @@ class BytePairCodec:
 
         A null or empty text has no ids. There are no special tokens. All rows stay, repeated ones too.
         """
-        words = F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(f"(?U){self.pattern}"), 0)
+        words = F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(_java_pattern(self.pattern)), 0)
         lexicon = self._lexicon(docs.select(F.explode(words).alias("word")), lexicon_words)
 
         def ids_of(word: Column, known: Column) -> Column:
@@ -147,6 +150,16 @@ class BytePairCodec:
         return self.ranks[parts[0]], self.ranks[parts[1]]
 
 
+@cache
+def _java_pattern(pattern: str) -> str:
+    """``pattern`` with Unicode white space, and with the letters and numbers that are newer than the JVM."""
+    classes = "".join(unicodedata.category(chr(point))[0] for point in range(sys.maxunicode + 1))
+    for name in "LN":
+        ranges = "".join(rf"\x{{{run.start():x}}}-\x{{{run.end() - 1:x}}}" for run in re.finditer(f"{name}+", classes))
+        pattern = pattern.replace(rf"\p{{{name}}}", rf"[\p{{{name}}}[\p{{Cn}}&&[{ranges}]]]")
+    return f"(?U){pattern}"
+
+
 def _without_overlaps(ids: Column, ranks: Column, lowest: Column) -> Column:
     """``ranks``, but in a run of one id that merges with itself, only every second pair keeps the lowest rank."""
     marks = F.array_join(F.transform(ranks, lambda rank: F.when(rank == lowest, "x").otherwise("-")), "")
