@@ -164,7 +164,8 @@ def _without_overlaps(ids: Column, ranks: Column, lowest: Column) -> Column:
     """``ranks``, but in a run of one id that merges with itself, only every second pair keeps the lowest rank."""
     marks = F.array_join(F.transform(ranks, lambda rank: F.when(rank == lowest, "x").otherwise("-")), "")
     alternate = F.split(F.replace(marks, F.lit("xx"), F.lit("x-")), "")
-    is_twin = _let(F.array_position(ranks, lowest).cast("int"), lambda after: F.get(ids, after - 1) == F.get(ids, after))
+    first_pair = F.array_position(ranks, lowest).cast("int")
+    is_twin = _let(first_pair, lambda right: F.get(ids, right - 1) == F.get(ids, right))
     return F.when(is_twin, F.transform(alternate, lambda mark: F.when(mark == "x", lowest))).otherwise(ranks)
 
 

@@ -46,7 +46,9 @@ SMOOTHNESS = 1.5
 MAX_TREE_DISTANCE = 6
 CAPACITY_UNIT = 0.01
 # Phrases of legal notices and of requests to the reader.
-NOTICE = re.compile("©|all rights reserved|cookies|privacy policy|terms of|subscribe|sign up|log in|advertisement|sponsored")
+NOTICE = re.compile(
+    "©|all rights reserved|cookies|privacy policy|terms of|subscribe|sign up|log in|advertisement|sponsored"
+)
 NOTICE_CHARS = 300
 PARAGRAPH_CHARS = 400
 
@@ -175,6 +177,6 @@ def _logistic_regression(features: np.ndarray, labels: np.ndarray, prior: np.nda
     for _ in range(NEWTON_STEPS):
         chances = 1 / (1 + np.exp(-features @ weights))
         slope = (chances - labels) @ features / len(labels) + PRIOR_STRENGTH * (weights - prior)
-        curvature = (features.T * chances * (1 - chances)) @ features / len(labels) + PRIOR_STRENGTH * np.eye(len(prior))
-        weights = weights - np.linalg.solve(curvature, slope)
+        curvature = (features.T * chances * (1 - chances)) @ features / len(labels)
+        weights = weights - np.linalg.solve(curvature + PRIOR_STRENGTH * np.eye(len(prior)), slope)
     return weights

@@ -141,7 +141,8 @@ class Page:
         if tag in BLOCK_TAGS:
             self._end_block()
         # A misplaced inline end tag must not close the block around it.
-        if self._open[tag] and (tag in BLOCK_TAGS or tag in UNREAD_TAGS or self._open[tag][-1].box is self._current.box):
+        may_close_blocks = tag in BLOCK_TAGS or tag in UNREAD_TAGS
+        if self._open[tag] and (may_close_blocks or self._open[tag][-1].box is self._current.box):
             self._close(self._open[tag][-1])
 
     def _close(self, element: Element) -> None:

@@ -72,7 +72,8 @@ class LanguageModel:
 
         @F.arrow_udf("struct<lang: string, score: double, rejected: boolean>")
         def language(texts: pa.Array) -> pa.Array:
-            verdicts = [self._judge(text, strictness) for part in text_slices(texts) for text in texts[part].to_pylist()]
+            strings = (text for part in text_slices(texts) for text in texts[part].to_pylist())
+            verdicts = [self._judge(text, strictness) for text in strings]
             return pa.array(verdicts, pa.struct({"lang": pa.string(), "score": pa.float64(), "rejected": pa.bool_()}))
 
         return language(text)

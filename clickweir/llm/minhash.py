@@ -140,8 +140,8 @@ def _confirmed_components(suspects: DataFrame, texts: DataFrame, scheme: MinHash
         return pa.concat_arrays([as_lists(*_shingle_sets(batch[part], scheme)) for part in text_slices(batch)])
 
     leader, weight = F.col("bucket").alias("leader"), F.greatest("n_shingles", F.lit(MIN_WEIGHT)).alias("weight")
-    with_texts = lookup(texts, suspects, ["id"])
-    sets = materialize(with_texts.select("id", "bucket", leader, weight, "signature", shingles("text").alias("shingles")))
+    with_sets = lookup(texts, suspects, ["id"]).withColumn("shingles", shingles("text"))
+    sets = materialize(with_sets.select("id", "bucket", leader, weight, "signature", "shingles"))
     members, evidence = sets.select("id", "bucket", "leader", "weight"), sets.select("id", "signature", "shingles")
     return _link_buckets(members.distinct(), evidence, scheme, block_shingles)
 

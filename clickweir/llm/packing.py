@@ -125,7 +125,9 @@ def best_fit(pieces: Iterable[Piece], packing: Packing) -> Iterator[tuple[Window
     yield from ((window, False) for window in windows)
 
 
-def _pack_partition(batches: Iterator[pa.RecordBatch], encoder: TextEncoder, packing: Packing) -> Iterator[pa.RecordBatch]:
+def _pack_partition(
+    batches: Iterator[pa.RecordBatch], encoder: TextEncoder, packing: Packing
+) -> Iterator[pa.RecordBatch]:
     documents = (
         Piece(doc_id, 0, len(ids) // ID_TYPE.itemsize, memoryview(ids))
         for batch in batches
@@ -143,7 +145,9 @@ def _merge_leftovers(leftovers: pa.Table, packing: Packing, level: int, last: bo
     return pa.Table.from_batches(_piece_batches(best_fit(pieces, packing), rows[0]["lane"], level, last), PIECES)
 
 
-def _piece_batches(windows: Iterator[tuple[Window, bool]], lane: int, level: int, last: bool) -> Iterator[pa.RecordBatch]:
+def _piece_batches(
+    windows: Iterator[tuple[Window, bool]], lane: int, level: int, last: bool
+) -> Iterator[pa.RecordBatch]:
     """The pieces of one lane's windows. Open windows get no sequence id, except on the ``last`` level."""
     sequence_ids = count((lane << 5 | level) << 32)
 
@@ -151,7 +155,8 @@ def _piece_batches(windows: Iterator[tuple[Window, bool]], lane: int, level: int
         for window, closed in windows:
             sequence_id, offset = next(sequence_ids) if closed or last else None, 0
             for piece in window.pieces:
-                yield piece.doc_id, piece.start, piece.doc_tokens, piece.length, sequence_id, offset, lane, bytes(piece.ids)
+                origin = piece.doc_id, piece.start, piece.doc_tokens
+                yield *origin, piece.length, sequence_id, offset, lane, bytes(piece.ids)
                 offset += piece.length
 
     for batch in batched(rows(), ROWS_PER_BATCH):

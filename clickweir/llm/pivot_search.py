@@ -25,6 +25,8 @@ from clickweir.llm.tiles import grid_tiles, map_tiles
 from clickweir.llm.vectors import MATRIX_CELLS, SAMPLE_ROWS, is_finite, kmeans, sample_matrix, squared_distances
 from clickweir.session import materialize
 
+VECTOR_COLUMNS = "id bigint, vector array<bigint>"
+KEY_COLUMNS = "group bigint, distance double"
 MAX_PIVOTS = 1024
 ANNULUS_ROWS = 256
 BLOCK_VALUES = 1 << 20
@@ -90,7 +92,7 @@ class PivotIndex:
                 keys = {"group": distances.argmin(axis=1), "distance": distances.min(axis=1)}
                 yield pa.record_batch({"id": batch["id"], "vector": batch["vector"], **keys})
 
-        entries = materialize(vectors.mapInArrow(place, "id bigint, vector array<bigint>, group bigint, distance double"))
+        entries = materialize(vectors.mapInArrow(place, f"{VECTOR_COLUMNS}, {KEY_COLUMNS}"))
         spans = np.full((len(pivots), 2), np.inf)
         for group, *span in entries.groupBy("group").agg(F.min("distance"), F.max("distance")).collect():
             spans[group] = span
@@ -124,7 +126,7 @@ class PivotIndex:
     def _visit(self, queries: DataFrame, k: int, block_values: int, at_home: bool) -> DataFrame:
         """The best scores from each query's ``floor`` up, around its nearest pivot or around all the others."""
         route = partial(_route, sphere=self.sphere, pivots=self.pivots, spans=self.spans, at_home=at_home)
-        visitors = queries.mapInArrow(route, "id bigint, vector array<bigint>, floor bigint, group bigint, distance double")
+        visitors = queries.mapInArrow(route, f"{VECTOR_COLUMNS}, floor bigint, {KEY_COLUMNS}")
         seats = visitors.withColumn("visitor", F.lit(True)).unionByName(
             self.entries.withColumn("visitor", F.lit(False)), allowMissingColumns=True
         )

@@ -48,7 +48,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, path = read_table(spark, data_dir, "documents"), f"{scratch_folder(spark)}/shards"
     shards = write_shards(docs, path)
     written = spark.read.schema(docs.select("doc_id", "text").schema.add("shard_id", "long")).parquet(path)
-    placed = written.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "shard_id")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    placed = written.select("doc_id", n_bytes, "shard_id")
     return placed.join(shards, "shard_id").select("doc_id", "n_bytes", *shards.columns)
 
 

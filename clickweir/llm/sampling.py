@@ -30,4 +30,5 @@ def bounded_sample(
     size, limit = budget or (F.lit(1), max_rows)
     so_far = Window.partitionBy(stratum).orderBy(draw, *rows.columns).rowsBetween(Window.unboundedPreceding, 0)
     fits = (F.count("*").over(so_far) <= max_rows) & (F.sum(size).over(so_far) <= limit)
-    return drawn.where(size <= limit).select(F.struct("*").alias("row"), fits.alias("fits")).where("fits").select("row.*")
+    marked = drawn.where(size <= limit).select(F.struct("*").alias("row"), fits.alias("fits"))
+    return marked.where("fits").select("row.*")

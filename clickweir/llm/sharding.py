@@ -89,13 +89,14 @@ def _prefix(depth: int) -> Column:
 
 
 def _split_buckets(pending: DataFrame, depth: int, max_bytes: int) -> DataFrame:
-    """For each ``slot`` of ``depth`` bits, the ``shard`` with the shortest prefix of it that needs no more splitting."""
+    """For each ``slot`` of ``depth`` bits, the ``shard`` of its shortest prefix that needs no more splitting."""
     totals = {"shard_rows": F.sum, "shard_bytes": F.sum, "lowest": F.min, "highest": F.max}
     slots = pending.groupBy("slot").agg(F.count("*"), F.sum("n_bytes"), F.min("hash"), F.max("hash"))
     # A leading one keeps the length of a prefix in its number, so the halves of shard n are 2n and 2n + 1.
     ancestors = F.array(*(F.shiftright(F.col("slot") + (1 << depth), bits) for bits in range(PAGE_BITS + 1)))
     buckets = slots.toDF("slot", *totals).withColumn("shard_id", F.explode(ancestors))
-    buckets = buckets.withColumns({name: add(name).over(Window.partitionBy("shard_id")) for name, add in totals.items()})
+    bucket = Window.partitionBy("shard_id")
+    buckets = buckets.withColumns({name: add(name).over(bucket) for name, add in totals.items()})
     oversized = F.col("shard_bytes") > max_bytes
     prefix = F.substring(F.bin("shard_id"), 2, HASH_BITS).alias("prefix")
     shard = F.struct("shard_id", prefix, "shard_rows", "shard_bytes", oversized.alias("oversized"))

@@ -81,7 +81,8 @@ class UrlModel:
         share of blocked ones, which is 0 for an empty table.
         """
         examples = labelled.select(F.col(url_col).alias("url"), F.col(label_col).cast("int").alias("label")).dropna()
-        by_fold = examples.select("label", _fold().alias("fold"), F.posexplode(F.array(*_suffixes())).alias("kind", "suffix"))
+        each_suffix = F.posexplode(F.array(*_suffixes())).alias("kind", "suffix")
+        by_fold = examples.select("label", _fold().alias("fold"), each_suffix)
         urls = F.array(*(F.count_if(F.col("fold") == fold) for fold in range(FOLDS)))
         blocked = F.array(*(F.count_if((F.col("fold") == fold) & (F.col("label") == 1)) for fold in range(FOLDS)))
         suffixes = materialize(by_fold.groupBy("kind", "suffix").agg(urls.alias("urls"), blocked.alias("blocked")))
@@ -91,7 +92,8 @@ class UrlModel:
 
         sample = materialize(untrained._with_features(bounded_sample(examples, "url", sample_rows)))
         # The trees' bins depend on the order of the rows, so that is fixed.
-        sample = sample.repartitionByRange(sample.count() // SAMPLE_ROWS_PER_TASK + 1, "url").sortWithinPartitions("url")
+        tasks = sample.count() // SAMPLE_ROWS_PER_TASK + 1
+        sample = sample.repartitionByRange(tasks, "url").sortWithinPartitions("url")
         booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=5, seed=0)
         return cls(booster.fit(sample.select("features", "label")), suffixes, untrained.prior)
 

@@ -7,7 +7,6 @@ every stage turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickweir.llm.language import LanguageModel
 from clickweir.llm.minhash import MinHash, near_duplicates

@@ -49,7 +49,7 @@ def test_a_group_larger_than_a_task_is_counted_exactly(table):
 
 def test_odd_vectors(table):
     alone = [None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, None], [1.0, float("nan")], [float("-inf"), 0.0]]
-    rows = [*enumerate(alone), (10, [1e300, 0.0, 0.0]), (11, [1e-300]), (12, [0.0, 1.0]), (12, [0.0, 1.0]), (None, [1.0])]
+    rows = [*enumerate(alone), (10, [1e300, 0.0, 0.0]), (11, [1e-300]), *[(12, [0.0, 1.0])] * 2, (None, [1.0])]
     expected = [(10, 1, 10, True), (11, 1, 10, False), (12, 1, 12, True), (12, 1, 12, True), (None, 0, None, False)]
     found = near_duplicate_vectors(table(VECTORS, rows))
     assert found.columns == ["vec_id", "n_links", "component_id", "kept"]

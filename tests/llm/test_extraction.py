@@ -3,7 +3,7 @@
 import html
 import random
 import re
-from itertools import combinations, product
+from itertools import combinations, compress, product
 
 import pytest
 from hypothesis import given, settings
@@ -21,6 +21,7 @@ STORY = f"Spring flood\n{FIRST}\n{SECOND}"
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 LINKS = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "World news", "Sport"))
 OPINION = f"<p>{'I have lived here for years and never saw anything like it. ' * 9}</p>"
+SCRAPS = "< > </ /> <p> </p> <li> <td> <b> </b> <h1> </div> <div <script> <!-- &# = ' x ;".split()
 LAYOUTS = {
     "landmarks": f"""<header><h1>The Courier</h1><nav><ul>{LINKS}</ul></nav></header><main><article><header>
         <h1>Spring flood</h1><span class="byline">By a reporter</span></header><p>{FIRST}<aside>Read more.</aside>
@@ -76,25 +77,26 @@ def test_the_cut_is_the_cheapest_labelling_and_the_smallest_on_a_tie():
         preferences = [rng.randint(-6, 6) for _ in range(rng.randint(0, 7))]
         edges = [(a, b, rng.randint(0, 5)) for a, b in combinations(range(len(preferences)), 2) if rng.random() < 0.4]
         costs = {
-            labels: sum(cost for a, b, cost in edges if labels[a] != labels[b]) - sum(map(int.__mul__, preferences, labels))
+            labels: sum(cost for a, b, cost in edges if labels[a] != labels[b]) - sum(compress(preferences, labels))
             for labels in product([False, True], repeat=len(preferences))
         }
         assert tuple(source_side(preferences, edges)) == min(costs, key=lambda labels: (costs[labels], sum(labels)))
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from("< > </ /> <p> </p> <li> <td> <b> </b> <h1> </div> <div <script> <!-- &# = ' x ;".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_jumble_of_markup_gives_trimmed_lines(parts):
     text = TextExtractor().extract("<article>" + "".join(parts))
     assert all(line and line == line.strip() for line in text.splitlines())
 
 
 def test_odd_and_very_long_pages(table):
-    cases = [(None, ""), ("", ""), ("<nav>menu</nav>", ""), (LAYOUTS["landmarks"], STORY), (LAYOUTS["landmarks"], STORY)]
+    cases = [(None, ""), ("", ""), ("<nav>menu</nav>", ""), *[(LAYOUTS["landmarks"], STORY)] * 2]
     cases.append((f"<article>{'<div>line' * 20_000}", "\n".join(["line"] * 20_000)))
     cases.append((f"<article>&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}"))
     pages = table("html string, expected string", cases)
-    assert all(text == expected for text, expected in tuples(pages.select(TextExtractor.fit(pages).main_text("html"), "expected")))
+    extracted = pages.select(TextExtractor.fit(pages).main_text("html"), "expected")
+    assert all(text == expected for text, expected in tuples(extracted))
 
 
 def test_an_empty_table_leaves_the_prior(table):
@@ -106,7 +108,8 @@ def test_an_empty_table_leaves_the_prior(table):
 def test_the_crawl_gives_exactly_its_articles(spark, shop_dir):
     def article(markup: str) -> str:
         blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        lines = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, lines))
 
     pages = tuples(spark.read.parquet(f"{shop_dir}/pages.parquet"))
     expected = [(page, url, article(markup), len(article(markup))) for page, url, markup in pages]

@@ -18,7 +18,8 @@ from tests.support import frame, tuples
 def test_components_do_not_depend_on_how_many_tasks_share_the_links(spark):
     rng = random.Random(1)
     chain, star = list(pairwise(range(-20, 100))), [(leaf, 300) for leaf in range(200, 300)]
-    links = chain + star + [(rng.randrange(400, 600), rng.randrange(400, 600)) for _ in range(90)] + [(7, 8), (999, 999)]
+    scattered = [(rng.randrange(400, 600), rng.randrange(400, 600)) for _ in range(90)]
+    links = [*chain, *star, *scattered, (7, 8), (999, 999)]
     expected = smallest_reachable({end for link in links for end in link}, links)
     for links_per_task in (1000, 60):
         assert dict(tuples(components(frame(spark, "a bigint, b bigint", links), links_per_task))) == expected

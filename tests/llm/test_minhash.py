@@ -22,7 +22,7 @@ def shingles(text: str | None) -> set[tuple]:
 def by_all_pairs(rows: list[tuple], threshold: Fraction) -> list[tuple]:
     sets = {doc: shingles(text) for doc, text in rows if doc is not None}
     pairs = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
-    links = [(a, b) for a, b, common in pairs if common and common >= threshold * (len(sets[a]) + len(sets[b]) - common)]
+    links = [(a, b) for a, b, common in pairs if common and common >= threshold * len(sets[a] | sets[b])]
     first = smallest_reachable(sets, links)
     return [(doc, len(shingles(text)), first.get(doc), doc is not None and first[doc] == doc) for doc, text in rows]
 
@@ -36,7 +36,8 @@ def test_groups_larger_than_a_task_and_odd_rows(table):
         chain.append(edited(rng, chain[-1], 1))
     at_threshold = [" ".join(numbered), " ".join(numbered[:21])]
     just_below = [" ".join(numbered[::-1]), " ".join(numbered[::-1][:20])]
-    odd = [None, None, "", " \n", "Two words", "two\tWORDS ", "two words more", "É", "é", "a\xa0b", "a b", "x " * 50, "x " * 9]
+    odd = [None, None, "", " \n", "Two words", "two\tWORDS ", "two words more", "É", "é", "a\xa0b", "a b"]
+    odd += ["x " * 50, "x " * 9]
     texts = cloud + chain + at_threshold + just_below + odd + [long_text, f"{long_text} end", long_text[:200_000]]
     rng.shuffle(texts)
     rows = [*enumerate(texts, -5), (-5, texts[0]), (None, base)]

@@ -24,7 +24,8 @@ def encoder() -> TextEncoder:
 def library_ids(encoder: TextEncoder, texts: list) -> list[bytes]:
     tokenizer = Tokenizer.from_str(encoder.definition)
     tokenizer.encode_special_tokens = True
-    return [np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], ID_TYPE).tobytes() for text in texts]
+    encodings = (tokenizer.encode(text or "", add_special_tokens=False) for text in texts)
+    return [np.array([*encoding.ids, 1], ID_TYPE).tobytes() for encoding in encodings]
 
 
 def placed(lengths: list[int], packing: Packing) -> list[tuple]:
@@ -68,7 +69,8 @@ def test_documents_can_be_put_back_together_from_the_sequences(table, encoder):
 
 
 def test_a_repeated_row_is_packed_each_time_and_an_empty_table_not_at_all(table, encoder):
-    assert tuples(pack(table(DOCS, [(5, "a b")] * 2), encoder).select("doc_id", "length", "offset")) == [(5, 3, 0), (5, 3, 3)]
+    pieces = pack(table(DOCS, [(5, "a b")] * 2), encoder)
+    assert tuples(pieces.select("doc_id", "length", "offset")) == [(5, 3, 0), (5, 3, 3)]
     assert pack(table(DOCS, []), encoder).isEmpty()
 
 

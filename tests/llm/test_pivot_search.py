@@ -1,5 +1,7 @@
 """Exact top-k search against scoring every pair."""
 
+from operator import mul
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -15,7 +17,7 @@ VECTORS = "vec_id bigint, embedding array<bigint>"
 
 def by_all_pairs(rows: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
     def best(query_id: int, query: list[int]) -> list[tuple]:
-        scores = sorted((-sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in rows if vec_id != query_id)
+        scores = sorted((-sum(map(mul, query, vector)), vec_id) for vec_id, vector in rows if vec_id != query_id)
         return [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scores[:k], 1)]
 
     return [hit for query in queries for hit in best(*query)]

@@ -52,7 +52,7 @@ def test_the_longest_fitting_rule_decides(table):
 def test_lexical_features_by_hand(table):
     url = "http://a-1.example/x/22/?p=1&q#r=2"
     features = lexical_features(F.col("url"))
-    found = dict(zip(features, tuples(table(PAGES, [(1, url)]).select(*features.values()).toDF(*features))[0], strict=True))
+    found = table(PAGES, [(1, url)]).withColumns(features).first()
     shares = [count / len(url) for count in Counter(url).values()]
     expected = {"length": 34, "host_depth": 2, "path_depth": 2, "digit_ratio": 5 / 34, "parameters": 2}
     expected |= {"filled_parameters": 1, "entropy": -sum(share * math.log2(share) for share in shares)}
@@ -61,7 +61,8 @@ def test_lexical_features_by_hand(table):
 
 def test_the_trees_judge_held_out_and_odd_urls(table):
     rng = random.Random(1)
-    model = UrlModel.fit(table(LABELLED, [*labelled_urls(rng, 900), (None, True), ("x", None)]), trees=4, sample_rows=600)
+    labelled = table(LABELLED, [*labelled_urls(rng, 900), (None, True), ("x", None)])
+    model = UrlModel.fit(labelled, trees=4, sample_rows=600)
     held_out = labelled_urls(rng, 300)
     odd = [(None, None), (-1, ""), (-1, ""), (-2, "https://a.test/" + "é/" * 100_000)]
     judged = model.judge(table(PAGES, [(n, url) for n, (url, _) in enumerate(held_out)] + odd)).toPandas()
