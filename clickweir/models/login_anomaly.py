@@ -37,13 +37,15 @@ def login_anomaly_scores(logins: DataFrame) -> DataFrame:
         "guessing": F.when(F.col("ip") != "", F.log2(1 + F.col("fails_per_success"))).otherwise(0.0),
     }
     scored = lookup(rows, _expectations(rows), OCCASION).withColumns(surprises)
-    return scored.select("seq", "user_id", "ts", "ip", "event_type", *surprises, sum(map(F.col, surprises)).alias("score"))
+    score = sum(map(F.col, surprises)).alias("score")
+    return scored.select("seq", "user_id", "ts", "ip", "event_type", *surprises, score)
 
 
 def _expectations(rows: DataFrame) -> DataFrame:
     """What was to be expected on each ``OCCASION``. Logins are counted first, so a hot account is a few rows."""
     outcomes = {"attempts": F.lit(True), "fails": failed(), "successes": F.col("event_type") == SUCCESS}
-    counts = materialize(rows.groupBy(*OCCASION).agg(*(F.count_if(test).alias(name) for name, test in outcomes.items())))
+    tallies = (F.count_if(condition).alias(name) for name, condition in outcomes.items())
+    counts = materialize(rows.groupBy(*OCCASION).agg(*tallies))
 
     def with_history(occasions: DataFrame, keys: Sequence[str], **totals: str) -> DataFrame:
         earlier_days = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)

@@ -50,8 +50,8 @@ def _folded_waits(events: Column) -> Column:
     """The waits of one stretch. The state is the list of earlier waits and the latest one."""
 
     def opened(event: Column) -> Column:
-        never = F.lit(None).cast("timestamp")
-        return event.withField("size", F.lit(1).cast("long")).withField("last_ts", event["ts"]).withField("ended_ts", never)
+        one, never = F.lit(1).cast("long"), F.lit(None).cast("timestamp")
+        return event.withField("size", one).withField("last_ts", event["ts"]).withField("ended_ts", never)
 
     def step(state: Column, event: Column) -> Column:
         wait = state["latest"]

@@ -165,7 +165,8 @@ def receipt_offset_profile(
     bin's side only, no further out than the bin. It is null for those without a payment, which no band covers.
     """
     offset, first, last = F.col("nearest_offset_s"), -(before // SECOND), after // SECOND
-    timing = F.when(F.col("in_time"), "in_time").when(offset < 0, "early").when(offset > 0, "late").otherwise("no_payment")
+    outside = F.when(offset.isNull(), "no_payment").when(offset < 0, "early").otherwise("late")
+    timing = F.when(F.col("in_time"), "in_time").otherwise(outside)
     miss = F.when(~F.col("in_time"), F.greatest(first - offset, offset - last))
     bins = (
         _timed_receipts(orders, receipts, before, after)
@@ -180,13 +181,14 @@ def receipt_offset_profile(
     provider, near, far = Window.partitionBy("pay_channel"), F.col("near"), 2 * F.col("near") - 1
     in_band = F.coalesce(F.sum(by_timing(in_time=F.col("receipts"))).over(provider), F.lit(0))
     widened = in_band + F.sum("receipts").over(Window.partitionBy("pay_channel", "timing").orderBy("near"))
+    covered = by_timing(early=widened, in_time=in_band, late=widened)
     return bins.select(
         "pay_channel",
         "timing",
         by_timing(early=first - far, in_time=first, late=last + near).alias("from_offset_s"),
         by_timing(early=first - near, in_time=last, late=last + far).alias("to_offset_s"),
         "receipts",
-        (by_timing(early=widened, in_time=in_band, late=widened) / F.sum("receipts").over(provider)).alias("covered_share"),
+        (covered / F.sum("receipts").over(provider)).alias("covered_share"),
     )
 
 

@@ -107,7 +107,7 @@ def late_rows_by_disorder(
         logs.ORDERS.name: orders,
         logs.RECEIPTS.name: receipts,
     }
-    arrivals = stack(*(having(feed, "ts").select(F.lit(name).alias("log_name"), "seq", "ts") for name, feed in feeds.items()))
+    arrivals = stack(*(feed.select(F.lit(name).alias("log_name"), "seq", "ts") for name, feed in feeds.items()))
     watermark = F.timestamp_micros(F.unix_micros("latest_seen") - F.col("tolerance_s").cast("long") * micros(SECOND))
     open_windows = (
         F.when(
@@ -117,7 +117,7 @@ def late_rows_by_disorder(
         for name, windows in LIVE_WINDOWS.items()
     )
     return (
-        with_latest_seen(materialize(arrivals), ["log_name"])
+        with_latest_seen(materialize(having(arrivals, "ts")), ["log_name"])
         .where(F.col("ts") < F.col("latest_seen"))
         .withColumn("tolerance_s", F.explode(F.lit(list(tolerances_s))))
         .select("log_name", "tolerance_s", "seq", "ts", watermark.alias("watermark_ts"))

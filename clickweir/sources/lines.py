@@ -68,7 +68,8 @@ def _is_parquet(input_format: str) -> bool:
 
 def _lines(text: DataFrame) -> DataFrame:
     arrived = F.unix_millis("_metadata.file_modification_time").alias("arrived_ms")
-    origin = F.struct(arrived, "_metadata.file_path", "_metadata.file_block_start", F.lit(None).cast("long").alias("row"))
+    row = F.lit(None).cast("long").alias("row")
+    origin = F.struct(arrived, "_metadata.file_path", "_metadata.file_block_start", row)
     return text.select(origin.alias("origin"), F.col("value").alias("line"))
 
 

@@ -127,7 +127,8 @@ class Table:
             version = next(n for n in count(current.version + 1) if not (self.folder / f"{VERSION}{n}").exists())
         if version > current.version:
             self._publish(f"{VERSION}{version}", write)
-            self._point_to(Snapshot(version, {f"{VERSION}{version}": 0}, current.folders, schema and schema.jsonValue()))
+            folders = {f"{VERSION}{version}": 0}
+            self._point_to(Snapshot(version, folders, current.folders, schema and schema.jsonValue()))
 
     def upsert(self, changes: DataFrame, version: int, fold: Fold) -> None:
         """Fold ``changes``, which have one row per key, into the table. They are read twice, so cache them.
@@ -165,7 +166,8 @@ class Table:
         if not pointer.exists():
             return Snapshot()
         fields = json.loads(pointer.read_text())
-        return Snapshot(fields["version"], fields["folders"], fields["before"], fields["schema"], Fold(**fields["fold"]))
+        del fields["sql"]
+        return Snapshot(**fields | {"fold": Fold(**fields["fold"])})
 
     def _publish(self, name: str, write: Callable[[str], None]) -> bool:
         target = self.folder / name

@@ -108,7 +108,8 @@ def hot_items_sql(
 
     def count_views(stream: DataFrame) -> DataFrame:
         time = F.timestamp_micros(F.greatest(F.unix_micros("ts"), F.pmod(F.unix_micros("ts"), F.lit(micros(slide)))))
-        watermarked(run, stream, disorder, time).select("item_id", "behavior", "ts", "clock").createOrReplaceTempView(view)
+        timed = watermarked(run, stream, disorder, time)
+        timed.select("item_id", "behavior", "ts", "clock").createOrReplaceTempView(view)
         return run.spark.sql(COUNT_VIEWS, {"view": view, "size": interval_text(size), "slide": interval_text(slide)})
 
     def publish(batch: MicroBatch, bypassed: DataFrame) -> None:

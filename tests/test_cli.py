@@ -38,6 +38,13 @@ def test_a_csv_file_goes_to_separate_tables_and_a_rerun_adds_nothing(spark, tmp_
     assert "|timeout|" in capsys.readouterr().out
 
 
+def test_a_backfill_can_be_limited_to_a_period(spark, tmp_path):
+    (tmp_path / "views.csv").write_text("1,5,1,pv,86399\n2,5,1,pv,86400\n3,5,1,pv,172800\n")
+    paths = ["--behavior", str(tmp_path / "views.csv"), "--output", str(tmp_path / "out")]
+    main(["unique_visitors", *paths, "--input-format", "text", "--since", "1970-01-02", "--until", "1970-01-03"])
+    assert_same_rows(Output(spark, str(tmp_path / "out")).read("unique_visitors"), [(90_000, 1)])
+
+
 def test_a_job_with_several_results_stores_them_all(spark, odd_dir, tmp_path):
     main(["visitor_sketch_rollup", "--behavior", f"{odd_dir}/behavior_log.parquet", "--output", str(tmp_path)])
     output = Output(spark, str(tmp_path))

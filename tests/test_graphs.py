@@ -132,7 +132,7 @@ def test_removal_among_many_channels_with_long_loops(spark):
         steps.update({(str(channel), target): rng.randint(1, 9) for target in (str(neighbour), "won", "lost")})
         steps["start", str(channel)] = rng.randint(1, 9)
     ends = {"start": None, "won": None, "lost": None}
-    rows = [(ends.get(source, source), ends.get(target, target), target == "won", n) for (source, target), n in steps.items()]
+    rows = [(ends.get(a, a), ends.get(b, b), b == "won", count) for (a, b), count in steps.items()]
     found = {state: rest for state, *rest in tuples(removal_probabilities(frame(spark, STEPS, rows)))}
     assert len(found) == 510
     for state in ("0", "1", "2", "509"):

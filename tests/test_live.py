@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from clickweir.functions.times import HOUR, MILLISECOND, MINUTE, SECOND, ZERO
 from clickweir.operators.ranking import apply_changelog
 from clickweir.queries import pages as page_queries
-from clickweir.queries import visitors as visitor_queries
+from clickweir.queries.folders import replay
 from clickweir.sources.logs import ORDERS
 from clickweir.sources.tables import Output
-from clickweir.streaming import ads, ingest, items, logins, orders, pages, payments, shoppers, visitors
+from clickweir.streaming import ads, feeds, ingest, items, logins, orders, pages, payments, shoppers, visitors
 from clickweir.streaming.run import CATCH_UP, FINISH, FOLLOW, LiveRun
-from tests.deliveries import troubled_replay
+from tests.deliveries import deliver, troubled_replay
 from tests.support import assert_matches_sql, assert_same_rows, duck_rows, tuples
 
 
@@ -107,6 +107,37 @@ def test_views_alone_release_a_cart_reminder(rig):
         assert rig.rows("reminders") == reminders
 
 
+def test_a_straggling_record_counts_once_however_often_it_is_redelivered(rig, tmp_path):
+    def record(offset: int, item: int, second: int) -> tuple:
+        return offset, "views", 0, f"1,{item},1,pv,{second}", 0
+
+    first, straggler, options = record(1, 5, 601), record(3, 5, 602), {"size": 3 * MINUTE, "slide": MINUTE, "n": 1}
+    deliveries = [[first, record(2, 6, 660)], [first, straggler], [straggler]]
+    for mode, records in zip([CATCH_UP, CATCH_UP, FINISH], deliveries, strict=True):
+        broker = deliver(tmp_path, "topic_records", records)
+        items.hot_items_from_topic(LiveRun(rig.output, mode), broker, topic="views", start="earliest", **options)
+    assert rig.rows("ranking") == [(660, 5, 1, 1), (720, 5, 2, 1), (780, 5, 2, 1), (840, 6, 1, 1)]
+
+
+def test_a_view_closes_conversion_windows_and_a_straggler_misses_only_those(rig):
+    lines = "1,5,9,cart,61", "2,5,9,pv,120", "1,6,9,buy,62", "3,5,9,cart,5", "2,5,9,pv,180"
+    shoppers.cart_conversion_stream(rig.run(), rig.drop(*lines), size=2 * MINUTE, slide=MINUTE)
+    assert rig.rows("conversion") == [(120, 9, 1, 0, 0, 0.0), (180, 9, 1, 1, 1, 1.0)]
+    assert rig.rows("late_actions", "seq", "watermark_ts") == [(4, 120)]
+    assert rig.rows("_carried/spans") == []
+
+
+def test_lines_are_released_in_order_of_time_and_then_forgotten(rig):
+    def run(*lines: str) -> list[tuple]:
+        rig.drop(*lines, feed="input/receipt")
+        feeds.feed_resequence_stream(rig.run(), str(rig.folder / "input"))
+        return rig.rows("released", "release_no", "line_no", "line")
+
+    assert run("a,x,103", "b,x,100", "broken") == [(1, 2, "b,x,100")]
+    assert run("c,x,99", "d,x,102", "e,x,106") == [(1, 2, "b,x,100"), (2, 5, "d,x,102"), (3, 1, "a,x,103")]
+    assert [rig.rows(table, "line_no") for table in ("late", "no_time", "_carried/held")] == [[(4,)], [(3,)], [(6,)]]
+
+
 def test_a_late_request_revises_a_ranking_until_its_lateness_is_over(rig):
     def run(*lines: str) -> None:
         pages.hot_pages_stream(rig.run(), rig.drop(*lines), size=10 * SECOND, slide=10 * SECOND, n=1)
@@ -147,8 +178,12 @@ def test_the_last_pushes_are_the_final_rankings_despite_restarts(spark, odd_dir,
 
 
 def test_sketches_survive_restarts(spark, odd_dir, tmp_path):
-    output = troubled_replay(tmp_path)(spark, odd_dir, visitors.daily_visitors_approx_stream, "behavior_log")
-    assert_same_rows(output.read("visitors"), visitor_queries.daily_visitors_approx_stream(spark, odd_dir))
+    # The slide is short enough for a window to close in the delivery that crashes.
+    troubled, smooth = (
+        run(spark, odd_dir, visitors.daily_visitors_approx_stream, "behavior_log", slide=10 * MINUTE)
+        for run in (troubled_replay(tmp_path), replay)
+    )
+    assert_same_rows(troubled.read("visitors"), smooth.read("visitors"))
 
 
 def test_hashed_counts_show_open_hours_and_ignore_replayed_input(rig):
@@ -219,7 +254,7 @@ def test_the_live_join_keeps_rows_at_the_watermark_and_drops_its_old_state(rig):
 
 
 def test_the_pairs_of_one_crowded_transaction_come_from_several_tasks(rig):
-    paths = rig.drop(*["1,pay,t,100"] * 2000, feed="pays"), rig.drop(*["t,card,100"] * 20, feed="receipts")
+    paths = rig.drop(*["1,pay,t,100"] * 8000, feed="pays"), rig.drop(*["t,card,100"] * 5, feed="receipts")
     payments.tx_interval_match_stream(rig.run(), *paths)
     per_task = [count for _, count in tuples(rig.output.read("pairs").groupBy(F.input_file_name()).count())]
     assert sum(per_task) == 40_000 and max(per_task) < 30_000

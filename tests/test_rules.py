@@ -1,13 +1,19 @@
 """The business rules at their boundaries, with results worked out by hand."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from clickweir.functions.hashing import bloom_bit
 from clickweir.functions.parsing import log_time, strict_integer
-from clickweir.plans import ads, logins, orders, payments, shoppers
+from clickweir.functions.times import MINUTE
+from clickweir.plans import ads, items, logins, orders, pages, payments, shoppers, site, visitors
 from tests.support import assert_same_rows, events, frame
 
+BEHAVIOR = "user_id bigint, item_id bigint, category_id int, behavior string"
+REQUEST = "ip string, url string"
+FIRST_DAY, SECOND_DAY = date(1970, 1, 1), date(1970, 1, 2)
 LOGIN = "user_id bigint, event_type string"
 ORDER = "order_id bigint, event_type string, tx_id string"
 RECEIPT = "tx_id string, pay_channel string"
@@ -67,6 +73,57 @@ def test_a_pause_of_exactly_half_an_hour_continues_a_session(spark):
     assert_same_rows(shoppers.user_sessions(rows), [(1, 0, 1800, 2, 2, 0, 1), (1, 3601, 3601, 1, 1, 0, 1)])
 
 
+def test_the_receipt_profile_is_cut_at_the_band_and_agrees_with_the_scorecard(spark):
+    # The receipt of "a" is four seconds early for its closest payment, yet in time for the other one.
+    pays = events(spark, ORDER, [(1, "pay", "a", 109), *((1, "pay", tx, 100) for tx in "abcdefg")])
+    offsets = {"a": 5, "b": -3, "c": 0, "d": -4, "e": 6, "f": 7, "g": 8, "unpaid": 0}
+    receipts = events(spark, RECEIPT, [(tx, "card", 100 + offset) for tx, offset in offsets.items()])
+    expected = [("in_time", -3, 5, 3, 3 / 8), ("early", -4, -4, 1, 4 / 8), ("late", 6, 6, 1, 4 / 8)]
+    expected += [("late", 7, 8, 2, 6 / 8), ("no_payment", None, None, 1, None)]
+    assert_same_rows(payments.receipt_offset_profile(pays, receipts).drop("pay_channel"), expected)
+    assert_same_rows(payments.channel_settlement_daily(pays, receipts), [(FIRST_DAY, "card", 8, 3, 4, 1, 3 / 8)])
+
+
+def test_leaderboards_by_visitors_by_growth_and_after_corrections(spark):
+    viewed = [(1, 5, 0), (1, 5, 1), (2, 6, 2), (1, 5, 60), (3, 6, 3), (4, 6, 4), (1, 7, 61)]
+    rows = events(spark, BEHAVIOR, [(user, item, 1, "pv", ts) for user, item, ts in viewed])
+    options = {"size": MINUTE, "slide": MINUTE, "n": 1}
+    assert_same_rows(items.hot_items_by_visitors(rows, **options), [(60, 6, 3, 1), (120, 5, 1, 1)])
+    assert_same_rows(items.rising_items(rows, **options), [(60, 6, 3, 0, 3, 1), (120, 7, 1, 0, 1, 1)])
+    assert_same_rows(items.hot_items_corrections(rows, **options), [(False, 60, 5, 2, 1), (True, 60, 6, 3, 1)])
+
+
+def test_funnel_retention_and_running_visitors(spark):
+    actions = [(1, "pv", 0), (1, "fav", 1), (1, "buy", 2), (2, "cart", 3), (2, "pv", 4), (2, "buy", 5), (1, "pv", 6)]
+    rows = events(spark, BEHAVIOR, [(user, 5, 1, behavior, ts) for user, behavior, ts in [*actions, (2, "pv", 86_400)]])
+    assert_same_rows(shoppers.purchase_funnel(rows), [(1, 2, 1, 1, 0.5)])
+    assert_same_rows(visitors.visitor_retention(rows), [(FIRST_DAY, 0, 2, 2, 1.0), (FIRST_DAY, 1, 1, 2, 0.5)])
+    running = [(1, 3600, True, 1), (5, 3600, True, 2), (7, 3600, False, 2), (8, 90_000, True, 1)]
+    assert_same_rows(visitors.running_visitor_counts(rows), running)
+
+
+def test_a_visit_goes_on_over_midnight_and_ends_at_a_long_pause(spark):
+    rows = events(spark, REQUEST, [("a", "/", 86_390), ("a", "/x", 88_190), ("a", "/x", 89_991), ("b", "/", 5)])
+    expected = [(FIRST_DAY, "/", 2, 2, 2, 1, 1, 1800.0), (SECOND_DAY, "/x", 2, 2, 1, 2, 1, None)]
+    assert_same_rows(pages.page_engagement_daily(rows), expected)
+
+
+def test_paths_have_no_greatest_length_and_count_once_per_visit(spark):
+    routes = {"a": "aabababababa", "b": "abababababac", "c": "c"}
+    rows = events(spark, REQUEST, [(ip, url, ts) for ip, route in routes.items() for ts, url in enumerate(route)])
+    shared = {"abababababa"[start:stop] for start in (0, 1) for stop in range(start + 2, 12)}
+    expected = [(" ".join(path), len(path), 2, 2 / 3) for path in shared]
+    assert_same_rows(pages.frequent_page_paths(rows, min_visits=2), expected)
+
+
+def test_a_late_row_and_its_open_windows_under_each_tolerance(spark):
+    rows = events(spark, "unused int", [(0, 301), (0, None), (0, 299)])
+    late = site.late_rows_by_disorder(rows, *[rows.limit(0)] * 5, rows, tolerances_s=(0, 1, 2))
+    expected = [("behavior_log", 0, 301, 11), ("behavior_log", 1, 300, 11)]
+    expected += [("receipt_log", 0, 301, None), ("receipt_log", 1, 300, None)]
+    assert_same_rows(late.drop("seq", "ts"), expected)
+
+
 @pytest.mark.parametrize(("bits", "multiplier"), [(2**30, 61), (1000, 2**40 + 1)])
 def test_the_bloom_hash_equals_its_recurrence(spark, bits, multiplier):
     def by_loop(user: int) -> int:

@@ -1,6 +1,7 @@
 """Result tables, text input, topics and scratch space."""
 
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 from clickweir.functions.times import HOUR, ZERO
 from clickweir.session import materialize, materialized, scratch_folder, scratch_scope
 from clickweir.sources import topics
-from clickweir.sources.logs import ACCESS, LOGINS
+from clickweir.sources.logs import ACCESS, LOGINS, REVIEWS, Period
 from clickweir.sources.tables import POINTER, Fold, Output, Table
 from clickweir.streaming.ingest import topic_ingest_merge
 from clickweir.streaming.run import CATCH_UP, LiveRun
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, duck_rows, frame
 
 
 def read_from_outside(spark, folder: Path):
@@ -97,6 +98,21 @@ def test_a_bad_csv_line_fails_a_batch_job(spark, tmp_path):
         LOGINS.read(spark, str(tmp_path), "text").count()
 
 
+def test_reviews_are_read_from_csv(spark, tmp_path):
+    (tmp_path / "reviews.csv").write_text("1,true,100\n2,false,101\n3,,102\n")
+    reviews = REVIEWS.read(spark, str(tmp_path), "text").drop("seq")
+    assert_same_rows(reviews, [(1, True, 100), (2, False, 101), (3, None, 102)])
+
+
+def test_a_period_reaches_the_parquet_scan(spark, odd_dir, capsys):
+    period = Period(datetime(2024, 3, 1), datetime.fromisoformat("2024-03-01T01:00:03.5+01:00"))
+    logins = LOGINS.read(spark, f"{odd_dir}/login_log.parquet", period=period).select("seq")
+    logins.explain("formatted")
+    assert "GreaterThanOrEqual(epoch_s,1709251200), LessThan(epoch_s,1709251204)" in capsys.readouterr().out
+    sql = "SELECT seq FROM login_log WHERE epoch_s BETWEEN 1709251200 AND 1709251203"
+    assert_same_rows(logins, duck_rows(odd_dir, sql))
+
+
 def test_a_raw_server_log_is_read_without_its_broken_lines(spark, tmp_path):
     (tmp_path / "server.log").write_text("broken\n192.0.2.1 ann - 01/01/00:00:00:01 +0900 GET /a?b HTTP/1.1\n")
     assert_same_rows(ACCESS.read(spark, str(tmp_path), "text"), [(2, "192.0.2.1", "ann", 946_684_801, "GET", "/a?b")])
