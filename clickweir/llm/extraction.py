@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +25,15 @@ from clickweir.llm.sampling import bounded_sample
 
 # The features of a block, and the weights that training starts from and is drawn back to.
 PRIOR_WEIGHTS = {
-    "bias": -3.0,
+    "bias": -4.0,
     "length": 2.0,
     "link_share": -5.0,
     "ends_sentence": 0.7,
     "is_paragraph": 0.5,
     "is_heading": 0.5,
-    "is_headline": 3.0,
+    "is_headline": 3.5,
     "sounds_like_notice": -2.5,
-    "in_densest_part": 3.0,
+    "in_densest_part": 4.0,
 }
 PRIOR_STRENGTH = 0.05
 NEWTON_STEPS = 8
@@ -51,6 +52,8 @@ NOTICE = re.compile(
 )
 NOTICE_CHARS = 300
 PARAGRAPH_CHARS = 400
+# Text beside the headline counts this many times in the search for the densest part.
+HEADLINE_BONUS = 4
 
 
 @dataclass(frozen=True)
@@ -113,7 +116,7 @@ def _features(page: Page) -> np.ndarray:
             block.text.rstrip("\"'”’»)").endswith((".", "!", "?", "。")),
             block.box.tag == "p",
             block.box.tag in HEADINGS,
-            block.box.tag == "h1" or (block.box.tag in HEADINGS and page.title.startswith(block.text)),
+            block.box.tag == "h1" or _echoes_title(block, page),
             len(block.text) < NOTICE_CHARS and NOTICE.search(block.text.lower()) is not None,
             block.box in densest,
         )
@@ -122,16 +125,22 @@ def _features(page: Page) -> np.ndarray:
     return np.array(rows, float).reshape(-1, len(PRIOR_WEIGHTS))
 
 
+def _echoes_title(block: Block, page: Page) -> bool:
+    return block.box.tag in HEADINGS and page.title.startswith(block.text)
+
+
 def _densest_part(page: Page) -> set[Element]:
-    """The element whose children hold the most running text, and all elements inside it."""
-    scores = Counter()
-    for block in page.blocks:
-        if block.region is not Region.BOILERPLATE:
-            parent = block.box.parent or block.box
-            score = len(block.text) * (1 - block.link_share) * (1 + EVIDENCE[block.region])
-            scores[parent] += score
-            scores[parent.parent or parent] += score / 2
-    inside = {element for element, score in scores.most_common(1) if score}
+    """The element whose children hold the most running text, its siblings of the same name, and all inside them."""
+    candidates = [block for block in page.blocks if block.region is not Region.BOILERPLATE and block.link_share < 1]
+    if not candidates:
+        return set()
+    headlined, scores = {block.container for block in candidates if _echoes_title(block, page)}, Counter()
+    for block in candidates:
+        container, score = block.container, len(block.text) * (1 - block.link_share) * (1 + EVIDENCE[block.region])
+        scores[container] += score * (HEADLINE_BONUS if container in headlined else 1)
+        scores[container.parent or container] += score / 2
+    best, kind = max(scores, key=scores.get), attrgetter("parent", "tag", "naming")
+    inside = {element for element in page.elements if kind(element) == kind(best)} if best.naming else {best}
     for element in page.elements:
         if element.parent in inside:
             inside.add(element)
@@ -142,25 +151,27 @@ def _markup_evidence(page: Page, features: np.ndarray) -> list[float]:
     best = max((block.region for block in page.blocks), default=Region.UNMARKED)
     columns = dict(zip(PRIOR_WEIGHTS, features.T, strict=True))
 
-    def evidence(block: Block, is_prominent: bool) -> float:
+    def evidence(block: Block, following: Block, is_headline: float, in_densest_part: float) -> float:
         if block.region is Region.BOILERPLATE:
             return BOILERPLATE_EVIDENCE
-        if block.region is best:
+        if block.region is best or (is_headline and following.region is best):
             return EVIDENCE[best] * (1 - block.link_share)
-        return 0.0 if is_prominent else OUTRANKED_EVIDENCE
+        return 0.0 if in_densest_part else OUTRANKED_EVIDENCE
 
-    return list(map(evidence, page.blocks, (columns["is_headline"] + columns["in_densest_part"] > 0).tolist()))
+    following = page.blocks[1:] + page.blocks[-1:]
+    return list(map(evidence, page.blocks, following, columns["is_headline"], columns["in_densest_part"]))
 
 
 def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
-    """Each block is tied to the one before it, and to the last earlier one under the same parent."""
-    last_child: dict[Element | None, int] = {}
-    for number, block in enumerate(blocks):
-        for earlier in {number - 1, last_child.get(block.box.parent, -1)} - {-1}:
-            if blocks[earlier].region is block.region:
-                closeness = 2 / max(_tree_distance(blocks[earlier].box, block.box), 2)
-                yield earlier, number, round(SMOOTHNESS * closeness**2 / CAPACITY_UNIT)
-        last_child[block.box.parent] = number
+    """Each block is tied to the one before it, and to the last earlier one in the same container."""
+    containers = [block.container for block in blocks]
+    last_inside: dict[Element, int] = {}
+    for number, container in enumerate(containers):
+        for earlier in {number - 1, last_inside.get(container, -1)} - {-1}:
+            if blocks[earlier].region is blocks[number].region:
+                remoteness = 1 + _tree_distance(containers[earlier], container)
+                yield earlier, number, round(SMOOTHNESS / remoteness**2 / CAPACITY_UNIT)
+        last_inside[container] = number
 
 
 def _tree_distance(a: Element, b: Element) -> int:

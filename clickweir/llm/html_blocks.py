@@ -57,10 +57,12 @@ NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass(eq=False, slots=True)
 class Element:
+    """A node of the tree. ``box`` is the innermost block-level element around it, and ``chars`` counts its text."""
+
     tag: str
     parent: "Element | None" = None
     depth: int = 0
-    names: frozenset[str] = frozenset()
+    naming: str = ""
     box: "Element | None" = None
     in_link: bool = False
     unread: bool = False
@@ -71,7 +73,7 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """Text between two block-level tags. ``box`` is the innermost block-level element around it."""
+    """The text between two block-level tags."""
 
     text: str
     link_share: float
@@ -81,6 +83,14 @@ class Block:
     def box(self) -> Element:
         return self.element.box
 
+    @property
+    def container(self) -> Element:
+        """The innermost block-level element that holds more than this block, or else the root."""
+        element = self.box
+        while element.parent and element.chars <= len(self.text):
+            element = element.parent.box
+        return element
+
     @property
     def region(self) -> Region:
         return self.element.region
@@ -128,8 +138,8 @@ class Page:
             return
         while tag in BLOCK_TAGS and ((box := self._current.box).tag == "p" or box.tag in IMPLIED_ENDS.get(tag, ())):
             self._close(box)
-        parent, (names, hidden, is_link) = self._current, _describe(attributes)
-        element = Element(tag, parent, parent.depth + 1, names)
+        parent, (naming, hidden, is_link) = self._current, _describe(attributes)
+        element = Element(tag, parent, parent.depth + 1, naming)
         element.box = element if tag in BLOCK_TAGS else parent.box
         element.in_link = parent.in_link or is_link
         element.unread = parent.unread or tag in UNREAD_TAGS or (hidden and tag not in ("html", "body"))
@@ -170,9 +180,10 @@ class Page:
 
 
 def _region(element: Element, page_chars: int) -> Region:
-    outer, tag, names = element.parent.region, element.tag, element.names
+    outer, tag = element.parent.region, element.tag
     if outer is Region.BOILERPLATE or tag in ("html", "body"):
         return outer
+    names = {word.lower() for word in NAME_WORD.findall(MODIFIER.sub("", element.naming))}
     # The header of an article holds its headline. A form or a "sidebar-layout" may be wrapped around the whole page.
     is_header = tag == "header" or not names.isdisjoint(HEADER_WORDS)
     if is_header and outer is not Region.UNMARKED and (outer is Region.ARTICLE or element.holds_headline):
@@ -186,14 +197,13 @@ def _region(element: Element, page_chars: int) -> Region:
     return max(outer, Region.MAIN) if tag == "main" or not names.isdisjoint(MAIN_WORDS) else outer
 
 
-def _describe(attributes: str) -> tuple[frozenset[str], bool, bool]:
-    """The words that name an element, whether it is hidden, and whether it is a link."""
+def _describe(attributes: str) -> tuple[str, bool, bool]:
+    """What an element is called, whether it is hidden, and whether it is a link."""
     if not attributes:
-        return frozenset(), False, False
+        return "", False, False
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
     naming = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
-    names = frozenset(word.lower() for word in NAME_WORD.findall(MODIFIER.sub("", naming)))
-    return names, "hidden" in values or bool(HIDDEN_STYLE.search(values.get("style", ""))), "href" in values
+    return naming, "hidden" in values or bool(HIDDEN_STYLE.search(values.get("style", ""))), "href" in values
 
 
 def _unescape(text: str) -> str:

@@ -32,8 +32,11 @@ LAYOUTS = {
         <div class="sidebar">About us.</div></div>""",
     "no hints": f"""<title>Spring flood - Courier</title><div><ul>{LINKS}</ul></div><div><h2>Spring flood</h2>{BODY}
         </div><div><div>Best boots</div></div><div>&copy; The Courier. All rights reserved.</div>""",
-    "table in a form": f"""<form><table><tr><td>{LINKS}<td><h1>Spring flood</h1>{FIRST}<br><br>{SECOND}</table>
-        <button>Send</button></form>""",
+    "table in a form": f"""<form><table><tr><td>{LINKS}<td><h1>Spring flood</h1>{FIRST}<br><br>{SECOND}
+        <td>Our other papers are worth reading.</table><button>Send</button></form>""",
+    "meaningless names": f"""<title>Spring flood</title><div class="c1">{LINKS}</div><div class="c2"><div class="c3">
+        <h2>Spring flood</h2><div><p>{FIRST}</p></div><div><p>{SECOND}</p></div></div><div class="c4">
+        <div><b>A reader</b>{OPINION}</div><div><b>Another</b>{OPINION}</div></div></div>""",
     "headline outside": f"<h1>Spring flood</h1><article>{BODY}</article><div><p>Try our other papers.</p></div>",
 }
 
