@@ -71,6 +71,7 @@ class MinHash:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
 
+@materialized
 def near_duplicates(
     docs: DataFrame,
     scheme: MinHash = MinHash(),
