@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickweir.operators.frames import side_by_side
 from clickweir.operators.joins import lookup
-from clickweir.session import materialize, materialized
+from clickweir.session import materialize, materialized, shuffle_partitions
 
 HUB = -1
 STEPS_PER_CHECKPOINT = 5
@@ -71,7 +71,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) ->
 
     ``edges`` have ``source``, ``target`` and ``weight``; ``nodes`` may add nodes without any. Nodes without
     outgoing weight share their score evenly with all. That even share is the same for everyone, so it is
-    kept as the value of one extra hub node and added at the end. A step is then a single join and sum.
+    kept as the value of one extra hub node and added at the end. A step is then a single join and sum. The hub
+    sends to every node, so it enters that join as many copies, each with its share of the targets.
     """
     weights = side_by_side(
         ["node"],
@@ -81,14 +82,17 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) ->
     )
     nodes = materialize(weights.withColumn("id", F.monotonically_increasing_id()))
     node_count = max(nodes.count(), 1)
-    flows = materialize(_flows(nodes, edges, damping, node_count))
+    hub_copies = shuffle_partitions(nodes.sparkSession)
+    flows = materialize(_flows(nodes, edges, damping, node_count, hub_copies))
+    senders = F.sequence("id", F.when(F.col("id") == HUB, HUB - hub_copies + 1).otherwise(F.col("id")))
 
     def hub(value: float) -> DataFrame:
         return nodes.sparkSession.range(HUB, HUB + 1, numPartitions=1).withColumn("value", F.lit(value))
 
     values = hub(1 / node_count)
     for step in range(1, steps + 1):
-        sent = lookup(flows, values, ["id"]).select("to_id", F.col("value") * F.col("share"))
+        sending = values.withColumn("id", F.explode(senders))
+        sent = lookup(flows, sending, ["id"]).select("to_id", F.col("value") * F.col("share"))
         values = hub((1 - damping) / node_count).union(sent).groupBy("id").agg(F.sum("value").alias("value"))
         if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
             values = materialize(values)
@@ -98,7 +102,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) ->
     return nodes.join(values, "id", "left").select("node", "weight_in", "weight_out", score.alias("score"))
 
 
-def _flows(nodes: DataFrame, edges: DataFrame, damping: float, node_count: int) -> DataFrame:
+def _flows(nodes: DataFrame, edges: DataFrame, damping: float, node_count: int, hub_copies: int) -> DataFrame:
     """The ``share`` of the value of ``id`` that goes to ``to_id`` in one step, the hub's included."""
     sources = nodes.select(F.col("node").alias("source"), "id", "weight_out")
     targets = nodes.select(F.col("node").alias("target"), F.col("id").alias("to_id"))
@@ -107,5 +111,6 @@ def _flows(nodes: DataFrame, edges: DataFrame, damping: float, node_count: int)
     )
     to_hub = nodes.where(F.col("weight_out") == 0).select("id", F.lit(HUB), F.lit(damping / node_count))
     own = along_edges.union(to_hub)
-    from_hub = own.groupBy("to_id").agg(F.sum("share").alias("share")).withColumn("id", F.lit(HUB))
+    hub_copy = HUB - F.pmod(F.hash("to_id"), F.lit(hub_copies))
+    from_hub = own.groupBy("to_id").agg(F.sum("share").alias("share")).withColumn("id", hub_copy)
     return own.unionByName(from_hub)
