@@ -18,7 +18,7 @@ from datetime import timedelta
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -157,8 +157,7 @@ class Table:
         schema = StructType.fromJson(snapshot.schema).add("_version", "long")
         rows = self.spark.read.schema(schema).parquet(*self._paths(folders))
         if like is not None:
-            ends = (like.select(end(like.columns[0])).scalar() for end in (F.min, F.max))
-            rows = rows.where(F.col(like.columns[0]).between(*ends)).join(like, like.columns, "left_semi")
+            rows = rows.where(_within_range(like)).join(like, like.columns, "left_semi")
         return (snapshot.fold.apply(rows) if len(folders) > 1 else rows).select(schema.names[:-1])
 
     def _snapshot(self) -> Snapshot:
@@ -202,6 +201,15 @@ class Table:
                 del self._own_folders[name]
 
 
+def _within_range(rows: DataFrame) -> Column:
+    """Whether the first column of ``rows`` lies between its least and greatest value there, as constants."""
+    name, sql_type = rows.dtypes[0]
+    # Python's own timestamps depend on the local zone and lack some years.
+    to_plain, from_plain = (F.unix_micros, F.timestamp_micros) if sql_type == "timestamp" else (F.col, F.lit)
+    ends = rows.select(F.min(to_plain(name)), F.max(to_plain(name))).first()
+    return F.lit(False) if None in tuple(ends) else F.col(name).between(*(from_plain(F.lit(end)) for end in ends))
+
+
 class Output:
     """A job's output folder, with one table per name. Names that start with an underscore are the job's own."""
 

@@ -11,6 +11,7 @@ from clickweir.operators.ranking import changelog, top_n_per_window
 from clickweir.operators.windows import Sliding, count_spans, window_totals
 from clickweir.plans import items
 from clickweir.plans.events import ACTIONS, VIEW, did
+from clickweir.session import materialize
 from clickweir.sources import topics
 from clickweir.sources.logs import BEHAVIOR
 from clickweir.sources.tables import Fold
@@ -147,7 +148,7 @@ def hot_items_table(
     def publish(batch: MicroBatch) -> None:
         changes = batch.cache(window_totals(count_spans(batch.rows, ["item_id"], windows), ["item_id"], windows))
         raised = counts.apply(changes.unionByName(batch.stored(table, changes, *counts.keys)))
-        challengers = batch.cache(run.spark.sql(RANK_ITEMS, counts=raised, n=n))
+        challengers = materialize(run.spark.sql(RANK_ITEMS, counts=raised, n=n))
         old = batch.stored("_leaders", challengers, "window_end")
         new = batch.cache(_new_leaders(old, challengers, n))
         batch.append("result", changelog(old, new).withColumn("label", F.lit("result")))

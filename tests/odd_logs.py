@@ -101,8 +101,10 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
         for at in range(300)
     ]
     feeds = [pick([*logs.FEEDS, "Order"]) for _ in range(600)]
+    regulars = log(1200, USERS, [1, 1, 1, -2, *range(3, 30)], [1, 1, 2, -3, 2**31 - 1], behaviors)
+    newcomer = (10_000, 556, 3, 1, "pv", MIDNIGHT + 500)
     return {
-        "behavior_log": log(1200, USERS, [1, 1, 1, -2, *range(3, 30)], [1, 1, 2, -3, 2**31 - 1], behaviors),
+        "behavior_log": [*regulars, newcomer],
         "marketing_log": log(
             400,
             ["0", "0", "0", "", *"abcdefghijklmnopqrstuvwxyz"],
