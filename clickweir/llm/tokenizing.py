@@ -1,22 +1,25 @@
 """Token ids for batches of texts, from a tokenizer file of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from clickweir.llm.arrays import as_lists, slices, split_words
 
 # Ids travel as bytes: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 CACHED_WORDS = 400_000
-CACHED_WORD_CHARS = 64
-STRINGS_PER_CALL = 2048
+CACHED_WORD_BYTES = 64
+WORDS_PER_CALL = 256
+WORD_END = "\n"
 
 
 @dataclass
@@ -39,27 +42,31 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text. A null text counts as empty."""
-        bodies = self._encode_by_word(texts) if self.by_word else self._encode(texts.fill_null("").to_pylist())
+        bodies = self._encode_by_word(texts) if self.by_word else map(bytes, map(self._ids, texts.to_pylist()))
         end = np.array([self.end_id], ID_TYPE).tobytes()
         return [body + end for body in bodies]
 
     def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
         words, offsets = split_words(texts)
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        ids = list(map(self._known.get, distinct))
-        unknown = [place for place, found in enumerate(ids) if found is None]
-        for place, encoded in zip(unknown, self._encode(distinct[unknown].tolist()), strict=True):
-            ids[place] = encoded
-            if len(self._known) < CACHED_WORDS and len(distinct[place]) <= CACHED_WORD_CHARS:
-                self._known[distinct[place]] = encoded
+        ids = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        unknown = np.equal(ids, None)
+        ids[unknown] = np.fromiter(self._word_ids(distinct[unknown]), object)
+        if len(self._known) < CACHED_WORDS:
+            worth_keeping = unknown & (pc.binary_length(words.dictionary).to_numpy() <= CACHED_WORD_BYTES)
+            self._known.update(zip(distinct[worth_keeping], ids[worth_keeping], strict=True))
         return pc.binary_join(as_lists(pa.array(ids, pa.binary()).take(words.indices), offsets), b"").to_pylist()
 
-    def _encode(self, strings: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, ID_TYPE).tobytes()
-            for part in slices(len(strings), STRINGS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(strings[part], add_special_tokens=False)
-        ]
+    def _word_ids(self, words: np.ndarray) -> Iterator[bytes]:
+        """A call to the tokenizer costs as much as a word, so many words go in one, each ended by a token of ours."""
+        word_end, size = self._tokenizer.token_to_id(WORD_END), ID_TYPE.itemsize
+        for part in slices(len(words), WORDS_PER_CALL):
+            ids = self._ids(WORD_END.join(words[part]) + WORD_END)
+            data, ends = ids.tobytes(), size * np.flatnonzero(ids == word_end)
+            yield from [data[before + size : end] for before, end in pairwise([-size, *ends.tolist()])]
+
+    def _ids(self, text: str | None) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text or ""], add_special_tokens=False)[0].ids, ID_TYPE)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -69,4 +76,6 @@ class TextEncoder:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if self.by_word:
+            tokenizer.add_tokens([AddedToken(WORD_END, normalized=False)])
         return tokenizer
