@@ -20,7 +20,7 @@ from clickweir.llm.pivot_search import PivotIndex, fixed_point
 from clickweir.llm.quality import QualityModel
 from clickweir.llm.sharding import write_shards
 from clickweir.llm.tokenizing import TextEncoder
-from clickweir.llm.urls import ALLOW, BLOCK, Rule, UrlModel, host_of, path_of, ruling
+from clickweir.llm.urls import ALLOW, BLOCK, Rule, UrlModel, known_bad
 from clickweir.session import scratch_folder
 
 MIN_QUALITY = 0.3
@@ -131,10 +131,10 @@ def piece_report(pieces: DataFrame) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL. The URLs that the rules cover are the labels for judging the others."""
-    pages, url = read_table(spark, data_dir, "pages"), F.col("url")
-    blocked = ruling(host_of(url), path_of(url), URL_RULES)["verdict"] == BLOCK
-    return UrlModel.fit(pages.select("url", blocked.alias("blocked"))).judge(pages, URL_RULES)
+    """Allow or block every page's URL: by the rules, or else by how much it looks like the URLs known to be bad."""
+    pages = read_table(spark, data_dir, "pages")
+    labelled = pages.select("url", known_bad(F.col("url"), URL_RULES).alias("blocked"))
+    return UrlModel.fit(labelled).judge(pages, URL_RULES)
 
 
 def _fold(folds: int) -> Column:

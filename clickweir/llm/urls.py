@@ -23,6 +23,8 @@ FOLDS = 5
 # A suffix's share of blocked URLs starts from the overall share, which counts as this many URLs.
 PRIOR_URLS = 10
 SAMPLE_ROWS_PER_TASK = 25_000
+# Words in the host names of gambling, adult, pharmacy, advertising and spam sites.
+SUSPECT_WORDS = tuple("bet bets casino poker adult escort porn xxx pills viagra ads tracker spam warez".split())
 
 
 class Rule(NamedTuple):
@@ -56,6 +58,13 @@ def ruling(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.coalesce(*rulings, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
+def known_bad(url: Column, rules: Sequence[Rule], words: Sequence[str] = SUSPECT_WORDS) -> Column:
+    """A label for crawls that have none: whether a rule blocks the URL or one of ``words`` stands in its host."""
+    host = host_of(url)
+    is_suspect = F.exists(F.split(host, "[^a-z]+"), lambda word: word.isin(*words))
+    return is_suspect | ruling(host, path_of(url), rules)["verdict"].eqNullSafe(BLOCK)
+
+
 @dataclass(frozen=True)
 class UrlModel:
     """The ``trees``, the labelled URLs per suffix and fold, and the overall share that is blocked."""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickweir.llm.queries import URL_RULES, url_verdicts
-from clickweir.llm.urls import UrlModel, lexical_features
+from clickweir.llm.urls import UrlModel, known_bad, lexical_features
 from tests.support import assert_same_rows
 
 PAGES = "page_id bigint, url string"
@@ -49,6 +49,13 @@ def test_the_longest_fitting_rule_decides(table):
     assert_same_rows(judged, [(n, *expected, 0.0) for n, expected in enumerate(cases.values())])
 
 
+def test_labels_come_from_blocking_rules_and_whole_words_of_the_host(table):
+    cases = {"http://a.example.net/es/": True, "http://Top-Casino7.test/": True, "http://roads.test/casino": False}
+    cases |= {"http://a.example.net/en/": False, None: False}
+    labelled = table(PAGES, list(enumerate(cases))).select("url", known_bad(F.col("url"), URL_RULES))
+    assert_same_rows(labelled, list(cases.items()))
+
+
 def test_lexical_features_by_hand(table):
     url = "http://a-1.example/x/22/?p=1&q#r=2"
     features = lexical_features(F.col("url"))
@@ -78,4 +85,5 @@ def test_every_page_of_the_crawl_gets_a_verdict(spark, shop_dir):
     verdicts, ruled = {rule.host + rule.path: rule.verdict for rule in URL_RULES}, judged.dropna()
     assert (ruled["verdict"] == ruled["rule"].map(verdicts)).all()
     learned = judged[judged["rule"].isna()]
-    assert len(learned) and ((learned["verdict"] == "block") == (learned["block_score"] > 0.5)).all()
+    assert 0 < (learned["verdict"] == "block").mean() < 0.2
+    assert ((learned["verdict"] == "block") == (learned["block_score"] > 0.5)).all()
