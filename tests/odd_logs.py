@@ -103,6 +103,11 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
     feeds = [pick([*logs.FEEDS, "Order"]) for _ in range(600)]
     regulars = log(1200, USERS, [1, 1, 1, -2, *range(3, 30)], [1, 1, 2, -3, 2**31 - 1], behaviors)
     newcomer = (10_000, 556, 3, 1, "pv", MIDNIGHT + 500)
+    common_route = [
+        f"203.0.113.{visitor} - - 01/03/2024:00:15:{step:02} +0000 GET {url}"
+        for step, url in enumerate(["/", "/", "/a", "/𝄞", "/a"])
+        for visitor in range(6)
+    ]
     return {
         "behavior_log": [*regulars, newcomer],
         "marketing_log": log(
@@ -124,7 +129,7 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
             600, [1] * 40 + list(range(-2, 80)), ["create", "create", "pay", "pay", "modify", "PAY"], TRANSACTIONS
         ),
         "receipt_log": log(300, [*TRANSACTIONS[:-2], "stray"], ["card", "wallet", "", "Card"]),
-        "access_log": [(at - 9, access_line(at)) for at in range(900)],
+        "access_log": [(at - 9, access_line(at)) for at in range(900)] + list(enumerate(common_route, 900)),
         "feed_lines": [(at, feed, csv_line(logs.FEEDS.get(feed, logs.ORDERS).layout)) for at, feed in enumerate(feeds)],
         "topic_records": records + rng.sample(records, 60),
         "account_reviews": [(user, pick([True, False, False, None]), moment()) for user in sorted({*USERS, 555})],
