@@ -12,11 +12,12 @@ import unicodedata
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 from itertools import pairwise
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.session import materialize, spread
@@ -56,24 +57,14 @@ class BytePairCodec:
         words = F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(_java_pattern(self.pattern)), 0)
         lexicon = self._lexicon(docs.select(F.explode(words).alias("word")), lexicon_words)
 
-        def ids_of(word: Column, known: Column) -> Column:
-            return F.coalesce(F.get(known, F.pmod(F.hash(word), F.size(known)))[word], self.merge(word))
+        def token_ids(rank_map: Column, known: Column) -> Column:
+            def ids_of(word: Column) -> Column:
+                slot = F.get(known, F.pmod(F.hash(word), F.size(known)))
+                return F.coalesce(slot[word], self._merge(word, rank_map))
 
-        # A subquery may not be written inside a fold. As a column used once it is inlined there, and never copied.
-        holder = f"_{uuid.uuid4().hex}"
-        ids = _let(F.col(holder), lambda known: F.transform(words, lambda word: ids_of(word, known)))
-        return docs.withColumn(holder, lexicon.scalar()).withColumn(ids_col, F.flatten(ids)).drop(holder)
+            return F.flatten(F.transform(words, ids_of))
 
-    def merge(self, word: Column) -> Column:
-        """The ids of one word: a fold over its bytes in which each round merges all pairs of the lowest rank."""
-        byte_ids = _literal([self.ranks[bytes([value])] for value in range(256)], "array<int>")
-        single_bytes = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
-        start = F.transform(single_bytes, lambda byte: F.get(byte_ids, F.ascii(byte)))
-
-        def merge_round(state: Column, _: Column) -> Column:
-            return F.when(state["done"], state).otherwise(_let(state["ids"], self._merge_lowest))
-
-        return _let(start, lambda ids: F.aggregate(ids, _state(ids, done=False), merge_round)["ids"])
+        return _with_constants(docs, ids_col, token_ids, self._rank_map(docs.sparkSession), lexicon)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes of the tokens, concatenated. Null ids and ids outside the vocabulary add nothing."""
@@ -84,12 +75,24 @@ class BytePairCodec:
         table = _literal(pieces, "array<binary>").cast("array<string>")
         return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
 
-    def _merge_lowest(self, ids: Column) -> Column:
+    def _merge(self, word: Column, rank_map: Column) -> Column:
+        """The ids of one word: a fold over its bytes in which each round merges all pairs of the lowest rank."""
+        byte_ids = _literal([self.ranks[bytes([value])] for value in range(256)], "array<int>")
+        single_bytes = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+        start = F.transform(single_bytes, lambda byte: F.get(byte_ids, F.ascii(byte)))
+
+        def merge_round(state: Column, _: Column) -> Column:
+            onward = _let(state["ids"], lambda ids: self._merge_lowest(ids, rank_map))
+            return F.when(state["done"], state).otherwise(onward)
+
+        return _let(start, lambda ids: F.aggregate(ids, _state(ids, done=False), merge_round)["ids"])
+
+    def _merge_lowest(self, ids: Column, rank_map: Column) -> Column:
         """The state of the fold after one more round."""
 
         def rank_with_next(left: Column, place: Column) -> Column:
             right = F.get(ids, place + 1)
-            return F.get(self._rank_map, (left * PAIR_STRIDE + right).bitwiseAND(self._size - 1))[right]
+            return F.get(rank_map, (left * PAIR_STRIDE + right).bitwiseAND(self._size - 1))[right]
 
         def merged(ranks: Column, lowest: Column) -> Column:
             replaced = F.transform(ids, lambda own, place: F.when(F.get(ranks, place) == lowest, lowest).otherwise(own))
@@ -114,7 +117,8 @@ class BytePairCodec:
                 break
             size, lowest_band = size + members, number
         frequent = spread(repeated.where(band >= F.lit(lowest_band)), "word")
-        entries = materialize(frequent.select("word", self.merge(F.col("word")).alias("ids")))
+        merge = partial(self._merge, F.col("word"))
+        entries = materialize(_with_constants(frequent, "ids", merge, self._rank_map(words.sparkSession)))
 
         slot_count = size // WORDS_PER_SLOT + 1
         slots = entries.groupBy(F.pmod(F.hash("word"), F.lit(slot_count)).alias("id"))
@@ -129,15 +133,19 @@ class BytePairCodec:
         """The smallest power of two above all ids."""
         return 1 << max(self.ranks.values()).bit_length()
 
+    def _rank_map(self, spark: SparkSession) -> DataFrame:
+        """The literal rank map as one inline row. Written into an expression, it would fill every printed plan."""
+        return spark.createDataFrame(pa.table({"rank_map": self._rank_slots}))
+
     @cached_property
-    def _rank_map(self) -> Column:
+    def _rank_slots(self) -> pa.Array:
         """The rank of each pair of ids that merges. A slot and the right id imply the left, as the stride is odd."""
-        slots = [{} for _ in range(self._size)]
+        slots = [[] for _ in range(self._size)]
         for token, rank in self.ranks.items():
             if len(token) > 1:
                 left, right = self._halves(token)
-                slots[(left * PAIR_STRIDE + right) % self._size][right] = rank
-        return _literal(slots, "array<map<string, int>>").cast("array<map<int, int>>")
+                slots[(left * PAIR_STRIDE + right) % self._size].append((right, rank))
+        return pa.array([[slot or None for slot in slots]], pa.list_(pa.map_(pa.int32(), pa.int32())))
 
     def _halves(self, token: bytes) -> tuple[int, int]:
         """The only two ids that ever merge into ``token``: those that the lower ranks make of its own bytes."""
@@ -174,10 +182,26 @@ def _state(ids: Column, done: bool) -> Column:
 
 
 def _literal(value: list, data_type: str) -> Column:
-    """A large constant. The optimizer parses it once and puts the result into the plan."""
+    """A constant array. The optimizer parses it once and puts the result into the plan."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
 
+def _with_constants(rows: DataFrame, name: str, value: Callable[..., Column], *tables: DataFrame) -> DataFrame:
+    """``rows`` with the column ``name`` as a function of the single values of one-row ``tables``.
+
+    A subquery may not be written inside a fold. As a column that is used once, it is inlined there by the
+    optimizer, and so reaches each task as one constant that is never copied into a row.
+    """
+    holders = {f"_{uuid.uuid4().hex}": table.scalar() for table in tables}
+
+    def bind(unbound: list[str], *bound: Column) -> Column:
+        if not unbound:
+            return value(*bound)
+        return _let(F.col(unbound[0]), lambda constant: bind(unbound[1:], *bound, constant))
+
+    return rows.withColumns(holders).withColumn(name, bind(list(holders))).drop(*holders)
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once: a fold over nothing, which goes straight to its finish."""
     return F.aggregate(F.array(), value, lambda same, _: same, body)
