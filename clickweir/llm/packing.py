@@ -13,7 +13,7 @@ from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -86,7 +86,11 @@ def pack(
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     schema, is_leftover = from_arrow_schema(PIECES), F.col("sequence_id").isNull()
-    levels = [materialize(texts.mapInArrow(partial(_pack_partition, encoder=encoder, packing=packing), schema))]
+    # Each Python worker keeps its own copy of a broadcast value, so the words of one task serve its next.
+    known_words = docs.sparkSession.sparkContext.broadcast({})
+    pack_partition = partial(_pack_partition, encoder=encoder, known_words=known_words, packing=packing)
+    levels = [materialize(texts.mapInArrow(pack_partition, schema))]
+    known_words.destroy()
     while (last_lane := levels[-1].where(is_leftover).select(F.max("lane")).first()[0]) is not None:
         merge = partial(_merge_leftovers, packing=packing, level=len(levels), last=last_lane < packing.fan_in)
         leftovers = levels[-1].where(is_leftover).withColumn("lane", F.floor(F.col("lane") / packing.fan_in))
@@ -126,15 +130,15 @@ def best_fit(pieces: Iterable[Piece], packing: Packing) -> Iterator[tuple[Window
 
 
 def _pack_partition(
-    batches: Iterator[pa.RecordBatch], encoder: TextEncoder, packing: Packing
+    batches: Iterator[pa.RecordBatch], encoder: TextEncoder, known_words: Broadcast, packing: Packing
 ) -> Iterator[pa.RecordBatch]:
-    documents = (
-        Piece(doc_id, 0, len(ids) // ID_TYPE.itemsize, memoryview(ids))
-        for batch in batches
-        for part in text_slices(batch["text"])
-        for doc_id, ids in zip(batch["doc_id"][part].to_pylist(), encoder.encode(batch["text"][part]), strict=True)
-    )
-    return _piece_batches(best_fit(documents, packing), TaskContext.get().partitionId(), level=0, last=False)
+    def documents() -> Iterator[Piece]:
+        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+            encoded = encoder.encode(rows["text"], known_words.value)
+            for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoded, strict=True):
+                yield Piece(doc_id, 0, len(ids) // ID_TYPE.itemsize, memoryview(ids))
+
+    return _piece_batches(best_fit(documents(), packing), TaskContext.get().partitionId(), level=0, last=False)
 
 
 def _merge_leftovers(leftovers: pa.Table, packing: Packing, level: int, last: bool) -> pa.Table:

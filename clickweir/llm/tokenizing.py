@@ -16,45 +16,45 @@ from clickweir.llm.arrays import as_lists, slices, split_words
 
 # Ids travel as bytes: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 400_000
+# A full memory of words takes about 200 MB.
+CACHED_WORDS = 1_250_000
 CACHED_WORD_BYTES = 64
 WORDS_PER_CALL = 256
 WORD_END = "\n"
 
 
-@dataclass
+@dataclass(frozen=True)
 class TextEncoder:
     """Encodes whole texts, and ends each with ``end_id``. The spelling of a special token is ordinary text.
 
     ``by_word`` is for tokenizers that drop white space and never merge across it. A text's ids are then those
-    of its words in a row, and each task remembers the words it has seen, which is several times faster.
+    of its words in a row, and words that were seen before need no encoding, which is several times faster.
     """
 
     definition: str = field(repr=False)
     end_id: int
     by_word: bool = False
-    _known: dict[str, bytes] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def from_file(cls, path: str | Path, end_id: int, by_word: bool = False) -> "TextEncoder":
         """The file is read here, once. Executors need no access to it."""
         return cls(Path(path).read_text(encoding="utf-8"), end_id, by_word)
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text. A null text counts as empty."""
-        bodies = self._encode_by_word(texts) if self.by_word else map(bytes, map(self._ids, texts.to_pylist()))
+    def encode(self, texts: pa.Array, known: dict[str, bytes]) -> list[bytes]:
+        """The ids of each text. A null text counts as empty. ``known`` remembers words from call to call."""
+        bodies = self._encode_by_word(texts, known) if self.by_word else map(bytes, map(self._ids, texts.to_pylist()))
         end = np.array([self.end_id], ID_TYPE).tobytes()
         return [body + end for body in bodies]
 
-    def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
+    def _encode_by_word(self, texts: pa.Array, known: dict[str, bytes]) -> list[bytes]:
         words, offsets = split_words(texts)
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        ids = np.fromiter(map(known.get, distinct), object, len(distinct))
         unknown = np.equal(ids, None)
         ids[unknown] = np.fromiter(self._word_ids(distinct[unknown]), object)
-        if len(self._known) < CACHED_WORDS:
+        if len(known) < CACHED_WORDS:
             worth_keeping = unknown & (pc.binary_length(words.dictionary).to_numpy() <= CACHED_WORD_BYTES)
-            self._known.update(zip(distinct[worth_keeping], ids[worth_keeping], strict=True))
+            known.update(zip(distinct[worth_keeping], ids[worth_keeping], strict=True))
         return pc.binary_join(as_lists(pa.array(ids, pa.binary()).take(words.indices), offsets), b"").to_pylist()
 
     def _word_ids(self, words: np.ndarray) -> Iterator[bytes]:

@@ -49,7 +49,9 @@ def test_ids_are_those_of_the_library(name, by_word):
     alphabet = [*" \t\n\x0b\x1c\x85\xa0\u3000aBΣςİß1.'漢😀\u0301\u030c", "'s", "<|endoftext|>"]
     texts = [None, "", " "] + ["".join(rng.choices(alphabet, k=rng.randrange(30))) for _ in range(500)]
     encoder = TextEncoder.from_file(tokenizer_file(name), end_id=1, by_word=by_word)
-    assert encoder.encode(pa.array(texts)) == encoder.encode(pa.array(texts)) == library_ids(encoder, texts)
+    known = {}
+    for part in (texts[:300], texts):
+        assert encoder.encode(pa.array(part), known) == library_ids(encoder, part)
 
 
 def test_documents_can_be_put_back_together_from_the_sequences(table, encoder):
