@@ -5,6 +5,7 @@ import random
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import islice, product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -71,24 +72,25 @@ def crash_after_writes(count: int) -> Iterator[None]:
 
 
 def troubled_replay(folder: Path, writes_before_crash: int = 1) -> Callable[..., Output]:
-    """A stand-in for ``replay`` that runs the job once per delivery and crashes it during the second."""
+    """A stand-in for ``replay`` that runs the job once per delivery, and crashes it once after the first."""
 
     def replay(spark: SparkSession, _data_dir: str, job: Callable, *tables: str, **options) -> Output:
         in_order = job is cart_conversion_stream
         if not in_order and "disorder" in inspect.signature(job).parameters:
             options.setdefault("disorder", DISORDER)
-        rows = odd_logs.odd_rows()
+        rows, paths, numbers = odd_logs.odd_rows(), [str(folder / name) for name in tables], iter(range(3))
 
-        def run(mode: str) -> None:
+        def deliver_and_run(mode: str) -> None:
+            for number, name in product(islice(numbers, 1), tables):
+                deliver(folder, name, split(name, rows[name], in_order)[number])
             job(LiveRun(Output(spark, str(folder / "output")), mode), *paths, **options)
 
-        for number, mode in enumerate([CATCH_UP, CATCH_UP, FINISH]):
-            paths = [deliver(folder, name, split(name, rows[name], in_order)[number]) for name in tables]
-            if number == 1:
-                with crash_after_writes(writes_before_crash):
-                    run(mode)
-            else:
-                run(mode)
+        deliver_and_run(CATCH_UP)
+        with crash_after_writes(writes_before_crash):
+            deliver_and_run(CATCH_UP)
+            # Only a job that had nothing to write for the second delivery gets this far.
+            deliver_and_run(FINISH)
+        deliver_and_run(FINISH)
         return Output(spark, str(folder / "output"))
 
     return replay
