@@ -26,7 +26,7 @@ REJECTS = "rejects"
 UNWANTED, LATE = "unwanted", "late"
 # The watermark before any row has come, and the time of the row that marks the end of input.
 BEFORE_TIME, END_OF_TIME = 2 * CALENDAR_START, 2 * CALENDAR_END
-OFFSET_LOG_VERSIONS = ("v1", "v2")
+OFFSET_LOG_VERSION = "v1"
 
 
 class RejectedInput(ValueError):
@@ -271,7 +271,7 @@ class LiveRun:
         if batch_id < 0:
             return BEFORE_TIME
         version, metadata, *_ = (self._checkpoint / f"offsets/{batch_id}").read_text().splitlines()
-        if version not in OFFSET_LOG_VERSIONS:
+        if version != OFFSET_LOG_VERSION:
             raise RuntimeError(f"cannot read the watermark from an offset log of version {version!r}")
         return json.loads(metadata)["batchWatermarkMs"] * MILLISECOND or BEFORE_TIME
 
