@@ -39,10 +39,11 @@ def with_verdict(clicks: DataFrame, limit: int, counted: DataFrame | None = None
         totals = side_by_side(QUOTA, totals, counted.withColumnRenamed("clicks", "earlier"))
     offenders = materialize(totals.where(F.col("clicks") + F.col("earlier") > limit).drop("clicks"))
     innocent = lookup(_dated(clicks), offenders, QUOTA, "left_anti").withColumn("status", F.lit(KEPT))
-    number = F.col("earlier") + F.col("number")
+    rows, number = numbered(lookup(_dated(clicks), offenders, QUOTA, "left_semi"), QUOTA, "number"), F.col("number")
+    if counted is not None:
+        rows, number = lookup(rows, offenders, QUOTA), number + F.col("earlier")
     status = F.when(number <= limit, KEPT).when(number == limit + 1, WARNED).otherwise(DROPPED)
-    judged = numbered(lookup(_dated(clicks), offenders, QUOTA), QUOTA, "number").withColumn("status", status)
-    return innocent.unionByName(judged.drop("earlier", "number"))
+    return innocent.unionByName(rows.withColumn("status", status).drop("earlier", "number"))
 
 
 def kept(judged: DataFrame) -> DataFrame:
