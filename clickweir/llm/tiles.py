@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.operators.joins import lookup
-from clickweir.session import spread
+from clickweir.session import materialize, spread
 
 
 def grid_tiles(seats: DataFrame, block_weight: int) -> DataFrame:
     """Copy the seats to their ``tile``s, so that each visitor meets each resident of its group exactly once."""
     sides = {"visitor_blocks": F.col("visitor"), "resident_blocks": ~F.col("visitor")}
     counts = [F.ceil(F.sum(F.when(side, F.col("weight"))) / block_weight).alias(name) for name, side in sides.items()]
-    grids = seats.groupBy("group").agg(*counts).dropna()
+    # Once stored, the grids have a known size. If that is small, they are joined without shuffling the seats.
+    grids = materialize(seats.groupBy("group").agg(*counts).dropna())
     width, height = map(F.col, sides)
     column, row = _own_block(width), _own_block(height)
     down_the_column = F.sequence(column, column + (height - 1) * width, width)
