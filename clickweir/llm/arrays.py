@@ -6,9 +6,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from xxhash import xxh3_64_intdigest
 
 TEXT_SLICE_BYTES = 1 << 20
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few slices at a time, unless a size was chosen. A task holds several copies of a batch."""
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, str(4 * TEXT_SLICE_BYTES))
 
 
 def bounds(sizes: np.ndarray) -> np.ndarray:

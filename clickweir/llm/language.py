@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.llm.arrays import as_matrix, text_slices
+from clickweir.llm.arrays import as_matrix, text_slices, use_small_batches
 from clickweir.llm.sampling import bounded_sample
 
 UNDETERMINED = "und"
@@ -52,6 +52,7 @@ class LanguageModel:
         Document frequencies are counted over all of them. Each language's centroids are clustered, in one task,
         from at most ``sample_docs`` distinct texts of at most ``sample_bytes`` in all.
         """
+        use_small_batches(docs.sparkSession)
         labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).dropna()
         idf = _inverse_frequencies(labelled)
         sample = bounded_sample(labelled, "text", sample_docs, (F.octet_length("text"), sample_bytes), per="lang")

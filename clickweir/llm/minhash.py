@@ -20,7 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from clickweir.llm.arrays import as_lists, bounds, hash_strings, mix, owners, split_words, text_slices
+from clickweir.llm.arrays import (
+    as_lists,
+    bounds,
+    hash_strings,
+    mix,
+    owners,
+    split_words,
+    text_slices,
+    use_small_batches,
+)
 from clickweir.llm.components import components, relabel, unite
 from clickweir.llm.tiles import grid_tiles, map_tiles, ring_tiles
 from clickweir.operators.joins import lookup
@@ -88,6 +97,7 @@ def near_duplicates(
     Texts that are null or have no word are linked with nothing. A row without an id takes no part: its
     component is null and it is not kept. Repeated rows get the same answer, and other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     schema = "id bigint, n_shingles bigint, fingerprint binary, signature binary"
     signed = materialize(texts.mapInArrow(partial(_sign, scheme=scheme), schema))

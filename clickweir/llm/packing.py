@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from clickweir.llm.arrays import text_slices
+from clickweir.llm.arrays import text_slices, use_small_batches
 from clickweir.llm.tokenizing import ID_TYPE, TextEncoder
 from clickweir.session import materialize
 
@@ -84,6 +84,7 @@ def pack(
     A null or empty text is a document of the end token alone. Every row is packed, also if it is repeated or
     its id is null. Other columns are ignored, and an empty table gives no pieces.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     schema, is_leftover = from_arrow_schema(PIECES), F.col("sequence_id").isNull()
     # Each Python worker keeps its own copy of a broadcast value, so the words of one task serve its next.

@@ -12,7 +12,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.llm.arrays import as_lists, bounds, hash_strings, mix, owners, split_words, text_slices
+from clickweir.llm.arrays import (
+    as_lists,
+    bounds,
+    hash_strings,
+    mix,
+    owners,
+    split_words,
+    text_slices,
+    use_small_batches,
+)
 from clickweir.llm.attention import Weights, forward, initial_weights, train
 from clickweir.llm.sampling import bounded_sample
 
@@ -45,6 +54,7 @@ class QualityModel:
         are chosen first and broadcast, so the corpus is not shuffled. Null ids, other labels and other columns
         are ignored, a null text counts as empty and a repeated row once. Without labels, all texts score 0.5.
         """
+        use_small_batches(docs.sparkSession)
         known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
         chosen = bounded_sample(known.where(F.col("label").isin(0, 1)).dropna(), "id", sample_docs)
         examples = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
