@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from xxhash import xxh3_64_intdigest
 
-TEXT_SLICE_BYTES = 1 << 20
+TEXT_SLICE_BYTES = 1 << 19
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -36,7 +36,9 @@ def slices(length: int, step: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of about a megabyte of whole texts, which bounds the memory of work on them."""
+    """Consecutive ranges of about half a megabyte of whole texts, which bounds the memory of work on them."""
+    # Workers are reused, and Arrow would otherwise hold on to what their earlier batches needed.
+    pa.default_memory_pool().release_unused()
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 64)
     starts = np.flatnonzero(np.diff(ends // TEXT_SLICE_BYTES, prepend=-1)).tolist()
     return (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))

@@ -16,8 +16,8 @@ from clickweir.llm.arrays import as_lists, slices, split_words
 
 # Ids travel as bytes: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
-# A full memory of words takes about 200 MB.
-CACHED_WORDS = 1_250_000
+# A full memory of words takes about 50 MB.
+CACHED_WORDS = 320_000
 CACHED_WORD_BYTES = 64
 WORDS_PER_CALL = 256
 WORD_END = "\n"
