@@ -88,7 +88,7 @@ def pack(
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     schema, is_leftover = from_arrow_schema(PIECES), F.col("sequence_id").isNull()
     # Each Python worker keeps its own copy of a broadcast value, so the words of one task serve its next.
-    known_words = docs.sparkSession.sparkContext.broadcast({})
+    known_words = docs.sparkSession.sparkContext.broadcast(encoder.new_cache())
     pack_partition = partial(_pack_partition, encoder=encoder, known_words=known_words, packing=packing)
     levels = [materialize(texts.mapInArrow(pack_partition, schema))]
     known_words.destroy()

@@ -1,10 +1,8 @@
 """Token ids for batches of texts, from a tokenizer file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cached_property
-from itertools import pairwise
+from functools import cached_property, reduce
 from pathlib import Path
 
 import numpy as np
@@ -12,17 +10,59 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
-from clickweir.llm.arrays import as_lists, slices, split_words
+from clickweir.llm.arrays import as_lists, bounds, mix, slices, split_words
 
 # Ids travel as bytes: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
-# A full memory of words takes about 50 MB.
-CACHED_WORDS = 320_000
-CACHED_WORD_BYTES = 64
+# With 16-bit ids a slot takes 32 bytes, so the cache has room for one and a half million words.
+CACHE_BYTES = 48 << 20
+CACHED_WORD_BYTES = 16
+CACHED_IDS = 7
 WORDS_PER_CALL = 256
 WORD_END = "\n"
 
 
+@dataclass(frozen=True)
+class WordCache:
+    """The ids of recently seen short words, in a table of ``n_bytes`` where a new word displaces an old one.
+
+    A slot holds the word itself, so a hit is never wrong. The table is made on first use, in the worker.
+    """
+
+    id_type: np.dtype
+    n_bytes: int = CACHE_BYTES
+
+    def find(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places of the known ones among ``words``, their ids in a row, and how many of those each has."""
+        places, keys, slots = self._locate(words)
+        rows = self._table.take(slots)
+        hits = np.flatnonzero(reduce(np.logical_and, (rows["key"] == keys).T) & (rows["size"] > 0))
+        rows = rows.take(hits)
+        return places[hits], rows["ids"][np.arange(CACHED_IDS) < rows["size"][:, None]], rows["size"]
+
+    def add(self, words: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Remember those of ``words`` that fit a slot, given their ``ids`` in a row and how many each has."""
+        places, keys, slots = self._locate(words)
+        fits = (sizes[places] > 0) & (sizes[places] <= CACHED_IDS)
+        rows = np.empty(np.count_nonzero(fits), self._table.dtype)
+        rows["key"], rows["size"] = keys[fits], sizes[places[fits]]
+        rows["ids"] = ids.take(bounds(sizes)[places[fits], None] + np.arange(CACHED_IDS), mode="clip")
+        self._table.put(slots[fits], rows)
+
+    def _locate(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places of the short ``words``, their bytes filled up with spaces, and their slots."""
+        is_short = pc.binary_length(words).to_numpy() <= CACHED_WORD_BYTES
+        padded = pc.ascii_rpad(words.filter(is_short), CACHED_WORD_BYTES)
+        keys = np.frombuffer(padded.buffers()[2], self._table.dtype["key"], len(padded))
+        hashes = reduce(lambda so_far, part: mix(so_far + part), keys.T, 0)
+        return np.flatnonzero(is_short), keys, (hashes % len(self._table)).astype(np.int64)
+
+    @cached_property
+    def _table(self) -> np.ndarray:
+        slot = [("key", np.uint64, CACHED_WORD_BYTES // 8), ("size", self.id_type), ("ids", self.id_type, CACHED_IDS)]
+        return np.zeros(max(self.n_bytes // np.dtype(slot).itemsize, 1), slot)
+
+
 @dataclass(frozen=True)
 class TextEncoder:
     """Encodes whole texts, and ends each with ``end_id``. The spelling of a special token is ordinary text.
@@ -40,30 +80,38 @@ class TextEncoder:
         """The file is read here, once. Executors need no access to it."""
         return cls(Path(path).read_text(encoding="utf-8"), end_id, by_word)
 
-    def encode(self, texts: pa.Array, known: dict[str, bytes]) -> list[bytes]:
+    def new_cache(self, n_bytes: int = CACHE_BYTES) -> WordCache:
+        """An empty cache whose ids are no wider than this vocabulary needs."""
+        return WordCache(np.min_scalar_type(max(Tokenizer.from_str(self.definition).get_vocab().values())), n_bytes)
+
+    def encode(self, texts: pa.Array, known: WordCache) -> list[bytes]:
         """The ids of each text. A null text counts as empty. ``known`` remembers words from call to call."""
         bodies = self._encode_by_word(texts, known) if self.by_word else map(bytes, map(self._ids, texts.to_pylist()))
         end = np.array([self.end_id], ID_TYPE).tobytes()
         return [body + end for body in bodies]
 
-    def _encode_by_word(self, texts: pa.Array, known: dict[str, bytes]) -> list[bytes]:
+    def _encode_by_word(self, texts: pa.Array, known: WordCache) -> list[bytes]:
         words, offsets = split_words(texts)
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(known.get, distinct), object, len(distinct))
-        unknown = np.equal(ids, None)
-        ids[unknown] = np.fromiter(self._word_ids(distinct[unknown]), object)
-        if len(known) < CACHED_WORDS:
-            worth_keeping = unknown & (pc.binary_length(words.dictionary).to_numpy() <= CACHED_WORD_BYTES)
-            known.update(zip(distinct[worth_keeping], ids[worth_keeping], strict=True))
-        return pc.binary_join(as_lists(pa.array(ids, pa.binary()).take(words.indices), offsets), b"").to_pylist()
-
-    def _word_ids(self, words: np.ndarray) -> Iterator[bytes]:
-        """A call to the tokenizer costs as much as a word, so many words go in one, each ended by a token of ours."""
-        word_end, size = self._tokenizer.token_to_id(WORD_END), ID_TYPE.itemsize
-        for part in slices(len(words), WORDS_PER_CALL):
-            ids = self._ids(WORD_END.join(words[part]) + WORD_END)
-            data, ends = ids.tobytes(), size * np.flatnonzero(ids == word_end)
-            yield from [data[before + size : end] for before, end in pairwise([-size, *ends.tolist()])]
+        old, old_ids, old_sizes = known.find(words.dictionary)
+        new = np.delete(np.arange(len(words.dictionary)), old)
+        new_words = words.dictionary.take(new)
+        new_ids, new_sizes = self._word_ids(new_words.to_numpy(zero_copy_only=False))
+        known.add(new_words, new_ids, new_sizes)
+
+        encoded = _as_bytes(np.append(old_ids, new_ids), np.append(old_sizes, new_sizes))
+        places = np.empty(len(encoded), np.int64)
+        places[np.append(old, new)] = np.arange(len(encoded))
+        return pc.binary_join(as_lists(encoded.take(places.take(words.indices.to_numpy())), offsets), b"").to_pylist()
+
+    def _word_ids(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``words`` in a row, and how many each has.
+
+        A call to the tokenizer costs as much as a word, so many words go in one, each ended by a token of ours.
+        """
+        calls = (self._ids(WORD_END.join(words[part]) + WORD_END) for part in slices(len(words), WORDS_PER_CALL))
+        ids = np.concatenate([np.empty(0, ID_TYPE), *calls])
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(WORD_END))
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
     def _ids(self, text: str | None) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text or ""], add_special_tokens=False)[0].ids, ID_TYPE)
@@ -79,3 +127,9 @@ class TextEncoder:
         if self.by_word:
             tokenizer.add_tokens([AddedToken(WORD_END, normalized=False)])
         return tokenizer
+
+
+def _as_bytes(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive runs of ``ids``, of the given sizes, as a binary column."""
+    buffers = (ID_TYPE.itemsize * bounds(sizes)).astype(np.int32), ids.astype(ID_TYPE, copy=False)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, *map(pa.py_buffer, buffers)])

@@ -49,11 +49,26 @@ def test_ids_are_those_of_the_library(name, by_word):
     alphabet = [*" \t\n\x0b\x1c\x85\xa0\u3000aBΣςİß1.'漢😀\u0301\u030c", "'s", "<|endoftext|>"]
     texts = [None, "", " "] + ["".join(rng.choices(alphabet, k=rng.randrange(30))) for _ in range(500)]
     encoder = TextEncoder.from_file(tokenizer_file(name), end_id=1, by_word=by_word)
-    known = {}
+    known = encoder.new_cache()
     for part in (texts[:300], texts):
         assert encoder.encode(pa.array(part), known) == library_ids(encoder, part)
 
 
+@pytest.mark.parametrize("cache_bytes", [0, 256, 1 << 20])
+def test_the_size_of_the_word_cache_changes_no_id(encoder, cache_bytes):
+    at_the_limits = ["a" * 15, "a" * 16, "a" * 17, "é" * 8, "é" * 9, "1234567", "12345678", "a", "a\0", "\0", "\xa0"]
+    texts, known = [" ".join(at_the_limits), prose(random.Random(3), 500)], encoder.new_cache(cache_bytes)
+    for part in ([None], ["\xa0"], ["a" * 17], texts, texts):
+        assert encoder.encode(pa.array(part, pa.string()), known) == library_ids(encoder, part)
+
+
+def test_the_word_cache_keeps_short_words_only(encoder):
+    known = encoder.new_cache()
+    encoder.encode(pa.array([f"river 12345678 {'a' * 17} café"]), known)
+    places, _, sizes = known.find(pa.array(["ferry", "river", "12345678", "a" * 17, "café"]))
+    assert (places.tolist(), sizes.tolist()) == ([1, 4], [1, 1])
+
+
 def test_documents_can_be_put_back_together_from_the_sequences(table, encoder):
     rng = random.Random(2)
     texts = [prose(rng, rng.randrange(40)) for _ in range(400)] + [None, "", prose(rng, 30_000)]
