@@ -22,12 +22,16 @@ from pyspark.sql import functions as F
 
 from clickweir.session import materialize, spread
 
-# The pattern that splits a text into words for the public GPT-2 family of vocabularies.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Splits a text into the words of the public GPT-2 family of vocabularies. Letters, the usual case, are tried first.
+WORD_PATTERN = r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LEXICON_WORDS = 1 << 18
 LEXICON_WORD_BYTES = 32
 WORDS_PER_SLOT = 2
 PAIR_STRIDE = 1021
+# A pair of ids is one number: its rank above the bits of its left id. The least is thus the next to merge.
+ID_BITS = 31
+MAX_ID = (1 << ID_BITS) - 1
+UNRANKED = MAX_ID << ID_BITS
 
 
 @dataclass(frozen=True)
@@ -71,39 +75,53 @@ class BytePairCodec:
         pieces = [None] * self._size
         for token, rank in self.ranks.items():
             pieces[rank] = base64.b64encode(token).decode()
+        table = _literal(pieces, "array<binary>")
+        found = F.transform(ids, lambda token: F.get(table, token))
         # A cast between binary and string keeps the bytes, and strings can be joined in one linear pass.
-        table = _literal(pieces, "array<binary>").cast("array<string>")
-        return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
+        return F.array_join(found.cast("array<string>"), "").cast("binary")
 
     def _merge(self, word: Column, rank_map: Column) -> Column:
-        """The ids of one word: a fold over its bytes in which each round merges all pairs of the lowest rank."""
-        byte_ids = _literal([self.ranks[bytes([value])] for value in range(256)], "array<int>")
+        """The ids of one word: a fold over its bytes in which each round merges all pairs of the lowest rank.
+
+        The state holds pairs, of which the last is unranked. Once all are, it holds plain ids and rests.
+        """
+        byte_ids = _literal([self.ranks[bytes([value])] for value in range(256)], "array<bigint>")
         single_bytes = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
         start = F.transform(single_bytes, lambda byte: F.get(byte_ids, F.ascii(byte)))
 
         def merge_round(state: Column, _: Column) -> Column:
-            onward = _let(state["ids"], lambda ids: self._merge_lowest(ids, rank_map))
-            return F.when(state["done"], state).otherwise(onward)
+            def onward(lowest: Column) -> Column:
+                merged = self._merge_lowest(state, lowest, rank_map)
+                return F.when(lowest < UNRANKED, merged).otherwise(F.transform(state, _left_id))
 
-        return _let(start, lambda ids: F.aggregate(ids, _state(ids, done=False), merge_round)["ids"])
+            return F.when(F.element_at(state, -1) < UNRANKED, state).otherwise(_let(F.array_min(state), onward))
 
-    def _merge_lowest(self, ids: Column, rank_map: Column) -> Column:
-        """The state of the fold after one more round."""
+        return _let(start, lambda ids: F.aggregate(ids, self._pairs(ids, rank_map), merge_round)).cast("array<int>")
 
-        def rank_with_next(left: Column, place: Column) -> Column:
-            right = F.get(ids, place + 1)
-            return F.get(rank_map, (left * PAIR_STRIDE + right).bitwiseAND(self._size - 1))[right]
+    def _merge_lowest(self, pairs: Column, lowest: Column, rank_map: Column) -> Column:
+        """``pairs`` after one more round. Mostly the ``lowest`` occurs once, and only two ranks are new."""
+        merged = _rank(lowest)
 
-        def merged(ranks: Column, lowest: Column) -> Column:
-            replaced = F.transform(ids, lambda own, place: F.when(F.get(ranks, place) == lowest, lowest).otherwise(own))
-            return F.filter(replaced, lambda _, place: ~F.get(ranks, place - 1).eqNullSafe(lowest))
+        def splice(place: Column, tail: Column) -> Column:
+            with_previous = self._pair(_left_id(F.get(pairs, place - 2)), merged, rank_map)
+            with_next = self._pair(merged, _left_id(F.get(tail, 0)), rank_map)
+            everywhere = _let(_merge_everywhere(pairs, lowest), lambda ids: self._pairs(ids, rank_map))
+            return (
+                F.when(F.array_contains(tail, lowest), everywhere)
+                .when(place == 1, F.concat(F.array(with_next), tail))
+                .otherwise(F.concat(F.slice(pairs, 1, place - 2), F.array(with_previous, with_next), tail))
+            )
 
-        def next_state(ranks: Column, lowest: Column) -> Column:
-            rest = _let(_without_overlaps(ids, ranks, lowest), lambda chosen: merged(chosen, lowest))
-            return F.when(lowest.isNull(), _state(ids, done=True)).otherwise(_state(rest, done=False))
+        first = F.array_position(pairs, lowest).cast("int")
+        return _let(first, lambda at: _let(F.slice(pairs, at + 2, F.size(pairs)), lambda tail: splice(at, tail)))
 
-        pair_ranks = F.transform(ids, rank_with_next)
-        return _let(pair_ranks, lambda ranks: _let(F.array_min(ranks), lambda lowest: next_state(ranks, lowest)))
+    def _pairs(self, ids: Column, rank_map: Column) -> Column:
+        """Each id paired with the next, and the last with nothing."""
+        return F.transform(ids, lambda left, place: self._pair(left, F.get(ids, place + 1), rank_map))
+
+    def _pair(self, left: Column, right: Column, rank_map: Column) -> Column:
+        slot = F.get(rank_map, (left * PAIR_STRIDE + right).bitwiseAND(self._size - 1).cast("int"))
+        return F.coalesce(slot[right], F.lit(UNRANKED)) + left
 
     def _lexicon(self, words: DataFrame, max_words: int) -> DataFrame:
         """One row with a hash table from the most frequent short words to their ids, of about 100 bytes a word."""
@@ -144,8 +162,8 @@ class BytePairCodec:
         for token, rank in self.ranks.items():
             if len(token) > 1:
                 left, right = self._halves(token)
-                slots[(left * PAIR_STRIDE + right) % self._size].append((right, rank))
-        return pa.array([[slot or None for slot in slots]], pa.list_(pa.map_(pa.int32(), pa.int32())))
+                slots[(left * PAIR_STRIDE + right) % self._size].append((right, rank << ID_BITS))
+        return pa.array([[slot or None for slot in slots]], pa.list_(pa.map_(pa.int64(), pa.int64())))
 
     def _halves(self, token: bytes) -> tuple[int, int]:
         """The only two ids that ever merge into ``token``: those that the lower ranks make of its own bytes."""
@@ -168,17 +186,23 @@ def _java_pattern(pattern: str) -> str:
     return f"(?U){pattern}"
 
 
-def _without_overlaps(ids: Column, ranks: Column, lowest: Column) -> Column:
-    """``ranks``, but in a run of one id that merges with itself, only every second pair keeps the lowest rank."""
-    marks = F.array_join(F.transform(ranks, lambda rank: F.when(rank == lowest, "x").otherwise("-")), "")
-    alternate = F.split(F.replace(marks, F.lit("xx"), F.lit("x-")), "")
-    first_pair = F.array_position(ranks, lowest).cast("int")
-    is_twin = _let(first_pair, lambda right: F.get(ids, right - 1) == F.get(ids, right))
-    return F.when(is_twin, F.transform(alternate, lambda mark: F.when(mark == "x", lowest))).otherwise(ranks)
+def _merge_everywhere(pairs: Column, lowest: Column) -> Column:
+    """The ids after merging every occurrence of the pair ``lowest``. Of two that overlap, the left one merges."""
+    found = F.array_join(F.transform(pairs, lambda pair: F.when(pair == lowest, "x").otherwise("-")), "")
+    roles = F.split(F.regexp_replace(found, "x.", "LR"), "")
+
+    def token(pair: Column, role: Column) -> Column:
+        return F.when(role == "L", _rank(pair)).when(role == "-", _left_id(pair))
+
+    return F.filter(F.zip_with(pairs, roles, token), lambda kept: kept.isNotNull())
+
+
+def _rank(pair: Column) -> Column:
+    return F.shiftright(pair, ID_BITS)
 
 
-def _state(ids: Column, done: bool) -> Column:
-    return F.struct(ids.alias("ids"), F.lit(done).alias("done"))
+def _left_id(pair: Column) -> Column:
+    return pair.bitwiseAND(MAX_ID)
 
 
 def _literal(value: list, data_type: str) -> Column:

@@ -101,7 +101,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return codec.encode(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(_joined_by_commas("token_ids"), 256).alias("ids_sha256"),
         F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
     )
 
@@ -137,6 +137,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return UrlModel.fit(labelled).judge(pages, URL_RULES)
 
 
+def _joined_by_commas(numbers: str) -> Column:
+    """An array's integers in decimal. The JSON writer makes no string for each, as a cast would."""
+    return F.substring_index(F.substring_index(F.to_json(numbers), "[", -1), "]", 1)
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 

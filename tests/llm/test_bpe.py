@@ -11,6 +11,8 @@ from clickweir.llm.queries import token_round_trip
 from tests.llm.made_up import DOCS, prose, tokenizer_file
 from tests.support import assert_same_rows, final_plan, frame, tuples
 
+# The split pattern as it is published with the vocabularies.
+PUBLISHED_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SINGLE_BYTES = {bytes([value]): value for value in range(256)}
 TINY = BytePairCodec(SINGLE_BYTES | {b"aa": 256, b"ab": 257, b"aaaa": 258, b"aaa": 259, b"abab": 260, b" ab": 261})
 
@@ -21,7 +23,7 @@ def codec() -> BytePairCodec:
 
 
 def library(codec: BytePairCodec) -> tiktoken.Encoding:
-    return tiktoken.Encoding("expected", pat_str=codec.pattern, mergeable_ranks=codec.ranks, special_tokens={})
+    return tiktoken.Encoding("expected", pat_str=PUBLISHED_PATTERN, mergeable_ranks=codec.ranks, special_tokens={})
 
 
 def assert_round_trip(codec: BytePairCodec, encoded) -> None:
@@ -75,3 +77,9 @@ def test_the_corpus_digests(spark, shop_dir, codec):
         ids = encode(text)
         expected.append((doc, len(ids), *(sha256(x.encode()).hexdigest() for x in (",".join(map(str, ids)), text))))
     assert_same_rows(token_round_trip(spark, shop_dir), expected)
+
+
+def test_null_and_empty_texts_have_the_digests_of_nothing(spark, tmp_path, codec):
+    frame(spark, DOCS, [(1, None), (2, "")]).write.parquet(str(tmp_path / "documents.parquet"))
+    nothing = sha256().hexdigest()
+    assert_same_rows(token_round_trip(spark, str(tmp_path)), [(1, 0, nothing, nothing), (2, 0, nothing, nothing)])
