@@ -33,7 +33,7 @@ from clickweir.llm.arrays import (
 from clickweir.llm.components import components, relabel, unite
 from clickweir.llm.tiles import grid_tiles, map_tiles, ring_tiles
 from clickweir.operators.joins import lookup
-from clickweir.session import materialize, materialized
+from clickweir.session import materialize, materialized, measured_broadcasts
 
 BLOCK_SHINGLES = 1 << 20
 # A short text counts as this many shingles, which limits the rows of a block as well as its bytes.
@@ -80,6 +80,7 @@ class MinHash:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
 
+@measured_broadcasts
 @materialized
 def near_duplicates(
     docs: DataFrame,
@@ -118,6 +119,7 @@ def near_duplicates(
     )
 
 
+@measured_broadcasts
 @materialized
 def hamming_components(signatures: DataFrame, scheme: MinHash, block_rows: int) -> DataFrame:
     """``id`` and ``component`` of all ``signatures`` (``id``, ``signature``) that have another within the radius."""

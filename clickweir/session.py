@@ -13,6 +13,8 @@ from clickweir.sources.files import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+MEASURED_BROADCAST_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Settings that Spark takes only at the start. Both just cut planning time.
@@ -131,6 +133,23 @@ def materialized[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame
     return run
 
 
+def measured_broadcasts[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a ``materialized`` operator broadcast a side of a join only once a shuffle has shown it to be small.
+
+    The planner's estimate starts from compressed files and ignores that ``explode`` multiplies rows. It can be
+    hundreds of times too low, and a broadcast gathers all the rows in one process.
+    """
+
+    @wraps(operator)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        spark = [*args, *kwargs.values()][0].sparkSession
+        limit = spark.conf.get(MEASURED_BROADCAST_LIMIT, None) or spark.conf.get(BROADCAST_LIMIT)
+        with setting(spark, MEASURED_BROADCAST_LIMIT, limit), setting(spark, BROADCAST_LIMIT, "-1"):
+            return operator(*args, **kwargs)
+
+    return run
+
+
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/rows"
     with setting(spark, SHUFFLE_CLEANUP, "true"):

@@ -11,7 +11,7 @@ import pytest
 from clickweir.llm.minhash import MIN_WEIGHT, MinHash, hamming_components, near_duplicates
 from clickweir.llm.queries import document_duplicates
 from tests.llm.made_up import DOCS, edited, prose, smallest_reachable
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, record_written_plans, tuples
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -63,6 +63,19 @@ def test_no_pair_within_the_hamming_radius_is_missed(spark, chunk_errors):
     assert_same_rows(hamming_components(rows, scheme, block_rows=100), expected)
 
 
+def test_only_rows_that_a_shuffle_has_measured_are_broadcast(spark, table, monkeypatch):
+    rng = random.Random(2)
+    base = prose(rng, 150)
+    rows = list(enumerate([base, edited(rng, base, 1), *(prose(rng, 30) for _ in range(20))]))
+    keys = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    limits = {key: spark.conf.get(key, None) for key in keys}
+    plans = record_written_plans(monkeypatch)
+    assert_same_rows(near_duplicates(table(DOCS, rows)), by_all_pairs(rows, Fraction(80, 100)))
+    sources = re.findall(r"- BroadcastExchange .*?(ShuffleQueryStage|Generate|Scan)", "".join(plans), re.DOTALL)
+    assert set(sources) == {"ShuffleQueryStage"}
+    assert {key: spark.conf.get(key, None) for key in limits} == limits
+
+
 def test_an_empty_table_has_no_duplicates(table):
     assert near_duplicates(table(DOCS, [])).isEmpty()
 

@@ -6,7 +6,8 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -93,6 +94,18 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(result, expected)
 
 
+def record_written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """A list that gets the ``final_plan`` of every Parquet table written from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def plan_and_write(writer: DataFrameWriter, *args, **kwargs) -> None:
+        plans.append(final_plan(writer._df.select("*")))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", plan_and_write)
+    return plans
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan that adaptive execution ends up running."""
     rows.collect()
