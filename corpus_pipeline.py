@@ -39,7 +39,8 @@ def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Texts without words are copies of nothing. A repeated row is kept once, and rows without an id are dropped.
     """
     kept = near_duplicates(docs, MinHash(threshold=0.8)).where("kept").select("doc_id")
-    return docs.dropDuplicates(["doc_id"]).join(kept, docs["doc_id"] == kept["doc_id"], "left_semi")
+    # The kept ids grow with the corpus, but compress so well that the planner would broadcast millions of them.
+    return docs.dropDuplicates(["doc_id"]).join(kept.hint("merge"), docs["doc_id"] == kept["doc_id"], "left_semi")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

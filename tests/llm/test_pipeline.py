@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.made_up import SYLLABLES, edited, junk, prose, tokenizer_file
-from tests.support import frame, tuples
+from tests.support import final_plan, frame, tuples
 
 DOCUMENTS = "doc_id bigint, text string, lang string"
 CLEAN, JUNK = range(240), range(240, 320)
@@ -49,5 +49,12 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, planted, tmp_pat
     assert docs.where("start = 0").count() == len(CLEAN) + 1
 
 
+def test_the_ids_of_the_kept_documents_are_not_broadcast(spark, tmp_path):
+    docs = frame(spark, DOCUMENTS, [(1, "one text", "aa"), (2, "one text", "aa"), (3, "another text", "aa")])
+    kept = corpus_pipeline.keep_one_of_each_copy(spark, docs, str(tmp_path))
+    assert "Broadcast" not in final_plan(kept)
+    assert sorted(tuples(kept)) == [(1, "one text", "aa"), (3, "another text", "aa")]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, table, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, table(DOCUMENTS, []), [])).isEmpty()
