@@ -5,8 +5,12 @@ too large for that and cuts each into blocks of consecutive rows. The window fun
 one summary row per block hands the rest of the key's history across the cuts. Cuts use the whole ordering,
 so even rows with one key and one time stamp are spread. Results never depend on where the cuts fall, and
 without a hot key the plan is a plain window function.
+
+A large table with cuts is dealt to tasks by its number of rows. Adaptive execution would go by compressed
+bytes, and so merge the blocks into tasks that need ten times as much memory to sort them.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -19,6 +23,7 @@ from clickweir.session import estimated_bytes, shuffle_partitions
 
 BLOCK_ROWS = "spark.clickweir.minBlockRows"
 DEFAULT_BLOCK_ROWS = 50_000
+ROWS_PER_TASK = 500_000
 SMALL_ROW_BYTES = 32
 SAMPLES_PER_BLOCK = 32
 CUTS_PER_SHUFFLE_PARTITION = 4
@@ -83,6 +88,8 @@ class Timeline:
     keys: Sequence[str]
     order: Sequence[str]
     is_cut: bool
+    # How many tasks the next scan deals the blocks to, unless that is left to Spark or has been done.
+    tasks: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("ts", "seq")) -> "Timeline":
@@ -92,11 +99,16 @@ class Timeline:
             return cls(rows, keys, order, is_cut=False)
         key_hash = F.xxhash64(F.lit(0), *keys)
         place = F.struct(key_hash.alias("_key"), *order)
-        found = _sample_cuts(rows, place, block_rows)
+        partitions = shuffle_partitions(rows.sparkSession)
+        found = _sample_cuts(rows, place, block_rows, partitions)
         if not found.cuts:
             return cls(rows, keys, order, is_cut=False)
+        tasks = min(math.ceil(found.row_count / ROWS_PER_TASK), max(MAX_CUTS, partitions))
+        if tasks > CUTS_PER_SHUFFLE_PARTITION * partitions:
+            found = _sample_cuts(rows, place, block_rows, tasks)
+        tasks = max(tasks, rows.sparkSession.sparkContext.defaultParallelism) if tasks > 1 else None
         placed = rows.withColumns({"_hot": key_hash.isin(found.hot_keys), "_place": place})
-        return cls(_with_block(placed, found.cuts), keys, order, is_cut=True)
+        return cls(_with_block(placed, found.cuts), keys, order, is_cut=True, tasks=tasks)
 
     @property
     def rows(self) -> DataFrame:
@@ -108,7 +120,8 @@ class Timeline:
         part = [*self.keys, "_hot", "_block"] if self.is_cut else self.keys
         values = self.blocked.withColumns({name: scan.value for name, scan in scans.items()})
         within_block = Window.partitionBy(*part).orderBy(*self.order)
-        inside = values.withColumns({name: scan.over(name, within_block) for name, scan in scans.items()})
+        dealt = values.repartition(self.tasks, *self.keys, "_block") if self.tasks else values
+        inside = dealt.withColumns({name: scan.over(name, within_block) for name, scan in scans.items()})
         if not self.is_cut:
             return replace(self, blocked=inside)
 
@@ -124,19 +137,20 @@ class Timeline:
         # Only keys with a cut are hot, so the broadcast side has at most 2 * MAX_CUTS rows.
         joined = inside.withColumn("_part", F.struct(*part)).join(F.broadcast(outside), "_part", "left")
         whole = {name: scan.combine(F.col(name), F.col("_outside")[name]) for name, scan in scans.items()}
-        return replace(self, blocked=joined.withColumns(whole).drop("_part", "_outside"))
+        return replace(self, blocked=joined.withColumns(whole).drop("_part", "_outside"), tasks=None)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _sample_cuts(rows: DataFrame, place: Column, block_rows: int) -> Row:
+def _sample_cuts(rows: DataFrame, place: Column, block_rows: int, partitions: int) -> Row:
     """One row with at most ``MAX_CUTS`` sorted places at which to cut, each as JSON, and the keys they fall in.
 
-    The sample has a fixed greatest size, so on large inputs blocks grow to a share of a shuffle partition.
+    The sample has a fixed greatest size, so on large inputs blocks grow to a share of one of the ``partitions``.
+    It keeps the smallest hashes, and the part of their range that it covers gives an estimated ``row_count``.
     """
-    max_cuts = min(MAX_CUTS, CUTS_PER_SHUFFLE_PARTITION * shuffle_partitions(rows.sparkSession))
+    max_cuts = min(MAX_CUTS, CUTS_PER_SHUFFLE_PARTITION * partitions)
     per_block = min(SAMPLES_PER_BLOCK, block_rows)
     sample = (
         rows.sample(per_block / block_rows, seed=1)
@@ -146,12 +160,15 @@ def _sample_cuts(rows: DataFrame, place: Column, block_rows: int) -> Row:
         .limit(max_cuts * per_block)
     )
     position = F.row_number().over(Window.partitionBy("place._key").orderBy("place")) - 1
+    is_cut = (F.col("position") > 0) & (F.col("position") % per_block == 0)
+    covered = F.max(F.xxhash64("place")) / 2.0**64 + 0.5
     return (
         sample.withColumn("position", position)
-        .where((F.col("position") > 0) & (F.col("position") % per_block == 0))
+        .withColumn("cut", F.when(is_cut, F.col("place")))
         .agg(
-            F.transform(F.sort_array(F.collect_list("place")), lambda cut: F.to_json(cut)).alias("cuts"),
-            F.collect_set("place._key").alias("hot_keys"),
+            F.transform(F.sort_array(F.collect_list("cut")), lambda cut: F.to_json(cut)).alias("cuts"),
+            F.collect_set("cut._key").alias("hot_keys"),
+            (F.count("*") / covered * block_rows / per_block).alias("row_count"),
         )
         .first()
     )

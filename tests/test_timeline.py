@@ -50,6 +50,16 @@ def test_copies_with_one_key_and_one_time_are_spread_over_blocks(spark):
     assert max(sizes) < 150_000
 
 
+def test_the_rows_of_a_task_do_not_grow_with_the_table_when_shuffles_are_narrow(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    numbered = Timeline.of(session.range(5_000_000), [], ["id"]).scan(number=count_before()).rows
+    by_task = numbered.where("number = id").groupBy(F.spark_partition_id()).count()
+    sizes = [count for _, count in tuples(by_task)]
+    assert sum(sizes) == 5_000_000
+    assert max(sizes) < 1_500_000
+
+
 def test_thousands_of_cuts_can_be_planned(spark):
     session = spark.newSession()
     session.conf.set(BLOCK_ROWS, "4")
