@@ -3,30 +3,35 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.times import HOUR, MINUTE, ZERO, interval_text, micros, shift
-from clickweir.operators.ranking import changelog, top_n_per_window
-from clickweir.operators.windows import Sliding, count_spans, window_totals
+from clickweir.functions.times import HOUR, MINUTE, ZERO, instant, interval_text, micros, shift
+from clickweir.operators.ranking import changelog, contenders, top_n_per_window
+from clickweir.operators.windows import Sliding, count_spans, ending_after, window_totals
 from clickweir.plans import items
 from clickweir.plans.events import ACTIONS, VIEW, did
-from clickweir.session import materialize
+from clickweir.session import materialize, spread
 from clickweir.sources import topics
 from clickweir.sources.logs import BEHAVIOR
 from clickweir.sources.tables import Fold
-from clickweir.streaming.closing import clock, close_windows, last_window_end, on_closed_windows, watermarked
-from clickweir.streaming.run import LiveRun, MicroBatch, require
+from clickweir.streaming.closing import clock, close_windows, last_window_end, on_closed_windows, spans_of, watermarked
+from clickweir.streaming.run import BEFORE_TIME, LiveRun, MicroBatch, require
 
 NEEDED = ("behavior", "item_id", "ts")
 
 # A WHERE on the behaviour would be moved in front of the watermark, and other rows could no longer close a window.
+# A pane is counted only under the last of its windows, which keeps it in the state until all of them have closed.
 COUNT_VIEWS = """
-    SELECT item_id, cnt, timestamp_micros(unix_micros(window.end) - clock_ahead) AS window_end
+    SELECT item_id, cnt, timestamp_micros(pane_start) AS ts
     FROM (
-        SELECT window, clock_ahead, item_id, count_if(behavior = 'pv') AS cnt
-        FROM (SELECT *, unix_micros(clock) - unix_micros(ts) AS clock_ahead FROM IDENTIFIER(:view))
-        GROUP BY window(clock, :size, :slide), clock_ahead, item_id
+        SELECT pane_start, item_id, count_if(behavior = 'pv') AS cnt
+        FROM (
+            SELECT *, window(clock, :size, :slide), unix_micros(ts) - pmod(unix_micros(ts), :pane_micros) AS pane_start
+            FROM IDENTIFIER(:view)
+        )
+        WHERE unix_micros(clock) - unix_micros(window.start) < :slide_micros
+        GROUP BY window, pane_start, item_id
     )
     WHERE cnt > 0
 """
@@ -104,26 +109,43 @@ def hot_items_sql(
     Open windows are ranked at once and corrected as views arrive, and closed ones leave the state. The view has
     ``item_id``, ``behavior``, ``ts`` and the watermarked ``clock``. That equals ``ts``, except that a time before
     1970, where Spark's watermarks begin, is moved there by whole slides.
+
+    The state has one count per item and pane, however many windows overlap. Spark reports only the counts that
+    change, so the others of open windows are carried along. Only changed items that may lead are summed by window.
     """
     events = require(run.read(BEHAVIOR, behavior), *NEEDED)
+    windows = Sliding(size, slide)
 
     def count_views(stream: DataFrame) -> DataFrame:
         time = F.timestamp_micros(F.greatest(F.unix_micros("ts"), F.pmod(F.unix_micros("ts"), F.lit(micros(slide)))))
         timed = watermarked(run, stream, disorder, time)
         timed.select("item_id", "behavior", "ts", "clock").createOrReplaceTempView(view)
-        return run.spark.sql(COUNT_VIEWS, {"view": view, "size": interval_text(size), "slide": interval_text(slide)})
+        intervals = {"size": interval_text(size), "slide": interval_text(slide)}
+        lengths = {"slide_micros": micros(slide), "pane_micros": micros(windows.pane)}
+        return run.spark.sql(COUNT_VIEWS, {"view": view} | intervals | lengths)
+
+    def closed_by(watermark: timedelta) -> Column:
+        # A watermark within the first slide may stem from times before 1970, and then says nothing about them.
+        return instant(watermark if watermark >= slide else BEFORE_TIME)
 
     def publish(batch: MicroBatch, bypassed: DataFrame) -> None:
         batch.usable(bypassed, is_late=F.lit(True))
         if batch.id and batch.rows.isEmpty():
             return
-        challengers = run.spark.sql(RANK_ITEMS, counts=batch.rows, n=n)
+        since, until = closed_by(batch.previous_watermark), closed_by(batch.watermark)
+        changed = batch.rows
+        unchanged = batch.with_carried("panes", changed.limit(0)).join(changed, ["item_id", "ts"], "left_anti")
+        affected = changed.unionByName(unchanged.join(changed, "item_id", "left_semi"))
+        spans = ending_after(spans_of(spread(affected, "item_id"), windows), windows, since)
+        counts = window_totals(contenders(spans, "item_id", windows, n), ["item_id"], windows)
+        challengers = run.spark.sql(RANK_ITEMS, counts=counts, n=n)
         old = batch.with_carried("leaders", challengers.limit(0))
-        new = batch.cache(_new_leaders(old, challengers, n))
+        new = materialize(_new_leaders(old, challengers, n))
         batch.append("changelog", changelog(old, new))
-        batch.carry("leaders", new.where(F.col("window_end") > batch.until))
+        batch.carry("leaders", new.where(F.col("window_end") > until))
+        batch.carry("panes", changed.unionByName(unchanged).where(last_window_end(windows) > until))
 
-    expires = F.when(did(VIEW), last_window_end(Sliding(size, slide)))
+    expires = F.when(did(VIEW), last_window_end(windows))
     run.execute_stateful(events, count_views, publish, bypass_from=expires, output_mode="update")
 
 

@@ -1,5 +1,6 @@
 """How live jobs behave while they run: what they write when, and what they set aside."""
 
+import math
 import threading
 import time
 from collections import Counter
@@ -98,7 +99,24 @@ def test_a_straggler_counts_in_its_open_windows_on_both_leaderboards(spark, rig,
 def test_closed_windows_leave_the_state_of_the_sql_leaderboard(spark, rig):
     items.hot_items_sql(rig.run(), rig.drop("1,5,1,pv,601", "1,6,1,fav,9000"))
     state = spark.read.format("statestore").load(f"{rig.output.folder.path}/_checkpoint")
-    assert_same_rows(state.groupBy("key.item_id").count(), [(6, 12)])
+    assert_same_rows(state.groupBy("key.item_id").count(), [(6, 1)])
+
+
+@pytest.mark.parametrize(("start", "size"), [(6000, 180), (6000, 150), (-6000, 180)])
+def test_the_sql_leaderboard_keeps_one_count_per_pane_and_sums_them_across_batches(spark, rig, start, size):
+    deliveries = [[(5, 1), (6, 2), (6, 3), (7, 4)], [(5, 61), (5, 62), (7, 5), (7, 40), (7, 41)]]
+    for number, views in enumerate(deliveries):
+        rows = [(10 * number + at, 1, item, 1, "pv", start + second) for at, (item, second) in enumerate(views)]
+        path = deliver(rig.folder, "behavior_log", rows)
+        items.hot_items_sql(LiveRun(rig.output, CATCH_UP), path, size=size * SECOND, slide=MINUTE, n=1)
+
+    views, expected = [*deliveries[0], *deliveries[1]], []
+    for begin in range(-120, 120, 60):
+        [(item, count)] = Counter(item for item, second in views if begin <= second < begin + size).most_common(1)
+        expected.append((item, count, start + begin + size, 1))
+    assert_same_rows(apply_changelog(rig.output.read("changelog")), expected)
+    state = spark.read.format("statestore").load(f"{rig.output.folder.path}/_checkpoint")
+    assert state.count() == len({(item, second // math.gcd(size, 60)) for item, second in views})
 
 
 def test_views_alone_release_a_cart_reminder(rig):
