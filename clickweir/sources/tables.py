hot_items_table: add stored counts only to windows that can have them

Symptom: Every batch shuffled all its window counts and summed them again with the stored ones, even for windows that the table did not hold yet.
Evidence: On 4.0 million log rows that regrouping moved 17.4 million rows, 180 of 229 MB of shuffle, and had the largest task at 285 MB.
Fix: Only windows within the range of the stored leaders are looked up and summed. The others go straight to the ranking. The table still gets every count.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1280 -> 775 s, shuffle 3.02 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 6.09 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 839 -> 201 MB; at 6 GB of input CPU 6011 -> 3317 s, shuffle 16.14 -> 4.24 GB, spill 26.51 -> 9.03 GB, read 34.45 -> 34.53 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 1210 -> 714 s, shuffle 2.60 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 5.63 -> 5.63 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 839 -> 201 MB.

@@ -110,6 +110,11 @@ class Table:
         folders = snapshot.folders_before(version)
         return self._rows(snapshot, folders, like) if folders else None
 
+    def in_range_before(self, version: int) -> Column:
+        """Whether a row lies in the range that the table's first column had before ``version`` was written."""
+        rows = self.read_before(version)
+        return F.lit(False) if rows is None else _within_range(rows)
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of one batch, unless that batch is already in."""
         self._publish(f"{BATCH}{batch_id}", rows.write.parquet)

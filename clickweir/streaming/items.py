@@ -169,8 +169,11 @@ def hot_items_table(
 
     def publish(batch: MicroBatch) -> None:
         changes = batch.cache(window_totals(count_spans(batch.rows, ["item_id"], windows), ["item_id"], windows))
-        raised = counts.apply(changes.unionByName(batch.stored(table, changes, *counts.keys)))
-        challengers = materialize(run.spark.sql(RANK_ITEMS, counts=raised, n=n))
+        # Every stored window has leaders. Outside their range a change is the whole count, and needs no shuffle.
+        may_be_stored = batch.in_stored_range("_leaders")
+        revised, fresh = changes.where(may_be_stored), changes.where(~may_be_stored)
+        raised = counts.apply(revised.unionByName(batch.stored(table, revised, *counts.keys)))
+        challengers = materialize(run.spark.sql(RANK_ITEMS, counts=raised.unionByName(fresh), n=n))
         old = batch.stored("_leaders", challengers, "window_end")
         new = batch.cache(_new_leaders(old, challengers, n))
         batch.append("result", changelog(old, new).withColumn("label", F.lit("result")))

@@ -120,6 +120,10 @@ class MicroBatch:
         found = self.run.output.table(name).read_before(self.id, like=rows.select(*keys).distinct())
         return rows.limit(0) if found is None else found
 
+    def in_stored_range(self, name: str) -> Column:
+        """Whether a row lies in the range that the first column of an upserted table had before this batch."""
+        return self.run.output.table(name).in_range_before(self.id)
+
     def carry(self, name: str, rows: DataFrame) -> None:
         """Hand undecided ``rows`` to the next batch. After the end of input nothing is undecided."""
         if self.watermark < CALENDAR_END:

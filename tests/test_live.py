@@ -1,6 +1,7 @@
 """How live jobs behave while they run: what they write when, and what they set aside."""
 
 import math
+import re
 import threading
 import time
 from collections import Counter
@@ -18,9 +19,9 @@ from clickweir.queries import visitors as visitor_queries
 from clickweir.sources.logs import ORDERS
 from clickweir.sources.tables import Output
 from clickweir.streaming import ads, feeds, ingest, items, logins, orders, pages, payments, shoppers, visitors
-from clickweir.streaming.run import CATCH_UP, FINISH, FOLLOW, LiveRun
+from clickweir.streaming.run import CATCH_UP, FINISH, FOLLOW, LiveRun, MicroBatch
 from tests.deliveries import deliver, troubled_replay
-from tests.support import assert_matches_sql, assert_same_rows, duck_rows, tuples
+from tests.support import assert_matches_sql, assert_same_rows, duck_rows, record_written_plans, tuples
 
 
 class Rig:
@@ -83,6 +84,40 @@ def test_sql_users_see_the_stream_and_the_counts_by_name(spark, rig, tmp_path):
     assert spark.table("clicks").columns == ["item_id", "behavior", "ts", "clock"]
 
 
+def test_the_counts_of_new_windows_are_ranked_without_being_summed_again(rig, monkeypatch):
+    plans = record_written_plans(monkeypatch)
+    items.hot_items_table(rig.run(), rig.drop("1,5,1,pv,61", "1,6,1,pv,62"))
+    assert any("WindowGroupLimit" in plan for plan in plans)
+    assert not any(re.search(r"hashpartitioning\(window_end#\d+, item_id", plan) for plan in plans)
+
+
+def test_only_the_windows_that_may_have_stored_counts_are_looked_up(rig, monkeypatch):
+    looked_up, stored = [], MicroBatch.stored
+
+    def note_windows(batch, name, rows, *keys):
+        if name == "counts":
+            looked_up.append(sorted(end for (end,) in tuples(rows.select("window_end").distinct())))
+        return stored(batch, name, rows, *keys)
+
+    monkeypatch.setattr(MicroBatch, "stored", note_windows)
+    deliveries = [
+        [(None, 61), (5, None)],
+        [(5, 61), (6, 62), (6, 62), (7, 181)],
+        [(8, -1), (5, 63), (5, 63), (None, 64), (8, 121), (7, 182), (9, 241)],
+        [],
+    ]
+    for number, views in enumerate(deliveries):
+        rows = [(10 * number + at, None, item, 1, "pv", second) for at, (item, second) in enumerate(views)]
+        path = deliver(rig.folder, "behavior_log", rows)
+        items.hot_items_table(LiveRun(rig.output, CATCH_UP), path, table="counts", size=MINUTE, slide=MINUTE, n=1)
+
+    leaders = [(8, 1, 0, 1), (5, 3, 120, 1), (8, 1, 180, 1), (7, 2, 240, 1), (9, 1, 300, 1)]
+    assert_same_rows(apply_changelog(rig.output.read("result").drop("label")), leaders)
+    assert rig.rows("counts") == [(0, 8, 1), (120, 5, 3), (120, 6, 2), (180, 8, 1), (240, 7, 2), (300, 9, 1)]
+    assert rig.rows("rejects", "seq", "reason") == [(0, "missing_item_id"), (1, "missing_ts"), (23, "missing_item_id")]
+    assert looked_up == [[], [], [120, 180, 240], []]
+
+
 def test_a_straggler_counts_in_its_open_windows_on_both_leaderboards(spark, rig, tmp_path):
     in_sql, windows = Rig(spark, tmp_path / "sql"), {"size": 3 * MINUTE, "slide": MINUTE}
     for mode, lines in [(CATCH_UP, ["1,5,1,pv,601", "1,6,1,buy,720"]), (FINISH, ["1,7,1,pv,719", "1,8,1,pv,599"])]:
