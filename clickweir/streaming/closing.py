behavior_dedup_stream: write closed events straight from the state

Symptom: The batch that empties the state at the end of a run cached all its events, scanned them for rejects that it cannot have, and scanned them again to write them.
Evidence: On 4.0 million log rows that batch cached 137 MB and read it twice, in four stages.
Fix: A batch without input hands its closed panes to the write uncached, also in unique_visitors_stream. A batch that may be a replay, or that is echoed, keeps the cache.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1371 -> 954 s, shuffle 1.41 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 1.46 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 6952 -> 4213 s, shuffle 8.45 -> 8.45 GB, spill 0.00 -> 0.00 GB, read 24.08 -> 8.54 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1158 -> 984 s, shuffle 1.36 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 1.36 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -54,17 +54,31 @@ def pane_counts(
 def on_closed_panes(
     run: LiveRun, events: DataFrame, step: Step, *, keys: Sequence[str], pane: timedelta, disorder: timedelta
 ) -> None:
-    """Give ``step`` each row of ``pane_counts`` once, when its pane is complete. Events behind that are late."""
+    """Give ``step`` each row of ``pane_counts`` once, when its pane is complete. Events behind that are late.
+
+    The rows are not always cached, so ``step`` must use them in a single write.
+    """
+
+    def closes_any(batch: MicroBatch) -> bool:
+        return batch.watermark // pane > batch.previous_watermark // pane
 
     def when_time_has_passed(batch: MicroBatch, bypassed: DataFrame) -> None:
         batch.usable(bypassed, is_late=F.lit(True))
-        if batch.watermark // pane > batch.previous_watermark // pane:
+        if closes_any(batch):
+            step(batch)
+
+    def when_idle(batch: MicroBatch) -> None:
+        if closes_any(batch):
             step(batch)
+        else:
+            # Spark commits its state only if the batch is run.
+            batch.rows.count()
 
     def aggregate(stream: DataFrame) -> DataFrame:
         return pane_counts(watermarked(run, stream, disorder), keys, pane)
 
-    run.execute_stateful(events, aggregate, when_time_has_passed, bypass_from=period_end(clock("ts"), pane))
+    expires = period_end(clock("ts"), pane)
+    run.execute_stateful(events, aggregate, when_time_has_passed, bypass_from=expires, when_idle=when_idle)
 
 
 def on_closed_windows(

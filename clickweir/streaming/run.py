@@ -201,17 +201,29 @@ class LiveRun:
         step: Callable[[MicroBatch, DataFrame], None],
         bypass_from: Column,
         output_mode: str = "append",
+        when_idle: Step | None = None,
     ) -> None:
         """Run ``step`` on each micro-batch of what ``stateful`` makes of the ``events``, under Spark's watermark.
 
         Spark drops an event silently if it is late for the state. So events also bypass the state, and ``step``
         is handed, as its second argument, the faulty ones and those whose ``bypass_from`` has been passed.
+
+        A batch without input has no such events. ``when_idle`` may take it in place of ``step``, with the results
+        straight from the state and not cached. It must read all of them, once.
         """
         results = stateful(events.drop("line"))
         bypass = _without_unwanted(events).select(F.struct(*events.columns).alias("_event"), bypass_from.alias("_from"))
+        is_first = True
 
         def sort_out(batch: MicroBatch) -> None:
+            nonlocal is_first
             batch.previous_watermark, batch.watermark = self._watermark(batch.id - 1), self._watermark(batch.id)
+            # A run's first batch may be a replay, whose write reads nothing. An echo reads the rows again.
+            if when_idle and not is_first and not self.echo and self._is_idle(batch.id):
+                batch.rows = batch.rows.select(results.columns)
+                when_idle(batch)
+                return
+            is_first = False
             is_result, is_faulty = F.col("_event").isNull(), F.col("_event.reason").isNotNull()
             rows = batch.cache(batch.rows.where(is_result | is_faulty | (F.col("_from") <= batch.since)))
             batch.rows = rows.where(is_result).select(results.columns)
@@ -274,10 +286,20 @@ class LiveRun:
         """The watermark that Spark fixed for a batch. ``foreachBatch`` is not told, but the checkpoint is."""
         if batch_id < 0:
             return BEFORE_TIME
-        version, metadata, *_ = (self._checkpoint / f"offsets/{batch_id}").read_text().splitlines()
+        metadata, _ = self._offset_log(batch_id)
+        return metadata["batchWatermarkMs"] * MILLISECOND or BEFORE_TIME
+
+    def _is_idle(self, batch_id: int) -> bool:
+        """Whether a batch brings no input, and runs only because the one before has moved the watermark."""
+        (_, before), (_, now) = self._offset_log(batch_id - 1), self._offset_log(batch_id)
+        return before == now
+
+    def _offset_log(self, batch_id: int) -> tuple[dict, list[str]]:
+        """What Spark fixed for a batch: its metadata, and how far it reads in each source."""
+        version, metadata, *offsets = (self._checkpoint / f"offsets/{batch_id}").read_text().splitlines()
         if version != OFFSET_LOG_VERSION:
             raise RuntimeError(f"cannot read the watermark from an offset log of version {version!r}")
-        return json.loads(metadata)["batchWatermarkMs"] * MILLISECOND or BEFORE_TIME
+        return json.loads(metadata), offsets
 
 
 def _without_unwanted(events: DataFrame) -> DataFrame:

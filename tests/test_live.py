@@ -20,7 +20,7 @@ from clickweir.sources.logs import ORDERS
 from clickweir.sources.tables import Output
 from clickweir.streaming import ads, feeds, ingest, items, logins, orders, pages, payments, shoppers, visitors
 from clickweir.streaming.run import CATCH_UP, FINISH, FOLLOW, LiveRun, MicroBatch
-from tests.deliveries import deliver, troubled_replay
+from tests.deliveries import crash_after_writes, deliver, troubled_replay
 from tests.support import assert_matches_sql, assert_same_rows, duck_rows, record_written_plans, tuples
 
 
@@ -154,6 +154,51 @@ def test_the_sql_leaderboard_keeps_one_count_per_pane_and_sums_them_across_batch
     assert state.count() == len({(item, second // math.gcd(size, 60)) for item, second in views})
 
 
+@pytest.mark.parametrize(("echo", "expected"), [(0, [0]), (5, [0, 1])])
+def test_a_batch_without_input_caches_its_events_only_to_echo_them(rig, monkeypatch, echo, expected):
+    cached_in, cache = [], MicroBatch.cache
+
+    def note_batch(batch, rows):
+        cached_in.append(batch.id)
+        return cache(batch, rows)
+
+    monkeypatch.setattr(MicroBatch, "cache", note_batch)
+    shoppers.behavior_dedup_stream(rig.run(FINISH, echo=echo), rig.drop("1,5,1,pv,61", "1,5,1,pv,61"))
+    assert rig.rows("events") == [(1, 5, 1, "pv", 61)]
+    assert cached_in == expected
+
+
+def test_odd_events_are_written_once_despite_a_crash_in_a_batch_without_input(rig):
+    def run(mode: str, first_seq: int, *events: tuple) -> None:
+        path = deliver(rig.folder, "behavior_log", [(seq, *event) for seq, event in enumerate(events, first_seq)])
+        shoppers.behavior_dedup_stream(LiveRun(rig.output, mode), path, disorder=ZERO)
+
+    blank, early, newest = (None, None, None, None, 50), (1, 5, 1, "", -7), (1, 5, 1, "pv", 100)
+    with crash_after_writes(1):
+        run(CATCH_UP, 0, blank, blank, early, early, newest, (1, 5, 1, "pv", None))
+    assert_same_rows(rig.rows("events"), [blank, early])
+    run(CATCH_UP, 10, blank, newest, (2, 5, 1, "pv", 200))
+    run(FINISH, 20)
+    assert_same_rows(rig.rows("events"), [blank, early, newest, (2, 5, 1, "pv", 200)])
+    assert_same_rows(rig.rows("rejects", "seq", "reason"), [(5, "missing_ts"), (10, "late")])
+
+
+def test_later_batches_of_one_run_still_report_their_bad_lines(rig):
+    # The broken line is made up for the test.
+    for line in ("1,5,1,pv,61", "1,x,1,pv,62", "1,6,1,pv,99"):
+        path = rig.drop(line)
+        time.sleep(0.02)
+    shoppers.behavior_dedup_stream(rig.run(files_per_batch=1), path)
+    assert rig.rows("events") == [(1, 5, 1, "pv", 61)]
+    assert rig.rows("rejects", "line", "reason") == [("1,x,1,pv,62", "bad_number")]
+
+
+def test_a_batch_without_input_that_closes_no_pane_keeps_the_state(rig):
+    for mode, line in [(CATCH_UP, "1,5,1,pv,10"), (CATCH_UP, "2,5,1,pv,20"), (FINISH, "1,5,1,pv,30")]:
+        visitors.unique_visitors_stream(rig.run(mode), rig.drop(line))
+    assert rig.rows("visitors") == [(3600, 2)]
+
+
 def test_views_alone_release_a_cart_reminder(rig):
     for lines, reminders in [(["1,5,1,cart,100", "2,6,1,pv,1002"], []), (["2,6,1,pv,1003"], [(1, 5, 1, 100, 1000)])]:
         shoppers.abandoned_carts_stream(rig.run(), rig.drop(*lines))
