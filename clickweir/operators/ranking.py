hot_items_sql: find the possible leaders without reshuffling the counts

Symptom: To discard hopeless items, a batch read and shuffled its pane counts three times, then shuffled them again for two joins with tiny tables.
Evidence: On 4.0 million log rows three equal stages wrote 20 MB each, and the two joins moved 109 MB to meet 338 and 7,729 rows.
Fix: The bar of each block of windows is stored first, from only the counts that can set it. Counts that are already spread by item are then bounded and filtered where they lie.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1150 -> 1033 s, shuffle 2.43 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.77 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5298 -> 3676 s, shuffle 15.20 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 19.21 -> 16.56 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1106 -> 857 s, shuffle 2.08 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 2.45 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickweir.operators.joins import lookup
 from clickweir.operators.windows import Sliding, cut_into_blocks, window_totals
+from clickweir.session import materialize
 
 # With more windows per event than this, finding the contenders first costs less than ranking every key.
 PRUNE_ABOVE = 24
@@ -33,26 +34,35 @@ def top_n_per_window(
     return top_n(totals.where(F.col(by) > 0), ["window_end"], key, n, by)
 
 
-def contenders(spans: DataFrame, key: str, windows: Sliding, n: int, by: str = "cnt") -> DataFrame:
+def contenders(
+    spans: DataFrame, key: str, windows: Sliding, n: int, by: str = "cnt", *, is_spread: bool = False
+) -> DataFrame:
     """The parts of ``spans`` that can matter to a top ``n``, so the long tail is never spread over windows.
 
     Within a short block of windows, a key's total stays between two bounds that plain sums give. A key
     whose upper bound is below the lower bounds of ``n`` others is not in the top of any window there.
+
+    ``is_spread`` says that the spans are partitioned by ``key``, so that they can be judged where they lie. The
+    bar of each block is then computed at once and stored, which tells the planner how small that table is.
     """
     length = max(1, windows.overlap // 2)
     pieces = cut_into_blocks(spans, length)
     value = F.col(by)
     throughout = F.col("last") - F.col("first") == length - 1
-    bounds = pieces.groupBy("block", key).agg(
-        F.sum(F.when(throughout | (value < 0), value).otherwise(0)).alias("at_least"),
-        F.sum(F.when(throughout | (value > 0), value).otherwise(0)).alias("at_most"),
-    )
+    lower = pieces.where(throughout | (value < 0)).groupBy("block", key).agg(F.sum(value).alias("at_least"))
+    # Every leader needs a total of 1, so only a higher bar rules anything out.
     bars = (
-        top_n(bounds, ["block"], key, n, "at_least")
+        top_n(lower.where(F.col("at_least") > 1), ["block"], key, n, "at_least")
         .where(F.col("rank") == n)
         .select("block", F.col("at_least").alias("bar"))
     )
-    hopeful = lookup(bounds, bars, ["block"], "left").where(F.col("at_most") >= F.greatest("bar", F.lit(1)))
+    at_most = F.sum(F.when(throughout | (value > 0), value).otherwise(0))
+    may_lead = F.col("at_most") >= F.greatest("bar", F.lit(1))
+    if is_spread:
+        bounded = pieces.withColumn("at_most", at_most.over(Window.partitionBy(key, "block")))
+        return lookup(bounded, materialize(bars), ["block"], "left").where(may_lead).select(spans.columns)
+    upper = pieces.groupBy("block", key).agg(at_most.alias("at_most"))
+    hopeful = lookup(upper, bars, ["block"], "left").where(may_lead)
     return lookup(pieces, hopeful, ["block", key], "left_semi").drop("block")
 
 

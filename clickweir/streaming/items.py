@@ -137,7 +137,7 @@ def hot_items_sql(
         unchanged = batch.with_carried("panes", changed.limit(0)).join(changed, ["item_id", "ts"], "left_anti")
         affected = changed.unionByName(unchanged.join(changed, "item_id", "left_semi"))
         spans = ending_after(spans_of(spread(affected, "item_id"), windows), windows, since)
-        counts = window_totals(contenders(spans, "item_id", windows, n), ["item_id"], windows)
+        counts = window_totals(contenders(spans, "item_id", windows, n, is_spread=True), ["item_id"], windows)
         challengers = run.spark.sql(RANK_ITEMS, counts=counts, n=n)
         old = batch.with_carried("leaders", challengers.limit(0))
         new = materialize(_new_leaders(old, challengers, n))

@@ -131,6 +131,14 @@ def test_a_straggler_counts_in_its_open_windows_on_both_leaderboards(spark, rig,
     assert rig.rows("rejects", "line") == in_sql.rows("rejects", "line") == [("1,8,1,pv,599",)]
 
 
+def test_the_sql_leaderboard_finds_its_contenders_in_two_passes(rig, monkeypatch):
+    plans = record_written_plans(monkeypatch)
+    items.hot_items_sql(rig.run(), rig.drop("1,5,1,pv,601", "2,5,1,pv,602", "1,6,1,pv,603"), n=1)
+    assert len(re.findall(r"hashpartitioning\(item_id#\d+L, \d+\), REPARTITION_BY_NUM", "".join(plans))) == 2
+    assert not any("LeftSemi" in plan for plan in plans)
+    assert rig.rows("changelog", "item_id", "cnt") == [(5, 2)] * 12
+
+
 def test_closed_windows_leave_the_state_of_the_sql_leaderboard(spark, rig):
     items.hot_items_sql(rig.run(), rig.drop("1,5,1,pv,601", "1,6,1,fav,9000"))
     state = spark.read.format("statestore").load(f"{rig.output.folder.path}/_checkpoint")

@@ -10,6 +10,7 @@ from clickweir.functions.times import SECOND, ZERO
 from clickweir.operators.ranking import apply_changelog, changelog, contenders, top_n_per_window
 from clickweir.operators.windows import Sliding, count_spans, distinct_spans, window_totals
 from clickweir.plans.items import rising_items
+from clickweir.session import spread
 from tests.support import assert_same_rows, events, frame
 
 # Tumbling, with gaps, a slide that does not divide the size, and overlaps on both sides of each shortcut.
@@ -64,6 +65,19 @@ def test_the_long_tail_does_not_contend(spark):
     assert_same_rows(contenders(spans, "item_id", windows, 2).select("item_id").distinct(), [(1,), (2,)])
 
 
+@pytest.mark.parametrize("is_spread", [False, True])
+def test_null_keys_ties_repeats_and_losses_contend_wherever_the_spans_lie(spark, is_spread):
+    def contending(rows: list[tuple]):
+        spans = spread(frame(spark, "item_id bigint, first bigint, last bigint, cnt bigint", rows), "item_id")
+        return contenders(spans, "item_id", Sliding(4 * SECOND, SECOND), 2, is_spread=is_spread)
+
+    at_the_bar = [(None, 0, 1, 5), (1, 0, 1, 2), (1, 0, 1, 2), (2, 1, 1, 4), (3, 0, 1, 9), (3, 0, 0, -8)]
+    without_a_bar = [(4, 2, 3, 1), (5, 2, 3, 1), (6, 3, 3, 1), (7, -2, -1, 7), (8, -1, -1, 1)]
+    hopeless = [(4, 0, 1, 3), (5, 0, 1, None), (6, 1, 0, 9), (7, 2, 3, 0)]
+    assert_same_rows(contending(at_the_bar + without_a_bar + hopeless), at_the_bar + without_a_bar)
+    assert_same_rows(contending([]), [])
+
+
 def test_pruning_keeps_the_leaders_of_a_measure_that_can_fall(spark):
     rows, gains = random_views(), Counter()
     for item, _, ts in rows:
