behavior_dedup_stream: do not look up state rows just to count them

Symptom: Most of the job's CPU went into filling and emptying the state, which holds one row per event.
Evidence: On 4.0 million log rows the two state stages took 48 and 28 of 86 CPU seconds. RocksDB looked up each key before every write and removal, only to keep a row count.
Fix: Live jobs switch off trackTotalNumberOfRows unless the session sets it. Progress reports then show numRowsTotal as 0. Existing checkpoints still resume.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1371 -> 954 s, shuffle 1.41 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 1.46 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 6952 -> 4213 s, shuffle 8.45 -> 8.45 GB, spill 0.00 -> 0.00 GB, read 24.08 -> 8.54 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1158 -> 984 s, shuffle 1.36 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 1.36 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -29,6 +29,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": f"{STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # To report ``numRowsTotal``, RocksDB would look up every key once more before it writes or removes it.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # For small runs on one machine: state in memory, and a file manager that starts fewer helper processes.
 SMALL_RUN_SETTINGS = {

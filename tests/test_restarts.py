@@ -4,13 +4,15 @@ import inspect
 import os
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from clickweir import jobs
 from clickweir.queries import ads, items, orders, pages
 from clickweir.session import DEFAULT_SETTINGS
 from clickweir.sources.tables import Output
 from clickweir.streaming.run import CATCH_UP, FINISH, LiveRun
-from tests import odd_logs
+from clickweir.streaming.shoppers import behavior_dedup_stream
+from tests import deliveries, odd_logs
 from tests.deliveries import DISORDER, crash_after_writes, split, troubled_replay
 from tests.statements import LIVE_QUERIES
 from tests.support import assert_matches_sql, assert_same_rows
@@ -44,6 +46,30 @@ def test_a_session_without_settings_gets_its_state_on_disk(spark, odd_dir, tmp_p
     assert list(tmp_path.rglob("*.changelog"))
 
 
+def test_the_state_on_disk_is_not_counted_unless_asked_and_resumes_either_way(spark, tmp_path, monkeypatch):
+    counted, wait = [], StreamingQuery.awaitTermination
+
+    def wait_and_note_count(query):
+        wait(query)
+        counted.append(query.recentProgress[0].stateOperators[0].numRowsTotal)
+
+    def run(mode: str, rows: list[tuple], settings: dict[str, str]) -> None:
+        session = spark.newSession()
+        for key in DEFAULT_SETTINGS:
+            session.conf.unset(key)
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        output = Output(session, str(tmp_path / "output"))
+        behavior_dedup_stream(LiveRun(output, mode), deliveries.deliver(tmp_path, "behavior_log", rows))
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", wait_and_note_count)
+    blank, view = (None, None, None, None, 50), (1, 5, 1, "pv", 51)
+    run(CATCH_UP, [(1, *blank), (2, *view)], {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
+    run(FINISH, [(3, *blank), (4, *view)], {})
+    assert_same_rows(Output(spark, str(tmp_path / "output")).read("events"), [blank, view])
+    assert counted == [2, 0]
+
+
 @pytest.mark.parametrize(
     ("backfill", "tables"),
     [
